@@ -1,7 +1,8 @@
 """Small building blocks for naming, flagging and recoding columns."""
 
 import enum
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -24,6 +25,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """``text`` as an SQL string. A brace is escaped too, or Spark would take ``${name}`` for a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def literal_array(items: Iterable[Any]) -> Column:
+    """A constant array. Texts reach the JVM in one call instead of several per item."""
+    items = list(items)
+    if items and all(isinstance(item, str) for item in items):
+        return F.expr(f"array({', '.join(map(text_literal, items))})")
+    return F.lit(items)
+
+
+def once(value: ColumnLike, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time. Inside a lambda, Spark would redo it per element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
@@ -43,7 +62,7 @@ class Unmapped(enum.Enum):
 def recode(column: ColumnLike, mapping: Mapping[Any, Any], otherwise: Any = None) -> Column:
     """Translate values by ``mapping``. Others get the constant ``otherwise`` or follow an ``Unmapped`` rule."""
     value = as_column(column)
-    mapped = F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), value)
+    mapped = F.try_element_at(F.map_from_arrays(literal_array(mapping), literal_array(mapping.values())), value)
     if otherwise is Unmapped.KEEP:
         return F.coalesce(mapped, value)
     if otherwise is Unmapped.FAIL:
@@ -56,9 +75,9 @@ def position_in(column: ColumnLike, levels: Sequence[Any]) -> Column:
     """The value's position in ``levels``, from 0; null if it is not among them."""
     if not levels:
         return F.lit(None).cast("int")
-    return (F.nullifzero(F.array_position(F.lit(list(levels)), as_column(column))) - 1).cast("int")
+    return (F.nullifzero(F.array_position(literal_array(levels), as_column(column))) - 1).cast("int")
 
 
 def level_at(position: ColumnLike, levels: Sequence[Any]) -> Column:
     """The inverse of :func:`position_in`."""
-    return F.get(F.lit(list(levels)), as_column(position).cast("int"))
+    return F.get(literal_array(levels), as_column(position).cast("int"))

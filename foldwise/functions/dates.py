@@ -37,14 +37,20 @@ def from_epoch_seconds(column: ColumnLike) -> Column:
     return F.timestamp_add("SECOND", usable, parse_time(F.lit("1970-01-01")))
 
 
+def _serial_second(column: ColumnLike) -> Column:
+    # Spark's own difference of times goes through the session's zone and its daylight saving.
+    days = F.datediff(as_column(column).cast("date"), F.lit("1899-12-30")).cast("bigint")
+    return days * SECONDS_PER_DAY + F.hour(column) * 3_600 + F.minute(column) * 60 + F.second(column)
+
+
 def whole_days_between(start: ColumnLike, end: ColumnLike) -> Column:
     """The number of complete 24-hour spans between two times."""
-    return whole_division(F.timestamp_diff("SECOND", start, end), SECONDS_PER_DAY).cast("int")
+    return whole_division(_serial_second(end) - _serial_second(start), SECONDS_PER_DAY).cast("int")
 
 
 def serial_day(column: ColumnLike) -> Column:
     """Days since 1899-12-30 with the time of day as a fraction, as spreadsheets count them."""
-    return F.timestamp_diff("SECOND", parse_time(F.lit("1899-12-30")), column) / SECONDS_PER_DAY
+    return _serial_second(column) / SECONDS_PER_DAY
 
 
 def month_number(column: ColumnLike) -> Column:

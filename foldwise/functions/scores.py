@@ -7,13 +7,14 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import ColumnLike, as_column, level_at
+from foldwise.functions.columns import ColumnLike, as_column, flag, level_at, once
 from foldwise.functions.numbers import clip
 
 
 def best_position(scores: ColumnLike) -> Column:
     """The position, from 0, of an array's largest score; ties go to the first. Null if a score is null."""
-    complete = ~F.exists(scores, F.isnull)
+    # Nulls sort first.
+    complete = F.get(F.sort_array(scores), 0).isNotNull()
     return F.when(complete, F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
@@ -93,11 +94,13 @@ def fuse_rankings(rankings: Sequence[ColumnLike], weights: Sequence[float], k: i
             lambda name, position: F.struct(name.alias("name"), (weight * (k - position)).alias("points")),
         )
 
-    earned = F.concat(*[earnings(ranking, int(weight * scale)) for ranking, weight in zip(rankings, exact, strict=True)])
+    def best_names(earned: Column) -> Column:
+        def standing(name: Column, seen: Column) -> Column:
+            zero = F.lit(0).cast("bigint")
+            cost = F.aggregate(earned, zero, lambda total, entry: total - flag(entry["name"] == name) * entry["points"])
+            return F.struct(cost.alias("cost"), seen.alias("seen"), name.alias("name"))
 
-    def standing(name: Column, seen: Column) -> Column:
-        own = F.filter(earned, lambda entry: entry["name"] == name)
-        cost = F.aggregate(own, F.lit(0).cast("bigint"), lambda total, entry: total - entry["points"])
-        return F.struct(cost.alias("cost"), seen.alias("seen"), name.alias("name"))
+        return F.slice(F.sort_array(F.transform(F.array_distinct(earned["name"]), standing)), 1, k)["name"]
 
-    return F.slice(F.sort_array(F.transform(F.array_distinct(earned["name"]), standing)), 1, k)["name"]
+    entries = [earnings(ranking, int(weight * scale)) for ranking, weight in zip(rankings, exact, strict=True)]
+    return once(F.concat(*entries), best_names)

@@ -1,11 +1,12 @@
 """String and tag features."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import ColumnLike, Unmapped, as_column, flag, recode
+from foldwise.functions.columns import ColumnLike, Unmapped, as_column, flag, once, recode
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -38,10 +39,7 @@ def replace(column: ColumnLike, old: str, new: str) -> Column:
 
 def remove(column: ColumnLike, *literals: str) -> Column:
     """Delete every occurrence of each literal, one literal after the other."""
-    text = as_column(column)
-    for literal in literals:
-        text = replace(text, literal, "")
-    return text
+    return rewrite(column, [(literal, "") for literal in literals])
 
 
 def remove_punctuation(column: ColumnLike) -> Column:
@@ -49,11 +47,14 @@ def remove_punctuation(column: ColumnLike) -> Column:
     return F.regexp_replace(column, r"\p{Punct}+", "")
 
 
-def rewrite(column: ColumnLike, rules: Iterable[tuple[str, str]]) -> Column:
-    """Apply ``(pattern, replacement)`` rules in order; each sees the result of those before it."""
+def rewrite(column: ColumnLike, rules: Iterable[tuple[str | re.Pattern, str]]) -> Column:
+    """Apply ``(old, new)`` rules in order; each sees the result of those before it.
+
+    ``old`` is plain text or a pattern. Plain text is replaced without decoding, which is several times faster.
+    """
     text = as_column(column)
-    for pattern, replacement in rules:
-        text = F.regexp_replace(text, pattern, replacement)
+    for old, new in rules:
+        text = replace(text, old, new) if isinstance(old, str) else F.regexp_replace(text, old.pattern, new)
     return text
 
 
@@ -129,16 +130,24 @@ def normalize_tags(column: ColumnLike) -> Column:
 
 def merge_synonyms(terms: ColumnLike, groups: Sequence[Sequence[str]]) -> Column:
     """Replace all of a group's terms in an array by one occurrence of the group's first name."""
-    heads = {synonym: group[0] for group in groups for synonym in group}
-    present = F.array_distinct(F.array_compact(F.transform(terms, lambda term: recode(term, heads))))
-    return F.concat(without(terms, list(heads)), present)
+
+    def merged(terms: Column) -> Column:
+        present = [F.when(F.arrays_overlap(terms, F.lit(list(group))), group[0]) for group in groups]
+        others = without(terms, [synonym for group in groups for synonym in group])
+        return F.concat(others, F.array_compact(F.array(*present)))
+
+    return once(terms, merged) if groups else as_column(terms)
 
 
 def term_counts(terms: ColumnLike) -> Column:
     """A map from each distinct element of an array to how often it occurs there."""
-    distinct = F.array_distinct(terms)
-    counts = F.transform(distinct, lambda term: F.array_size(terms) - F.array_size(F.array_remove(terms, term)))
-    return F.map_from_arrays(distinct, counts)
+
+    def counted(terms: Column) -> Column:
+        distinct = F.array_distinct(terms)
+        counts = F.transform(distinct, lambda term: F.array_size(terms) - F.array_size(F.array_remove(terms, term)))
+        return F.map_from_arrays(distinct, counts)
+
+    return once(terms, counted)
 
 
 def pad_left(ids: ColumnLike, length: int) -> Column:

@@ -17,8 +17,10 @@ FEATURES = "features"
 
 def number_array(columns: Sequence[str], missing: float) -> Column:
     """The named columns as one array of doubles, with ``missing`` in place of null."""
-    cells = ", ".join(f"coalesce(CAST({quoted(name)} AS DOUBLE), {missing!r}D)" for name in columns)
-    return F.expr(f"CAST(array({cells}) AS ARRAY<DOUBLE>)")
+    # The lambda keeps this out of whole-stage code, where hundreds of columns would make one method too
+    # long for the JVM to compile.
+    cells = f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)"
+    return F.expr(f"transform({cells}, cell -> coalesce(cell, {missing!r}D))")
 
 
 def sparse_vector(size: int, indices: ColumnLike, values: ColumnLike | None = None) -> Column:

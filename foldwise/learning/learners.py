@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together
+from foldwise.functions.columns import quoted
 from foldwise.functions.vectors import FEATURES, feature_count, feature_levels, with_category_appended
-from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_class
+from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_class, with_target
 
 # The number of candidate thresholds that trees try on a numeric feature.
 NUMERIC_BINS = 32
@@ -219,14 +220,14 @@ class Boosting(Tree):
         return MulticlassBoostingModel(self._boost(GBTClassifier, _class_questions(rows, n_classes)), n_classes)
 
 
-def _asking_about(df: DataFrame, position: Column, n_classes: int) -> DataFrame:
-    return with_category_appended(df, "class", position, n_classes)
+def _per_class(df: DataFrame, n_classes: int) -> DataFrame:
+    """One row per row and class, with the class in question as ``__asked`` and as a further feature."""
+    asked = df.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
+    return with_category_appended(asked, "class", F.col("__asked"), n_classes)
 
 
 def _class_questions(rows: DataFrame, n_classes: int) -> DataFrame:
-    """One yes-or-no row per row and class, with the class in question as a further feature."""
-    asked = rows.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
-    return with_class(_asking_about(asked, F.col("__asked"), n_classes), F.col(LABEL) == F.col("__asked"), 2)
+    return with_class(_per_class(rows, n_classes), F.col(LABEL) == F.col("__asked"), 2)
 
 
 class MulticlassBoostingModel(Model):
@@ -234,6 +235,7 @@ class MulticlassBoostingModel(Model):
 
     One binary ensemble answers "is it this class?" for every class, and the answers are scaled to
     sum to 1. All classes share each pass over the data, where one ensemble per class would repeat it.
+    A table to be scored needs an id among its columns, by which a row's answers find each other again.
     """
 
     def __init__(self, trees: GBTClassificationModel, n_classes: int):
@@ -244,26 +246,31 @@ class MulticlassBoostingModel(Model):
         return self.trees.evaluateEachIteration(_class_questions(dataset, self.n_classes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        answers = [f"__answer_{position}" for position in range(self.n_classes)]
-        for position, answer in enumerate(answers):
-            asked = _asking_about(dataset.withColumn("__plain", F.col(FEATURES)), F.lit(position), self.n_classes)
-            dataset = predict(self.trees, asked, answer).drop(FEATURES).withColumnRenamed("__plain", FEATURES)
-        total = " + ".join(f"{answer}[1]" for answer in answers)
-        shares = F.expr(f"array({', '.join(f'{answer}[1] / __total' for answer in answers)})")
-        scored = dataset.withColumn("__total", F.expr(total)).withColumn("probability", array_to_vector(shares))
-        return scored.drop("__total", *answers)
+        answered = predict(self.trees, _per_class(dataset.withColumn("__plain", F.col(FEATURES)), self.n_classes), "__yes")
+        shares = ", ".join(f"sum(IF(__asked = {position}, __yes[1], 0)) / sum(__yes[1])" for position in range(self.n_classes))
+        complaint = F.raise_error("Rows to be scored must differ in a column other than their features.")
+        probability = F.when(F.count("*") == self.n_classes, F.expr(f"array({shares})")).otherwise(complaint)
+        return (
+            answered.groupBy(*[quoted(name) for name in dataset.columns if name != FEATURES])
+            .agg(F.first("__plain").alias(FEATURES), array_to_vector(probability).alias("probability"))
+            .select(*map(quoted, dataset.columns), "probability")
+        )
 
 
 @dataclass(eq=False)
 class MultiLabel(Learner):
-    """An independent binary ``learner`` for each entry of a ``label`` that is an array of zeros and ones."""
+    """An independent tree ``learner`` for each entry of a ``label`` that is an array of values from 0 to 1.
+
+    A value may be the share of a weighted group of equal rows. Trees split such groups as they would
+    the single rows, so the table can be aggregated before all these fits.
+    """
 
     learner: Estimator
     n_labels: int
 
     def train(self, rows: DataFrame) -> Model:
         def fit(position: int) -> Model:
-            return self.learner.fit(with_class(rows, F.col(LABEL)[position], 2))
+            return self.learner.fit(with_target(rows, F.col(LABEL)[position]))
 
         return MultiLabelModel(map_together(rows.sparkSession, fit, range(self.n_labels)))
 
@@ -279,5 +286,4 @@ class MultiLabelModel(Model):
         answers = [f"__answer_{position}" for position in range(len(self.models))]
         for model, answer in zip(self.models, answers):
             dataset = predict(model, dataset, answer)
-        chances = F.expr(f"array({', '.join(f'{answer}[1]' for answer in answers)})")
-        return dataset.withColumn("probability", array_to_vector(chances)).drop(*answers)
+        return dataset.withColumn("probability", array_to_vector(F.array(*answers))).drop(*answers)

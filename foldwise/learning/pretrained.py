@@ -48,11 +48,10 @@ def score_images(
 
     The network is sent to each executor once and loaded once per task. Pixels are never shuffled.
     """
-    loader = images.sparkSession.sparkContext.broadcast(load_network)
 
     @F.pandas_udf("features array<float>, probability double")
     def infer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network = loader.value()
+        network = load_network()
         for frame in frames:
             features, probabilities = [None] * len(frame), [None] * len(frame)
             readable = np.flatnonzero(frame["height"] > 0)

@@ -22,7 +22,7 @@ FOLD = "fold"
 
 # Feature values per task. Below the first, scheduling a task costs more than it saves; above the
 # second, a cached partition gets unwieldy.
-_FEWEST_CELLS = 250_000
+_FEWEST_CELLS = 500_000
 _MOST_CELLS = 16_000_000
 
 

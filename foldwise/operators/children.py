@@ -5,23 +5,29 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import ColumnLike, Names, as_names, recode
+from foldwise.functions.columns import ColumnLike, recode
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import top_rows
 
 
-def level_report(df: DataFrame, level: Names, label: str) -> DataFrame:
-    """Per level: its ``n`` rows, the ``train_share`` that have a label, and their ``commonest_label``.
+def level_report(df: DataFrame, families: Mapping[str, str], label: str) -> DataFrame:
+    """Per ``family`` and non-null ``level`` of its column: ``n`` rows, their ``train_share`` and ``commonest_label``.
 
-    Ties between labels go to the smallest.
+    Training rows are those with a label. Ties between labels go to the smallest.
     """
-    level = as_names(level)
-    counts = df.groupBy(*level, label).agg(F.count("*").alias("rows"))
+    columns = list(families.values())
+    counts = df.groupingSets([[column, label] for column in columns], *columns, label).agg(F.count("*").alias("rows"))
+    family = F.coalesce(*[F.when(F.isnotnull(column), name) for name, column in families.items()])
+    level = F.coalesce(*[F.col(column).cast("string") for column in columns])
     labelled = F.isnotnull(label)
-    return counts.groupBy(*level).agg(
-        F.sum("rows").alias("n"),
-        (F.sum(F.when(labelled, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("train_share"),
-        F.min(F.when(labelled, F.struct(-F.col("rows"), label)))[label].alias("commonest_label"),
+    return (
+        counts.where(level.isNotNull())
+        .groupBy(family.alias("family"), level.alias("level"))
+        .agg(
+            F.sum("rows").alias("n"),
+            (F.sum(F.when(labelled, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("train_share"),
+            F.min(F.when(labelled, F.struct(-F.col("rows"), label)))[label].alias("commonest_label"),
+        )
     )
 
 

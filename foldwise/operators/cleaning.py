@@ -73,7 +73,7 @@ def patch_cells(df: DataFrame, key: str, patches: DataFrame) -> DataFrame:
         for position, source_name in enumerate(sources):
             if (name, source_name) in named:
                 value = value.when(source == position, F.col(source_name).cast(dtype))
-        return value.otherwise(patch["constant"].cast("string").cast(dtype))
+        return value.otherwise(patch["constant"].cast(dtype))
 
     counted = {"n_patched": F.zeroifnull(F.array_size(F.map_keys("__patches")))}
     return attach(df, per_row, key).withColumns({**{name: patched(name) for name in targets}, **counted}).drop("__patches")

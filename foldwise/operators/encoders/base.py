@@ -10,9 +10,12 @@ from typing import Any
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.concurrency import map_together
+from foldwise.functions.columns import Names, as_names
+from foldwise.operators.joins import attach
 from foldwise.sources.filesystem import read_bytes, write_bytes
 from foldwise.sources.tables import write_table
 from foldwise.storage import store
@@ -55,6 +58,26 @@ def fit_encoders(encoders: Sequence[Encoder], df: DataFrame, keep_in: str | None
     return fitted if keep_in is None else fitted.save_to(spark, keep_in)
 
 
+def encode_per_key(encoders: Sequence[Encoder], df: DataFrame, fold: Names = (), keep_in: str | None = None) -> DataFrame:
+    """Fit and apply encoders whose outputs depend only on their single ``key`` column and on ``fold``.
+
+    Each key's encoders are applied to its distinct values, so ``df`` is joined once per key and not
+    once per encoder. With ``keep_in`` they are saved in a sub-folder named after the key.
+    """
+    keys, fold = list(dict.fromkeys(encoder.key for encoder in encoders)), as_names(fold)
+
+    def lookup(key: str) -> DataFrame:
+        fitted = fit_encoders([encoder for encoder in encoders if encoder.key == key], df, keep_in and f"{keep_in}/{key}")
+        encoded = fitted.transform(df.select(key, *fold).distinct())
+        # As one struct, the outputs pass through later joins as a single field.
+        return store(encoded.select(key, *fold, F.struct(*encoded.drop(key, *fold).columns).alias(f"__{key}")))
+
+    joined = df
+    for key, table in zip(keys, map_together(df.sparkSession, lookup, keys)):
+        joined = attach(joined, table, [key, *fold], nulls_match=True)
+    return joined.select(*df.columns, *[f"__{key}.*" for key in keys])
+
+
 class FittedEncoders(Model, MLWritable, MLReadable):
     """Encoders with their learned states. ``transform`` applies them in order."""
 

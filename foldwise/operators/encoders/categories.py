@@ -36,11 +36,12 @@ class LevelIndexer(Encoder):
 
     Values with fewer than ``pool_below`` rows are first pooled into the level ``pooled``. The outputs
     are ``<prefix>_level``, the value after pooling; ``<prefix>_code``, its number in sorted order; and,
-    with ``seen_by``, ``<prefix>_seen``, its number in order of the smallest ``seen_by``. Null and
-    unseen values get -1. ``weight`` says how many rows each fitted row stands for.
+    with ``seen_by``, ``<prefix>_seen``, its number in order of the smallest ``seen_by``. An unseen
+    value joins the pool if there is one; otherwise it gets -1, like null. ``weight`` says how many
+    rows each fitted row stands for.
     """
 
-    column: str
+    key: str
     prefix: str
     pool_below: int = 1
     pooled: str | int = "-1"
@@ -55,28 +56,34 @@ class LevelIndexer(Encoder):
     def codes(self) -> list[str]:
         return [f"{self.prefix}_code", *([f"{self.prefix}_seen"] if self.seen_by else [])]
 
+    def _pooled(self, df: DataFrame) -> Column:
+        return F.lit(self.pooled).cast(df.schema[self.key].dataType)
+
     def learn(self, df: DataFrame) -> DataFrame:
-        level = F.col(self.column)
-        if self.pool_below > 1:
-            size = F.sum(self.weight) if self.weight else F.count("*")
-            pooled = F.lit(self.pooled).cast(df.schema[self.column].dataType)
-            level = F.when(size < self.pool_below, pooled).otherwise(level)
-        values = store(
-            without_nulls(df, self.column)
-            .groupBy(self.column)
-            .agg(level.alias(self.level), F.min(self.seen_by or F.lit(0)).alias("__first"))
+        size = F.sum(self.weight) if self.weight else F.count("*")
+        levels = (
+            without_nulls(df, self.key)
+            .groupBy(F.col(self.key).alias(self.level))
+            .agg(size.alias("__rows"), F.min(self.seen_by or F.lit(0)).alias("__first"))
         )
-        levels = values.groupBy(self.level).agg(F.min("__first").alias("__first"))
+        if self.pool_below > 1:
+            level = F.when(F.col("__rows") < self.pool_below, self._pooled(df)).otherwise(F.col(self.level))
+            levels = levels.groupBy(level.alias(self.level)).agg(F.min("__first").alias("__first"))
         for code, order in zip(self.codes, ([self.level], ["__first", self.level])):
             levels = with_row_number(levels, order, code)
-        return attach(values.drop("__first"), levels.drop("__first"), self.level)
+        return levels.select(self.level, *self.codes)
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        return enrich(df, state, self.column, defaults=dict.fromkeys(self.codes, -1))
+        entry = F.struct(self.level, *self.codes)
+        coded = attach(df, state.select(F.col(self.level).alias(self.key), entry.alias("__entry")), self.key)
+        if self.pool_below > 1:
+            pool = state.where(F.col(self.level) == self._pooled(df)).select(entry).scalar()
+            coded = coded.withColumn("__entry", F.coalesce("__entry", F.when(F.isnotnull(self.key), pool)))
+        return coded.select("*", "__entry.*").drop("__entry").fillna(-1, self.codes)
 
     def decode(self, df: DataFrame, state: DataFrame, code: str) -> DataFrame:
         """Add ``<prefix>_level`` to a table that has one of the ``codes`` columns."""
-        return attach(df, state.select(code, self.level).distinct(), code)
+        return attach(df, state.select(code, self.level), code)
 
 
 @dataclass(eq=False)

@@ -71,9 +71,15 @@ class _ClassCounts(Encoder):
         ]
         return rows.groupBy(*keys).agg(F.count("*").alias("__rows"), *map(F.expr, counts))
 
-    def _evidence(self, df: DataFrame, counts: Column) -> Column:
-        slot = _fold_of(df, self.fold, self.n_folds) + 1
-        return F.zeroifnull(F.get(counts, 0) - F.when(slot > 0, F.get(counts, slot)).otherwise(0))
+    def _with_evidence(self, df: DataFrame, state: DataFrame, fallback: Sequence[Sequence[int]] | None = None) -> DataFrame:
+        """Add each ``__class_<i>`` as the count that the row may see. ``fallback`` stands in for a missing key."""
+        counted = attach(df.withColumn("__slot", _fold_of(df, self.fold, self.n_folds) + 1), state, self.key)
+        visible = {}
+        for position, name in enumerate(self._arrays):
+            default = fallback[position] if fallback else [0 for _ in self._slots]
+            counts = f"coalesce({name}, array({', '.join(f'{count or 0}L' for count in default)}))"
+            visible[name] = F.expr(f"{counts}[0] - IF(__slot > 0, {counts}[__slot], 0)")
+        return counted.withColumns(visible).drop("__slot", "__rows")
 
 
 @dataclass(eq=False)
@@ -83,10 +89,10 @@ class ClassRateEncoder(_ClassCounts):
     min_count: int = 1
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        *hits, size = (self._evidence(df, F.col(name)) for name in self._arrays)
+        *hits, size = map(F.col, self._arrays)
         enough = F.when(size >= max(self.min_count, 1), size)
         rates = {name: count / enough for name, count in zip(self.outputs, hits)}
-        return attach(df, state, self.key).withColumns(rates).drop("__rows", *self._arrays)
+        return self._with_evidence(df, state).withColumns(rates).drop(*self._arrays)
 
 
 @dataclass(eq=False)
@@ -112,10 +118,7 @@ class SmoothedTargetEncoder(_ClassCounts):
             f"array({', '.join(f'sum({name}[0])' for name in self._arrays)})",
             f"array({', '.join(self._summed(name, rare) for name in self._arrays)})",
         ).first()
-        *hits, size = (
-            self._evidence(df, F.coalesce(name, F.lit(fallback).cast("array<bigint>")))
-            for name, fallback in zip(self._arrays, pooled)
-        )
+        *hits, size = map(F.col, self._arrays)
         trust = 1 / (self.damping + F.exp((self.midpoint - size) / self.steepness))
 
         def smoothed(name: str, count: Column, total: int) -> Column:
@@ -124,7 +127,7 @@ class SmoothedTargetEncoder(_ClassCounts):
             return value * self._noise_factor(df, name) if self.noise else value
 
         values = {name: smoothed(name, count, total) for name, count, total in zip(self.outputs, hits, totals)}
-        return attach(df, state.where(f"NOT ({rare})"), self.key).withColumns(values).drop("__rows", *self._arrays)
+        return self._with_evidence(df, state.where(f"NOT ({rare})"), pooled).withColumns(values).drop(*self._arrays)
 
     def _summed(self, array: str, condition: str) -> str:
         return f"array({', '.join(f'sum(IF({condition}, {array}[{slot}], 0))' for slot in self._slots)})"

@@ -26,28 +26,26 @@ def _distribution(df: DataFrame, by: Sequence[str], value: ColumnLike, weight: s
     return with_running_total(counts, by, ["value"], "n")
 
 
-def _bracket(fraction: float) -> Column:
-    """Aggregate: the values on either side of a quantile, which lies ``offset / scale`` from the lower one.
+def _bracket(fraction: float) -> list[str]:
+    """SQL aggregates ``lower, upper, offset, scale``: a quantile lies ``offset / scale`` of the way between two values.
 
     Ranks are worked out in integers, so a quantile that falls on a value is exactly that value.
     """
-    exact = Fraction(str(fraction))
-    if not 0 <= exact <= 1:
+    if not 0 <= fraction <= 1:
         raise ValueError(f"A quantile's fraction lies between 0 and 1, unlike {fraction}.")
-    rank, scale = f"CAST(total - 1 AS DECIMAL(19)) * {exact.numerator}", exact.denominator
-    return F.expr(
-        f"""named_struct(
-            'lower', max(IF(before <= ({rank}) div {scale}, value, NULL)),
-            'upper', max(IF(before <= ({rank} + {scale - 1}) div {scale}, value, NULL)),
-            'offset', max(CAST(({rank}) % {scale} AS BIGINT)),
-            'scale', {scale})"""
-    )
+    numerator, scale = Fraction(fraction).limit_denominator(100_000).as_integer_ratio()
+    rank = f"(total - 1) * {numerator}"
+    return [
+        f"max(IF(before * {scale} <= {rank}, value, NULL))",
+        f"max(IF((before - 1) * {scale} < {rank}, value, NULL))",
+        f"(max(total) - 1) * {numerator} % {scale}",
+        str(scale),
+    ]
 
 
 def _quantile(fraction: float) -> Column:
-    bracket = _bracket(fraction)
-    lower, upper = bracket["lower"].cast("double"), bracket["upper"].cast("double")
-    return lower + (upper - lower) * (bracket["offset"] / bracket["scale"])
+    lower, upper, offset, scale = _bracket(fraction)
+    return F.expr(f"{lower} + (DOUBLE({upper}) - {lower}) * ({offset} / {scale})")
 
 
 def exact_summary(
@@ -77,13 +75,14 @@ def exact_summary(
 def column_quantiles(df: DataFrame, columns: Names, fractions: Sequence[float]) -> dict[str, list[Fraction]]:
     """The quantiles of whole columns of finite numbers, as exact rationals. Columns without values are left out."""
     cells = df.unpivot([], as_names(columns), "column_name", "cell")
-    brackets = _distribution(cells, ["column_name"], "cell").groupBy("column_name").agg(*map(_bracket, fractions))
+    wanted = [F.expr(f"struct({', '.join(_bracket(fraction))})") for fraction in fractions]
+    brackets = _distribution(cells, ["column_name"], "cell").groupBy("column_name").agg(F.array(*wanted))
     return {
         name: [
             Fraction(lower) + (Fraction(upper) - Fraction(lower)) * Fraction(offset, scale)
             for lower, upper, offset, scale in found
         ]
-        for name, *found in brackets.collect()
+        for name, found in brackets.collect()
     }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from foldwise.functions.columns import ColumnLike, Names, as_column, as_names
+from foldwise.functions.columns import ColumnLike, as_column
 
 
 def column_names(
@@ -76,17 +76,13 @@ def unique_names(names: Iterable[str]) -> list[str]:
     return result
 
 
-def to_wide(df: DataFrame, keys: Names, name: ColumnLike, value: ColumnLike, names: Sequence[str]) -> DataFrame:
-    """One row per key and one zero-filled column per entry of ``names``, from one row per key and name.
+def to_wide(cells: DataFrame, keys: Sequence[str], position: str, value: str, names: Sequence[str]) -> DataFrame:
+    """One row per key and one zero-filled column per entry of ``names``, which ``position`` points into.
 
-    Only the cells that exist are shuffled, where ``pivot`` would shuffle every column of every key.
+    The cells that exist are shuffled before the pivot, which would otherwise shuffle every column of every key.
     """
-    keys = as_names(keys)
-    cells = F.map_from_entries(F.collect_list(F.struct(as_column(name), as_column(value))))
-    rows = df.groupBy(*keys).agg(cells.alias("cells"))
-    zero, lookup = F.lit(0), F.col("cells")
-    columns = [F.coalesce(F.try_element_at(lookup, F.lit(label)), zero) for label in names]
-    return rows.select(*keys, *columns).toDF(*keys, *unique_names(names))
+    wide = cells.repartition(*keys).groupBy(*keys).pivot(position, list(range(len(names)))).sum(value)
+    return wide.fillna(0, wide.columns[len(keys) :]).toDF(*keys, *unique_names(names))
 
 
 def hashed_bags(feature_rows: DataFrame, entity: str, width: int) -> DataFrame:

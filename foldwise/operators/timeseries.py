@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import ColumnLike, Names, as_names
-from foldwise.operators.joins import attach, enrich
+from foldwise.operators.joins import enrich, without_nulls
 
 
 def day_counts(
@@ -16,53 +16,41 @@ def day_counts(
     by: Names = (),
     ahead: Mapping[str, int] | None = None,
     behind: Mapping[str, int] | None = None,
-    weight: str | None = None,
     fill_tail: bool = True,
 ) -> DataFrame:
     """For each group and date ``d`` that has rows, count the group's rows in windows of calendar days around it.
 
     ``ahead`` maps new columns to ``n`` and counts ``d`` to ``d + n - 1``; ``behind`` counts ``d - n``
     to ``d``. A window that reaches past the group's last date would undercount, so with ``fill_tail``
-    it takes the mean count over the group's rows. ``weight`` says how many rows each input row stands for.
+    it takes the mean count over the group's rows.
     """
     by, ahead, behind = as_names(by), ahead or {}, behind or {}
-    days = df.where(F.isnotnull(date)).groupBy(*by, date).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
-
-    def within(first: int, last: int) -> Column:
-        return F.sum(F.when(F.col("offset").between(first, last), F.col("n")))
-
-    # Each day's total is handed to the few days whose windows hold it.
-    offsets = F.sequence(F.lit(-max(behind.values(), default=0)), F.lit(max(ahead.values(), default=1) - 1))
-    counts = (
-        days.withColumn("offset", F.explode(offsets))
-        .groupBy(*by, F.date_sub(date, "offset").alias(date))
-        .agg(
-            within(0, 0).alias("__n"),
-            *[within(0, n - 1).cast("double").alias(name) for name, n in ahead.items()],
-            *[within(-n, 0).alias(name) for name, n in behind.items()],
-        )
-        .where(F.isnotnull("__n"))
+    days = without_nulls(df, date).groupBy(*by, date).agg(F.count("*").alias("__n"))
+    # From here on a group has one row per calendar day, however many rows it had.
+    group = Window.partitionBy(*by)
+    timeline = group.orderBy(F.unix_date(date))
+    counts = days.withColumns(
+        {
+            **{name: F.sum("__n").over(timeline.rangeBetween(0, n - 1)).cast("double") for name, n in ahead.items()},
+            **{name: F.sum("__n").over(timeline.rangeBetween(-n, 0)) for name, n in behind.items()},
+        }
     )
-    if tails := {name: n for name, n in ahead.items() if fill_tail and n > 1}:
-        means = [(F.sum(F.col(name) * F.col("__n")) / F.sum("__n")).alias(name) for name in tails]
-        groups = counts.groupBy(*by).agg(F.max(date).alias("__last"), F.struct(*means).alias("__means"))
-        days_left = F.datediff("__last", date) + 1
-        counts = attach(counts, groups, by).withColumns(
-            {name: F.when(days_left < n, F.col("__means")[name]).otherwise(F.col(name)) for name, n in tails.items()}
-        )
-    return counts.select(*by, date, *ahead, *behind)
+    days_left, n_rows = F.datediff(F.max(date).over(group), date) + 1, F.sum("__n").over(group)
 
+    def with_mean_in_tail(count: Column, n: int) -> Column:
+        return F.when(days_left < n, F.sum(count * F.col("__n")).over(group) / n_rows).otherwise(count)
 
-def with_group_counts(df: DataFrame, groups: Mapping[str, Names], weight: str | None = None) -> DataFrame:
-    """For each entry of ``groups``, add the number of rows that share those columns; 0 if one is null.
+    if fill_tail:
+        counts = counts.withColumns({name: with_mean_in_tail(F.col(name), n) for name, n in ahead.items()})
+    return counts.drop("__n")
 
-    With period keys such as a month among the columns, these are period activity counts. Wrap
-    several counts in ``per_key`` so that the table itself is joined only once.
-    """
-    size = F.sum(weight) if weight else F.count("*")
+
+def with_group_counts(df: DataFrame, groups: Mapping[str, Names]) -> DataFrame:
+    """For each entry of ``groups``, add the number of rows that share those columns; 0 if one is null."""
     counted = df
     for name, columns in groups.items():
-        counted = enrich(counted, df.groupBy(*as_names(columns)).agg(size.alias(name)), columns, defaults={name: 0})
+        counts = df.groupBy(*as_names(columns)).agg(F.count("*").alias(name))
+        counted = enrich(counted, counts, columns, defaults={name: 0})
     return counted
 
 

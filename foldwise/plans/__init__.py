@@ -12,6 +12,14 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
+JOBS: dict[str, Callable] = {}
+
+
+def job(function: Callable) -> Callable:
+    """Mark a function as a job, which offers it on the command line under its own name."""
+    JOBS[function.__name__] = function
+    return function
+
 
 def result_sql(job: Callable) -> str | None:
     """The SQL statement of a job's result, if it has one."""

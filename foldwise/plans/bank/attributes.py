@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import flag, recode
 from foldwise.functions.numbers import bounded_scale
 from foldwise.operators.cleaning import fill_from_lookup, normalize_missing
+from foldwise.plans import job
 from foldwise.plans.bank.snapshots import DATE, KEYS, NUMBERS, read_snapshots
 from foldwise.storage import store
 
@@ -53,6 +54,7 @@ def with_attributes(rows: DataFrame, incomes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def bank_customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each customer's monthly attributes: fixed codes, filled and scaled numbers, and a life-stage flag."""
     snapshots = read_snapshots(spark, data_dir)

@@ -11,6 +11,7 @@ from foldwise.operators.joins import drop_matching
 from foldwise.operators.panel import HELD, MONTH, fill_gaps
 from foldwise.operators.profiling import group_sizes, key_overlap, value_counts
 from foldwise.operators.reshape import column_names, to_long, union_all
+from foldwise.plans import job
 from foldwise.plans.bank.snapshots import (
     ALL_PRODUCTS,
     CUSTOMER,
@@ -27,6 +28,7 @@ from foldwise.plans.bank.snapshots import (
 from foldwise.storage import store
 
 
+@job
 def bank_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw levels of all categorical columns at once, to expose dirty spellings and missing markers."""
     snapshots = read_snapshots(spark, data_dir)
@@ -40,6 +42,7 @@ def bank_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bank_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap of training and test customers, and the training rows per customer, month and product."""
     panel = store(holdings_panel(read_snapshots(spark, data_dir), ALL_PRODUCTS, "fecha_alta"))
@@ -58,6 +61,7 @@ def bank_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([monthly, *[rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]])
 
 
+@job
 def bank_panel_gap_fill(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Complete each customer's monthly history, carrying holdings over empty months.
 
@@ -79,6 +83,7 @@ def bank_panel_gap_fill(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
     )
 
 
+@job
 def bank_departed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have no snapshot in the test month, with their last snapshot and what they held then."""
     snapshots = read_snapshots(spark, data_dir)

@@ -15,6 +15,7 @@ from foldwise.learning.training import SPLIT, TEST, PhaseModels, training_rows,
 from foldwise.operators.encoders.base import fit_encoders
 from foldwise.operators.encoders.categories import LevelIndexer
 from foldwise.operators.joins import attach, per_key
+from foldwise.plans import job
 from foldwise.plans.devices.bags import DEVICE, read_phones
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table
@@ -55,11 +56,13 @@ def _event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key(events, DEVICE, describe_phones)
 
 
+@job
 def activity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join events to their phones, parse the model number, pool one-off levels and give them one-hot positions."""
     return _event_features(spark, data_dir).drop(DEVICE)
 
 
+@job
 def activity_outcome_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, logistic: Logistic = OUTCOME_MODEL
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from foldwise.operators.joins import attach, entity_items, keep_matching, roll_u
 from foldwise.operators.reshape import to_feature_rows, union_all
 from foldwise.operators.sampling import sample_rows
 from foldwise.operators.selection import score_features, select_best
+from foldwise.plans import job
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table
 from foldwise.storage import store
@@ -59,6 +60,7 @@ def to_bags(feature_rows: DataFrame, keep_in: str | None = None) -> DataFrame:
     return fit_encoders([SparseBag(DEVICE)], rows, keep_in).transform(rows)
 
 
+@job
 def device_feature_bags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join phones, events, apps and labels into one sparse bag per device, and save the bags with their numbering."""
     out = Outputs(spark, "device_feature_bags", output_dir)
@@ -67,6 +69,7 @@ def device_feature_bags(spark: SparkSession, data_dir: str, output_dir: str | No
     return out.table("bags", bags.toDF(DEVICE, "features", "feature_indices", "n_columns"))
 
 
+@job
 def device_feature_selection(spark: SparkSession, data_dir: str, k: int = 11_155) -> DataFrame:
     """Score every device feature against the group by chi-squared and ANOVA F, and select the ``k`` best."""
     phones, feature_rows = phones_and_features(spark, data_dir)
@@ -74,12 +77,14 @@ def device_feature_selection(spark: SparkSession, data_dir: str, k: int = 11_155
     return select_best(scores, "chi2", k)
 
 
+@job
 def device_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow device to event to app to label, and count each device's apps and their records per label."""
     counts = roll_up_items(_device_apps(spark, data_dir), read_table(spark, data_dir, "app_labels"), DEVICE, "app_id", "label_id")
     return counts.withColumnRenamed("n_items", "n_apps")
 
 
+@job
 def approximate_app_reach(spark: SparkSession, data_dir: str, relative_error: float = 0.02) -> DataFrame:
     """Estimate how many devices have each app, to size and prune the sparse feature space.
 
@@ -93,6 +98,7 @@ def approximate_app_reach(spark: SparkSession, data_dir: str, relative_error: fl
     )
 
 
+@job
 def event_location_sample(spark: SparkSession, data_dir: str, size: int = 100_000, seed: int = 0) -> DataFrame:
     """Draw a repeatable, shuffled random sample of event locations for a map."""
     places = read_table(spark, data_dir, "device_events").select("event_id", DEVICE, "longitude", "latitude")

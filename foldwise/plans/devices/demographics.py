@@ -18,6 +18,7 @@ from foldwise.operators.joins import without_nulls
 from foldwise.operators.metrics import log_loss
 from foldwise.operators.reshape import hashed_bags
 from foldwise.operators.sampling import deal_folds
+from foldwise.plans import job
 from foldwise.plans.devices.bags import DEVICE, GROUP, phones_and_features, to_bags
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import small_table
@@ -51,6 +52,7 @@ def _publish(scored: DataFrame, groups: Sequence[str], out: Outputs) -> DataFram
     return long.select(DEVICE, level_at("position", groups).alias(GROUP), SPLIT, "probability")
 
 
+@job
 def device_group_logistic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, logistic: Logistic = GROUP_MODEL
 ) -> DataFrame:
@@ -62,8 +64,13 @@ def device_group_logistic(
     return _publish(models.score(table), groups, out)
 
 
+@job
 def device_penalty_search(
-    spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0), n_folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0),
+    n_folds: int = 5,
+    iterations: int = 50,
 ) -> DataFrame:
     """Choose the linear model's ``c`` by its log loss in stratified cross-validation."""
     phones, feature_rows = phones_and_features(spark, data_dir)
@@ -73,7 +80,7 @@ def device_penalty_search(
         lambda: deal_folds(without_nulls(phones, GROUP).select(DEVICE, GROUP), [DEVICE], n_folds, stratify=GROUP),
     )
     rows = training_rows(table.join(folds.drop(GROUP), DEVICE), DEVICE, cells_per_row=TYPICAL_BAG_SIZE)
-    results = cross_validate({c: Logistic(c) for c in penalties}, rows, log_loss(LABEL, "prediction"))
+    results = cross_validate({c: Logistic(c, iterations) for c in penalties}, rows, log_loss(LABEL, "prediction"))
     best = min(results, key=lambda c: (results[c].pooled, c))
     return small_table(
         spark,
@@ -86,6 +93,7 @@ def device_penalty_search(
     )
 
 
+@job
 def device_group_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = GROUP_NETWORK, n_inputs: int = 1_024
 ) -> DataFrame:

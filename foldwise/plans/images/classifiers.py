@@ -13,6 +13,7 @@ from foldwise.learning.training import SPLIT, training_rows
 from foldwise.operators.checks import few_values
 from foldwise.operators.metrics import accuracy
 from foldwise.operators.sampling import ordered_split, share_of
+from foldwise.plans import job
 from foldwise.sources.outputs import Outputs
 
 ID = "image_id"
@@ -32,6 +33,7 @@ def _fit(network: Network, table: DataFrame) -> MultilayerPerceptronClassificati
     return network.fit(training_rows(table.where(F.col(SPLIT) == "train"), ID))
 
 
+@job
 def classify_digits(
     spark: SparkSession,
     images_path: str,
@@ -55,6 +57,7 @@ def classify_digits(
     return scored
 
 
+@job
 def train_feature_head(
     spark: SparkSession, features_path: str, output_dir: str | None = None, network: Network = HEAD_NETWORK
 ) -> DataFrame:
@@ -69,6 +72,7 @@ def train_feature_head(
     return _score_features(out.model("model", _fit(network, table)), images, out).select(ID, SPLIT, "image_class", "probability")
 
 
+@job
 def score_feature_table(spark: SparkSession, features_path: str, model_path: str, output_dir: str | None = None) -> DataFrame:
     """Score a Parquet table of ``image_id, frozen`` with a classifier that :func:`train_feature_head` saved."""
     model = MultilayerPerceptronClassificationModel.load(model_path)

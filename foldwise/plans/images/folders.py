@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_together
 from foldwise.learning.pretrained import OnnxNetwork, score_images
 from foldwise.operators.joins import attach
+from foldwise.plans import job
 from foldwise.sources.binary_files import scan_images, scan_labelled_files
 from foldwise.sources.delimited import read_csv
 from foldwise.sources.filesystem import read_bytes
@@ -15,6 +16,7 @@ from foldwise.sources.outputs import Outputs
 MAX_NETWORK_BYTES = 1 << 30
 
 
+@job
 def index_labelled_folders(
     spark: SparkSession, input_dir: str, manifest_path: str, manifest_label: str = "label"
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def index_labelled_folders(
     return attach(files, manifest, "file_name").select("file_id", "split", "class_name", "n_bytes", "digest", "manifest_label")
 
 
+@job
 def score_photo_folders(
     spark: SparkSession, input_dir: str, network_path: str, output_dir: str | None = None, height: int = 150, width: int = 150
 ) -> DataFrame:

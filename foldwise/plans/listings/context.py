@@ -7,20 +7,24 @@ from foldwise.operators.encoders.base import fit_encoders
 from foldwise.operators.encoders.categories import FrequencyTiers, LevelIndexer
 from foldwise.operators.encoders.groups import GroupRatio, GroupStats
 from foldwise.operators.encoders.numeric import BoxCox, QuantileBinner, QuantileBox, Winsorizer
-from foldwise.operators.joins import attach, per_key
+from foldwise.operators.joins import attach
+from foldwise.operators.reshape import to_long
 from foldwise.operators.timeseries import day_counts
+from foldwise.plans import job
 from foldwise.plans.listings.columns import ID, KEYS, OWNERS, created_at, read_listings, with_plain_addresses
 from foldwise.plans.listings.features import rooms
 from foldwise.sources.outputs import Outputs
+from foldwise.storage import store
 
-# Windows of coming days, by the column that competing listings share, and the window of past days.
-COMING_DAYS = {
-    (): {"future_1": 1, "future_4": 4, "future_8": 8},
-    ("bedrooms",): {"future_bedrooms_1": 1, "future_bedrooms_3": 3},
-    ("price_bin",): {"future_price_1": 1, "future_price_3": 3},
+# The column that competing listings share, if any, and the windows of days counted among them.
+RIVALS = {
+    None: {"future_1": "next_1", "future_4": "next_4", "future_8": "next_8", "past_3": "last_3"},
+    "bedrooms": {"future_bedrooms_1": "next_1", "future_bedrooms_3": "next_3"},
+    "price_bin": {"future_price_1": "next_1", "future_price_3": "next_3"},
 }
-PAST_DAYS = {"past_3": 3}
-DAY_COUNTS = [*(name for windows in COMING_DAYS.values() for name in windows), *PAST_DAYS]
+COMING_DAYS = {"next_1": 1, "next_3": 3, "next_4": 4, "next_8": 8}
+PAST_DAYS = {"last_3": 3}
+DAY_COUNTS = sorted(name for windows in RIVALS.values() for name in windows)
 
 
 def frequency_tiers() -> list[FrequencyTiers]:
@@ -42,37 +46,46 @@ def level_indexers(seen_by: str | None = None) -> list[LevelIndexer]:
     return [LevelIndexer(key, name, pool_below=1 if name == "street" else 2, seen_by=seen_by) for name, key in KEYS.items()]
 
 
+def central_box() -> QuantileBox:
+    return QuantileBox({"latitude": (0.005, 0.995), "longitude": (0.005, 0.995)}, "in_core")
+
+
 def with_competition(listings: DataFrame) -> DataFrame:
     """Add ``price_bin``, the price quintile, and the ``DAY_COUNTS``."""
     binned = QuantileBinner("price", "price_bin").fit(listings).transform(listings)
-
-    def count_days(cells: DataFrame) -> DataFrame:
-        counted = cells
-        for by, ahead in COMING_DAYS.items():
-            counts = day_counts(cells, "date", by, ahead, behind=None if by else PAST_DAYS, weight="weight")
-            counted = attach(counted, counts, [*by, "date"])
-        return counted
-
-    return per_key(binned.withColumn("date", created_at().cast("date")), ["date", "bedrooms", "price_bin"], count_days)
-
-
+    dated = binned.withColumn("date", created_at().cast("date"))
+    # All groupings share one pass over the listings.
+    levels = {str(shared): (F.col(shared) if shared else F.lit(0)).cast("bigint") for shared in RIVALS}
+    groups = to_long(dated, ["date"], levels, "shared", "level")
+    counts = store(day_counts(groups, "date", ["shared", "level"], COMING_DAYS, PAST_DAYS))
+    for shared, windows in RIVALS.items():
+        wanted = [F.col(window).alias(name) for name, window in windows.items()]
+        lookup = counts.where(F.col("shared") == str(shared)).select("level", "date", *wanted)
+        dated = attach(dated.withColumn("level", levels[str(shared)]), lookup, ["level", "date"])
+    return dated.drop("level", "date")
+
+
+@job
 def listing_forward_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count competing listings in the coming and past days, overall and per bedroom count and price quintile."""
     return with_competition(read_listings(spark, data_dir)).select(ID, "price_bin", *DAY_COUNTS)
 
 
+@job
 def listing_frequency_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag listings whose manager or building is among the busiest 1 to 50 percent."""
     listings = read_listings(spark, data_dir).select(ID, *OWNERS.values())
     return fit_encoders(frequency_tiers(), listings).transform(listings).drop(*OWNERS.values())
 
 
+@job
 def listing_manager_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each manager's sums, means and exact medians to every one of their listings."""
     listings = read_listings(spark, data_dir)
     return manager_stats().fit(with_room_prices(listings)).transform(listings.select(ID, "manager_id")).drop("manager_id")
 
 
+@job
 def listing_category_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the high-cardinality columns dense codes, in sorted and in first-seen order, and keep the mappings."""
     out = Outputs(spark, "listing_category_codes", output_dir)
@@ -82,6 +95,7 @@ def listing_category_codes(spark: SparkSession, data_dir: str, output_dir: str |
     return coded.select(ID, *[f"{name}_{order}" for order in ("code", "seen") for name in KEYS])
 
 
+@job
 def listing_relative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rent relative to the mean rent of its manager, of its building and of flats with as many bedrooms."""
     listings = read_listings(spark, data_dir)
@@ -89,14 +103,15 @@ def listing_relative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_encoders(ratios, listings).transform(listings).select(ID, *[ratio.output for ratio in ratios])
 
 
+@job
 def listing_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap prices and coordinates at fitted percentiles, and flag the listings inside the central quantile box."""
     listings = read_listings(spark, data_dir).select(ID, "price", "latitude", "longitude")
-    box = QuantileBox({"latitude": (0.005, 0.995), "longitude": (0.005, 0.995)}, "in_core")
     caps = Winsorizer({"price": (None, 0.99), "latitude": (0.01, 0.99), "longitude": (0.01, 0.99)})
-    return fit_encoders([box, caps], listings).transform(listings)
+    return fit_encoders([central_box(), caps], listings).transform(listings)
 
 
+@job
 def listing_price_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make rents roughly normal with the Box-Cox power of maximum likelihood."""
     prices = read_listings(spark, data_dir).select(ID, "price")

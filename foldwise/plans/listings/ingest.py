@@ -7,6 +7,7 @@ from foldwise.functions.columns import Unmapped, recode
 from foldwise.functions.numbers import clip
 from foldwise.operators.checks import require_unique
 from foldwise.operators.reshape import stack_splits
+from foldwise.plans import job
 from foldwise.plans.listings.columns import CLASSES, ID, INTEREST, created_at
 from foldwise.sources.json_tables import read_json_columns
 from foldwise.sources.outputs import Outputs
@@ -17,6 +18,7 @@ from foldwise.storage import store
 TRAINING_PRICE_CAP = 13_000
 
 
+@job
 def load_listing_files(spark: SparkSession, train_dir: str, test_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load column-oriented JSON files of labelled and of unlabelled listings into the table ``listings``.
 

@@ -10,7 +10,9 @@ from foldwise.operators.metrics import feature_auc
 from foldwise.operators.ordering import top_levels, top_rows
 from foldwise.operators.profiling import GridAxis, class_shares, grid_density, histogram, split_drift, tail_profile
 from foldwise.operators.reshape import to_long, union_all
+from foldwise.plans import job
 from foldwise.plans.listings.columns import ID, INTEREST, KEYS, created_at, drew_interest, photos_stored_at, read_listings
+from foldwise.plans.listings.context import central_box
 from foldwise.sources.tables import small_table
 
 # The map of the city centre.
@@ -26,6 +28,7 @@ def _by_date_kind(listings: DataFrame) -> DataFrame:
     return without_nulls(to_long(listings, [INTEREST], dates, "date_kind", "date"), "date")
 
 
+@job
 def listing_interest_report(spark: SparkSession, data_dir: str, n_managers: int = 10) -> DataFrame:
     """Volume and share of each interest level by date, month, weekday, hour, bedrooms and the busiest managers."""
     labelled = without_nulls(read_listings(spark, data_dir), INTEREST)
@@ -40,12 +43,14 @@ def listing_interest_report(spark: SparkSession, data_dir: str, n_managers: int
     return class_shares(rows, ["dimension", "bucket"], INTEREST).withColumnRenamed("group_total", "bucket_total")
 
 
+@job
 def listing_key_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the tail of each high-cardinality key is: the share of its values that are seen only a few times."""
     profile = tail_profile(read_listings(spark, data_dir), list(KEYS.values()), [2, 10, 50, 100, 500])
     return profile.withColumnRenamed("column_name", "key_name")
 
 
+@job
 def listing_top_phrases(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """The most frequent amenity tags and display addresses."""
     lists = to_long(read_listings(spark, data_dir), [], {"tag": "features", "address": F.array("display_address")}, "kind", "texts")
@@ -53,6 +58,7 @@ def listing_top_phrases(spark: SparkSession, data_dir: str, k: int = 40) -> Data
     return top_levels(phrases.where(F.col("phrase") != ""), "phrase", k, by="kind").select("kind", "place", "phrase", "n")
 
 
+@job
 def listing_extreme_points(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The outermost listings in each compass direction, to spot bad coordinates."""
     axes = {"north": "latitude", "south": "latitude", "east": "longitude", "west": "longitude"}
@@ -61,21 +67,33 @@ def listing_extreme_points(spark: SparkSession, data_dir: str, k: int = 20) -> D
     return top_rows(points, [inwards, ID], k, by="direction").select("direction", "place", ID, "coordinate")
 
 
+@job
 def listing_price_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width bins of rent, with outliers capped at the 99th percentile."""
     return histogram(read_listings(spark, data_dir), "price", bins, upper_quantile=0.99)
 
 
+@job
 def listing_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count listings per cell of a map of the city centre."""
     return grid_density(read_listings(spark, data_dir), MAP_X, MAP_Y)
 
 
+@job
+def listing_top_manager_map(spark: SparkSession, data_dir: str, n_managers: int = 10) -> DataFrame:
+    """Where the busiest managers' listings lie, after the outermost coordinates of all listings are trimmed."""
+    listings = read_listings(spark, data_dir).select(ID, "manager_id", "latitude", "longitude")
+    central = central_box().fit(listings).transform(listings).where("in_core").drop("in_core")
+    return keep_matching(central, top_levels(central, "manager_id", n_managers), "manager_id")
+
+
+@job
 def split_drift_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether labelled and unlabelled listings are spread alike over dates, overall and by thirds."""
     return split_drift(_by_date_kind(read_listings(spark, data_dir)), "date_kind", "date", F.isnotnull(INTEREST))
 
 
+@job
 def date_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the daily volume and outcome rate for predictive power or leakage by their ROC area."""
     labelled = _by_date_kind(without_nulls(read_listings(spark, data_dir), INTEREST))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together, run_together
-from foldwise.functions.vectors import feature_names
 from foldwise.learning.learners import Baseline, Forest, Ridge, Tree
 from foldwise.learning.matrices import LABEL, LinearFeatures, with_target
 from foldwise.learning.training import TEST, PhaseModels, training_rows, with_split
-from foldwise.learning.validation import cross_validate
+from foldwise.learning.validation import cross_validate, feature_importance
 from foldwise.operators.joins import without_nulls
 from foldwise.operators.metrics import rmse
 from foldwise.operators.sampling import block_folds
+from foldwise.plans import job
 from foldwise.plans.outlets.preparation import CATEGORICAL, KEYS, NUMERIC, SALES, TABLE, prepare
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table, small_table
@@ -33,6 +33,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nulls(prepare(read_table(spark, data_dir, TABLE)), SALES)
 
 
+@job
 def outlet_sales_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: Forest = SALES_FOREST
 ) -> DataFrame:
@@ -58,6 +59,7 @@ def outlet_sales_models(
     return scored
 
 
+@job
 def outlet_sales_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 20) -> DataFrame:
     """Compare the simple sales models by their error on consecutive folds, and by its spread."""
     table = _model_table(block_folds(_labelled(spark, data_dir), KEYS, n_folds), CATEGORICAL)
@@ -74,14 +76,16 @@ def outlet_sales_cross_validation(spark: SparkSession, data_dir: str, n_folds: i
     )
 
 
+@job
 def outlet_feature_importance(spark: SparkSession, data_dir: str, forest: Forest = SALES_FOREST) -> DataFrame:
     """Explain sales by each feature's ridge coefficient, per unit, and its share of the forest's error reduction."""
     rows = training_rows(_model_table(_labelled(spark, data_dir), ["outlet_type"]), KEYS)
-    ridge, trees = map_together(spark, lambda learner: learner.fit(rows), [SIMPLE_MODELS["ridge"], forest])
-    features = zip(feature_names(rows), ridge.coefficients.toArray(), trees.featureImportances.toArray(), strict=True)
-    ranked = sorted(features, key=lambda feature: (-feature[2], feature[0]))
+    coefficients, shares = map_together(
+        spark, lambda learner: feature_importance(learner.fit(rows), rows), [SIMPLE_MODELS["ridge"], forest]
+    )
+    ranked = sorted(shares, key=lambda name: (-shares[name], name))
     return small_table(
         spark,
-        [(*feature, place) for place, feature in enumerate(ranked, 1)],
+        [(name, coefficients[name], shares[name], place) for place, name in enumerate(ranked, 1)],
         "feature string, coefficient double, importance double, place int",
     )

@@ -10,6 +10,7 @@ from foldwise.operators.encoders.base import fit_encoders
 from foldwise.operators.encoders.categories import LevelIndexer, OneHot
 from foldwise.operators.encoders.groups import GroupImputer
 from foldwise.operators.profiling import cardinality_report, group_summary, missing_report
+from foldwise.plans import job
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table
 from foldwise.storage import store
@@ -47,6 +48,7 @@ def prepare(products: DataFrame) -> DataFrame:
     return store(filled.select(*dict.fromkeys([*KEYS, *NUMERIC, *CATEGORICAL, SALES])))
 
 
+@job
 def outlet_sales_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Impute, recode and encode product-by-outlet rows.
 
@@ -73,11 +75,13 @@ def outlet_sales_preparation(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+@job
 def outlet_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type, distinct values and gaps, to tell categories from identifiers and measures."""
     return cardinality_report(read_table(spark, data_dir, TABLE))
 
 
+@job
 def outlet_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the types of outlet by their sales and usual size, to see whether any could be merged."""
     summary = group_summary(read_table(spark, data_dir, TABLE), "outlet_type", SALES, "outlet_size")

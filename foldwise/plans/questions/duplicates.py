@@ -20,6 +20,7 @@ from foldwise.operators.joins import without_nulls
 from foldwise.operators.metrics import log_loss
 from foldwise.operators.ordering import top_levels
 from foldwise.operators.sampling import class_weights, random_split
+from foldwise.plans import job
 from foldwise.plans.questions.texts import ID, read_pairs, tokenize
 from foldwise.sources.outputs import Outputs
 from foldwise.storage import store
@@ -63,12 +64,14 @@ def _graph_counts(pairs: DataFrame) -> DataFrame:
     return store(neighbour_counts(pairs, ID, "question1", "question2").toDF(ID, *GRAPH_COUNTS))
 
 
+@job
 def question_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree and shared-neighbour features from the graph of all question pairs, with their standard scores."""
     counts = _graph_counts(read_pairs(spark, data_dir))
     return Standardizer(GRAPH_COUNTS).fit(counts).transform(counts)
 
 
+@job
 def question_mirrored_split(
     spark: SparkSession, data_dir: str, train_fraction: float = 0.9, seed: int = 0, duplicate_share: float | None = None
 ) -> DataFrame:
@@ -92,6 +95,7 @@ def question_mirrored_split(
     )
 
 
+@job
 def duplicate_question_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Estimator = DUPLICATE_MODEL
 ) -> DataFrame:

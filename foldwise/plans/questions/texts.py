@@ -1,5 +1,6 @@
 """Cleaning questions and turning them into word ids and vectors."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,10 @@ from foldwise.functions.columns import ColumnLike
 from foldwise.operators.encoders.base import fit_encoders
 from foldwise.operators.encoders.vocabulary import TokenIndexer
 from foldwise.operators.joins import attach, keep_matching
+from foldwise.plans import job
 from foldwise.sources.delimited import read_csv, read_word_vectors
 from foldwise.sources.outputs import Outputs
-from foldwise.sources.tables import read_table, schema_of
+from foldwise.sources.tables import read_table, schema_of, spread
 from foldwise.storage import store
 
 TABLE = "question_pairs"
@@ -20,10 +22,10 @@ ID = "pair_id"
 MAX_WORDS = 200_000
 SEQUENCE_LENGTH = 30
 
-# Rewrite rules for lower-case English questions as (pattern, replacement), in the order they apply:
+# Rewrite rules for lower-case English questions as (old, new), in the order they apply:
 # the allowed characters, contractions, punctuation, thousands, and phrases that punctuation broke up.
 CLEANING_RULES = (
-    (r"[^a-z0-9^,!./'+\-=: ]", " "),
+    (re.compile(r"[^a-z0-9^,!./'+\-=: ]"), " "),
     ("what's", "what is "),
     ("'s", " "),
     ("'ve", " have "),
@@ -33,16 +35,16 @@ CLEANING_RULES = (
     ("'re", " are "),
     ("'d", " would "),
     ("'ll", " will "),
-    ("[,./']", " "),
-    (r"[!^+\-=:]", " $0 "),
-    ("(?<=[0-9])k", "000"),
+    *[(mark, " ") for mark in ",./'"],
+    *[(sign, f" {sign} ") for sign in "!^+-=:"],
+    (re.compile("k(?<=[0-9]k)"), "000"),
     (" e g ", " eg "),
     (" b g ", " bg "),
     (" u s ", " american "),
     (" 9 11 ", "911"),
     ("e - mail", "email"),
     ("j k", "jk"),
-    (" {2,}", " "),
+    (re.compile("  +"), " "),
 )
 
 
@@ -59,7 +61,7 @@ def clean_question(question: ColumnLike, stop_words: Sequence[str] = ()) -> Colu
 def tokenize(pairs: DataFrame, *keep: str) -> DataFrame:
     """A stored table of both questions as ``tokens1`` and ``tokens2``, so that the rules run only once."""
     tokens = [text.find_all(clean_question(f"question{side}"), "[a-z0-9]+").alias(f"tokens{side}") for side in (1, 2)]
-    return store(pairs.select(ID, *keep, *tokens))
+    return store(spread(pairs).select(ID, *keep, *tokens))
 
 
 def token_indexer() -> TokenIndexer:
@@ -72,12 +74,14 @@ def vocabulary(pairs: DataFrame) -> DataFrame:
     return indexer.in_use(indexer.learn(tokenize(pairs)))
 
 
+@job
 def clean_question_files(spark: SparkSession, input_dir: str, stop_words: Sequence[str] = ()) -> DataFrame:
     """Read raw CSV files of question pairs, whose fields may span lines, and normalise both texts."""
     pairs = read_csv(spark, input_dir, schema_of(TABLE), multiline=True)
     return pairs.select(ID, *[clean_question(f"question{side}", stop_words).alias(f"clean{side}") for side in (1, 2)])
 
 
+@job
 def question_token_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and keep one vocabulary over all questions, and turn each into a fixed-length sequence of word ids."""
     out = Outputs(spark, "question_token_sequences", output_dir)
@@ -85,6 +89,7 @@ def question_token_sequences(spark: SparkSession, data_dir: str, output_dir: str
     return fit_encoders([token_indexer()], tokens, keep_in=out.path("encoders")).transform(tokens)
 
 
+@job
 def build_embedding_table(
     spark: SparkSession, data_dir: str, vectors_path: str, dimensions: int, output_dir: str | None = None
 ) -> DataFrame:

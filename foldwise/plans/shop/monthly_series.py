@@ -11,6 +11,7 @@ from foldwise.learning.matrices import TreeFeatures, with_target
 from foldwise.learning.training import training_rows
 from foldwise.operators.metrics import r_squared
 from foldwise.operators.timeseries import linear_trend, with_steps
+from foldwise.plans import job
 from foldwise.plans.shop.transactions import DATE, dated_transactions
 from foldwise.storage import store
 
@@ -30,6 +31,7 @@ def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
 
 
+@job
 def monthly_series_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the linear trend from every store's monthly series, on raw and on log values."""
     trends = {"trend": linear_trend("store_id", F.col("n")), "log_trend": linear_trend("store_id", F.ln("n"))}
@@ -43,6 +45,7 @@ def monthly_series_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly_counts(spark, data_dir).withColumns(trends).select(*KEYS, "step", "n", *aliased(cleaned))
 
 
+@job
 def monthly_series_forecast(spark: SparkSession, data_dir: str, forest: Forest = SEASON_MODEL) -> DataFrame:
     """Forecast the last months of every store's series from its own log trend and a season shared by all stores.
 

@@ -10,6 +10,7 @@ from foldwise.functions import scores
 from foldwise.functions.columns import aliased
 from foldwise.functions.text import words
 from foldwise.operators.blending import align_models, of_models
+from foldwise.plans import job
 from foldwise.plans.listings.columns import CLASSES
 from foldwise.plans.submissions.files import FILE, read_lines
 from foldwise.sources.delimited import read_predictions
@@ -25,6 +26,7 @@ PRICE_WEIGHTS = {"price_a.csv": 0.78 * 0.714, "price_b.csv": 0.78 * 0.286, "pric
 LIST_WEIGHTS = {"products_a.csv": 1.2, "products_b.csv": 0.8}
 
 
+@job
 def average_probability_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files: Sequence[str] = AVERAGED_FILES
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def average_probability_files(
     return average
 
 
+@job
 def price_submission_blend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, weights: Mapping[str, float] = PRICE_WEIGHTS
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def price_submission_blend(
     return blended
 
 
+@job
 def recommendation_rank_fusion(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +94,7 @@ def recommendation_rank_fusion(
     return fused
 
 
+@job
 def confident_class_snap(
     spark: SparkSession, data_dir: str, file: str = "interest_d.csv", threshold: float = 0.9
 ) -> DataFrame:

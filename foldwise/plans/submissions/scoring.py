@@ -11,6 +11,7 @@ from foldwise.operators.blending import align_models, model_correlation, of_mode
 from foldwise.operators.checks import few_values
 from foldwise.operators.joins import without_nulls
 from foldwise.operators.reshape import union_all
+from foldwise.plans import job
 from foldwise.plans.listings.columns import CLASSES, ID, INTEREST, read_listings, with_fold
 from foldwise.plans.submissions.files import FILE, INTEREST_PREFIX, PRICE_PREFIX, distinct_lines, read_lines
 from foldwise.sources.tables import read_table, small_table
@@ -27,6 +28,7 @@ def _known_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(ID, "fold", position_in(INTEREST, CLASSES).alias("label"))
 
 
+@job
 def submission_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each class-probability file by accuracy, log loss, class-balanced log loss and the ROC area of ``high``."""
     lines = without_nulls(distinct_lines(spark, data_dir, INTEREST_PREFIX, ID, CLASSES), CLASSES)
@@ -42,6 +44,7 @@ def submission_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(areas.select(FILE, F.col("auc").alias("auc_high")), FILE)
 
 
+@job
 def submission_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each price file by RMSE, RMSLE and R squared, per year and overall."""
     deals = read_table(spark, data_dir, "flat_deals").where(F.col("price_doc") >= 0)
@@ -62,6 +65,7 @@ def submission_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def submission_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the prediction files of each kind with each other, to choose diverse models for a blend."""
     lines = read_lines(spark, data_dir)
@@ -74,6 +78,7 @@ def submission_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(tables)
 
 
+@job
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ways of weighting four probability files once or twice by their per-fold accuracy."""
     files = list(SEARCHED_FILES.values())

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_together
+from foldwise.functions.columns import level_at, position_in
 from foldwise.functions.numbers import finite
 from foldwise.operators.checks import few_values
 from foldwise.operators.children import bucket_tails, level_report
 from foldwise.operators.joins import attach, without_nulls
 from foldwise.operators.reshape import to_wide
 from foldwise.operators.timeseries import with_group_counts
+from foldwise.plans import job
 from foldwise.sources.outputs import Outputs
-from foldwise.sources.tables import read_table
+from foldwise.sources.tables import read_table, spread
 from foldwise.storage import store
 
 PARENT = "o_orderkey"
 LABEL = "o_orderstatus"
+LOCATION = "o_custkey"
 FIRST_TEST_YEAR = 2000
 
 # The child column that gives each family its levels, and how many levels the long-tailed families keep.
@@ -24,18 +27,19 @@ KEEP_TOP = {"event": 33, "log": 128}
 MAX_COLUMNS = 2_000
 
 
-def _by_family(children: DataFrame) -> DataFrame:
-    """One row per child and family. ``log`` adds up quantities; the other families count rows."""
-    volumes = {"log": F.zeroifnull(finite("l_quantity"))}
-    cells = [
-        cell
-        for family, column in FAMILY_LEVELS.items()
-        for cell in (F.lit(family), F.col(column).cast("string"), volumes.get(family, F.lit(1.0)))
-    ]
-    stacked = F.stack(F.lit(len(FAMILY_LEVELS)), *cells).alias("family", "level", "volume")
-    return without_nulls(children.select(PARENT, LABEL, stacked), "level")
+def _cells(children: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row per child and family with its column ``position``. ``log`` adds up quantities; the others count rows."""
+    cells = []
+    for family, column in FAMILY_LEVELS.items():
+        level = F.col("level").try_cast(children.schema[column].dataType)
+        lookup = positions.where(F.col("family") == family).select(level.alias(column), F.col("position").alias(family))
+        children = attach(children, lookup, column)
+        cells += [family, F.zeroifnull(finite("l_quantity")) if family == "log" else F.lit(1.0)]
+    stacked = F.stack(F.lit(len(FAMILY_LEVELS)), *cells).alias("position", "volume")
+    return without_nulls(children.select(PARENT, stacked), "position")
 
 
+@job
 def child_pivot_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll child records up into parent features, bucketing rare levels by their usual training label.
 
@@ -43,29 +47,29 @@ def child_pivot_feature_table(spark: SparkSession, data_dir: str, output_dir: st
     wide tables ``train`` and ``test``, the latter without the label.
     """
     out = Outputs(spark, "child_pivot_feature_table", output_dir)
-    orders = read_table(spark, data_dir, "orders")
-    parents = orders.select(PARENT, F.when(F.year("o_orderdate") < FIRST_TEST_YEAR, F.col(LABEL)).alias(LABEL))
-    lines = read_table(spark, data_dir, "lineitem").select(F.col("l_orderkey").alias(PARENT), "l_quantity", *FAMILY_LEVELS.values())
-    children = _by_family(store(attach(lines, parents, PARENT, "inner")))
+    known_label = F.when(F.year("o_orderdate") < FIRST_TEST_YEAR, F.col(LABEL))
+    parents = read_table(spark, data_dir, "orders").select(PARENT, LOCATION, known_label.alias(LABEL))
+    children = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", PARENT)
 
-    report = out.table("level_report", level_report(children, ["family", "level"], LABEL))
+    report = out.table("level_report", level_report(attach(children, parents, PARENT, "inner"), FAMILY_LEVELS, LABEL))
     buckets = store(bucket_tails(report, KEEP_TOP, drop_train_only=["log"], tie_order=F.col("level").try_cast("bigint")))
-    totals = (
-        attach(children, buckets, ["family", "level"], "inner")
-        .groupBy(PARENT, "family", "level_name")
-        .agg(F.sum("volume").alias("feature_value"))
-    )
-    locations = with_group_counts(orders, {"n": "o_custkey"}).select(
-        PARENT, F.lit("location"), F.lit("count"), F.col("n").cast("double")
-    )
-    features = out.table("features", totals.union(locations))
+    features = buckets.select(F.struct("family", "level_name").alias("feature"))
+    features = [*few_values(features, "feature", MAX_COLUMNS), ("location", "count")]
+    names = ["_".join(feature) for feature in features]
+    positions = buckets.withColumn("position", position_in(F.concat_ws("_", "family", "level_name"), names))
+
+    cells = _cells(spread(children.select(PARENT, "l_quantity", *FAMILY_LEVELS.values())), positions)
+    totals = cells.groupBy(PARENT, "position").agg(F.sum("volume").alias("feature_value")).join(parents, PARENT)
+    locations = with_group_counts(parents, {"feature_value": LOCATION}).withColumn("position", F.lit(len(names) - 1))
+    long = store(totals.unionByName(locations).drop(LOCATION))
+
+    def write_wide(name: str, rows: DataFrame, keys: list[str]) -> None:
+        out.table(name, to_wide(rows, keys, "position", "feature_value", names))
 
-    column = F.concat_ws("_", "family", "level_name")
-    names = ["location_count", *few_values(buckets.select(column.alias("name")), "name", MAX_COLUMNS)]
-    wide = to_wide(features, PARENT, column, "feature_value", names).join(parents, PARENT)
     run_together(
         spark,
-        lambda: out.table("train", wide.where(F.isnotnull(LABEL))),
-        lambda: out.table("test", wide.where(F.isnull(LABEL)).drop(LABEL)),
+        lambda: write_wide("train", long.where(F.isnotnull(LABEL)), [PARENT, LABEL]),
+        lambda: write_wide("test", long.where(F.isnull(LABEL)), [PARENT]),
     )
-    return features
+    family, level_name = (level_at("position", part) for part in zip(*features))
+    return long.select(PARENT, family.alias("family"), level_name.alias("level_name"), "feature_value")

@@ -10,6 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide feature tables can yield methods beyond this size, which the JVM would only interpret.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state has an entry per key, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression is slow on tables with hundreds of features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

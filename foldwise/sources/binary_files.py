@@ -14,7 +14,7 @@ def _path_fields(uri: Column) -> list[Column]:
         split.alias("split"),
         class_name.alias("class_name"),
         file_name.alias("file_name"),
-        F.substring_index(file_name, ".", 1).alias("file_id"),
+        F.regexp_replace(file_name, r"\.[^.]*$", "").alias("file_id"),
     ]
 
 

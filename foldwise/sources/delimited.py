@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from foldwise.concurrency import map_together
+from foldwise.functions.columns import quoted
 from foldwise.operators.reshape import union_all
 from foldwise.sources.filesystem import list_names
 from foldwise.sources.tables import save_mode
@@ -24,7 +25,17 @@ def read_csv(
     breaks inside quotes; such files cannot be split, so deliver many of them.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Spark's default marker for null is empty text, which would turn a quoted "" into null as well.
+    texts = reader.csv(path, StructType([StructField(name, StringType()) for name in fields.names]), nullValue="\0null")
+    return texts.selectExpr(*map(_typed, fields))
+
+
+def _typed(field: StructField) -> str:
+    name, dtype = quoted(field.name), field.dataType.simpleString()
+    return name if dtype == "string" else f"CAST(nullif({name}, '') AS {dtype}) AS {name}"
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False, partition_by: Sequence[str] = ()) -> None:
@@ -43,7 +54,7 @@ def read_predictions(spark: SparkSession, folder: str, schema: str, names: Seque
     chosen = present if names is None else list(names)
     if absent := sorted(set(chosen) - set(present)):
         raise FileNotFoundError(f"{folder} lacks the prediction files {absent}.")
-    typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+    typed = [F.expr(_typed(field)) for field in StructType.fromDDL(schema)]
 
     def read_one(name: str) -> DataFrame:
         lines = spark.read.options(**_DIALECT, enforceSchema=False).csv(f"{folder}/{name}")

@@ -1,6 +1,6 @@
 """JSON tables, as lines of records or as one column-oriented object per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
@@ -23,9 +23,10 @@ def read_json_columns(spark: SparkSession, path: str, schema: StructType) -> Dat
     key_lists = F.array_compact(F.array(*[F.map_keys(quoted(name)) for name in schema.names]))
     files = files.withColumn("__keys", F.array_distinct(F.flatten(key_lists)))
     files = files.withColumn("__rows", F.map_from_arrays("__keys", "__keys"))
-    # Looking a key up in a map is a linear search; zipping two maps aligns all their keys in one pass.
-    columns = [
-        F.map_values(F.map_zip_with("__rows", quoted(name), lambda key, row, cell: cell)).alias(name)
-        for name in schema.names
-    ]
-    return files.select(F.inline(F.arrays_zip(*columns)))
+
+    def cells(name: str) -> Column:
+        # Looking a key up in a map is a linear search; zipping two maps aligns all their keys in one pass.
+        aligned = F.map_zip_with("__rows", quoted(name), lambda key, row, cell: cell)
+        return F.coalesce(F.map_values(aligned), F.array()).alias(name)
+
+    return files.select(F.inline(F.arrays_zip(*map(cells, schema.names))))

@@ -73,6 +73,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than that. Larger inputs are left as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def save_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 

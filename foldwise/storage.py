@@ -3,12 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_open_scopes: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,9 +49,26 @@ def store(df: DataFrame) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
+    if _open_scopes:
+        _open_scopes[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def removing_scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`store` made during it.
+
+    A job's result may still read from them, so write it out inside the block.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _open_scopes.pop():
+            system, location = locate(spark, path)
+            system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like :func:`store`, but every row keeps its partition and its place in it."""
     shared_folder(df.sparkSession)

@@ -6,6 +6,7 @@ from foldwise.operators.encoders.base import FittedEncoders, fit_encoders
 from foldwise.operators.encoders.categories import CountEncoder
 from foldwise.operators.encoders.targets import SmoothedTargetEncoder
 from foldwise.operators.joins import without_nulls
+from foldwise.plans import job
 from foldwise.plans.listings.columns import ID, INTEREST, OWNERS, read_listings
 from foldwise.sources.outputs import Outputs
 from foldwise.streaming.sinks import FILES_PER_BATCH, append_stream, read_arrivals
@@ -15,6 +16,7 @@ def _encodings(encoders: FittedEncoders, listings: DataFrame) -> DataFrame:
     return encoders.transform(listings).drop(*set(listings.columns) - {ID})
 
 
+@job
 def fit_listing_encoders(spark: SparkSession, data_dir: str, encoders_dir: str) -> DataFrame:
     """Fit and save count and target encoders of managers and buildings. Returns the labelled listings, encoded."""
     labelled = without_nulls(read_listings(spark, data_dir), INTEREST)
@@ -26,6 +28,7 @@ def fit_listing_encoders(spark: SparkSession, data_dir: str, encoders_dir: str)
     return _encodings(fit_encoders(encoders, labelled, keep_in=encoders_dir), labelled)
 
 
+@job
 def encode_arriving_listings(
     spark: SparkSession, input_dir: str, encoders_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_together
 from foldwise.operators.reshape import sorted_set, union_all
+from foldwise.plans import job
 from foldwise.plans.bank import snapshots as bank
 from foldwise.plans.listings.columns import INTEREST, created_at, drew_interest
 from foldwise.plans.shop import transactions as shop
@@ -13,6 +14,7 @@ from foldwise.sources.tables import read_table
 from foldwise.streaming.sinks import FILES_PER_BATCH, append_stream, read_arrivals, upsert_stream
 
 
+@job
 def track_latest_holdings(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def track_latest_holdings(
     return upsert_stream(holdings, [bank.CUSTOMER], out, "holdings")
 
 
+@job
 def track_client_profiles(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def track_client_profiles(
     return table
 
 
+@job
 def track_device_apps(
     spark: SparkSession, input_dir: str, data_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -74,6 +78,7 @@ def track_device_apps(
     return upsert_stream(bags, ["device_id"], out, "bags")
 
 
+@job
 def track_daily_interest(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

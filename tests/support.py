@@ -37,6 +37,12 @@ def write_rows(data_dir: Path, table: str, rows: Iterable[dict], name: str | Non
     return str(data_dir)
 
 
+def write_file(path: Path, content: str | bytes) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(path)
+
+
 def read_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -94,7 +100,41 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(spark: SparkSession, job: Callable, data_dir: str | Path) -> None:
-    assert_same_rows(job(spark, str(data_dir)).toArrow(), database(data_dir).sql(result_sql(job)).to_arrow_table())
+    with plans_that_scale(spark):
+        actual = job(spark, str(data_dir)).toArrow()
+    assert actual.num_rows
+    assert_same_rows(actual, database(data_dir).sql(result_sql(job)).to_arrow_table())
+
+
+def _plan_nodes(node: dict) -> Iterable[dict]:
+    yield node
+    for child in node["children"]:
+        yield from _plan_nodes(child)
+
+
+def _single_task_window(node: dict) -> bool:
+    if node["nodeName"] != "Window":
+        return False
+    exchange = next((below for below in _plan_nodes(node) if below["nodeName"] == "Exchange"), None)
+    return exchange is not None and "SinglePartition" in exchange["simpleString"]
+
+
+@contextmanager
+def plans_that_scale(spark: SparkSession):
+    """Fail if a query run in the block pairs all rows, calls Python per row or windows a table in one task."""
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    start = log.stat().st_size
+    yield
+    events.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(start)
+        plans = [json.loads(line)["sparkPlanInfo"] for line in lines if b"SparkListenerSQLExecutionStart" in line[:100]]
+    assert plans
+    for node in (node for plan in plans for node in _plan_nodes(plan)):
+        assert node["nodeName"] not in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+        assert not _single_task_window(node), node["simpleString"]
 
 
 def roc_area(labels, scores) -> float:
