@@ -48,7 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=function)
-        command.add_argument("--result", help="a new Parquet folder for the job's result; else its first rows are shown")
+        command.add_argument(
+            "--result", help="a new Parquet folder for the job's result; else its first rows are shown"
+        )
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser

@@ -30,11 +30,15 @@ def text_literal(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
+def sql_array(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"
+
+
 def literal_array(items: Iterable[Any]) -> Column:
     """A constant array. Texts reach the JVM in one call instead of several per item."""
     items = list(items)
     if items and all(isinstance(item, str) for item in items):
-        return F.expr(f"array({', '.join(map(text_literal, items))})")
+        return F.expr(sql_array(map(text_literal, items)))
     return F.lit(items)
 
 

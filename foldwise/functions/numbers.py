@@ -1,5 +1,6 @@
 """Numeric features: parsing, bounds, scales, target transforms and scorecard bands."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,14 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import ColumnLike, as_column
-from foldwise.functions.text import strip
 
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Only what a decimal number is written with. A plain cast would also take NaN, hexadecimal and suffixes.
+_PADDED_NUMBER = r"^\p{IsWhite_Space}*+([-+.0-9eE]++)\p{IsWhite_Space}*+\z"
 
 
 def is_finite(column: ColumnLike) -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.abs(column) < float("inf")
+    return F.abs(column) < math.inf
 
 
 def finite(column: ColumnLike) -> Column:
@@ -24,8 +25,8 @@ def finite(column: ColumnLike) -> Column:
 
 def to_number(column: ColumnLike) -> Column:
     """The finite decimal number in padded text; null for any other text."""
-    text = strip(column)
-    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double"))
+    number = F.regexp_extract(column, _PADDED_NUMBER, 1).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def whole_division(dividend: Column, divisor: Column | int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from foldwise.functions.columns import ColumnLike, as_column, quoted
+from foldwise.functions.columns import ColumnLike, as_column, quoted, sql_array
 
 FEATURES = "features"
 
@@ -19,7 +19,7 @@ def number_array(columns: Sequence[str], missing: float) -> Column:
     """The named columns as one array of doubles, with ``missing`` in place of null."""
     # The lambda keeps this out of whole-stage code, where hundreds of columns would make one method too
     # long for the JVM to compile.
-    cells = f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)"
+    cells = f"CAST({sql_array(map(quoted, columns))} AS ARRAY<DOUBLE>)"
     return F.expr(f"transform({cells}, cell -> coalesce(cell, {missing!r}D))")
 
 
@@ -77,7 +77,9 @@ def with_category_appended(df: DataFrame, name: str, code: Column, n_codes: int)
     """Extend the features by one category."""
     values = F.array_append(vector_to_array(F.col("__shorter")), code.cast("double"))
     names, levels = [*feature_names(df), name], {**feature_levels(df), name: n_codes}
-    return with_features(df.withColumnRenamed(FEATURES, "__shorter"), array_to_vector(values), names, levels).drop("__shorter")
+    return with_features(
+        df.withColumnRenamed(FEATURES, "__shorter"), array_to_vector(values), names, levels
+    ).drop("__shorter")
 
 
 def with_feature_subset(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -20,11 +20,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together
-from foldwise.functions.columns import quoted
+from foldwise.functions.columns import quoted, sql_array
 from foldwise.functions.vectors import FEATURES, feature_count, feature_levels, with_category_appended
 from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_class, with_target
 
@@ -246,10 +246,14 @@ class MulticlassBoostingModel(Model):
         return self.trees.evaluateEachIteration(_class_questions(dataset, self.n_classes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        answered = predict(self.trees, _per_class(dataset.withColumn("__plain", F.col(FEATURES)), self.n_classes), "__yes")
-        shares = ", ".join(f"sum(IF(__asked = {position}, __yes[1], 0)) / sum(__yes[1])" for position in range(self.n_classes))
+        answered = predict(
+            self.trees, _per_class(dataset.withColumn("__plain", F.col(FEATURES)), self.n_classes), "__yes"
+        )
+        shares = sql_array(
+            f"sum(IF(__asked = {position}, __yes[1], 0)) / sum(__yes[1])" for position in range(self.n_classes)
+        )
         complaint = F.raise_error("Rows to be scored must differ in a column other than their features.")
-        probability = F.when(F.count("*") == self.n_classes, F.expr(f"array({shares})")).otherwise(complaint)
+        probability = F.when(F.count("*") == self.n_classes, F.expr(shares)).otherwise(complaint)
         return (
             answered.groupBy(*[quoted(name) for name in dataset.columns if name != FEATURES])
             .agg(F.first("__plain").alias(FEATURES), array_to_vector(probability).alias("probability"))

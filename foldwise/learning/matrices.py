@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_together
@@ -86,9 +86,14 @@ class LinearFeatures(Encoder):
         return {"levels": levels, "moments": moments}
 
     def apply(self, df: DataFrame, state: dict) -> DataFrame:
-        moments = state["moments"]
-        slots: dict[str, Column] = {name: F.coalesce(name, F.lit(moments[name][0])) for name in self.numeric}
-        slots |= OneHot.indicators(state["levels"])
+        slots = {**{name: F.col(name) for name in self.numeric}, **OneHot.indicators(state["levels"])}
+        means, spreads = (
+            F.lit(list(part)) for part in zip(*[state["moments"].get(name, (0.0, 1.0)) for name in slots])
+        )
+        values = F.zip_with(
+            F.array(*slots.values()).cast("array<double>"), means, lambda value, mean: F.coalesce(value, mean)
+        )
         if self.standardize:
-            slots = {name: Standardizer.score(value, *moments[name]) for name, value in slots.items()}
-        return with_features(df, array_to_vector(F.array(*slots.values()).cast("array<double>")), list(slots))
+            values = F.zip_with(values, means, lambda value, mean: value - mean)
+            values = F.zip_with(values, spreads, lambda value, spread: F.zeroifnull(F.try_divide(value, spread)))
+        return with_features(df, array_to_vector(values), list(slots))

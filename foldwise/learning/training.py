@@ -26,21 +26,23 @@ _FEWEST_CELLS = 500_000
 _MOST_CELLS = 16_000_000
 
 
-def training_rows(df: DataFrame, ids: Names, keep: Names = (), cells_per_row: int | None = None) -> DataFrame:
+def training_rows(df: DataFrame, ids: Names, cells_per_row: int | None = None, all_cores: bool = False) -> DataFrame:
     """The labelled rows in a fixed layout, for learners that pass over them many times.
 
     Learners sample by position, so rows are placed and ordered by their ``ids``. A fit then depends
     neither on how the input was split into files nor on which tasks had to be retried.
-    ``cells_per_row`` is the typical number of stored values of sparse features.
+    ``cells_per_row`` is the typical number of stored values of sparse features. ``all_cores`` spreads
+    even a small table, for learners that do much work per value.
     """
     ids = as_names(ids)
-    wanted = {*ids, *as_names(keep), FEATURES, LABEL, WEIGHT, SPLIT, FOLD}
+    wanted = {*ids, FEATURES, LABEL, WEIGHT, SPLIT, FOLD}
     rows = df.where(F.isnotnull(LABEL)).select(*[name for name in df.columns if name in wanted])
     cells = rows.count() * (cells_per_row or feature_count(df))
     if not cells:
         raise DataCheckError("There are no labelled rows to learn from.")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(cells / _FEWEST_CELLS), cores), math.ceil(cells / _MOST_CELLS))
+    worthwhile = cores if all_cores else min(math.ceil(cells / _FEWEST_CELLS), cores)
+    partitions = max(worthwhile, math.ceil(cells / _MOST_CELLS))
     return checkpoint(rows.repartition(partitions, *ids).sortWithinPartitions(*ids))
 
 

@@ -22,7 +22,11 @@ def require_same_columns(training: DataFrame, scoring: DataFrame, ignore: Iterab
     """Both tables have the same columns in the same order, with the same types and vector layouts."""
     ignored = set(ignore)
     first, second = (
-        [(field.name, field.dataType.simpleString(), field.metadata) for field in df.schema if field.name not in ignored]
+        [
+            (field.name, field.dataType.simpleString(), field.metadata)
+            for field in df.schema
+            if field.name not in ignored
+        ]
         for df in (training, scoring)
     )
     if first != second:

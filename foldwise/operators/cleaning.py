@@ -76,7 +76,11 @@ def patch_cells(df: DataFrame, key: str, patches: DataFrame) -> DataFrame:
         return value.otherwise(patch["constant"].cast(dtype))
 
     counted = {"n_patched": F.zeroifnull(F.array_size(F.map_keys("__patches")))}
-    return attach(df, per_row, key).withColumns({**{name: patched(name) for name in targets}, **counted}).drop("__patches")
+    return (
+        attach(df, per_row, key)
+        .withColumns({**{name: patched(name) for name in targets}, **counted})
+        .drop("__patches")
+    )
 
 
 def fill_from_lookup(df: DataFrame, column: str, lookup: DataFrame, on: Names, default: Any = None) -> DataFrame:

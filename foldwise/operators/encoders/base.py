@@ -58,7 +58,9 @@ def fit_encoders(encoders: Sequence[Encoder], df: DataFrame, keep_in: str | None
     return fitted if keep_in is None else fitted.save_to(spark, keep_in)
 
 
-def encode_per_key(encoders: Sequence[Encoder], df: DataFrame, fold: Names = (), keep_in: str | None = None) -> DataFrame:
+def encode_per_key(
+    encoders: Sequence[Encoder], df: DataFrame, fold: Names = (), keep_in: str | None = None
+) -> DataFrame:
     """Fit and apply encoders whose outputs depend only on their single ``key`` column and on ``fold``.
 
     Each key's encoders are applied to its distinct values, so ``df`` is joined once per key and not
@@ -67,7 +69,9 @@ def encode_per_key(encoders: Sequence[Encoder], df: DataFrame, fold: Names = (),
     keys, fold = list(dict.fromkeys(encoder.key for encoder in encoders)), as_names(fold)
 
     def lookup(key: str) -> DataFrame:
-        fitted = fit_encoders([encoder for encoder in encoders if encoder.key == key], df, keep_in and f"{keep_in}/{key}")
+        fitted = fit_encoders(
+            [encoder for encoder in encoders if encoder.key == key], df, keep_in and f"{keep_in}/{key}"
+        )
         encoded = fitted.transform(df.select(key, *fold).distinct())
         # As one struct, the outputs pass through later joins as a single field.
         return store(encoded.select(key, *fold, F.struct(*encoded.drop(key, *fold).columns).alias(f"__{key}")))
@@ -115,7 +119,9 @@ class FittedEncoders(Model, MLWritable, MLReadable):
                 raise TypeError(f"{entry['class']} is not an encoder.")
             encoders.append(kind(**entry["settings"]))
             if "schema" in entry:
-                states.append(spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{folder}/table_{number}"))
+                states.append(
+                    spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{folder}/table_{number}")
+                )
             else:
                 states.append(entry["state"])
         return cls(encoders, states)

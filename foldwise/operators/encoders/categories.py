@@ -102,7 +102,9 @@ class FrequencyTiers(Encoder):
         counts = store(without_nulls(df, self.key).groupBy(self.key).agg(F.count("*").alias("n")))
         fractions = [(100 - percent) / 100 for percent in self.percents]
         cuts = column_quantiles(counts, "n", fractions).get("n", [0] * len(fractions))
-        flags = [f"INT(n * {cut.denominator} >= {cut.numerator}) AS {quoted(name)}" for cut, name in zip(cuts, self.outputs)]
+        flags = [
+            f"INT(n * {cut.denominator} >= {cut.numerator}) AS {quoted(name)}" for cut, name in zip(cuts, self.outputs)
+        ]
         return counts.selectExpr(quoted(self.key), *flags)
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
@@ -141,7 +143,9 @@ class OneHot(Encoder):
         pairs = [(column, level) for column, levels in state.items() for level in levels]
         texts = {column: F.col(column).cast("string") for column in state}
         names = unique_names(f"{column}={level}" for column, level in pairs)
-        return {name: F.equal_null(texts[column], F.lit(level)).cast("int") for name, (column, level) in zip(names, pairs)}
+        return {
+            name: F.equal_null(texts[column], F.lit(level)).cast("int") for name, (column, level) in zip(names, pairs)
+        }
 
     def apply(self, df: DataFrame, state: dict[str, list[str]]) -> DataFrame:
         return df.withColumns(self.indicators(state))

@@ -64,7 +64,9 @@ class QuantileBinner(Encoder):
 
     def apply(self, df: DataFrame, state: list[float]) -> DataFrame:
         value = F.col(self.column)
-        return df.withColumn(self.output, sum(((value > edge).cast("int") for edge in state), F.when(value.isNotNull(), 0)))
+        return df.withColumn(
+            self.output, sum(((value > edge).cast("int") for edge in state), F.when(value.isNotNull(), 0))
+        )
 
 
 @dataclass(eq=False)
@@ -84,12 +86,11 @@ class Standardizer(Encoder):
         ).first()
         return {name: [mean or 0.0, spread or 0.0] for name, (mean, spread) in zip(self.columns, moments)}
 
-    @staticmethod
-    def score(value: Column, mean: float, spread: float) -> Column:
-        return (value - mean) / spread if spread else F.when(value.isNotNull(), 0.0)
-
     def apply(self, df: DataFrame, state: dict[str, list[float]]) -> DataFrame:
-        return df.withColumns({name + self.suffix: self.score(F.col(name), *moments) for name, moments in state.items()})
+        def score(value: Column, mean: float, spread: float) -> Column:
+            return (value - mean) / spread if spread else F.when(value.isNotNull(), 0.0)
+
+        return df.withColumns({name + self.suffix: score(F.col(name), *moments) for name, moments in state.items()})
 
 
 @dataclass(eq=False)
@@ -130,7 +131,9 @@ class BoxCox(Encoder):
             low, high = max(best - step, -self.limit), min(best + step, self.limit)
 
     def apply(self, df: DataFrame, state: float | None) -> DataFrame:
-        return df.withColumns({self.power_output: F.lit(state).cast("double"), self.output: box_cox(self.column, state)})
+        return df.withColumns(
+            {self.power_output: F.lit(state).cast("double"), self.output: box_cox(self.column, state)}
+        )
 
 
 def _weighted_mean(value: Column) -> Column:

@@ -4,13 +4,13 @@ Given a ``fold`` column, a row is encoded only from the other folds, so its own
 into its features. A row with a null fold, or a table without the column, is new and sees all folds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import Names, aliased, as_names, position_in
+from foldwise.functions.columns import Names, aliased, as_names, position_in, sql_array
 from foldwise.functions.randomness import uniform
 from foldwise.operators.encoders.base import Encoder
 from foldwise.operators.joins import attach, without_nulls
@@ -32,8 +32,8 @@ def _fold_of(df: DataFrame, fold: str | None, n_folds: int) -> Column:
 class _ClassCounts(Encoder):
     """Counts each key's rows by class and fold in one aggregate; out-of-fold is then total minus own fold.
 
-    The state has ``__rows``, all rows of the key, and per class an array ``__class_<i>`` of the total
-    followed by the count in each fold. A last such array counts the labelled rows of any class.
+    The state has ``__rows``, all rows of the key, and ``__counts``. That has an entry per class and a last
+    one for all labelled rows; each entry lists the total and then the count in each fold.
     """
 
     key: Names
@@ -48,38 +48,47 @@ class _ClassCounts(Encoder):
     def outputs(self) -> list[str]:
         return [f"{self.prefix}_{name}" for name in self.classes]
 
-    @property
-    def _arrays(self) -> list[str]:
-        return [f"__class_{number}" for number in range(len(self.classes) + 1)]
-
-    @property
-    def _slots(self) -> range:
-        return range(1 + (self.n_folds if self.fold else 0))
+    def _count_table(self, cell: Callable[[int, int], str]) -> Column:
+        """The layout of ``__counts``, filled with the SQL aggregates that ``cell(entry, slot)`` gives."""
+        slots = range(1 + (self.n_folds if self.fold else 0))
+        entries = [sql_array(cell(entry, slot) for slot in slots) for entry in range(len(self.classes) + 1)]
+        return F.expr(sql_array(entries))
 
     def learn(self, df: DataFrame) -> DataFrame:
         keys = as_names(self.key)
         rows = df.select(
             *keys,
-            position_in(self.label, self.classes).alias("class"),
-            F.isnotnull(self.label).alias("labelled"),
-            (_fold_of(df, self.fold, self.n_folds) + 1).alias("slot"),
+            position_in(self.label, self.classes).alias("__class"),
+            F.isnotnull(self.label).alias("__labelled"),
+            _fold_of(df, self.fold, self.n_folds).alias("__fold"),
+        )
+
+        def count(entry: int, slot: int) -> str:
+            counted = f"__class = {entry}" if entry < len(self.classes) else "__labelled"
+            return f"count_if({counted} AND __fold = {slot - 1})" if slot else f"count_if({counted})"
+
+        return rows.groupBy(*keys).agg(F.count("*").alias("__rows"), self._count_table(count).alias("__counts"))
+
+    def _encode(
+        self, df: DataFrame, state: DataFrame, value: Callable[
+            [int, Column, Column], Column
+        ], fallback: list | None = None
+    ) -> DataFrame:
+        """Set each output to ``value(class position, hits, size)`` of the evidence that the row may see.
+
+        A key that ``state`` lacks takes the ``fallback`` counts, or has null evidence.
+        """
+        counted = attach(df.withColumn("__fold", _fold_of(df, self.fold, self.n_folds)), state, self.key)
+        if fallback:
+            counted = counted.withColumn("__counts", F.coalesce("__counts", F.lit(fallback)))
+        evidence = F.expr("transform(__counts, entry -> entry[0] - IF(__fold >= 0, entry[__fold + 1], 0))")
+        *hits, size = (F.get("__evidence", entry) for entry in range(len(self.classes) + 1))
+        outputs = {name: value(position, hits[position], size) for position, name in enumerate(self.outputs)}
+        return (
+            counted.withColumn("__evidence", evidence)
+            .withColumns(outputs)
+            .drop("__fold", "__rows", "__counts", "__evidence")
         )
-        conditions = [*(f"class = {number}" for number in range(len(self.classes))), "labelled"]
-        counts = [
-            f"array({', '.join(f'count_if({condition} AND {slot} IN (0, slot))' for slot in self._slots)}) AS {name}"
-            for condition, name in zip(conditions, self._arrays)
-        ]
-        return rows.groupBy(*keys).agg(F.count("*").alias("__rows"), *map(F.expr, counts))
-
-    def _with_evidence(self, df: DataFrame, state: DataFrame, fallback: Sequence[Sequence[int]] | None = None) -> DataFrame:
-        """Add each ``__class_<i>`` as the count that the row may see. ``fallback`` stands in for a missing key."""
-        counted = attach(df.withColumn("__slot", _fold_of(df, self.fold, self.n_folds) + 1), state, self.key)
-        visible = {}
-        for position, name in enumerate(self._arrays):
-            default = fallback[position] if fallback else [0 for _ in self._slots]
-            counts = f"coalesce({name}, array({', '.join(f'{count or 0}L' for count in default)}))"
-            visible[name] = F.expr(f"{counts}[0] - IF(__slot > 0, {counts}[__slot], 0)")
-        return counted.withColumns(visible).drop("__slot", "__rows")
 
 
 @dataclass(eq=False)
@@ -89,10 +98,7 @@ class ClassRateEncoder(_ClassCounts):
     min_count: int = 1
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        *hits, size = map(F.col, self._arrays)
-        enough = F.when(size >= max(self.min_count, 1), size)
-        rates = {name: count / enough for name, count in zip(self.outputs, hits)}
-        return self._with_evidence(df, state).withColumns(rates).drop(*self._arrays)
+        return self._encode(df, state, lambda _, hits, size: F.when(size >= self.min_count, F.try_divide(hits, size)))
 
 
 @dataclass(eq=False)
@@ -114,27 +120,22 @@ class SmoothedTargetEncoder(_ClassCounts):
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
         rare = f"__rows < {self.pool_below}"
-        totals, pooled = state.selectExpr(
-            f"array({', '.join(f'sum({name}[0])' for name in self._arrays)})",
-            f"array({', '.join(self._summed(name, rare) for name in self._arrays)})",
+        overall, pooled = state.agg(
+            self._count_table(lambda entry, slot: f"sum(__counts[{entry}][{slot}])"),
+            self._count_table(lambda entry, slot: f"zeroifnull(sum(IF({rare}, __counts[{entry}][{slot}], 0)))"),
         ).first()
-        *hits, size = map(F.col, self._arrays)
-        trust = 1 / (self.damping + F.exp((self.midpoint - size) / self.steepness))
-
-        def smoothed(name: str, count: Column, total: int) -> Column:
-            prior = F.lit(total / totals[-1] if totals[-1] else None).cast("double")
-            value = F.when(size > 0, trust * (count / size) + (1 - trust) * prior).otherwise(prior)
-            return value * self._noise_factor(df, name) if self.noise else value
-
-        values = {name: smoothed(name, count, total) for name, count, total in zip(self.outputs, hits, totals)}
-        return self._with_evidence(df, state.where(f"NOT ({rare})"), pooled).withColumns(values).drop(*self._arrays)
-
-    def _summed(self, array: str, condition: str) -> str:
-        return f"array({', '.join(f'sum(IF({condition}, {array}[{slot}], 0))' for slot in self._slots)})"
-
-    def _noise_factor(self, df: DataFrame, seed: str) -> Column:
-        jitter = self.noise * (2 * uniform(self.noise_id, seed) - 1)
-        return 1 + F.when(_fold_of(df, self.fold, self.n_folds) != _NO_FOLD, jitter).otherwise(0)
+        n_labelled = overall[-1][0]
+
+        def smoothed(position: int, hits: Column, size: Column) -> Column:
+            prior = F.lit(overall[position][0] / n_labelled if n_labelled else None).cast("double")
+            trust = 1 / (self.damping + F.exp((self.midpoint - size) / self.steepness))
+            value = F.when(size > 0, prior + trust * (hits / size - prior)).otherwise(prior)
+            if not self.noise:
+                return value
+            jitter = self.noise * (2 * uniform(self.noise_id, self.outputs[position]) - 1)
+            return value * F.when(F.col("__fold") != _NO_FOLD, 1 + jitter).otherwise(1)
+
+        return self._encode(df, state.where(f"NOT ({rare})"), smoothed, pooled)
 
 
 @dataclass(eq=False)

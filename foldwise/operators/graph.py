@@ -15,7 +15,7 @@ def _node(column: str) -> Column:
 
 
 def neighbour_counts(pairs: DataFrame, pair_id: str, first: str, second: str) -> DataFrame:
-    """Per pair: ``first_degree`` and ``second_degree``, its ends' distinct neighbours, and ``shared``, their common ones.
+    """Count each pair's distinct neighbours: ``first_degree`` and ``second_degree`` per end, ``shared`` of both.
 
     Repeated and swapped pairs add nothing, a node paired with itself is its own neighbour, and null
     has no neighbours.

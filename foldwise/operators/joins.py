@@ -28,7 +28,11 @@ def attach(df: DataFrame, lookup: DataFrame, on: Names, how: str = "left", nulls
     """
     keys = as_names(on)
     if not keys:
-        return df.withColumn("__lookup", lookup.select(F.struct("*")).scalar()).select("*", "__lookup.*").drop("__lookup")
+        return (
+            df.withColumn("__lookup", lookup.select(F.struct("*")).scalar())
+            .select("*", "__lookup.*")
+            .drop("__lookup")
+        )
     renamed = {key: f"__lookup_{key}" for key in keys}
     if not nulls_match:
         lookup = without_nulls(lookup, keys)

@@ -95,4 +95,6 @@ def feature_auc(
     """:func:`roc_auc` of each raw ``feature`` used as a score, to screen for predictive power or leakage."""
     keep = [*as_names(by), positive.alias("__positive"), *([weight] if weight else [])]
     values = {name: as_column(value).cast("double") for name, value in features.items()}
-    return roc_auc(to_long(df, keep, values, "feature", "value"), F.col("__positive"), "value", [*as_names(by), "feature"], weight)
+    return roc_auc(
+        to_long(df, keep, values, "feature", "value"), F.col("__positive"), "value", [*as_names(by), "feature"], weight
+    )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import ColumnLike, Names, as_names
+from foldwise.functions.columns import ColumnLike, Names, as_names, sql_array
 from foldwise.operators.joins import attach
 from foldwise.storage import store
 
@@ -33,7 +33,11 @@ def with_row_number(df: DataFrame, order: Sequence[ColumnLike], name: str, by: N
     if not by:
         return numbered
     starts = store(numbered.groupBy(*by).agg(F.min(name).alias("__start")))
-    return attach(numbered, starts, by, nulls_match=True).withColumn(name, F.col(name) - F.col("__start")).drop("__start")
+    return (
+        attach(numbered, starts, by, nulls_match=True)
+        .withColumn(name, F.col(name) - F.col("__start"))
+        .drop("__start")
+    )
 
 
 def _rows_before_range(ranged: DataFrame) -> Column:
@@ -43,7 +47,7 @@ def _rows_before_range(ranged: DataFrame) -> Column:
     offsets = [0]
     for index in range(max(sizes, default=0)):
         offsets.append(offsets[-1] + sizes.get(index, 0))
-    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), _RANGE)
+    return F.get(F.expr(sql_array(f"{offset}L" for offset in offsets)), _RANGE)
 
 
 def with_running_total(df: DataFrame, by: Names, order: Sequence[ColumnLike], weight: str) -> DataFrame:

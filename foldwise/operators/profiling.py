@@ -21,7 +21,9 @@ from foldwise.storage import store
 
 def _cells(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
     """One ``(column_name, cell)`` row per cell, so that one aggregate serves any number of columns."""
-    return to_long(df, [], {name: F.expr(f"CAST({quoted(name)} AS {dtype})") for name in columns}, "column_name", "cell")
+    return to_long(
+        df, [], {name: F.expr(f"CAST({quoted(name)} AS {dtype})") for name in columns}, "column_name", "cell"
+    )
 
 
 def _for_every_column(report: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -64,7 +66,9 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.stddev_samp("cell").alias("std_value"),
     )
     ranks = exact_summary(cells, "column_name", "cell", QUARTILES)
-    report = align_tables([moments, ranks.withColumnsRenamed({"min": "min_value", "max": "max_value"})], "column_name", "left")
+    report = align_tables(
+        [moments, ranks.withColumnsRenamed({"min": "min_value", "max": "max_value"})], "column_name", "left"
+    )
     return _for_every_column(report, columns, ["n_values", "n_null", "n_distinct"]).select(
         "column_name", "n_values", "n_null", "null_share", "n_distinct",
         "mean_value", "std_value", "min_value", *QUARTILES, "max_value",
@@ -101,7 +105,12 @@ def describe_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     report = (
         _cells(df, columns, "date")
         .groupBy("column_name")
-        .agg(*_cell_counts(), first.alias("first_date"), last.alias("last_date"), F.datediff(last, first).alias("span_days"))
+        .agg(
+            *_cell_counts(),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            F.datediff(last, first).alias("span_days"),
+        )
     )
     return _for_every_column(report, columns, ["n_values", "n_null"])
 
@@ -116,7 +125,9 @@ def group_summary(df: DataFrame, by: Names, value: str, category: str) -> DataFr
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The count ``n`` and ``share`` of each ``level`` of each column, null included, with the column's ``n_levels``."""
-    levels = store(_cells(df, columns, "string").groupBy("column_name", F.col("cell").alias("level")).agg(F.count("*").alias("n")))
+    levels = store(
+        _cells(df, columns, "string").groupBy("column_name", F.col("cell").alias("level")).agg(F.count("*").alias("n"))
+    )
     totals = levels.groupBy("column_name").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_levels"))
     # The totals have one row per column.
     return levels.join(F.broadcast(totals), "column_name").select(
@@ -150,7 +161,9 @@ def tail_profile(df: DataFrame, columns: Sequence[str], thresholds: Sequence[int
     return (
         _for_every_column(report, columns, ["n_values", *below])
         .select("column_name", F.explode(counts).alias("threshold", "n_below"), "n_values")
-        .select("column_name", "threshold", "n_values", "n_below", F.try_divide("n_below", "n_values").alias("share_below"))
+        .select(
+            "column_name", "threshold", "n_values", "n_below", F.try_divide("n_below", "n_values").alias("share_below")
+        )
     )
 
 
@@ -158,7 +171,13 @@ def key_overlap(df: DataFrame, key: Names, is_test: Column) -> DataFrame:
     """Count the distinct keys in ``train``, ``test``, ``both``, ``train_only`` and ``test_only`` as ``(item, n)``."""
     sides = df.groupBy(*as_names(key)).agg(F.bool_or(~is_test).alias("train"), F.bool_or(is_test).alias("test"))
     train, test = F.col("train"), F.col("test")
-    items = {"train": train, "test": test, "both": train & test, "train_only": train & ~test, "test_only": test & ~train}
+    items = {
+        "train": train,
+        "test": test,
+        "both": train & test,
+        "train_only": train & ~test,
+        "test_only": test & ~train,
+    }
     counts = sides.agg(*[F.count_if(condition).alias(item) for item, condition in items.items()])
     return counts.unpivot([], list(items), "item", "n")
 

@@ -1,6 +1,8 @@
 """Univariate scores for choosing among very many sparse 0/1 features."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import position_in
@@ -26,9 +28,11 @@ def score_features(feature_rows: DataFrame, labels: DataFrame, entity: str, labe
     size = F.get(F.lit(list(sizes.values())).cast("array<double>"), position_in(label, list(sizes)))
     cell = F.struct(F.col("count").cast("double").alias("observed"), size.alias("size"))
     # Sorted, so that features with equal counts get identical scores. A list has one entry per class.
-    features = cells.groupBy("feature").agg(F.sum("count").alias("support"), F.sort_array(F.collect_list(cell)).alias("cells"))
+    features = cells.groupBy("feature").agg(
+        F.sum("count").alias("support"), F.sort_array(F.collect_list(cell)).alias("cells")
+    )
 
-    def over_classes(term):
+    def over_classes(term: Callable[[Column, Column], Column]) -> Column:
         return F.aggregate("cells", F.lit(0.0), lambda total, each: total + term(each["observed"], each["size"]))
 
     rate = F.col("support") / max(n_entities, 1)
@@ -37,7 +41,9 @@ def score_features(feature_rows: DataFrame, labels: DataFrame, entity: str, labe
         n_entities - over_classes(lambda _, size: size)
     ) * rate**2
     within = over_classes(lambda observed, size: observed * (size - observed) / size)
-    f_value = F.try_divide(F.try_divide(between, F.lit(n_classes - 1)), F.try_divide(within, F.lit(n_entities - n_classes)))
+    f_value = F.try_divide(
+        F.try_divide(between, F.lit(n_classes - 1)), F.try_divide(within, F.lit(n_entities - n_classes))
+    )
     return features.select("feature", "support", (between / rate).alias("chi2"), f_value.alias("f_value"))
 
 

@@ -11,7 +11,15 @@ from foldwise.plans.bank.snapshots import DATE, KEYS, NUMBERS, read_snapshots
 from foldwise.storage import store
 
 RAW_COLUMNS = ("fecha_alta", "sexo", "indrel_1mes", "nomprov", *NUMBERS)
-ATTRIBUTES = ("age_scaled", "seniority_scaled", "income_scaled", "sex_code", "relation_code", "marriage_index", "days_in")
+ATTRIBUTES = (
+    "age_scaled",
+    "seniority_scaled",
+    "income_scaled",
+    "sex_code",
+    "relation_code",
+    "marriage_index",
+    "days_in",
+)
 
 # What stands in for a missing value.
 DEFAULT_AGE = 40.0

@@ -88,5 +88,7 @@ def bank_departed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have no snapshot in the test month, with their last snapshot and what they held then."""
     snapshots = read_snapshots(spark, data_dir)
     history = snapshots.where(before(TEST_MONTH)).select(*KEYS, ALL_PRODUCTS.pack().alias(HELD))
-    departed = drop_matching(dedupe(history, CUSTOMER, DATE, keep="last"), snapshots.where(in_month(TEST_MONTH)), CUSTOMER)
+    departed = drop_matching(
+        dedupe(history, CUSTOMER, DATE, keep="last"), snapshots.where(in_month(TEST_MONTH)), CUSTOMER
+    )
     return departed.select(CUSTOMER, F.col(DATE).alias("last_seen"), ALL_PRODUCTS.names(HELD).alias("products"))

@@ -39,7 +39,9 @@ def _event_features(spark: SparkSession, data_dir: str) -> DataFrame:
                 cross_key(["phone_brand", "device_model"], null_marker="NA").alias("phone"),
             )
         )
-        indexers = [LevelIndexer(name, name, pool_below=2, pooled=ONE_OFF_LEVEL, weight="weight") for name in ("brand", "phone")]
+        indexers = [
+            LevelIndexer(name, name, pool_below=2, pooled=ONE_OFF_LEVEL, weight="weight") for name in ("brand", "phone")
+        ]
         fitted = fit_encoders(indexers, phones)
         n_brands = fitted.states[0].select(F.max("brand_code") + 1).scalar()
         return fitted.transform(phones).select(
@@ -51,7 +53,10 @@ def _event_features(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("phone_code") + n_brands).cast("int").alias("phone_index"),
         )
 
-    calendar = {**calendar_parts("event_time", ["year", "month", "day"], "event_"), "is_weekend": calendar_part("event_time", "weekend")}
+    calendar = {
+        **calendar_parts("event_time", ["year", "month", "day"], "event_"),
+        "is_weekend": calendar_part("event_time", "weekend"),
+    }
     events = read_table(spark, data_dir, "device_events").select("event_id", DEVICE, *aliased(calendar))
     return per_key(events, DEVICE, describe_phones)
 
@@ -73,17 +78,29 @@ def activity_outcome_model(
     """
     out = Outputs(spark, "activity_outcome_model", output_dir)
     records = read_table(spark, data_dir, "app_events")
-    events, apps = run_together(spark, lambda: store(_event_features(spark, data_dir)), lambda: LevelIndexer("app_id", "app").fit(records))
+    events, apps = run_together(
+        spark,
+        lambda: store(_event_features(spark, data_dir)),
+        lambda: LevelIndexer("app_id", "app").fit(records),
+    )
     first_app = len(NUMBERS) + events.agg(F.coalesce(F.max("phone_index") + 1, F.lit(0))).first()[0]
     width = first_app + apps.states[0].count()
-    indicators = [F.col("brand_index") + len(NUMBERS), F.col("phone_index") + len(NUMBERS), F.col("app_code") + first_app]
+    indicators = [
+        F.col("brand_index") + len(NUMBERS),
+        F.col("phone_index") + len(NUMBERS),
+        F.col("app_code") + first_app,
+    ]
     vector = sparse_vector(
         width, F.array(*map(F.lit, range(len(NUMBERS))), *indicators), F.array(*NUMBERS, *[F.lit(1)] * len(indicators))
     )
 
     activities = records.groupBy(*KEYS).agg(F.bool_or("is_active").alias("active"))
-    activities = with_split(apps.transform(attach(activities, events, "event_id", "inner")), "active", divisible(DEVICE, 5))
-    table = with_class(store(with_features(activities, vector, width).select(*KEYS, SPLIT, "active", "features")), "active", 2)
+    activities = with_split(
+        apps.transform(attach(activities, events, "event_id", "inner")), "active", divisible(DEVICE, 5)
+    )
+    table = with_class(
+        store(with_features(activities, vector, width).select(*KEYS, SPLIT, "active", "features")), "active", 2
+    )
     rows = training_rows(table, KEYS, cells_per_row=len(NUMBERS) + len(indicators))
     scored = PhaseModels.fit({"odds": logistic}, rows).score(table)
     scored = out.table("predictions", scored.select(*KEYS, SPLIT, F.col("odds")[1].alias("outcome")))

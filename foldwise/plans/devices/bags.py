@@ -41,7 +41,11 @@ def phones_and_features(
     Brands share model names, so by default a model is qualified by its brand. Every device also has a
     row with a null feature, which keeps the devices that have nothing else.
     """
-    phones, apps = run_together(spark, lambda: store(read_phones(spark, data_dir)), lambda: store(_device_apps(spark, data_dir)))
+    phones, apps = run_together(
+        spark,
+        lambda: store(read_phones(spark, data_dir)),
+        lambda: store(_device_apps(spark, data_dir)),
+    )
     apps = keep_matching(apps, phones, DEVICE)
     labels = roll_up_items(apps, read_table(spark, data_dir, "app_labels"), DEVICE, "app_id", label)
     model = cross_key(["phone_brand", "device_model"]) if model is None else model
@@ -80,7 +84,9 @@ def device_feature_selection(spark: SparkSession, data_dir: str, k: int = 11_155
 @job
 def device_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow device to event to app to label, and count each device's apps and their records per label."""
-    counts = roll_up_items(_device_apps(spark, data_dir), read_table(spark, data_dir, "app_labels"), DEVICE, "app_id", "label_id")
+    counts = roll_up_items(
+        _device_apps(spark, data_dir), read_table(spark, data_dir, "app_labels"), DEVICE, "app_id", "label_id"
+    )
     return counts.withColumnRenamed("n_items", "n_apps")
 
 

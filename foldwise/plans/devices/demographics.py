@@ -36,7 +36,9 @@ def _model_table(phones: DataFrame, bags: DataFrame) -> tuple[DataFrame, list[st
     groups = few_values(phones, GROUP, MAX_GROUPS)
     devices = store(bags.select(DEVICE, "indices", "width").join(phones.select(DEVICE, GROUP), DEVICE))
     width = max(devices.agg(F.max("width")).first()[0] or 0, 1)
-    table = with_class(with_features(devices, sparse_vector(width, "indices"), width), position_in(GROUP, groups), len(groups))
+    table = with_class(
+        with_features(devices, sparse_vector(width, "indices"), width), position_in(GROUP, groups), len(groups)
+    )
     return with_split(table, GROUP, divisible(DEVICE, 5)), groups
 
 
@@ -95,7 +97,11 @@ def device_penalty_search(
 
 @job
 def device_group_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = GROUP_NETWORK, n_inputs: int = 1_024
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    network: Network = GROUP_NETWORK,
+    n_inputs: int = 1_024,
 ) -> DataFrame:
     """Predict gender and age groups with a feed-forward network on phones, apps and app categories.
 
@@ -105,5 +111,5 @@ def device_group_network(
     out = Outputs(spark, "device_group_network", output_dir)
     phones, feature_rows = phones_and_features(spark, data_dir, model="device_model", label="category")
     table, groups = _model_table(phones, hashed_bags(feature_rows, DEVICE, n_inputs))
-    model = network.fit(training_rows(HOLDOUT.training(table), DEVICE))
+    model = network.fit(training_rows(HOLDOUT.training(table), DEVICE, all_cores=True))
     return _publish(predict(model, table.where(F.col(SPLIT) != "train")), groups, out)

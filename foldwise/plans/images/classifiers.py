@@ -30,7 +30,7 @@ def _width(images: DataFrame, values: str) -> int:
 
 
 def _fit(network: Network, table: DataFrame) -> MultilayerPerceptronClassificationModel:
-    return network.fit(training_rows(table.where(F.col(SPLIT) == "train"), ID))
+    return network.fit(training_rows(table.where(F.col(SPLIT) == "train"), ID, all_cores=True))
 
 
 @job
@@ -53,7 +53,11 @@ def classify_digits(
     scored = scored.select(ID, SPLIT, "digit", "probabilities", best_position("probabilities").alias("predicted"))
     scored = out.table("predictions", scored)
     validation = scored.where(F.col(SPLIT) == "val").agg(accuracy("digit", "predicted").alias("accuracy"))
-    run_together(spark, lambda: out.report("validation", validation), lambda: out.csv("submission", scored.select(ID, "predicted")))
+    run_together(
+        spark,
+        lambda: out.report("validation", validation),
+        lambda: out.csv("submission", scored.select(ID, "predicted")),
+    )
     return scored
 
 
@@ -69,11 +73,15 @@ def train_feature_head(
     out = Outputs(spark, "train_feature_head", output_dir)
     images = spark.read.parquet(features_path).withColumn(SPLIT, F.when(divisible(ID, 5), "val").otherwise("train"))
     table = with_class(with_array_features(images, "frozen", _width(images, "frozen")), "image_class", 2)
-    return _score_features(out.model("model", _fit(network, table)), images, out).select(ID, SPLIT, "image_class", "probability")
+    return _score_features(out.model("model", _fit(network, table)), images, out).select(
+        ID, SPLIT, "image_class", "probability"
+    )
 
 
 @job
-def score_feature_table(spark: SparkSession, features_path: str, model_path: str, output_dir: str | None = None) -> DataFrame:
+def score_feature_table(
+    spark: SparkSession, features_path: str, model_path: str, output_dir: str | None = None
+) -> DataFrame:
     """Score a Parquet table of ``image_id, frozen`` with a classifier that :func:`train_feature_head` saved."""
     model = MultilayerPerceptronClassificationModel.load(model_path)
     return _score_features(model, spark.read.parquet(features_path), Outputs(spark, "score_feature_table", output_dir))

@@ -24,15 +24,24 @@ def index_labelled_folders(
 
     The manifest is header CSV with the columns ``file_name`` and ``manifest_label``.
     """
-    manifest = read_csv(spark, manifest_path, f"file_name string, {manifest_label} int").toDF("file_name", "manifest_label")
+    manifest = read_csv(spark, manifest_path, f"file_name string, {manifest_label} int").toDF(
+        "file_name", "manifest_label"
+    )
     # Digests are taken before the join, so that it never has to shuffle the files' bytes.
     files = scan_labelled_files(spark, input_dir).withColumn("digest", F.sha2("content", 256)).drop("content")
-    return attach(files, manifest, "file_name").select("file_id", "split", "class_name", "n_bytes", "digest", "manifest_label")
+    return attach(files, manifest, "file_name").select(
+        "file_id", "split", "class_name", "n_bytes", "digest", "manifest_label"
+    )
 
 
 @job
 def score_photo_folders(
-    spark: SparkSession, input_dir: str, network_path: str, output_dir: str | None = None, height: int = 150, width: int = 150
+    spark: SparkSession,
+    input_dir: str,
+    network_path: str,
+    output_dir: str | None = None,
+    height: int = 150,
+    width: int = 150,
 ) -> DataFrame:
     """Run a pretrained ONNX network over folders of photos.
 

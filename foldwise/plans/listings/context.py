@@ -43,7 +43,9 @@ def manager_stats() -> GroupStats:
 
 def level_indexers(seen_by: str | None = None) -> list[LevelIndexer]:
     """One-off managers, buildings and display addresses are pooled; street addresses are not."""
-    return [LevelIndexer(key, name, pool_below=1 if name == "street" else 2, seen_by=seen_by) for name, key in KEYS.items()]
+    return [
+        LevelIndexer(key, name, pool_below=1 if name == "street" else 2, seen_by=seen_by) for name, key in KEYS.items()
+    ]
 
 
 def central_box() -> QuantileBox:
@@ -82,7 +84,12 @@ def listing_frequency_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_manager_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each manager's sums, means and exact medians to every one of their listings."""
     listings = read_listings(spark, data_dir)
-    return manager_stats().fit(with_room_prices(listings)).transform(listings.select(ID, "manager_id")).drop("manager_id")
+    return (
+        manager_stats()
+        .fit(with_room_prices(listings))
+        .transform(listings.select(ID, "manager_id"))
+        .drop("manager_id")
+    )
 
 
 @job

@@ -11,7 +11,15 @@ from foldwise.operators.ordering import top_levels, top_rows
 from foldwise.operators.profiling import GridAxis, class_shares, grid_density, histogram, split_drift, tail_profile
 from foldwise.operators.reshape import to_long, union_all
 from foldwise.plans import job
-from foldwise.plans.listings.columns import ID, INTEREST, KEYS, created_at, drew_interest, photos_stored_at, read_listings
+from foldwise.plans.listings.columns import (
+    ID,
+    INTEREST,
+    KEYS,
+    created_at,
+    drew_interest,
+    photos_stored_at,
+    read_listings,
+)
 from foldwise.plans.listings.context import central_box
 from foldwise.sources.tables import small_table
 
@@ -53,9 +61,15 @@ def listing_key_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def listing_top_phrases(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """The most frequent amenity tags and display addresses."""
-    lists = to_long(read_listings(spark, data_dir), [], {"tag": "features", "address": F.array("display_address")}, "kind", "texts")
-    phrases = lists.select("kind", F.explode("texts").alias("raw")).withColumn("phrase", text.underscored(text.strip("raw")))
-    return top_levels(phrases.where(F.col("phrase") != ""), "phrase", k, by="kind").select("kind", "place", "phrase", "n")
+    lists = to_long(
+        read_listings(spark, data_dir), [], {"tag": "features", "address": F.array("display_address")}, "kind", "texts"
+    )
+    phrases = lists.select("kind", F.explode("texts").alias("raw")).withColumn(
+        "phrase", text.underscored(text.strip("raw"))
+    )
+    return top_levels(phrases.where(F.col("phrase") != ""), "phrase", k, by="kind").select(
+        "kind", "place", "phrase", "n"
+    )
 
 
 @job

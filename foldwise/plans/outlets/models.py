@@ -55,7 +55,9 @@ def outlet_sales_models(
         lambda: out.report("training_rmse", errors),
     )
     tests = TEST.scored(scored)
-    map_together(spark, lambda name: out.csv(f"submission_{name}", tests.select(*KEYS, F.col(name).alias(SALES))), learners)
+    map_together(
+        spark, lambda name: out.csv(f"submission_{name}", tests.select(*KEYS, F.col(name).alias(SALES))), learners
+    )
     return scored
 
 

@@ -37,7 +37,9 @@ def prepare(products: DataFrame) -> DataFrame:
         GroupImputer("outlet_size", "outlet_type", "mode"),
     ]
     family = prefix_category("item_identifier", FAMILIES)
-    fat = F.when(family == FAMILIES["NC"], "Non-Edible").otherwise(recode("item_fat_content", FAT_SPELLINGS, Unmapped.KEEP))
+    fat = F.when(family == FAMILIES["NC"], "Non-Edible").otherwise(
+        recode("item_fat_content", FAT_SPELLINGS, Unmapped.KEEP)
+    )
     derived = {
         "visibility_ratio": F.try_divide("item_visibility", "usual_visibility"),
         "outlet_years": SALES_YEAR - F.col("outlet_establishment_year"),
@@ -85,4 +87,6 @@ def outlet_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the types of outlet by their sales and usual size, to see whether any could be merged."""
     summary = group_summary(read_table(spark, data_dir, TABLE), "outlet_type", SALES, "outlet_size")
-    return summary.toDF("outlet_type", "n_rows", "n_labelled", "total_sales", "mean_sales", "median_sales", "usual_size")
+    return summary.toDF(
+        "outlet_type", "n_rows", "n_labelled", "total_sales", "mean_sales", "median_sales", "usual_size"
+    )

@@ -44,7 +44,9 @@ class WordOverlap(Encoder):
 
     n_common: int = 50
 
-    OUTPUTS = tuple(f"{kind}_{count}" for kind in ("words", "topics") for count in ("both", "only1", "only2", "jaccard"))
+    OUTPUTS = tuple(
+        f"{kind}_{count}" for kind in ("words", "topics") for count in ("both", "only1", "only2", "jaccard")
+    )
 
     def learn(self, df: DataFrame) -> list[str]:
         tokens = df.select(F.explode(F.concat("tokens1", "tokens2")).alias("token"))
@@ -112,7 +114,9 @@ def duplicate_question_model(
 
     encoders = fit_encoders([WordOverlap(), TreeFeatures([*WordOverlap.OUTPUTS, *GRAPH_COUNTS])], tokens)
     training = with_class(encoders.transform(HOLDOUT.training(orders)), IS_DUPLICATE, 2)
-    model = learner.fit(training_rows(training.withColumn(WEIGHT, recode(IS_DUPLICATE, CLASS_WEIGHTS)), [ID, "mirrored"]))
+    model = learner.fit(
+        training_rows(training.withColumn(WEIGHT, recode(IS_DUPLICATE, CLASS_WEIGHTS)), [ID, "mirrored"])
+    )
     saved = out.model("model", PipelineModel([encoders, model]))
 
     scores = predict(saved, orders.where(F.col(SPLIT) != "train"))

@@ -1,6 +1,7 @@
 """Cleaning questions and turning them into word ids and vectors."""
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,13 @@ ID = "pair_id"
 MAX_WORDS = 200_000
 SEQUENCE_LENGTH = 30
 
+# Listed one by one, because the JVM matches such a set several times faster than a mix of ranges.
+ALLOWED_CHARACTERS = string.ascii_lowercase + string.digits + "^,!./'+-=: "
+
 # Rewrite rules for lower-case English questions as (old, new), in the order they apply:
 # the allowed characters, contractions, punctuation, thousands, and phrases that punctuation broke up.
 CLEANING_RULES = (
-    (re.compile(r"[^a-z0-9^,!./'+\-=: ]"), " "),
+    (re.compile(f"[^{re.escape(ALLOWED_CHARACTERS)}]"), " "),
     ("what's", "what is "),
     ("'s", " "),
     ("'ve", " have "),
@@ -104,8 +108,13 @@ def build_embedding_table(
     vectors = known.groupBy("token").agg(F.min("vector").alias("vector"))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
     table = attach(tokens, vectors, "token").select(
-        "token_id", "token", "occurrences", F.coalesce("vector", zeros).alias("vector"), F.isnotnull("vector").alias("has_vector")
+        "token_id", "token", "occurrences", F.coalesce(
+            "vector", zeros
+        ).alias("vector"), F.isnotnull("vector").alias("has_vector")
     )
     table = out.table("embeddings", table)
-    out.report("coverage", table.agg(F.count("*").alias("n_tokens"), F.count_if(~F.col("has_vector")).alias("n_without_vector")))
+    out.report(
+        "coverage",
+        table.agg(F.count("*").alias("n_tokens"), F.count_if(~F.col("has_vector")).alias("n_without_vector")),
+    )
     return table

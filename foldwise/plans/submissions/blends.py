@@ -39,7 +39,9 @@ def average_probability_files(
     average = store(aligned.select("listing_id", n_files.alias("n_files"), *aliased(means)))
     run_together(
         spark,
-        lambda: out.report("files", small_table(spark, [(len(files), list(files))], "n_averaged int, files array<string>")),
+        lambda: out.report(
+            "files", small_table(spark, [(len(files), list(files))], "n_averaged int, files array<string>")
+        ),
         lambda: out.csv("average", average.drop("n_files")),
     )
     return average
@@ -52,7 +54,10 @@ def price_submission_blend(
     """Blend price files by their plain mean and by their weighted geometric mean, and export both."""
     out = Outputs(spark, "price_submission_blend", output_dir)
     prices = of_models("price_doc", list(weights))
-    blends = {"mean_price": scores.weighted_mean(prices), "geometric_price": scores.geometric_mean(prices, list(weights.values()))}
+    blends = {
+        "mean_price": scores.weighted_mean(prices),
+        "geometric_price": scores.geometric_mean(prices, list(weights.values())),
+    }
     aligned = align_models(read_lines(spark, data_dir), "deal_id", FILE, list(weights), ["price_doc"])
     blended = store(aligned.select("deal_id", *aliased(blends)))
     map_together(spark, lambda name: out.csv(name, blended.select("deal_id", F.col(name).alias("price_doc"))), blends)

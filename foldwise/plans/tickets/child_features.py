@@ -52,7 +52,9 @@ def child_pivot_feature_table(spark: SparkSession, data_dir: str, output_dir: st
     children = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", PARENT)
 
     report = out.table("level_report", level_report(attach(children, parents, PARENT, "inner"), FAMILY_LEVELS, LABEL))
-    buckets = store(bucket_tails(report, KEEP_TOP, drop_train_only=["log"], tie_order=F.col("level").try_cast("bigint")))
+    buckets = store(
+        bucket_tails(report, KEEP_TOP, drop_train_only=["log"], tie_order=F.col("level").try_cast("bigint"))
+    )
     features = buckets.select(F.struct("family", "level_name").alias("feature"))
     features = [*few_values(features, "feature", MAX_COLUMNS), ("location", "count")]
     names = ["_".join(feature) for feature in features]

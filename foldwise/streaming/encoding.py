@@ -9,7 +9,7 @@ from foldwise.operators.joins import without_nulls
 from foldwise.plans import job
 from foldwise.plans.listings.columns import ID, INTEREST, OWNERS, read_listings
 from foldwise.sources.outputs import Outputs
-from foldwise.streaming.sinks import FILES_PER_BATCH, append_stream, read_arrivals
+from foldwise.streaming.sinks import DEFAULT_BATCHING, Batching, append_stream, read_arrivals
 
 
 def _encodings(encoders: FittedEncoders, listings: DataFrame) -> DataFrame:
@@ -23,16 +23,19 @@ def fit_listing_encoders(spark: SparkSession, data_dir: str, encoders_dir: str)
     encoders = [
         encoder
         for name, key in OWNERS.items()
-        for encoder in (CountEncoder(key, f"{name}_count"), SmoothedTargetEncoder(key, INTEREST, ["high"], f"{name}_mean"))
+        for encoder in (
+            CountEncoder(key, f"{name}_count"),
+            SmoothedTargetEncoder(key, INTEREST, ["high"], f"{name}_mean"),
+        )
     ]
     return _encodings(fit_encoders(encoders, labelled, keep_in=encoders_dir), labelled)
 
 
 @job
 def encode_arriving_listings(
-    spark: SparkSession, input_dir: str, encoders_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, encoders_dir: str, output_dir: str, batching: Batching = DEFAULT_BATCHING
 ) -> DataFrame:
     """Append the encodings of new listings to a table, each exactly once. The saved encoders are only read."""
     out = Outputs(spark, "encode_arriving_listings", output_dir)
-    listings = read_arrivals(spark, input_dir, "listings", files_per_batch)
+    listings = read_arrivals(spark, input_dir, "listings", batching)
     return append_stream(_encodings(FittedEncoders.load_from(spark, encoders_dir), listings), out, "encodings")

@@ -11,32 +11,32 @@ from foldwise.plans.listings.columns import INTEREST, created_at, drew_interest
 from foldwise.plans.shop import transactions as shop
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table
-from foldwise.streaming.sinks import FILES_PER_BATCH, append_stream, read_arrivals, upsert_stream
+from foldwise.streaming.sinks import DEFAULT_BATCHING, Batching, append_stream, read_arrivals, upsert_stream
 
 
 @job
 def track_latest_holdings(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str, batching: Batching = DEFAULT_BATCHING
 ) -> DataFrame:
     """Keep each bank customer's latest known products current. An older snapshot never replaces a newer one."""
     out = Outputs(spark, "track_latest_holdings", output_dir)
-    snapshots = read_arrivals(spark, input_dir, bank.TABLE, files_per_batch)
+    snapshots = read_arrivals(spark, input_dir, bank.TABLE, batching)
     latest = (
         snapshots.where(F.coalesce(*bank.ALL_PRODUCTS.items).isNotNull())
         .groupBy(bank.CUSTOMER)
         .agg(F.max(bank.DATE).alias(bank.DATE), F.max_by(bank.ALL_PRODUCTS.pack(), bank.DATE).alias("held"))
     )
     holdings = latest.select(*bank.KEYS, bank.ALL_PRODUCTS.names("held").alias("products"))
-    return upsert_stream(holdings, [bank.CUSTOMER], out, "holdings")
+    return upsert_stream(holdings, [bank.CUSTOMER], out, "holdings", batching)
 
 
 @job
 def track_client_profiles(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str, batching: Batching = DEFAULT_BATCHING
 ) -> DataFrame:
     """Maintain each shop client's recency, frequency and spend. Rows with unreadable dates go to ``quarantine``."""
     out = Outputs(spark, "track_client_profiles", output_dir)
-    transactions = shop.with_date(read_arrivals(spark, input_dir, shop.TABLE, files_per_batch))
+    transactions = shop.with_date(read_arrivals(spark, input_dir, shop.TABLE, batching))
     dated = transactions.where(F.isnotnull(shop.DATE))
     # Stores are counted by their first visits. That keeps one small state entry per client and store,
     # where a set per client would grow without bound for the walk-in account.
@@ -56,7 +56,7 @@ def track_client_profiles(
     )
     table, _ = run_together(
         spark,
-        lambda: upsert_stream(profiles, ["client_id"], out, "profiles"),
+        lambda: upsert_stream(profiles, ["client_id"], out, "profiles", batching),
         lambda: append_stream(transactions.where(F.isnull(shop.DATE)).drop(shop.DATE), out, "quarantine"),
     )
     return table
@@ -64,28 +64,28 @@ def track_client_profiles(
 
 @job
 def track_device_apps(
-    spark: SparkSession, input_dir: str, data_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, data_dir: str, output_dir: str, batching: Batching = DEFAULT_BATCHING
 ) -> DataFrame:
     """Grow each device's set of apps as app records arrive. The events in ``data_dir`` give records their device."""
     out = Outputs(spark, "track_device_apps", output_dir)
     bags = (
-        read_arrivals(spark, input_dir, "app_events", files_per_batch)
+        read_arrivals(spark, input_dir, "app_events", batching)
         .join(read_table(spark, data_dir, "device_events"), "event_id")
         .groupBy("device_id")
         .agg(sorted_set("app_id").alias("app_ids"), F.max("event_time").alias("last_seen"))
         .select("device_id", "app_ids", F.array_size("app_ids").alias("n_apps"), "last_seen")
     )
-    return upsert_stream(bags, ["device_id"], out, "bags")
+    return upsert_stream(bags, ["device_id"], out, "bags", batching)
 
 
 @job
 def track_daily_interest(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str, batching: Batching = DEFAULT_BATCHING
 ) -> DataFrame:
     """Monitor daily listing volume and outcome rate. A late listing updates the day that it belongs to."""
     out = Outputs(spark, "track_daily_interest", output_dir)
     days = (
-        read_arrivals(spark, input_dir, "listings", files_per_batch)
+        read_arrivals(spark, input_dir, "listings", batching)
         .groupBy(created_at().cast("date").alias("created_date"))
         .agg(
             F.count(INTEREST).alias("n_train"),
@@ -93,4 +93,4 @@ def track_daily_interest(
             F.avg(drew_interest().cast("double")).alias("outcome_rate"),
         )
     )
-    return upsert_stream(days, ["created_date"], out, "days")
+    return upsert_stream(days, ["created_date"], out, "days", batching)

@@ -1,6 +1,6 @@
 """Reading arriving files, and writing streams to plain Parquet folders exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,25 @@ from foldwise.sources.filesystem import is_finished, list_names
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import schema_of, write_table
 
-FILES_PER_BATCH = 1_000
 
+@dataclass(frozen=True)
+class Batching:
+    """How a stream's work is divided.
+
+    ``state_partitions`` is fixed by a stream's first run, and every batch writes a file for each.
+    By default it is the session's number of shuffle partitions.
+    """
+
+    files_per_batch: int = 1_000
+    state_partitions: int | None = None
+
+
+DEFAULT_BATCHING = Batching()
 
-def read_arrivals(spark: SparkSession, input_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
+
+def read_arrivals(spark: SparkSession, input_dir: str, table: str, batching: Batching) -> DataFrame:
+    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", batching.files_per_batch)
+    return reader.parquet(input_dir)
 
 
 @dataclass(frozen=True)
@@ -50,15 +64,21 @@ class KeyedTable:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         versions = union_all(
-            self.spark.read.schema(self.schema).parquet(f"{self.folder}/{kind}/{batch}").withColumn("__batch", F.lit(batch))
+            self.spark.read.schema(self.schema).parquet(
+                f"{self.folder}/{kind}/{batch}"
+            ).withColumn("__batch", F.lit(batch))
             for kind, batch in parts
         )
         return dedupe(versions, self.keys, "__batch", keep="last").drop("__batch")
 
-    def _finished(self, kind: str, after: int):
+    def _finished(self, kind: str, after: int) -> Iterator[int]:
         """The numbers of the completely written folders of a kind, newest first."""
-        batches = sorted((int(name) for name in list_names(self.spark, f"{self.folder}/{kind}") if name.isdigit()), reverse=True)
-        return (batch for batch in batches if batch > after and is_finished(self.spark, f"{self.folder}/{kind}/{batch}"))
+        batches = sorted(
+            (int(name) for name in list_names(self.spark, f"{self.folder}/{kind}") if name.isdigit()), reverse=True
+        )
+        return (
+            batch for batch in batches if batch > after and is_finished(self.spark, f"{self.folder}/{kind}/{batch}")
+        )
 
 
 def _writer(stream: DataFrame, out: Outputs, name: str) -> DataStreamWriter:
@@ -72,13 +92,21 @@ def _finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def upsert_stream(aggregate: DataFrame, keys: Sequence[str], out: Outputs, name: str) -> DataFrame:
+def upsert_stream(aggregate: DataFrame, keys: Sequence[str], out: Outputs, name: str, batching: Batching) -> DataFrame:
     """Bring the keyed table ``name`` up to date with a streaming aggregate, and return the table.
 
     The aggregate has no watermark, so no row is ever too late and its state has one entry per key.
     """
     table = KeyedTable(out.spark, out.path(name), aggregate.schema, keys)
-    _finish(_writer(aggregate, out, name).outputMode("update").foreachBatch(table.upsert).start())
+    # A stream copies the session's settings as it starts, and has no option of its own for this one.
+    setting, conf = "spark.sql.shuffle.partitions", out.spark.conf
+    usual = conf.get(setting)
+    conf.set(setting, batching.state_partitions or usual)
+    try:
+        query = _writer(aggregate, out, name).outputMode("update").foreachBatch(table.upsert).start()
+    finally:
+        conf.set(setting, usual)
+    _finish(query)
     return table.read()
 
 

@@ -85,12 +85,22 @@ ODD_ROWS = {
         {"pair_id": -2, "question1": AWKWARD, "question2": ""},
         {"pair_id": -3, "question1": "", "question2": "Is this the hub?"},
         {"pair_id": -4, "question1": "Is this the hub?", "question2": AWKWARD},
-        {"pair_id": -5, "question1": "What's 5kk+3k, e.g. in the U.S. on 9/11 ? I can't e-mail J.K.", "question2": None},
+        {
+            "pair_id": -5,
+            "question1": "What's 5kk+3k, e.g. in the U.S. on 9/11 ? I can't e-mail J.K.",
+            "question2": None,
+        },
     ],
     "loan_applications": [
         {"loan_id": "LP1", "applicant_income": 0, "coapplicant_income": 0, "loan_amount": 0, "dependents": "4"},
         {"loan_id": "LP2", "applicant_income": 2**31 - 1, "coapplicant_income": 2**31 - 1, "loan_amount_term": 0},
-        {"loan_id": "LP3", "applicant_income": 5000, "coapplicant_income": 0, "loan_amount": 36, "loan_amount_term": 360},
+        {
+            "loan_id": "LP3",
+            "applicant_income": 5000,
+            "coapplicant_income": 0,
+            "loan_amount": 36,
+            "loan_amount_term": 360,
+        },
         {"loan_id": "LP4", "loan_amount": None, "education": None},
     ],
     "outlet_products": [

@@ -33,7 +33,9 @@ def query(data_dir: str | Path, sql: str) -> pd.DataFrame:
 def write_rows(data_dir: Path, table: str, rows: Iterable[dict], name: str | None = None) -> str:
     """Write an input table; columns that a row does not mention are null."""
     data_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema_of(table))), data_dir / f"{name or table}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(list(rows), to_arrow_schema(schema_of(table))), data_dir / f"{name or table}.parquet"
+    )
     return str(data_dir)
 
 
@@ -89,7 +91,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
     # Exact columns sort first, so that rounding differences cannot change the order.
-    names = sorted(actual.column_names, key=lambda name: any(kind in str(actual[name].type) for kind in ("double", "float")))
+    names = sorted(
+        actual.column_names, key=lambda name: any(kind in str(actual[name].type) for kind in ("double", "float"))
+    )
 
     def ordered(table: pa.Table) -> list[tuple]:
         return sorted(zip(*[table[name].to_pylist() for name in names]), key=repr)

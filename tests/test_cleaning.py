@@ -20,13 +20,26 @@ def test_all_kinds_of_missing_become_null(table):
 
 
 def test_a_rule_sees_the_rules_before_it(table):
-    rules = [Rule("life", "life > total"), Rule("kitchen", F.col("kitchen") >= F.col("life")), Rule("total", "true", 41)]
-    assert values(cleaning.apply_rules(table("total int, life int, kitchen int", (40, 50, 60)), rules)) == [(41, None, 60)]
+    rules = [
+        Rule("life", "life > total"),
+        Rule("kitchen", F.col("kitchen") >= F.col("life")),
+        Rule("total", "true", 41),
+    ]
+    assert values(
+        cleaning.apply_rules(table("total int, life int, kitchen int", (40, 50, 60)), rules)
+    ) == [(41, None, 60)]
 
 
 def test_patches_copy_unpatched_values_and_may_set_null(table):
     df = table("id int, a int, b double", (1, 1, 2.0), (2, 3, 4.0), (3, 5, 6.0))
-    patches = table(PATCHES, (1, "a", None, "b"), (1, "b", None, "a"), (2, "a", 9.0, None), (2, "b", None, None), (7, "a", 0.0, None))
+    patches = table(
+        PATCHES,
+        (1, "a", None, "b"),
+        (1, "b", None, "a"),
+        (2, "a", 9.0, None),
+        (2, "b", None, None),
+        (7, "a", 0.0, None),
+    )
     assert values(cleaning.patch_cells(df, "id", patches)) == [(1, 2, 1, 2), (2, 9, None, 2), (3, 5, 6, 0)]
 
 
@@ -40,7 +53,9 @@ def test_ambiguous_or_unknown_patches_are_refused(table, patches):
 
 def test_fills(table):
     df = table("id int, area string, income int", (1, "a", None), (2, "b", None), (3, "a", 5))
-    assert values(cleaning.fill_from_lookup(df, "income", table("area string, income int", ("a", 9)), "area", 7), "income") == [9, 7, 5]
+    assert values(
+        cleaning.fill_from_lookup(df, "income", table("area string, income int", ("a", 9)), "area", 7), "income"
+    ) == [9, 7, 5]
     drawn = values(cleaning.fill_random(df, "income", [1, 2], "id"), "income")
     assert set(drawn[:2]) <= {1, 2} and drawn[2] == 5
 

@@ -9,7 +9,12 @@ from foldwise.operators.encoders.base import FittedEncoders, encode_per_key, fit
 from foldwise.operators.encoders.categories import CountEncoder, FrequencyTiers, LevelIndexer, OneHot
 from foldwise.operators.encoders.groups import GroupImputer, GroupStats
 from foldwise.operators.encoders.numeric import BoxCox, QuantileBinner, QuantileBox, Standardizer, Winsorizer
-from foldwise.operators.encoders.targets import ClassRateEncoder, SkillEncoder, SmoothedTargetEncoder, TargetStatsEncoder
+from foldwise.operators.encoders.targets import (
+    ClassRateEncoder,
+    SkillEncoder,
+    SmoothedTargetEncoder,
+    TargetStatsEncoder,
+)
 from foldwise.operators.encoders.vocabulary import BagOfWords, TagBinarizer, TokenIndexer
 from tests.support import values
 
@@ -31,7 +36,13 @@ def test_counts_are_zero_for_null_and_unseen_keys(column):
 
 def test_codes_follow_sorted_and_first_seen_order(column):
     df = column("int", 10, 9, 10, 100, None)
-    assert encoded(LevelIndexer("x", "x", seen_by="id"), df, "x_code", "x_seen") == [(1, 0), (0, 1), (1, 0), (2, 2), (-1, -1)]
+    assert encoded(LevelIndexer("x", "x", seen_by="id"), df, "x_code", "x_seen") == [
+        (1, 0),
+        (0, 1),
+        (1, 0),
+        (2, 2),
+        (-1, -1),
+    ]
 
 
 def test_rare_and_unseen_values_share_a_level_that_decodes(column):
@@ -48,7 +59,9 @@ def test_rare_and_unseen_values_share_a_level_that_decodes(column):
 
 def test_one_hot_gives_zeros_to_unknown_values_and_refuses_wide_columns(column):
     df = column("string", "b", "a")
-    assert values(OneHot(["x"]).fit(df).transform(column("string", "b", "z", None)), "x=a", "x=b") == [(0, 1), (0, 0), (0, 0)]
+    assert values(
+        OneHot(["x"]).fit(df).transform(column("string", "b", "z", None)), "x=a", "x=b"
+    ) == [(0, 1), (0, 0), (0, 0)]
     with pytest.raises(DataCheckError):
         OneHot(["x"], max_levels=1).fit(df)
 
@@ -89,7 +102,9 @@ def test_box_cox_finds_the_most_likely_power(column):
     x = np.random.default_rng(0).gamma(2, 900, 200).round() + 1
     powers = np.linspace(-5, 5, 50_000)[:, None]
     likelihood = (powers[:, 0] - 1) * np.log(x).sum() - len(x) / 2 * np.log((x**powers / powers).var(axis=1))
-    assert BoxCox("x", "y").learn(column("double", *x, 0.0, -1.0, None)) == pytest.approx(powers[likelihood.argmax(), 0], abs=5e-4)
+    assert BoxCox("x", "y").learn(column("double", *x, 0.0, -1.0, None)) == pytest.approx(
+        powers[likelihood.argmax(), 0], abs=5e-4
+    )
     assert encoded(BoxCox("x", "y"), column("int", 5, 5, 0), "fitted_power", "y") == [(None, None)] * 3
 
 
@@ -100,7 +115,9 @@ def test_smoothing_is_halfway_at_the_midpoint(table):
 
 
 def test_class_rates_come_from_the_other_folds(table):
-    df = table("id int, key int, fold int, label string", (0, 1, 0, "hi"), (1, 1, 1, "lo"), (2, 1, 1, "hi"), (3, 1, None, None))
+    df = table(
+        "id int, key int, fold int, label string", (0, 1, 0, "hi"), (1, 1, 1, "lo"), (2, 1, 1, "hi"), (3, 1, None, None)
+    )
     assert encoded(ClassRateEncoder("key", "label", ["hi"], "rate", fold="fold"), df, "rate_hi") == [0.5, 1, 1, 2 / 3]
     with pytest.raises(PySparkException, match="fold must lie between 0 and 0"):
         ClassRateEncoder("key", "label", ["hi"], "rate", fold="fold", n_folds=1).fit(df)
@@ -109,15 +126,22 @@ def test_class_rates_come_from_the_other_folds(table):
 def test_no_label_reaches_its_own_fold(spark):
     df = spark.range(60).selectExpr("id", "id % 4 AS key", "INT(id % 5) AS fold", "id % 3 AS label")
     changed = df.withColumn("label", F.when(F.col("fold") == 0, 1).otherwise(F.col("label")))
-    encoders = [ClassRateEncoder("key", "label", [1], "rate", fold="fold"), TargetStatsEncoder("key", "label", "label", "fold")]
-    before, after = (fit_encoders(encoders, rows).transform(rows).drop("label").toPandas().set_index("id") for rows in (df, changed))
+    encoders = [
+        ClassRateEncoder("key", "label", [1], "rate", fold="fold"),
+        TargetStatsEncoder("key", "label", "label", "fold"),
+    ]
+    before, after = (
+        fit_encoders(encoders, rows).transform(rows).drop("label").toPandas().set_index("id") for rows in (df, changed)
+    )
     same = (before.sort_index() == after.sort_index()).all(axis=1)
     assert list(same) == [number % 5 == 0 for number in range(60)]
 
 
 def test_noise_touches_only_training_rows(table):
     df = table("id int, key int, fold int, label int", (0, 1, 0, 1), (1, 1, 1, 1), (2, 1, None, None))
-    noisy = encoded(SmoothedTargetEncoder("key", "label", [1], "mean", noise=0.01, noise_id="id", fold="fold"), df, "mean_1")
+    noisy = encoded(
+        SmoothedTargetEncoder("key", "label", [1], "mean", noise=0.01, noise_id="id", fold="fold"), df, "mean_1"
+    )
     assert all(0 < abs(value - 1) <= 0.01 for value in noisy[:2]) and noisy[2] == pytest.approx(1)
 
 
@@ -146,8 +170,14 @@ def test_list_encoders_ignore_unknown_entries_and_keep_other_columns(column):
 
 
 def test_encoding_per_key_changes_no_result(spark):
-    df = spark.range(40).selectExpr("id", "nullif(id % 3, 0) AS key", "id % 7 AS other", "INT(id % 5) AS fold", "id % 2 AS label")
-    encoders = [CountEncoder("key", "n"), ClassRateEncoder("key", "label", [1], "rate", fold="fold"), CountEncoder("other", "m")]
+    df = spark.range(40).selectExpr(
+        "id", "nullif(id % 3, 0) AS key", "id % 7 AS other", "INT(id % 5) AS fold", "id % 2 AS label"
+    )
+    encoders = [
+        CountEncoder("key", "n"),
+        ClassRateEncoder("key", "label", [1], "rate", fold="fold"),
+        CountEncoder("other", "m"),
+    ]
     assert values(encode_per_key(encoders, df, "fold")) == values(fit_encoders(encoders, df).transform(df))
 
 

@@ -25,7 +25,10 @@ from tests.support import exported, reported, values, write_file, write_rows
 
 
 def csv_delivery(folder: Path, table: str, rows: list[dict], without=()) -> str:
-    write_file(folder / "rows.csv", pd.DataFrame(rows, columns=schema_of(table, without).names, dtype=object).to_csv(index=False))
+    write_file(
+        folder / "rows.csv",
+        pd.DataFrame(rows, columns=schema_of(table, without).names, dtype=object).to_csv(index=False),
+    )
     return str(folder)
 
 
@@ -47,9 +50,15 @@ def test_reloading_a_month_leaves_the_others(spark, tmp_path):
     test = csv_delivery(tmp_path / "test", "bank_snapshots", [june], without=BANK_PRODUCTS)
     out = str(tmp_path / "out")
     stored_may = (1, dt.date(2016, 5, 28), 35, None, None, "1", "CORUÑA, A", ["ind_cco_fin_ult1"])
-    assert values(load_snapshot_files(spark, train, test, out), order="fecha_dato") == [stored_may, (1, dt.date(2016, 6, 28), *[None] * 6)]
+    assert values(load_snapshot_files(spark, train, test, out), order="fecha_dato") == [
+        stored_may,
+        (1, dt.date(2016, 6, 28), *[None] * 6),
+    ]
     corrected = csv_delivery(tmp_path / "corrected", "bank_snapshots", [june | {"ncodpers": 2}])
-    assert values(load_snapshot_files(spark, corrected, output_dir=out)) == [stored_may, (2, dt.date(2016, 6, 28), *[None] * 5, [])]
+    assert values(load_snapshot_files(spark, corrected, output_dir=out)) == [
+        stored_may,
+        (2, dt.date(2016, 6, 28), *[None] * 5, []),
+    ]
 
 
 def test_a_delivery_with_repeated_ids_leaves_the_last_good_table(spark, tmp_path):
@@ -67,7 +76,9 @@ def test_a_delivery_with_repeated_ids_leaves_the_last_good_table(spark, tmp_path
 def test_merging_patches_twice_gives_the_same_table(spark, table, tmp_path):
     write_rows(tmp_path, "flat_deals", [{"deal_id": 1, "kitch_sq": 1970.0}, {"deal_id": 2, "kitch_sq": 9.0}])
     schema = "deal_id bigint, column_name string, constant double, source_column string"
-    table(schema, (1, "build_year", None, "kitch_sq"), (1, "kitch_sq", None, None)).write.parquet(str(tmp_path / "patches"))
+    table(schema, (1, "build_year", None, "kitch_sq"), (1, "kitch_sq", None, None)).write.parquet(
+        str(tmp_path / "patches")
+    )
     for _ in range(2):
         merged = merge_deal_patches(spark, *[str(tmp_path / name) for name in ("flat_deals.parquet", "patches", "out")])
         assert values(merged, "kitch_sq", "build_year", "n_patched") == [(None, 1970, 2), (9, None, 0)]
@@ -86,7 +97,9 @@ def test_only_the_chosen_files_are_averaged(spark, tmp_path):
 
 def test_customers_in_only_one_list_are_set_aside(spark, tmp_path):
     lines = [("products_a.csv", 1, "x y"), ("products_b.csv", 1, None), ("products_b.csv", 2, "x")]
-    data = write_rows(tmp_path, "submissions", [dict(zip(["file_name", "ncodpers", "added_products"], line)) for line in lines])
+    data = write_rows(
+        tmp_path, "submissions", [dict(zip(["file_name", "ncodpers", "added_products"], line)) for line in lines]
+    )
     assert values(recommendation_rank_fusion(spark, data, str(tmp_path / "out"))) == [(1, "x y")]
     assert exported(tmp_path / "out" / "set_aside").values.tolist() == [[2, "products_b.csv"]]
 
@@ -94,7 +107,9 @@ def test_customers_in_only_one_list_are_set_aside(spark, tmp_path):
 def test_questions_are_cleaned_whole(spark, tmp_path):
     # Made-up questions.
     first, second = 'What\'s 5k+1, "really"?\nI can\'t e-mail the U.S.A!', "The word " * 5_000 + "END"
-    delivery = csv_delivery(tmp_path, "question_pairs", [{"pair_id": 1, "question1": first, "question2": second}, {"pair_id": 2}])
+    delivery = csv_delivery(
+        tmp_path, "question_pairs", [{"pair_id": 1, "question1": first, "question2": second}, {"pair_id": 2}]
+    )
     assert values(clean_question_files(spark, delivery, stop_words=["the"])) == [
         (1, "what is 5000 + 1 really i cannot email american a !", "word " * 5_000 + "end"),
         (2, "", ""),
@@ -104,7 +119,10 @@ def test_questions_are_cleaned_whole(spark, tmp_path):
 def test_tokens_without_a_vector_get_zeros(spark, tmp_path):
     data = write_rows(tmp_path, "question_pairs", [{"pair_id": 1, "question1": "b a b"}])
     vectors = write_file(tmp_path / "vectors.txt", "a 1 2\na 3 4\nunused 5 6\n")
-    assert values(build_embedding_table(spark, data, vectors, 2, str(tmp_path / "out"))) == [(1, "b", 2, [0, 0], False), (2, "a", 1, [1, 2], True)]
+    assert values(build_embedding_table(spark, data, vectors, 2, str(tmp_path / "out"))) == [
+        (1, "b", 2, [0, 0], False),
+        (2, "a", 1, [1, 2], True),
+    ]
     assert reported(tmp_path / "out", "coverage") == [{"n_tokens": 2, "n_without_vector": 1}]
 
 
@@ -113,7 +131,10 @@ def test_files_get_their_digest_and_manifest_label(spark, tmp_path):
         write_file(tmp_path / "tree" / "train" / "cats" / f"{number}.bin", b"ab")
     manifest = write_file(tmp_path / "manifest.csv", "file_name,label\n1.bin,4\n9.bin,0\n")
     described = ("train", "cats", 2, hashlib.sha256(b"ab").hexdigest())
-    assert values(index_labelled_folders(spark, str(tmp_path / "tree"), manifest)) == [("1", *described, 4), ("2", *described, None)]
+    assert values(index_labelled_folders(spark, str(tmp_path / "tree"), manifest)) == [
+        ("1", *described, 4),
+        ("2", *described, None),
+    ]
 
 
 def test_prepared_outlet_tables_share_their_indicators(spark, small_data, tmp_path):
@@ -122,13 +143,18 @@ def test_prepared_outlet_tables_share_their_indicators(spark, small_data, tmp_pa
     assert len(train) + len(test) == n_rows
     assert list(train.columns.drop("item_outlet_sales")) == list(test.columns)
     assert (train.filter(like="outlet_identifier=").sum(axis=1) == 1).all()
-    before, after = ({row["column_name"]: row["n_null"] for row in reported(tmp_path, name)} for name in ("missing_before", "missing_after"))
+    before, after = (
+        {row["column_name"]: row["n_null"] for row in reported(tmp_path, name)}
+        for name in ("missing_before", "missing_after")
+    )
     assert after["item_weight"] < before["item_weight"]
 
 
 def test_wide_parent_tables_hold_the_same_cells_as_the_result(spark, small_data, tmp_path):
     long = child_pivot_feature_table(spark, small_data, str(tmp_path)).toPandas()
-    expected = long.assign(name=long.family + "_" + long.level_name).pivot(index="o_orderkey", columns="name", values="feature_value")
+    expected = long.assign(name=long.family + "_" + long.level_name).pivot(
+        index="o_orderkey", columns="name", values="feature_value"
+    )
     train, test = (pd.read_parquet(tmp_path / name).set_index("o_orderkey") for name in ("train", "test"))
     assert train.o_orderstatus.notna().all() and "o_orderstatus" not in test
     wide = pd.concat([train.drop(columns="o_orderstatus"), test])

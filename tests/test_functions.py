@@ -93,7 +93,9 @@ def test_word_counts(evaluate):
 
 
 def test_codes_and_keys(evaluate):
-    assert evaluate(text.trailing_code("x"), "string", "type 7", "a b 7", "type 7\n", "t 1234567890", None) == [7, 0, 0, 0, 0]
+    assert evaluate(
+        text.trailing_code("x"), "string", "type 7", "a b 7", "type 7\n", "t 1234567890", None
+    ) == [7, 0, 0, 0, 0]
     assert evaluate(text.cross_key(["x", F.lit(1)]), "string", "a", None) == ["a|1", None]
     assert evaluate(text.cross_key(["x", F.lit(1)], "NA"), "string", None) == ["NA|1"]
 
@@ -139,7 +141,9 @@ def test_decisions_break_ties_early_and_respect_nulls(evaluate):
 
 
 def test_means_stay_within_their_values(evaluate):
-    assert evaluate(scores.geometric_mean(["x", "x", "x"], [0.55692, 0.22308, 0.22]), "double", 5.9e6, 0.0) == [5.9e6, None]
+    assert evaluate(
+        scores.geometric_mean(["x", "x", "x"], [0.55692, 0.22308, 0.22]), "double", 5.9e6, 0.0
+    ) == [5.9e6, None]
     assert evaluate(scores.weighted_mean(["x", F.lit(4.0)], [3, 1]), "double", 0.0, None) == [1, None]
 
 
@@ -158,4 +162,7 @@ def test_rank_fusion_adds_weighted_places(evaluate):
 
 
 def test_sparse_vectors(evaluate):
-    assert evaluate(sparse_vector(5, "x"), "array<int>", [1, 4], []) == [SparseVector(5, {1: 1, 4: 1}), SparseVector(5, {})]
+    assert evaluate(sparse_vector(5, "x"), "array<int>", [1, 4], []) == [
+        SparseVector(5, {1: 1, 4: 1}),
+        SparseVector(5, {}),
+    ]

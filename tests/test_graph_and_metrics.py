@@ -20,7 +20,9 @@ def test_neighbour_counts_match_sets_on_a_dense_graph_with_hubs(table):
         if first is not None and second is not None:
             neighbours[first].add(second)
             neighbours[second].add(first)
-    expected = [(number, len(neighbours[a]), len(neighbours[b]), len(neighbours[a] & neighbours[b])) for number, a, b in pairs]
+    expected = [
+        (number, len(neighbours[a]), len(neighbours[b]), len(neighbours[a] & neighbours[b])) for number, a, b in pairs
+    ]
     assert values(neighbour_counts(table("id int, a string, b string", *pairs), "id", "a", "b")) == expected
 
 
@@ -44,19 +46,38 @@ def test_feature_areas_match_the_rank_sum(spark):
 
 def test_regression_metrics(table):
     df = table("y double, p double, flat double", (1.0, 2.0, 0.1), (3.0, 3.0, 0.1), (5.0, 2.0, 0.1)).repartition(3)
-    found = df.agg(metrics.rmse("y", "p"), metrics.r_squared("y", "p"), metrics.r_squared("flat", "p"), metrics.correlation("y", "flat"))
+    found = df.agg(
+        metrics.rmse("y", "p"),
+        metrics.r_squared("y", "p"),
+        metrics.r_squared("flat", "p"),
+        metrics.correlation("y", "flat"),
+    )
     assert list(found.first()) == pytest.approx([math.sqrt(10 / 3), 1 - 10 / 8, None, None])
 
 
 def test_log_losses_stay_finite_and_follow_weights(table):
-    df = table("label int, p array<double>, weight double", (0, [0.5, 0.5], 1.0), (0, [0.5, 0.5], 1.0), (1, [1.0, 0.0], 2.0))
+    df = table(
+        "label int, p array<double>, weight double", (0, [0.5, 0.5], 1.0), (0, [0.5, 0.5], 1.0), (1, [1.0, 0.0], 2.0)
+    )
     half, miss = math.log(2), -math.log(1e-15)
-    found = df.agg(metrics.log_loss("label", "p"), metrics.log_loss("label", "p", "weight"), metrics.balanced_log_loss("label", "p", 3))
+    found = df.agg(
+        metrics.log_loss("label", "p"),
+        metrics.log_loss("label", "p", "weight"),
+        metrics.balanced_log_loss("label", "p", 3),
+    )
     assert list(found.first()) == pytest.approx([(2 * half + miss) / 3, (half + miss) / 2, (half + miss) / 2])
 
 
 def test_feature_scores_count_the_zeros(table):
     labels = table("id int, label string", (1, "a"), (2, "a"), (3, "b"), (4, "b"))
-    rows = table("id int, feature string", (1, "perfect"), (2, "perfect"), (1, "rare"), (1, "useless"), (3, "useless"), (9, "rare"))
+    rows = table(
+        "id int, feature string",
+        (1, "perfect"),
+        (2, "perfect"),
+        (1, "rare"),
+        (1, "useless"),
+        (3, "useless"),
+        (9, "rare"),
+    )
     selected = select_best(score_features(rows, labels, "id", "label"), "chi2", 2)
     assert values(selected) == [("perfect", 2, 2, None, True), ("rare", 1, 1, 1, True), ("useless", 2, 0, 0, False)]

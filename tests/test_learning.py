@@ -22,7 +22,15 @@ def planted() -> pd.DataFrame:
     """Only ``signal`` tells anything about ``y``."""
     dice = np.random.default_rng(0)
     signal, noise = dice.normal(0, 3, 400), dice.normal(5, 1, 400)
-    return pd.DataFrame({"id": range(400), "fold": np.arange(400) % 4, "signal": signal, "noise": noise, "y": 7 * signal + dice.normal(0, 3, 400)})
+    return pd.DataFrame(
+        {
+            "id": range(400),
+            "fold": np.arange(400) % 4,
+            "signal": signal,
+            "noise": noise,
+            "y": 7 * signal + dice.normal(0, 3, 400),
+        }
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +71,13 @@ def test_logistic_minimises_the_stated_objective(features, planted):
 
 @pytest.mark.parametrize(
     "learner",
-    [learners.LinearSvm(iterations=10), learners.Network([4], 15), learners.Tree(depth=2), learners.Forest(trees=5, depth=3), BOOSTING],
+    [
+        learners.LinearSvm(iterations=10),
+        learners.Network([4], 15),
+        learners.Tree(depth=2),
+        learners.Forest(trees=5, depth=3),
+        BOOSTING,
+    ],
     ids=lambda learner: type(learner).__name__,
 )
 def test_classifiers_find_a_planted_signal(features, learner):
@@ -102,8 +116,15 @@ def test_holdout_rows_are_scored_without_their_labels(features, planted):
 def test_cross_validation_matches_a_hand_computation(features, planted):
     rows = training_rows(with_target(features, "y"), "id")
     result = validation.cross_validate({"mean": learners.Baseline()}, rows, rmse("label", "prediction"))["mean"]
-    expected = [np.sqrt(np.mean((planted.y[planted.fold == fold] - planted.y[planted.fold != fold].mean()) ** 2)) for fold in range(4)]
-    assert (list(result.sizes), list(result.scores), result.std) == ([100] * 4, pytest.approx(expected), pytest.approx(np.std(expected)))
+    expected = [
+        np.sqrt(np.mean((planted.y[planted.fold == fold] - planted.y[planted.fold != fold].mean()) ** 2))
+        for fold in range(4)
+    ]
+    assert (list(result.sizes), list(result.scores), result.std) == (
+        [100] * 4,
+        pytest.approx(expected),
+        pytest.approx(np.std(expected)),
+    )
 
 
 def test_new_rows_get_the_mean_of_the_fold_models(features, planted):

@@ -16,7 +16,17 @@ from foldwise.plans.loans import models as loans
 from foldwise.plans.outlets import models as outlets
 from foldwise.plans.questions.duplicates import duplicate_question_model
 from foldwise.plans.shop import monthly_series, purchase_amount, repeat_purchase
-from tests.support import exported, plans_that_scale, query, read_rows, reported, roc_area, root_mean_square, values, write_rows
+from tests.support import (
+    exported,
+    plans_that_scale,
+    query,
+    read_rows,
+    reported,
+    roc_area,
+    root_mean_square,
+    values,
+    write_rows,
+)
 
 CLASSES = ["low", "medium", "high"]
 
@@ -41,7 +51,9 @@ def holdout_of(run, medium_data, tmp_path):
 
     def run_job(job, truth_sql: str, submission="submission", **options) -> pd.DataFrame:
         scored, truth = run(job, output_dir=str(tmp_path), **options), query(medium_data, truth_sql)
-        rows = scored[scored.split != "train"].merge(truth[truth.label.isna() | truth.held_out], how="outer", validate="1:1")
+        rows = scored[scored.split != "train"].merge(
+            truth[truth.label.isna() | truth.held_out], how="outer", validate="1:1"
+        )
         assert list(rows.split) == list(np.where(rows.label.isna(), "test", "holdout")) and rows.held_out.notna().all()
         assert len(exported(tmp_path / submission).dropna()) == truth.label.isna().sum()
         return rows[rows.split == "holdout"]
@@ -49,7 +61,8 @@ def holdout_of(run, medium_data, tmp_path):
     return run_job
 
 
-LOANS = "SELECT loan_id, (loan_status = 'Y')::INT AS label, loan_id[-1] IN ('0', '5') AS held_out FROM loan_applications"
+LOANS = """SELECT loan_id, (loan_status = 'Y')::INT AS label, loan_id[-1] IN ('0', '5') AS held_out
+    FROM loan_applications"""
 
 
 def test_loan_approval(holdout_of, tmp_path):
@@ -95,7 +108,9 @@ def test_outlet_sales(holdout_of):
 
 def test_outlet_cross_validation(run, medium_data):
     folds = run(outlets.outlet_sales_cross_validation, n_folds=3).set_index("model_name")
-    sales = query(medium_data, "FROM outlet_products ORDER BY item_identifier, outlet_identifier").item_outlet_sales.dropna()
+    sales = query(
+        medium_data, "FROM outlet_products ORDER BY item_identifier, outlet_identifier"
+    ).item_outlet_sales.dropna()
     fold = 3 * np.arange(len(sales)) // len(sales)
     expected = [root_mean_square(sales[fold == number] - sales[fold != number].mean()) for number in range(3)]
     assert list(folds.loc["baseline"].sort_values("fold").rmse) == pytest.approx(expected)
@@ -119,7 +134,8 @@ def test_repeat_purchases_resume_from_finished_stages(spark, holdout_of, tmp_pat
 
 
 def test_purchase_amounts(holdout_of):
-    truth = "SELECT transaction_id, transaction_amount AS label, transaction_id % 5 = 0 AS held_out FROM shop_transactions"
+    truth = """SELECT transaction_id, transaction_amount AS label, transaction_id % 5 = 0 AS held_out
+        FROM shop_transactions"""
     rows = holdout_of(purchase_amount.purchase_amount_model, truth, boosting=brief(purchase_amount.AMOUNT_MODEL))
     assert root_mean_square(rows.predicted_amount - rows.label) < 0.8 * rows.label.std()
 
@@ -159,7 +175,9 @@ def test_flat_prices_with_indicators(holdout_of, tmp_path):
     truth = """SELECT deal_id, isodow(deal_date) AS weekday, ln(1 + price_doc) AS label,
         count(price_doc) OVER (ORDER BY deal_date DESC, deal_id DESC) <= count(price_doc) OVER () // 5 AS held_out
         FROM flat_deals"""
-    rows = holdout_of(flats.predict_prices_with_indicators, truth, indicators_path=path, boosting=brief(flats.PRICE_MODEL))
+    rows = holdout_of(
+        flats.predict_prices_with_indicators, truth, indicators_path=path, boosting=brief(flats.PRICE_MODEL)
+    )
     assert (rows.rate.isna() == (rows.weekday > 5)).all()
     assert_prices_beat_the_mean(rows)
 
@@ -186,27 +204,42 @@ def test_listing_interest_never_sees_holdout_classes(spark, holdout_of, medium_d
     assert_beats_class_shares(rows[CLASSES], rows.label)
 
     held_out = set(rows.listing_id)
-    changed = [row | {"interest_level": "high"} if row["listing_id"] in held_out else row for row in read_rows(medium_data, "listings")]
-    again = listings.listing_interest_model(spark, write_rows(tmp_path / "changed", "listings", changed), boosting=boosting)
+    changed = [
+        row | {"interest_level": "high"} if row["listing_id"] in held_out else row
+        for row in read_rows(medium_data, "listings")
+    ]
+    again = listings.listing_interest_model(
+        spark, write_rows(tmp_path / "changed", "listings", changed), boosting=boosting
+    )
     assert np.allclose(values(again.where("split = 'holdout'"), *CLASSES), rows[CLASSES], rtol=1e-12)
 
 
 def test_listing_stack_restarts_from_its_first_level(spark, holdout_of, tmp_path):
     final = brief(listings.FINAL_MODEL, rounds=8)
-    rows = holdout_of(listings.listing_interest_stacking, LISTINGS, base=brief(listings.BASE_MODEL, rounds=1), final=final)
+    rows = holdout_of(
+        listings.listing_interest_stacking, LISTINGS, base=brief(listings.BASE_MODEL, rounds=1), final=final
+    )
     assert np.allclose(np.stack(rows.base).reshape(-1, 6, 3).sum(axis=2), 1)
     assert_beats_class_shares(rows[CLASSES], rows.label)
     assert len(reported(tmp_path, "out_of_fold_log_loss")[0]) == 6
-    again = listings.listing_interest_stacking(spark, str(tmp_path / "no such input"), str(tmp_path), final=brief(final, rounds=1))
-    assert np.array_equal(values(again.where("split = 'holdout'"), "base"), np.stack(rows.sort_values("listing_id").base))
+    again = listings.listing_interest_stacking(
+        spark, str(tmp_path / "no such input"), str(tmp_path), final=brief(final, rounds=1)
+    )
+    assert np.array_equal(
+        values(again.where("split = 'holdout'"), "base"), np.stack(rows.sort_values("listing_id").base)
+    )
 
 
 @pytest.mark.parametrize("job", [demographics.device_group_logistic, demographics.device_group_network])
 def test_device_groups(run, medium_data, tmp_path, job):
     labels = query(medium_data, named_sql("phones")).set_index("device_id").demo_group
-    wide = run(job, output_dir=str(tmp_path)).pivot(index=["split", "device_id"], columns="demo_group", values="probability")
+    wide = run(job, output_dir=str(tmp_path)).pivot(
+        index=["split", "device_id"], columns="demo_group", values="probability"
+    )
     assert np.allclose(wide.sum(axis=1), 1) and list(wide.columns) == sorted(labels.dropna().unique())
-    assert set(wide.loc["test"].index) == set(exported(tmp_path / "submission").device_id) == set(labels.index[labels.isna()])
+    assert set(wide.loc["test"].index) == set(exported(tmp_path / "submission").device_id) == set(
+        labels.index[labels.isna()]
+    )
     actual = labels[labels.notna() & (labels.index % 5 == 0)].sort_index()
     assert (wide.loc["holdout"].idxmax(axis=1) == actual).mean() > (actual == labels.mode()[0]).mean()
 
@@ -248,7 +281,11 @@ def first_choice_hit_rate(rows: pd.DataFrame) -> float:
 
 def test_next_products(run, last_two_months, tmp_path):
     options = {"output_dir": str(tmp_path), "boosting": brief(recommendations.ADOPTION_MODEL)}
-    rows = run(recommendations.next_product_recommendation, **options).astype({"fecha_dato": str}).merge(last_two_months, how="outer")
+    rows = (
+        run(recommendations.next_product_recommendation, **options)
+        .astype({"fecha_dato": str})
+        .merge(last_two_months, how="outer")
+    )
     rows["products"] = rows.added_products.str.split(" ")
     assert len(rows) == len(last_two_months) and all(len(set(products)) == 7 for products in rows.products)
     assert len(exported(tmp_path / "submission")) == (rows.fecha_dato == "2016-06-28").sum()
@@ -256,7 +293,11 @@ def test_next_products(run, last_two_months, tmp_path):
 
 
 def test_unheld_products(run, last_two_months):
-    rows = run(recommendations.unheld_product_recommendation).astype({"fecha_dato": str}).merge(last_two_months, how="outer")
+    rows = (
+        run(recommendations.unheld_product_recommendation)
+        .astype({"fecha_dato": str})
+        .merge(last_two_months, how="outer")
+    )
     assert len(rows) == len(last_two_months)
     for row in rows.itertuples():
         assert len(set(row.products) - set(row.owned)) == 7
@@ -277,7 +318,9 @@ def test_digits_are_told_by_their_brightest_pixel(spark, tmp_path):
 
 def test_a_saved_head_scores_new_tables_alike(spark, tmp_path):
     frozen, path = np.random.default_rng(0).normal(size=(200, 4)), str(tmp_path / "features")
-    pd.DataFrame({"image_id": range(200), "frozen": list(frozen), "image_class": (frozen[:, 0] > 0) * 1}).to_parquet(path)
+    pd.DataFrame(
+        {"image_id": range(200), "frozen": list(frozen), "image_class": (frozen[:, 0] > 0) * 1}
+    ).to_parquet(path)
     scored = classifiers.train_feature_head(spark, path, str(tmp_path / "out"))
     assert roc_area(*zip(*values(scored.where("split = 'val'"), "image_class", "probability"))) > 0.9
     again = classifiers.score_feature_table(spark, path, str(tmp_path / "out" / "model"))

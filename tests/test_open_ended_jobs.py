@@ -46,7 +46,9 @@ def test_approximate_amount_quartiles(spark, medium_data):
     assert len(rows) == len(levels)
     for row in rows:
         amounts = levels[row.key_name, row.level_text]
-        assert [row.n, row.min_amount, row.max_amount, row.mean_amount] == pytest.approx(list(amounts.agg(["size", "min", "max", "mean"])))
+        assert [row.n, row.min_amount, row.max_amount, row.mean_amount] == pytest.approx(
+            list(amounts.agg(["size", "min", "max", "mean"]))
+        )
         for percent in (25, 50, 75):
             assert_rank_within(row[f"p{percent}"], amounts, percent / 100, 0.005)
 
@@ -54,7 +56,8 @@ def test_approximate_amount_quartiles(spark, medium_data):
 def test_approximate_app_reach(spark, medium_data):
     exact = query(
         medium_data,
-        "SELECT app_id, count(*) AS records, count(DISTINCT device_id) AS devices FROM app_events JOIN device_events USING (event_id) GROUP BY ALL",
+        """SELECT app_id, count(*) AS records, count(DISTINCT device_id) AS devices
+        FROM app_events JOIN device_events USING (event_id) GROUP BY ALL""",
     )
     apps = approximate_app_reach(spark, medium_data).toPandas().merge(exact, how="outer")
     error = (apps.n_devices - apps.devices).abs()
@@ -68,14 +71,18 @@ def test_a_location_sample_holds_unchanged_events(spark, odd_data):
     sample = event_location_sample(spark, odd_data, size=100).collect()
     assert sorted(row.draw_no for row in sample) == list(range(1, 101))
     assert len({row.event_id for row in sample}) == 100
-    assert all(row[name] == events[row.event_id][name] for row in sample for name in ("device_id", "longitude", "latitude"))
+    assert all(
+        row[name] == events[row.event_id][name] for row in sample for name in ("device_id", "longitude", "latitude")
+    )
 
 
 def test_listing_folds_are_even(spark, odd_data):
     folds = listing_stratified_folds(spark, odd_data).toPandas()
     assert len(folds) == len(query(odd_data, "FROM listings WHERE interest_level IS NOT NULL"))
     assert np.ptp(np.bincount(folds.fold, minlength=5)) <= 1
-    assert all(np.ptp(np.bincount(level.stratified_fold, minlength=5)) <= 1 for _, level in folds.groupby("interest_level"))
+    assert all(
+        np.ptp(np.bincount(level.stratified_fold, minlength=5)) <= 1 for _, level in folds.groupby("interest_level")
+    )
 
 
 def test_a_pair_and_its_mirror_image_share_a_split(spark, odd_data):
@@ -107,7 +114,14 @@ def test_gap_filling_matches_a_walk_through_each_history(spark, odd_data):
         for day in pd.date_range(min(months), max(months), freq=pd.DateOffset(months=1)).date:
             own = [product for product in BANK_PRODUCTS if months.get(day, {}).get(product) == 1]
             latest = own or latest
-            assert found.pop((customer, day))[2:] == (day in months, len(own), latest, len(latest), latest != own, join_month)
+            assert found.pop((customer, day))[2:] == (
+                day in months,
+                len(own),
+                latest,
+                len(latest),
+                latest != own,
+                join_month,
+            )
     assert not found
 
 
@@ -123,5 +137,6 @@ def test_the_feature_table_agrees_with_each_family_of_features(spark, odd_data):
         expected = tables.sql(named_sql(f"listing_{family}")).to_arrow_table()
         shared = [name for name in expected.column_names if "_seen" not in name and "manager_bath" not in name]
         assert_same_rows(table.select(shared), expected.select(shared))
-    counts = [(row["listing_id"], *entry) for row in table.to_pylist() for entry in row["amenities"] or []]
+    bags = [row for row in table.to_pylist() if row["amenities"]]
+    counts = [(row["listing_id"], *entry) for row in bags for entry in zip(row["amenities"], row["amenity_counts"])]
     assert sorted(counts) == sorted(tables.sql(named_sql("listing_tag_word_counts")).fetchall())

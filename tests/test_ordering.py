@@ -26,7 +26,9 @@ def df(request, spark, rows):
 
 
 def test_row_numbers(df, rows):
-    numbered = with_row_number(with_row_number(df, [F.desc("value"), "id"], "overall"), ["value", "id"], "within", by="key")
+    numbered = with_row_number(
+        with_row_number(df, [F.desc("value"), "id"], "overall"), ["value", "id"], "within", by="key"
+    )
     overall = rows.sort_values(["value", "id"], ascending=[False, True]).assign(number=range(len(rows))).number
     within = rows.sort_values(["value", "id"]).groupby("key", dropna=False).cumcount()
     assert values(numbered, "overall", "within", order="id") == list(zip(overall.sort_index(), within.sort_index()))
@@ -61,7 +63,9 @@ def test_empty_tables(table):
 
 def test_top_rows_are_cut_before_the_shuffle(spark, rows):
     df, order = spark.createDataFrame(rows), [F.desc("value"), "id"]
-    expected = sorted(rows.sort_values(["value", "id"], ascending=[False, True]).groupby("key", dropna=False).head(2).id)
+    expected = sorted(
+        rows.sort_values(["value", "id"], ascending=[False, True]).groupby("key", dropna=False).head(2).id
+    )
     top = top_rows(df, order, 2, by="key")
     assert "Partial" in top._jdf.queryExecution().executedPlan().toString()
     assert values(top, "id") == expected

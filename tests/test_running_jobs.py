@@ -50,7 +50,10 @@ def test_concurrent_actions_keep_order_properties_and_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
     try:
-        assert map_together(spark, lambda number: (number, context.getLocalProperty("owner")), [1, 2]) == [(1, "test"), (2, "test")]
+        assert map_together(spark, lambda number: (number, context.getLocalProperty("owner")), [1, 2]) == [
+            (1, "test"),
+            (2, "test"),
+        ]
     finally:
         context.setLocalProperty("owner", None)
     with pytest.raises(ZeroDivisionError):
@@ -58,7 +61,9 @@ def test_concurrent_actions_keep_order_properties_and_errors(spark):
 
 
 def test_the_command_line_runs_a_job(spark, small_data, tmp_path):
-    cli.main(["listing_price_histogram", "--data-dir", small_data, "--bins", "4", "--result", str(tmp_path / "bins")], spark)
+    cli.main(
+        ["listing_price_histogram", "--data-dir", small_data, "--bins", "4", "--result", str(tmp_path / "bins")], spark
+    )
     assert sorted(pd.read_parquet(tmp_path / "bins").bin_no) == [0, 1, 2, 3]
 
 

@@ -28,13 +28,19 @@ def test_csv_that_contradicts_its_schema_fails(spark, tmp_path, content):
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
-    assert read_csv(spark, write_file(tmp_path / "a.csv", "n,day\n1,2020-01-02\n")).dtypes == [("n", "int"), ("day", "date")]
+    assert read_csv(spark, write_file(tmp_path / "a.csv", "n,day\n1,2020-01-02\n")).dtypes == [
+        ("n", "int"),
+        ("day", "date"),
+    ]
 
 
 def test_prediction_files_are_matched_by_header(spark, tmp_path):
     for name, content in {"a.csv": "id,p\n1,0.5\n", "b.csv": "p,id\n,2\n", "c.csv": "id,p\n3,1\n"}.items():
         write_file(tmp_path / name, content)
-    assert values(read_predictions(spark, str(tmp_path), "id int, p double", ["a.csv", "b.csv"])) == [("a.csv", 1, 0.5), ("b.csv", 2, None)]
+    assert values(read_predictions(spark, str(tmp_path), "id int, p double", ["a.csv", "b.csv"])) == [
+        ("a.csv", 1, 0.5),
+        ("b.csv", 2, None),
+    ]
     with pytest.raises(FileNotFoundError, match="z.csv"):
         read_predictions(spark, str(tmp_path), "id int", ["z.csv"])
 
@@ -58,7 +64,9 @@ def test_word_vectors_allow_a_header_and_spaces_in_tokens(spark, tmp_path):
 
 def test_labels_and_ids_come_from_paths(spark, tmp_path):
     write_file(tmp_path / "train" / "big cats+100%" / "cat.7.jpg", b"\0\xff")
-    assert values(scan_labelled_files(spark, str(tmp_path))) == [("train", "big cats+100%", "cat.7.jpg", "cat.7", 2, b"\0\xff")]
+    assert values(scan_labelled_files(spark, str(tmp_path))) == [
+        ("train", "big cats+100%", "cat.7.jpg", "cat.7", 2, b"\0\xff")
+    ]
 
 
 def test_a_file_beyond_its_limit_is_not_read(spark, tmp_path):
@@ -73,7 +81,9 @@ def test_images_are_decoded_resized_and_scored_in_batches(spark, tmp_path):
         return header + bytes(channel for pixel in pixels for channel in reversed(pixel))
 
     for number in range(3):
-        write_file(tmp_path / "test" / "all" / f"{number}.bmp", bitmap((9, 9, 9), (255, 0, 0), (9, 9, 9), (0, 51 * number, 0)))
+        write_file(
+            tmp_path / "test" / "all" / f"{number}.bmp", bitmap((9, 9, 9), (255, 0, 0), (9, 9, 9), (0, 51 * number, 0))
+        )
     write_file(tmp_path / "test" / "all" / "3.bmp", "no picture")
 
     def load_network():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foldwise.streaming import encoding, profiles
-from foldwise.streaming.sinks import KeyedTable
+from foldwise.streaming.sinks import Batching, KeyedTable
 from tests.support import values, write_file, write_rows
 
 
@@ -18,7 +18,8 @@ def deliver(spark, tmp_path):
     def run(job, table: str, rows: list[dict], **options) -> list:
         folder = tmp_path / "arrivals"
         input_dir = write_rows(folder, table, rows, name=f"file_{len(list(folder.glob('*')))}")
-        return values(job(spark, input_dir=input_dir, output_dir=str(tmp_path / "out"), files_per_batch=1, **options))
+        options |= {"output_dir": str(tmp_path / "out"), "batching": Batching(files_per_batch=1, state_partitions=2)}
+        return values(job(spark, input_dir=input_dir, **options))
 
     return run
 
@@ -33,20 +34,38 @@ def test_an_older_snapshot_never_replaces_a_newer_one(deliver):
         {"ncodpers": 1, "fecha_dato": june},
         {"ncodpers": 2, "fecha_dato": may, "ind_cco_fin_ult1": 0},
     ]
-    assert deliver(profiles.track_latest_holdings, "bank_snapshots", later) == [(1, may, ["ind_cco_fin_ult1"]), (2, may, [])]
+    assert deliver(profiles.track_latest_holdings, "bank_snapshots", later) == [
+        (1, may, ["ind_cco_fin_ult1"]),
+        (2, may, []),
+    ]
 
 
 def test_client_profiles_count_each_store_once_across_restarts(spark, deliver, tmp_path):
     def purchase(number: int, day: str, store: int, amount: float | None) -> dict:
-        return {"transaction_id": number, "client_id": 1, "transaction_date": day, "store_id": store, "transaction_amount": amount}
+        return {
+            "transaction_id": number,
+            "client_id": 1,
+            "transaction_date": day,
+            "store_id": store,
+            "transaction_amount": amount,
+        }
 
     first = deliver(profiles.track_client_profiles, "shop_transactions", [purchase(5, "02-Jan-05", 10, None)])
     assert first == [(1, 1, dt.date(2005, 1, 2), dt.date(2005, 1, 2), 0, None, 1, 10)]
     later = [purchase(4, "02-Jan-05", 20, 6.0), purchase(6, "01-Jan-03", 10, 2.0), purchase(7, "31-Feb-05", 30, 99.0)]
-    assert deliver(profiles.track_client_profiles, "shop_transactions", later) == [(1, 3, dt.date(2003, 1, 1), dt.date(2005, 1, 2), 8, 4, 2, 10)]
+    assert deliver(profiles.track_client_profiles, "shop_transactions", later) == [
+        (1, 3, dt.date(2003, 1, 1), dt.date(2005, 1, 2), 8, 4, 2, 10)
+    ]
     assert values(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "transaction_id") == [7]
 
 
+def test_the_state_is_divided_as_asked_and_the_session_is_left_alone(spark, deliver, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(profiles.track_daily_interest, "listings", [{"created": "2016-04-01 00:00:00"}])
+    assert sorted(path.name for path in (tmp_path / "out").glob("progress/days/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_app_sets_grow(deliver, tmp_path):
     early, late = dt.datetime(2016, 5, 1), dt.datetime(2016, 5, 7)
     events = [{"event_id": 1, "device_id": 9, "event_time": late}, {"event_id": 2, "device_id": 9, "event_time": early}]
@@ -72,7 +91,10 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(deliver, monkeyp
 
 
 def test_arriving_listings_are_encoded_once_and_change_no_encoder(spark, deliver, tmp_path):
-    known = [{"manager_id": "m", "building_id": "b", "interest_level": "high"}, {"manager_id": "other", "interest_level": "low"}]
+    known = [
+        {"manager_id": "m", "building_id": "b", "interest_level": "high"},
+        {"manager_id": "other", "interest_level": "low"},
+    ]
     encoders_dir = str(tmp_path / "encoders")
     encoding.fit_listing_encoders(spark, write_rows(tmp_path / "static", "listings", known), encoders_dir)
     for number in (1, 2):

@@ -21,7 +21,9 @@ def test_history_never_sees_the_cutoff_day(table):
         (6, 3, dt.date(2006, 1, 1), "a"),
     )
     history = History(events, "client", "day", "id", [dt.date(2006, 1, 1)])
-    profiles = history.profile(history.lookback_totals("id", [1]), ["store"]).join(history.distinct_counts(["store"]), history.keys)
+    profiles = history.profile(history.lookback_totals("id", [1]), ["store"]).join(
+        history.distinct_counts(["store"]), history.keys
+    )
     labelled = history.with_return_label(profiles, "returned", 12)
     assert values(labelled, "client", "days_since_last", "amount_1y", "last_store", "distinct_store", "returned") == [
         (1, 1, 3, None, 2, 1),
@@ -33,7 +35,10 @@ def test_lags_count_calendar_months_not_rows(table):
     months = table("month int, id int, held bigint", (1, 7, 0b01), (3, 7, 0b11))
     lagged = panel.with_previous_holdings(panel.with_lags(months, "id", 2), "id", "previous")
     lagged = lagged.withColumn("new", panel.new_items(Catalogue("ab")))
-    assert values(lagged, "lag_1", "lag_2", "held_recently", "previous", "new") == [(0, 0, 0, 0, ["a"]), (0, 1, 1, 1, ["a", "b"])]
+    assert values(lagged, "lag_1", "lag_2", "held_recently", "previous", "new") == [
+        (0, 0, 0, 0, ["a"]),
+        (0, 1, 1, 1, ["a", "b"]),
+    ]
 
 
 def test_gaps_carry_the_last_holdings_that_were_not_empty(table):
@@ -55,7 +60,14 @@ def test_day_counts_fill_the_tail_with_the_mean_over_rows(table):
 
 
 def test_the_index_chains_backwards_from_its_base(table):
-    days = table("day date", dt.date(2019, 9, 30), dt.date(2019, 12, 31), dt.date(2020, 1, 1), dt.date(2020, 4, 1), dt.date(2020, 7, 1))
+    days = table(
+        "day date",
+        dt.date(2019, 9, 30),
+        dt.date(2019, 12, 31),
+        dt.date(2020, 1, 1),
+        dt.date(2020, 4, 1),
+        dt.date(2020, 7, 1),
+    )
     rates = days.withColumn("rate", timeseries.quarterly_rate("day", dt.date(2020, 6, 30), [2.0, 0.8]))
     assert values(rates, "rate") == [1, 0.625, 1.25, 1, 1]
 
@@ -64,4 +76,6 @@ def test_a_trend_fitted_on_some_steps_extends_to_the_others(table):
     series = table("period int, store int, n double", (1, 1, 1.0), (5, 1, 4.0), (6, 1, 4.0), (7, 1, 900.0), (8, 2, 3.0))
     trend = timeseries.linear_trend("store", F.col("n"), fit_on=F.col("step") < 3)
     expected = [*np.polyval(np.polyfit([0, 1, 2], [1, 4, 4], 1), range(4)), 3]
-    assert values(timeseries.with_steps(series, "store", "period").withColumn("trend", trend), "trend") == pytest.approx(expected)
+    assert values(
+        timeseries.with_steps(series, "store", "period").withColumn("trend", trend), "trend"
+    ) == pytest.approx(expected)
