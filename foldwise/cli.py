@@ -25,6 +25,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(plans.JOBS.items()))
 
 
+class _TablePath(str):
+    """An option that is read as a table once there is a session."""
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     """How argparse reads a parameter. A learner takes the settings to change as JSON."""
     required = parameter.default is inspect.Parameter.empty
@@ -32,6 +36,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     origin, arguments = typing.get_origin(parameter.annotation), typing.get_args(parameter.annotation)
     if dataclasses.is_dataclass(parameter.default):
         option["type"] = lambda text: dataclasses.replace(parameter.default, **json.loads(text))
+    elif parameter.annotation is DataFrame:
+        option |= {"type": _TablePath, "help": "a Parquet table"}
     elif origin is Mapping:
         option["type"] = json.loads
     elif origin is Sequence:
@@ -63,8 +69,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("foldwise").setLevel(logging.INFO)
         spark = build_session(function.__name__)
+    tables = {name: spark.read.parquet(str(path)) for name, path in options.items() if isinstance(path, _TablePath)}
     with removing_scratch_tables(spark):
-        result = function(spark, **options)
+        result = function(spark, **(options | tables))
         if result_path:
             write_table(result, result_path)
         else:

@@ -3,8 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +72,16 @@ def feature_levels(df: DataFrame) -> dict[str, int]:
     return {slot["name"]: slot["num_vals"] for slot in _slots(df) if "num_vals" in slot}
 
 
-def with_category_appended(df: DataFrame, name: str, code: Column, n_codes: int) -> DataFrame:
-    """Extend the features by one category."""
-    values = F.array_append(vector_to_array(F.col("__shorter")), code.cast("double"))
-    names, levels = [*feature_names(df), name], {**feature_levels(df), name: n_codes}
-    return with_features(
-        df.withColumnRenamed(FEATURES, "__shorter"), array_to_vector(values), names, levels
-    ).drop("__shorter")
+def category_metadata(n_codes: int) -> dict:
+    """Column metadata by which MLlib knows a category with that many codes."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_codes}}
+
+
+def with_category_appended(df: DataFrame, code: str, n_codes: int) -> DataFrame:
+    """Extend the features by the category in the column ``code``."""
+    assembler = VectorAssembler(inputCols=["__shorter", code], outputCol=FEATURES)
+    parts = df.withColumnRenamed(FEATURES, "__shorter").withMetadata(code, category_metadata(n_codes))
+    return assembler.transform(parts).drop("__shorter")
 
 
 def with_feature_subset(df: DataFrame, names: Sequence[str]) -> DataFrame:

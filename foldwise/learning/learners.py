@@ -222,8 +222,8 @@ class Boosting(Tree):
 
 def _per_class(df: DataFrame, n_classes: int) -> DataFrame:
     """One row per row and class, with the class in question as ``__asked`` and as a further feature."""
-    asked = df.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
-    return with_category_appended(asked, "class", F.col("__asked"), n_classes)
+    asked = df.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)).cast("array<double>")))
+    return with_category_appended(asked, "__asked", n_classes)
 
 
 def _class_questions(rows: DataFrame, n_classes: int) -> DataFrame:

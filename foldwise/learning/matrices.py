@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.concurrency import run_together
 from foldwise.functions.columns import ColumnLike, as_column, position_in
-from foldwise.functions.vectors import number_array, with_features
+from foldwise.functions.vectors import category_metadata, number_array, with_features
 from foldwise.operators.encoders.base import Encoder
 from foldwise.operators.encoders.categories import OneHot, frequent_levels
 from foldwise.operators.encoders.numeric import Standardizer
@@ -28,8 +28,7 @@ def with_target(df: DataFrame, value: ColumnLike) -> DataFrame:
 
 def with_class(df: DataFrame, position: ColumnLike, n_classes: int) -> DataFrame:
     """Add the label of a classification. Models then know every class, even one that a fold lacks."""
-    description = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    return df.withColumn(LABEL, as_column(position).cast("double")).withMetadata(LABEL, description)
+    return df.withColumn(LABEL, as_column(position).cast("double")).withMetadata(LABEL, category_metadata(n_classes))
 
 
 def class_count(df: DataFrame) -> int | None:

@@ -36,17 +36,16 @@ def _fit(network: Network, table: DataFrame) -> MultilayerPerceptronClassificati
 @job
 def classify_digits(
     spark: SparkSession,
-    images_path: str,
+    images: DataFrame,
     output_dir: str | None = None,
     train_fraction: float = 0.7,
     network: Network = DIGIT_NETWORK,
 ) -> DataFrame:
-    """Classify a Parquet table of ``image_id, pixels, digit`` into ten digits.
+    """Classify a table of ``image_id, pixels, digit`` into ten digits.
 
     The images with the lowest ids train and the rest validate. Reports the validation accuracy.
     """
     out = Outputs(spark, "classify_digits", output_dir)
-    images = spark.read.parquet(images_path)
     table = ordered_split(images, [ID], share_of(images.count(), train_fraction))
     table = with_array_features(table, F.transform("pixels", lambda pixel: pixel / BRIGHTEST), _width(images, "pixels"))
     scored = predict(_fit(network, with_class(table, "digit", N_DIGITS)), table, "probabilities")
@@ -63,15 +62,15 @@ def classify_digits(
 
 @job
 def train_feature_head(
-    spark: SparkSession, features_path: str, output_dir: str | None = None, network: Network = HEAD_NETWORK
+    spark: SparkSession, images: DataFrame, output_dir: str | None = None, network: Network = HEAD_NETWORK
 ) -> DataFrame:
-    """Train a small binary classifier on a Parquet table of ``image_id, frozen, image_class``.
+    """Train a small binary classifier on a table of ``image_id, frozen, image_class``.
 
     Images whose id is divisible by 5 validate. The model is saved, and all images are scored by the
     saved copy, just as :func:`score_feature_table` later scores new ones.
     """
     out = Outputs(spark, "train_feature_head", output_dir)
-    images = spark.read.parquet(features_path).withColumn(SPLIT, F.when(divisible(ID, 5), "val").otherwise("train"))
+    images = images.withColumn(SPLIT, F.when(divisible(ID, 5), "val").otherwise("train"))
     table = with_class(with_array_features(images, "frozen", _width(images, "frozen")), "image_class", 2)
     return _score_features(out.model("model", _fit(network, table)), images, out).select(
         ID, SPLIT, "image_class", "probability"
@@ -80,11 +79,11 @@ def train_feature_head(
 
 @job
 def score_feature_table(
-    spark: SparkSession, features_path: str, model_path: str, output_dir: str | None = None
+    spark: SparkSession, images: DataFrame, model_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score a Parquet table of ``image_id, frozen`` with a classifier that :func:`train_feature_head` saved."""
+    """Score a table of ``image_id, frozen`` with a classifier that :func:`train_feature_head` saved."""
     model = MultilayerPerceptronClassificationModel.load(model_path)
-    return _score_features(model, spark.read.parquet(features_path), Outputs(spark, "score_feature_table", output_dir))
+    return _score_features(model, images, Outputs(spark, "score_feature_table", output_dir))
 
 
 def _score_features(model: MultilayerPerceptronClassificationModel, images: DataFrame, out: Outputs) -> DataFrame:

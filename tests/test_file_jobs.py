@@ -76,11 +76,9 @@ def test_a_delivery_with_repeated_ids_leaves_the_last_good_table(spark, tmp_path
 def test_merging_patches_twice_gives_the_same_table(spark, table, tmp_path):
     write_rows(tmp_path, "flat_deals", [{"deal_id": 1, "kitch_sq": 1970.0}, {"deal_id": 2, "kitch_sq": 9.0}])
     schema = "deal_id bigint, column_name string, constant double, source_column string"
-    table(schema, (1, "build_year", None, "kitch_sq"), (1, "kitch_sq", None, None)).write.parquet(
-        str(tmp_path / "patches")
-    )
+    patches = table(schema, (1, "build_year", None, "kitch_sq"), (1, "kitch_sq", None, None))
     for _ in range(2):
-        merged = merge_deal_patches(spark, *[str(tmp_path / name) for name in ("flat_deals.parquet", "patches", "out")])
+        merged = merge_deal_patches(spark, str(tmp_path / "flat_deals.parquet"), patches, str(tmp_path / "out"))
         assert values(merged, "kitch_sq", "build_year", "n_patched") == [(None, 1970, 2), (9, None, 0)]
 
 

@@ -169,14 +169,13 @@ def test_flat_price_blend(holdout_of):
     assert_prices_beat_the_mean(rows)
 
 
-def test_flat_prices_with_indicators(holdout_of, tmp_path):
-    path = str(tmp_path / "indicators.parquet")
-    pd.DataFrame({"day": pd.bdate_range("2011-01-01", "2016-12-31").date, "rate": 1.0}).to_parquet(path)
+def test_flat_prices_with_indicators(holdout_of, table):
+    workdays = table("day date, rate double", *[(day, 1.0) for day in pd.bdate_range("2011-01-01", "2016-12-31").date])
     truth = """SELECT deal_id, isodow(deal_date) AS weekday, ln(1 + price_doc) AS label,
         count(price_doc) OVER (ORDER BY deal_date DESC, deal_id DESC) <= count(price_doc) OVER () // 5 AS held_out
         FROM flat_deals"""
     rows = holdout_of(
-        flats.predict_prices_with_indicators, truth, indicators_path=path, boosting=brief(flats.PRICE_MODEL)
+        flats.predict_prices_with_indicators, truth, indicators=workdays, boosting=brief(flats.PRICE_MODEL)
     )
     assert (rows.rate.isna() == (rows.weekday > 5)).all()
     assert_prices_beat_the_mean(rows)
@@ -305,23 +304,22 @@ def test_unheld_products(run, last_two_months):
     assert first_choice_hit_rate(rows) > 2 / 24
 
 
-def test_digits_are_told_by_their_brightest_pixel(spark, tmp_path):
+def test_digits_are_told_by_their_brightest_pixel(spark, table, tmp_path):
     dice = np.random.default_rng(0)
     digits = dice.integers(0, 10, 200)
     pixels = dice.integers(0, 100, (200, 12)) + 150 * np.eye(12, dtype=int)[digits]
-    pd.DataFrame({"image_id": range(200), "pixels": list(pixels), "digit": digits}).to_parquet(tmp_path / "images")
+    images = table("image_id int, pixels array<int>, digit int", *zip(range(200), pixels.tolist(), digits))
     network = replace(classifiers.DIGIT_NETWORK, iterations=25)
-    scored = classifiers.classify_digits(spark, str(tmp_path / "images"), str(tmp_path), network=network)
+    scored = classifiers.classify_digits(spark, images, str(tmp_path), network=network)
     assert values(scored, "split") == ["train"] * 140 + ["val"] * 60
     assert reported(tmp_path, "validation")[0]["accuracy"] > 0.9
 
 
-def test_a_saved_head_scores_new_tables_alike(spark, tmp_path):
-    frozen, path = np.random.default_rng(0).normal(size=(200, 4)), str(tmp_path / "features")
-    pd.DataFrame(
-        {"image_id": range(200), "frozen": list(frozen), "image_class": (frozen[:, 0] > 0) * 1}
-    ).to_parquet(path)
-    scored = classifiers.train_feature_head(spark, path, str(tmp_path / "out"))
+def test_a_saved_head_scores_new_tables_alike(spark, table, tmp_path):
+    frozen = np.random.default_rng(0).normal(size=(200, 4)).tolist()
+    rows = [(number, vector, int(vector[0] > 0)) for number, vector in enumerate(frozen)]
+    images = table("image_id int, frozen array<double>, image_class int", *rows)
+    scored = classifiers.train_feature_head(spark, images, str(tmp_path))
     assert roc_area(*zip(*values(scored.where("split = 'val'"), "image_class", "probability"))) > 0.9
-    again = classifiers.score_feature_table(spark, path, str(tmp_path / "out" / "model"))
+    again = classifiers.score_feature_table(spark, images, str(tmp_path / "model"))
     assert values(again, "probability") == values(scored, "probability")

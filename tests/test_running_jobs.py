@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -67,6 +68,14 @@ def test_the_command_line_runs_a_job(spark, small_data, tmp_path):
     assert sorted(pd.read_parquet(tmp_path / "bins").bin_no) == [0, 1, 2, 3]
 
 
+def test_the_command_line_reads_side_tables_from_parquet(spark, small_data, tmp_path):
+    patch = {"deal_id": [1], "column_name": ["full_sq"], "constant": [np.nan], "source_column": ["life_sq"]}
+    pd.DataFrame(patch).to_parquet(tmp_path / "patches")
+    inputs = ["--deals-path", f"{small_data}/flat_deals.parquet", "--patches", str(tmp_path / "patches")]
+    cli.main(["merge_deal_patches", *inputs, "--output-dir", str(tmp_path / "out")], spark)
+    assert pd.read_parquet(tmp_path / "out" / "patched_deals").n_patched.sum() == 1
+
+
 def test_options_change_learners_lists_and_mappings():
     parse = cli.build_parser().parse_args
     boosting = parse(["loan_approval_model", "--data-dir", "x", "--boosting", '{"rounds": 100}']).boosting
