@@ -1 +1 @@
-"""Encoders that are fitted on one table and applied to any other, in batch or on a stream."""
+"""Encoders that are fitted on one table and applied to any other."""

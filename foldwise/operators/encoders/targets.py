@@ -4,14 +4,15 @@ Given a ``fold`` column, a row is encoded only from the other folds, so its own
 into its features. A row with a null fold, or a table without the column, is new and sees all folds.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import Names, aliased, as_names, position_in, sql_array
+from foldwise.functions.columns import Names, as_names, position_in, sql_array
 from foldwise.functions.randomness import uniform
+from foldwise.functions.scores import weighted_sum
 from foldwise.operators.encoders.base import Encoder
 from foldwise.operators.joins import attach, without_nulls
 from foldwise.operators.quantiles import exact_summary
@@ -70,9 +71,12 @@ class _ClassCounts(Encoder):
         return rows.groupBy(*keys).agg(F.count("*").alias("__rows"), self._count_table(count).alias("__counts"))
 
     def _encode(
-        self, df: DataFrame, state: DataFrame, value: Callable[
-            [int, Column, Column], Column
-        ], fallback: list | None = None
+        self,
+        df: DataFrame,
+        state: DataFrame,
+        value: Callable[[int, Column, Column], Column],
+        fallback: list | None = None,
+        size_output: str | None = None,
     ) -> DataFrame:
         """Set each output to ``value(class position, hits, size)`` of the evidence that the row may see.
 
@@ -84,6 +88,8 @@ class _ClassCounts(Encoder):
         evidence = F.expr("transform(__counts, entry -> entry[0] - IF(__fold >= 0, entry[__fold + 1], 0))")
         *hits, size = (F.get("__evidence", entry) for entry in range(len(self.classes) + 1))
         outputs = {name: value(position, hits[position], size) for position, name in enumerate(self.outputs)}
+        if size_output:
+            outputs = {size_output: F.zeroifnull(size), **outputs}
         return (
             counted.withColumn("__evidence", evidence)
             .withColumns(outputs)
@@ -139,38 +145,30 @@ class SmoothedTargetEncoder(_ClassCounts):
 
 
 @dataclass(eq=False)
-class SkillEncoder(Encoder):
-    """Each class's share ``<class>_frac`` of a key's labelled rows, and their weighted sum ``<prefix>_skill``.
+class SkillEncoder(_ClassCounts):
+    """Each class's share ``<class>_frac`` of the evidence, and ``<prefix>_skill``, their sum weighted by ``points``.
 
-    ``<prefix>_labelled`` counts those rows. Keys with fewer than ``min_count`` get the plain mean over
-    the other keys. A row's own label counts, so fit on rows other than those a model is trained on.
+    ``<prefix>_labelled`` is the size of the evidence. Below ``min_count``, each share is replaced by its
+    plain mean over the keys that have that many labelled rows.
     """
 
-    key: str
-    label: str
-    class_weights: Mapping[str, float]
-    prefix: str
+    points: Sequence[float]
     min_count: int = 20
 
     @property
-    def _shares(self) -> list[str]:
-        return [f"{name}_frac" for name in self.class_weights]
-
-    def learn(self, df: DataFrame) -> DataFrame:
-        size = F.count("*")
-        shares = {
-            share: F.when(size >= self.min_count, F.count_if(F.col(self.label) == name) / size)
-            for share, name in zip(self._shares, self.class_weights)
-        }
-        labelled = without_nulls(df, [self.key, self.label])
-        return labelled.groupBy(self.key).agg(size.alias(f"{self.prefix}_labelled"), *aliased(shares))
+    def outputs(self) -> list[str]:
+        return [f"{name}_frac" for name in self.classes]
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        means = state.agg(*map(F.avg, self._shares)).first()
-        defaults = {share: mean for share, mean in zip(self._shares, means) if mean is not None}
-        filled = attach(df, state, self.key).fillna({f"{self.prefix}_labelled": 0, **defaults})
-        skill = sum(F.col(share) * weight for share, weight in zip(self._shares, self.class_weights.values()))
-        return filled.withColumn(f"{self.prefix}_skill", skill)
+        *totals, n_labelled = (F.col("__counts")[entry][0] for entry in range(len(self.classes) + 1))
+        ranked = without_nulls(state, self.key).where(n_labelled >= self.min_count)
+        means = ranked.agg(*[F.avg(F.try_divide(total, n_labelled)) for total in totals]).first()
+
+        def share(position: int, hits: Column, size: Column) -> Column:
+            return F.when(size >= self.min_count, F.try_divide(hits, size)).otherwise(means[position])
+
+        encoded = self._encode(df, state, share, size_output=f"{self.prefix}_labelled")
+        return encoded.withColumn(f"{self.prefix}_skill", weighted_sum(self.outputs, self.points))
 
 
 @dataclass(eq=False)

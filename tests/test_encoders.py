@@ -129,6 +129,7 @@ def test_no_label_reaches_its_own_fold(spark):
     encoders = [
         ClassRateEncoder("key", "label", [1], "rate", fold="fold"),
         TargetStatsEncoder("key", "label", "label", "fold"),
+        SkillEncoder("key", "label", [1, 2], "key", [1, 2], min_count=5, fold="fold"),
     ]
     before, after = (
         fit_encoders(encoders, rows).transform(rows).drop("label").toPandas().set_index("id") for rows in (df, changed)
@@ -147,7 +148,7 @@ def test_noise_touches_only_training_rows(table):
 
 def test_encoders_without_any_label_give_null(table):
     df = table("id int, key string, label string", (0, "a", None))
-    encoders = [SmoothedTargetEncoder("key", "label", ["hi"], "mean"), SkillEncoder("key", "label", {"hi": 2}, "key")]
+    encoders = [SmoothedTargetEncoder("key", "label", ["hi"], "mean"), SkillEncoder("key", "label", ["hi"], "key", [2])]
     assert values(fit_encoders(encoders, df).transform(df), "mean_hi", "key_labelled", "key_skill") == [(None, 0, None)]
 
 

@@ -124,6 +124,10 @@ def test_item_masks_round_trip(table):
     assert values(named, "names", "size") == [(["a", "c"], 2), ([], 0)]
 
 
+def test_a_null_mask_has_null_names(evaluate):
+    assert evaluate(Catalogue("abcdef").names("x"), "bigint", 0b101001, None) == [["a", "d", "f"], None]
+
+
 def test_draws_are_uniform_and_depend_on_the_seed(spark):
     draws = spark.range(6_000).select(
         randomness.random_choice([1, 2, 3], "id", 0).alias("choice"),
