@@ -8,7 +8,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassificationModel,
@@ -18,6 +18,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -141,7 +142,11 @@ class LinearSvm(Learner):
 
 @dataclass(eq=False)
 class Network(Learner):
-    """A feed-forward classifier with the given sizes of ``hidden`` layers."""
+    """A feed-forward classifier with the given sizes of ``hidden`` layers.
+
+    Its inputs are standardised first. Small inputs barely move MLlib's sigmoid units, and the solver
+    then stalls at its starting point.
+    """
 
     hidden: Sequence[int]
     iterations: int = 100
@@ -149,7 +154,11 @@ class Network(Learner):
 
     def train(self, rows: DataFrame) -> Model:
         layers = [feature_count(rows), *self.hidden, class_count(rows)]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed).fit(rows)
+        scaler = StandardScaler(inputCol=FEATURES, outputCol="__scaled", withMean=True)
+        network = MultilayerPerceptronClassifier(
+            featuresCol="__scaled", layers=layers, maxIter=self.iterations, seed=self.seed
+        )
+        return Pipeline(stages=[scaler, network]).fit(rows)
 
 
 @dataclass(eq=False, kw_only=True)

@@ -28,7 +28,7 @@ MAX_GROUPS = 1_000
 TYPICAL_BAG_SIZE = 100
 
 GROUP_MODEL = Logistic(c=0.02)
-GROUP_NETWORK = Network(hidden=(150, 50), iterations=30)
+GROUP_NETWORK = Network(hidden=(150, 50), iterations=20)
 
 
 def _model_table(phones: DataFrame, bags: DataFrame) -> tuple[DataFrame, list[str]]:

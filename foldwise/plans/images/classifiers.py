@@ -1,6 +1,6 @@
 """Feed-forward classifiers on tables of pixels and of frozen image features."""
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ ID = "image_id"
 N_DIGITS = 10
 BRIGHTEST = 255
 
-DIGIT_NETWORK = Network(hidden=(500,), iterations=60)
+DIGIT_NETWORK = Network(hidden=(500,), iterations=30)
 HEAD_NETWORK = Network(hidden=(256,), iterations=30)
 
 
@@ -29,7 +29,7 @@ def _width(images: DataFrame, values: str) -> int:
     return sum(few_values(images.select(F.array_size(values).alias(f"{values}_length")), f"{values}_length", at_most=1))
 
 
-def _fit(network: Network, table: DataFrame) -> MultilayerPerceptronClassificationModel:
+def _fit(network: Network, table: DataFrame) -> PipelineModel:
     return network.fit(training_rows(table.where(F.col(SPLIT) == "train"), ID, all_cores=True))
 
 
@@ -82,12 +82,12 @@ def score_feature_table(
     spark: SparkSession, images: DataFrame, model_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score a table of ``image_id, frozen`` with a classifier that :func:`train_feature_head` saved."""
-    model = MultilayerPerceptronClassificationModel.load(model_path)
+    model = PipelineModel.load(model_path)
     return _score_features(model, images, Outputs(spark, "score_feature_table", output_dir))
 
 
-def _score_features(model: MultilayerPerceptronClassificationModel, images: DataFrame, out: Outputs) -> DataFrame:
-    scored = predict(model, with_array_features(images, "frozen", model.numFeatures))
+def _score_features(model: PipelineModel, images: DataFrame, out: Outputs) -> DataFrame:
+    scored = predict(model, with_array_features(images, "frozen", model.stages[-1].numFeatures))
     scored = scored.select(*images.drop("frozen").columns, F.col("prediction")[1].alias("probability"))
     scored = out.table("predictions", scored)
     out.csv("submission", scored.select(ID, "probability"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_together
 from foldwise.functions.columns import Names, as_names
 from foldwise.sources.delimited import write_csv
-from foldwise.sources.filesystem import is_finished
+from foldwise.sources.filesystem import exists, read_bytes, write_bytes
 from foldwise.sources.tables import write_table
 from foldwise.storage import fresh_folder
 
@@ -36,12 +36,15 @@ class Outputs:
         """Write a Parquet table and return it as read back."""
         return write_table(df, self.path(name), replace=True, partition_by=partition_by)
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table that an earlier run finished under ``name``, or else the newly written ``build()``."""
-        if is_finished(self.spark, self.path(name)):
+    def stage(self, name: str, build: Callable[[], DataFrame], arguments: object) -> DataFrame:
+        """The table ``name`` if an earlier run finished it with the same ``arguments``, else the new ``build()``."""
+        marker, description = self.path(f"{name}/_ARGUMENTS"), repr(arguments).encode()
+        if exists(self.spark, marker) and read_bytes(self.spark, marker) == description:
             log.info("Resuming after the finished stage %s", name)
             return self.spark.read.parquet(self.path(name))
-        return self.table(name, build())
+        table = self.table(name, build())
+        write_bytes(self.spark, marker, description)
+        return table
 
     def model(self, name: str, model: Model) -> Model:
         """Save an MLlib model and return it as loaded back."""

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from foldwise.functions.vectors import feature_levels, feature_names
 from foldwise.learning import learners, validation
 from foldwise.learning.learners import predict
-from foldwise.learning.matrices import MISSING, LinearFeatures, TreeFeatures, with_class, with_target
+from foldwise.learning.matrices import (
+    MISSING,
+    LinearFeatures,
+    TreeFeatures,
+    with_array_features,
+    with_class,
+    with_target,
+)
 from foldwise.learning.stacking import BaseModel, out_of_fold
 from foldwise.learning.training import PhaseModels, training_rows, with_split
 from foldwise.operators.checks import DataCheckError
@@ -86,6 +93,13 @@ def test_classifiers_find_a_planted_signal(features, learner):
     assert scored.agg(accuracy("label", "decision")).first()[0] > 0.85
 
 
+def test_a_network_learns_from_features_on_a_tiny_scale(features):
+    tiny = with_array_features(features.drop("features"), F.expr("array(signal / 1e4, noise / 1e4)"), 2)
+    rows = training_rows(with_class(tiny, F.col("y") > 0, 2), "id")
+    scored = validation.scored_for_metrics(learners.Network([32], 15).fit(rows), rows)
+    assert scored.agg(accuracy("label", "decision")).first()[0] > 0.85
+
+
 def test_multiclass_boosting_gives_a_distribution_over_all_classes(features):
     rows = training_rows(with_class(features, F.expr("INT(y > -10) + INT(y > 10)"), 4), "id")
     model = BOOSTING.fit(rows.where("fold > 0"))

@@ -123,13 +123,15 @@ def test_the_list_price_explains_outlet_sales(run):
     assert features.coefficient["item_mrp"] > 0 and features.place["item_mrp"] <= 3
 
 
-def test_repeat_purchases_resume_from_finished_stages(spark, holdout_of, tmp_path):
+def test_repeat_purchases_resume_from_finished_stages(run, holdout_of, tmp_path):
     truth = f"""SELECT client_id, if(returned IS NULL, 'test', 'holdout') AS split, returned AS label,
         client_id % 5 = 0 AS held_out FROM ({named_sql('repeat_purchase_features')})"""
     rows = holdout_of(repeat_purchase.repeat_purchase_model, truth, boosting=brief(repeat_purchase.RETURN_MODEL))
     area = roc_area(rows.label, rows.cross_sell)
     assert area > 0.55
-    repeat_purchase.repeat_purchase_model(spark, str(tmp_path / "no such input"), str(tmp_path))
+    written = set(tmp_path.glob("*/*.parquet"))
+    run(repeat_purchase.repeat_purchase_model, output_dir=str(tmp_path), boosting=brief(repeat_purchase.RETURN_MODEL))
+    assert set(tmp_path.glob("*/*.parquet")) == written
     assert reported(tmp_path, "holdout")[0]["auc"] == pytest.approx(area)
 
 
@@ -213,7 +215,7 @@ def test_listing_interest_never_sees_holdout_classes(spark, holdout_of, medium_d
     assert np.allclose(values(again.where("split = 'holdout'"), *CLASSES), rows[CLASSES], rtol=1e-12)
 
 
-def test_listing_stack_restarts_from_its_first_level(spark, holdout_of, tmp_path):
+def test_listing_stack_restarts_from_its_first_level(run, holdout_of, tmp_path):
     final = brief(listings.FINAL_MODEL, rounds=8)
     rows = holdout_of(
         listings.listing_interest_stacking, LISTINGS, base=brief(listings.BASE_MODEL, rounds=1), final=final
@@ -221,12 +223,11 @@ def test_listing_stack_restarts_from_its_first_level(spark, holdout_of, tmp_path
     assert np.allclose(np.stack(rows.base).reshape(-1, 6, 3).sum(axis=2), 1)
     assert_beats_class_shares(rows[CLASSES], rows.label)
     assert len(reported(tmp_path, "out_of_fold_log_loss")[0]) == 6
-    again = listings.listing_interest_stacking(
-        spark, str(tmp_path / "no such input"), str(tmp_path), final=brief(final, rounds=1)
-    )
-    assert np.array_equal(
-        values(again.where("split = 'holdout'"), "base"), np.stack(rows.sort_values("listing_id").base)
-    )
+    written = set(tmp_path.glob("first_level/*.parquet"))
+    learners = {"base": brief(listings.BASE_MODEL, rounds=1), "final": brief(final, rounds=1)}
+    again = run(listings.listing_interest_stacking, output_dir=str(tmp_path), **learners).set_index("listing_id")
+    assert set(tmp_path.glob("first_level/*.parquet")) == written
+    assert np.array_equal(np.stack(again.base[rows.listing_id]), np.stack(rows.base))
 
 
 @pytest.mark.parametrize("job", [demographics.device_group_logistic, demographics.device_group_network])

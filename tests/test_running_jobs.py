@@ -38,12 +38,13 @@ def test_only_the_scratch_tables_of_the_block_are_removed(spark):
     assert (earlier.exists(), output.exists(), scratch.exists()) == (True, True, False)
 
 
-def test_a_stage_is_rebuilt_only_if_it_did_not_finish(spark, tmp_path):
+def test_a_stage_is_rebuilt_if_it_did_not_finish_or_its_arguments_changed(spark, tmp_path):
     out = Outputs(spark, "job", str(tmp_path))
     write_file(tmp_path / "stage" / "part-0.parquet", "left behind by a stopped run")
     write_file(tmp_path / "notes.txt", "not the job's")
-    assert values(out.stage("stage", lambda: spark.range(2))) == [0, 1]
-    assert values(out.stage("stage", lambda: spark.range(9))) == [0, 1]
+    assert values(out.stage("stage", lambda: spark.range(2), "input")) == [0, 1]
+    assert values(out.stage("stage", lambda: spark.range(9), "input")) == [0, 1]
+    assert values(out.stage("stage", lambda: spark.range(1), "other input")) == [0]
     assert (tmp_path / "notes.txt").exists()
 
 
