@@ -72,9 +72,8 @@ def train_feature_head(
     out = Outputs(spark, "train_feature_head", output_dir)
     images = images.withColumn(SPLIT, F.when(divisible(ID, 5), "val").otherwise("train"))
     table = with_class(with_array_features(images, "frozen", _width(images, "frozen")), "image_class", 2)
-    return _score_features(out.model("model", _fit(network, table)), images, out).select(
-        ID, SPLIT, "image_class", "probability"
-    )
+    saved = out.model("model", _fit(network, table))
+    return _score_features(saved, images, out).select(ID, SPLIT, "image_class", "probability")
 
 
 @job

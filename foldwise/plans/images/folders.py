@@ -24,9 +24,8 @@ def index_labelled_folders(
 
     The manifest is header CSV with the columns ``file_name`` and ``manifest_label``.
     """
-    manifest = read_csv(spark, manifest_path, f"file_name string, {manifest_label} int").toDF(
-        "file_name", "manifest_label"
-    )
+    manifest = read_csv(spark, manifest_path, f"file_name string, {manifest_label} int")
+    manifest = manifest.withColumnRenamed(manifest_label, "manifest_label")
     # Digests are taken before the join, so that it never has to shuffle the files' bytes.
     files = scan_labelled_files(spark, input_dir).withColumn("digest", F.sha2("content", 256)).drop("content")
     return attach(files, manifest, "file_name").select(

@@ -64,12 +64,9 @@ def listing_top_phrases(spark: SparkSession, data_dir: str, k: int = 40) -> Data
     lists = to_long(
         read_listings(spark, data_dir), [], {"tag": "features", "address": F.array("display_address")}, "kind", "texts"
     )
-    phrases = lists.select("kind", F.explode("texts").alias("raw")).withColumn(
-        "phrase", text.underscored(text.strip("raw"))
-    )
-    return top_levels(phrases.where(F.col("phrase") != ""), "phrase", k, by="kind").select(
-        "kind", "place", "phrase", "n"
-    )
+    texts = lists.select("kind", F.explode("texts").alias("raw"))
+    phrases = texts.withColumn("phrase", text.underscored(text.strip("raw"))).where(F.col("phrase") != "")
+    return top_levels(phrases, "phrase", k, by="kind").select("kind", "place", "phrase", "n")
 
 
 @job

@@ -37,9 +37,8 @@ def prepare(products: DataFrame) -> DataFrame:
         GroupImputer("outlet_size", "outlet_type", "mode"),
     ]
     family = prefix_category("item_identifier", FAMILIES)
-    fat = F.when(family == FAMILIES["NC"], "Non-Edible").otherwise(
-        recode("item_fat_content", FAT_SPELLINGS, Unmapped.KEEP)
-    )
+    stated_fat = recode("item_fat_content", FAT_SPELLINGS, Unmapped.KEEP)
+    fat = F.when(family == FAMILIES["NC"], "Non-Edible").otherwise(stated_fat)
     derived = {
         "visibility_ratio": F.try_divide("item_visibility", "usual_visibility"),
         "outlet_years": SALES_YEAR - F.col("outlet_establishment_year"),

@@ -84,9 +84,8 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     files = list(SEARCHED_FILES.values())
     columns = [of_models(name, files) for name in CLASSES]
     aligned = align_models(read_lines(spark, data_dir), ID, FILE, files, CLASSES)
-    complete = without_nulls(aligned, [name for names in columns for name in names]).join(
-        _known_classes(spark, data_dir), ID
-    )
+    labelled = aligned.join(_known_classes(spark, data_dir), ID)
+    complete = without_nulls(labelled, [name for names in columns for name in names])
     # One row per weight tuple.
     trials = search_weights(complete, columns, "label", "fold", weight_grid([1, 2], len(files))).collect()
     trials.sort(key=lambda trial: (-round(trial.accuracy_mean, 12), trial.weights))

@@ -63,11 +63,9 @@ class KeyedTable:
             parts.append(("snapshots", base))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema)
         versions = union_all(
-            self.spark.read.schema(self.schema).parquet(
-                f"{self.folder}/{kind}/{batch}"
-            ).withColumn("__batch", F.lit(batch))
-            for kind, batch in parts
+            reader.parquet(f"{self.folder}/{kind}/{batch}").withColumn("__batch", F.lit(batch)) for kind, batch in parts
         )
         return dedupe(versions, self.keys, "__batch", keep="last").drop("__batch")
 
