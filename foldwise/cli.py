@@ -47,10 +47,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option if option["default"] is None else {**option, "help": "default: %(default)r"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="foldwise", description="Run a feature, model or streaming job.")
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="foldwise", description="Run a job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=function)
@@ -62,8 +62,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
+    """Run one of ``jobs``, by default those of the feature, model and streaming packages."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     function, result_path = options.pop("job"), options.pop("result")
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(message)s")

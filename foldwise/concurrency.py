@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,12 +16,12 @@ DEFAULT_CONCURRENCY = 8
 
 
 def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``[action(item) for item in items]``, on threads that inherit the caller's job group and pool."""
+    """``[action(item) for item in items]``, on threads that inherit the caller's job group, pool and context."""
     width = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
     pool = ThreadPoolExecutor(width)
     try:
         # Each item is wrapped on its own: threads must not share one copy of the local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -5,15 +5,18 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
-_open_scopes: list[list[str]] = []
+# The scratch tables of the innermost cleanup block of this job. Jobs on other threads have their own.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +52,8 @@ def store(df: DataFrame) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
-    if _open_scopes:
-        _open_scopes[-1].append(path)
+    if (made := _scope.get()) is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -60,15 +63,31 @@ def removing_scratch_tables(spark: SparkSession) -> Iterator[None]:
 
     A job's result may still read from them, so write it out inside the block.
     """
-    _open_scopes.append([])
+    made: list[str] = []
+    outer = _scope.set(made)
     try:
         yield
     finally:
-        for path in _open_scopes.pop():
+        _scope.reset(outer)
+        for path in made:
             system, location = locate(spark, path)
             system.delete(location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, and not at some later garbage collection.
+
+    This suits a chain of stored tables, none of which reads an earlier one's shuffle again.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like :func:`store`, but every row keeps its partition and its place in it."""
     shared_folder(df.sparkSession)
