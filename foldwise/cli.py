@@ -38,6 +38,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         option["type"] = lambda text: dataclasses.replace(parameter.default, **json.loads(text))
     elif parameter.annotation is DataFrame:
         option |= {"type": _TablePath, "help": "a Parquet table"}
+    elif parameter.annotation is bool:
+        option["action"] = argparse.BooleanOptionalAction
     elif origin is Mapping:
         option["type"] = json.loads
     elif origin is Sequence:

@@ -40,6 +40,24 @@ def attach(df: DataFrame, lookup: DataFrame, on: Names, how: str = "left", nulls
     return df.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def attach_salted(df: DataFrame, lookup: DataFrame, on: Names, rows: str, salt: str | None) -> DataFrame:
+    """:func:`attach` for a lookup that knows how many ``rows`` each key has. Without ``salt`` it is just that.
+
+    A key with more than one partition's share of the rows is divided, by the column ``salt``, into as many
+    parts as it needs. That works in streams too, and for rows so narrow that their size in bytes hides the skew.
+    """
+    if salt is None:
+        return attach(df, lookup, on)
+    keys, partitions = as_names(on), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = lookup.agg(F.sum(rows)).first()[0] or 1
+    parts = F.ceil(F.col(rows) * partitions / total)
+    # Fewer keys than there are partitions can have more than one part.
+    hot = F.broadcast(lookup.where(parts > 1).select(*keys, parts.alias("__parts")))
+    salted = attach(df, hot, keys).withColumn("__part", F.zeroifnull(F.pmod(F.xxhash64(salt), "__parts")))
+    copies = lookup.withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return attach(salted, copies, [*keys, "__part"]).drop("__parts", "__part")
+
+
 def enrich(
     left: DataFrame,
     right: DataFrame,

@@ -66,11 +66,17 @@ def read_predictions(spark: SparkSession, folder: str, schema: str, names: Seque
 def read_word_vectors(spark: SparkSession, path: str, dimensions: int) -> DataFrame:
     """Read lines of ``token v1 ... vd`` as ``(token, vector)``. A token may itself contain spaces.
 
-    Lines with too few fields, such as the size header that some tools write, are not vectors.
+    Blank lines and the size header that some tools write are passed over. Any other line that has too few
+    values, or a number where its token should end, fails the job.
     """
-    lines = spark.read.text(path).select(F.split(F.rtrim("value"), " ").alias("fields"))
+    line = F.rtrim("value")
+    lines = spark.read.text(path).where(~line.rlike(rf"^(\d+ {dimensions})?$" if dimensions > 1 else "^$"))
+    split = F.split(line, " ")
+    spare = F.array_size(split) - dimensions
+    sound = (spare == 1) | ((spare > 1) & F.get(split, spare - 1).try_cast("float").isNull())
+    complaint = F.raise_error(F.concat(F.lit(f"Not a token and {dimensions} values: "), F.left(line, F.lit(200))))
     token_length = F.array_size("fields") - dimensions
-    return lines.where(token_length > 0).select(
+    return lines.select(F.when(sound, split).otherwise(complaint).alias("fields")).select(
         F.array_join(F.slice("fields", 1, token_length), " ").alias("token"),
         F.slice("fields", -dimensions, dimensions).cast("array<float>").alias("vector"),
     )

@@ -1,7 +1,8 @@
 """The output folder of a job run: its tables, exports and reports."""
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,10 @@ class Outputs:
         return write_table(df, self.path(name), replace=True, partition_by=partition_by)
 
     def stage(self, name: str, build: Callable[[], DataFrame], arguments: object) -> DataFrame:
-        """The table ``name`` if an earlier run finished it with the same ``arguments``, else the new ``build()``."""
+        """The table ``name`` if an earlier run finished it with the same ``arguments``, else the new ``build()``.
+
+        For the stage to be redone when its input changes, the arguments include that table's ``table_stamp``.
+        """
         marker, description = self.path(f"{name}/_ARGUMENTS"), repr(arguments).encode()
         if exists(self.spark, marker) and read_bytes(self.spark, marker) == description:
             log.info("Resuming after the finished stage %s", name)
@@ -69,6 +73,11 @@ class Outputs:
         columns = [F.get(probabilities, position).alias(label) for position, label in enumerate(classes)]
         self.csv(name, df.select(*as_names(ids), *columns))
 
+    def report_figures(self, name: str, figures: Mapping[str, object]) -> None:
+        """A report of one line, from figures that the job already has."""
+        log.info("%s: %s", name, figures)
+        write_bytes(self.spark, self.path(f"reports/{name}/figures.json"), json.dumps(figures).encode() + b"\n")
+
     def report(self, name: str, df: DataFrame) -> None:
         """Write figures about the run as JSON lines under ``reports/``, and log the first of them."""
         path = self.path(f"reports/{name}")

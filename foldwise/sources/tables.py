@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.sources.versions import current_version
+
 # The flag columns of the bank's 24 products, in table order.
 BANK_PRODUCTS = (
     "ind_ahor_fin_ult1", "ind_aval_fin_ult1", "ind_cco_fin_ult1", "ind_cder_fin_ult1",
@@ -68,9 +71,24 @@ def schema_of(table: str, without: Iterable[str] = ()) -> StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``<data_dir>/<table>.parquet``, a file or a folder. Undeclared tables keep their own schema."""
+    """Scan ``<data_dir>/<table>.parquet``, a file or a folder, in its current version.
+
+    Undeclared tables keep their own schema.
+    """
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    return reader.parquet(current_version(spark, f"{data_dir}/{table}.parquet"))
+
+
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under ``path``. It changes whenever one of them does."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, digest {digest}"
+
+
+def table_stamp(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The :func:`files_stamp` of what :func:`read_table` reads."""
+    return files_stamp(spark, current_version(spark, f"{data_dir}/{table}.parquet"))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from foldwise.sources.filesystem import locate
 
@@ -44,17 +45,34 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/foldwise-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     Besides cutting lineage, this gives the planner the table's true size, so it is broadcast in
-    later joins only if it really is small.
+    later joins only if it really is small. The scan may have another ``schema`` with the same layout.
     """
     path = fresh_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
+    _remember(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)
+
+
+@contextmanager
+def bucketed(df: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """Like :func:`store`, in sorted buckets of ``key``, so that repeated joins on it never shuffle this side."""
+    spark, name = df.sparkSession, f"foldwise_{uuid.uuid4().hex}"
+    path = fresh_folder(spark, "buckets")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
+    _remember(path)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _remember(path: str) -> None:
     if (made := _scope.get()) is not None:
         made.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

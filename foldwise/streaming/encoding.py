@@ -24,8 +24,8 @@ def fit_listing_encoders(spark: SparkSession, data_dir: str, encoders_dir: str)
         encoder
         for name, key in OWNERS.items()
         for encoder in (
-            CountEncoder(key, f"{name}_count"),
-            SmoothedTargetEncoder(key, INTEREST, ["high"], f"{name}_mean"),
+            CountEncoder(key, f"{name}_count", salt=ID),
+            SmoothedTargetEncoder(key, INTEREST, ["high"], f"{name}_mean", salt=ID),
         )
     ]
     return _encodings(fit_encoders(encoders, labelled, keep_in=encoders_dir), labelled)

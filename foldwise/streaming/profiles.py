@@ -11,6 +11,7 @@ from foldwise.plans.listings.columns import INTEREST, created_at, drew_interest
 from foldwise.plans.shop import transactions as shop
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import read_table
+from foldwise.storage import bucketed
 from foldwise.streaming.sinks import DEFAULT_BATCHING, Batching, append_stream, read_arrivals, upsert_stream
 
 
@@ -66,16 +67,21 @@ def track_client_profiles(
 def track_device_apps(
     spark: SparkSession, input_dir: str, data_dir: str, output_dir: str, batching: Batching = DEFAULT_BATCHING
 ) -> DataFrame:
-    """Grow each device's set of apps as app records arrive. The events in ``data_dir`` give records their device."""
+    """Grow each device's set of apps as app records arrive. The events in ``data_dir`` give records their device.
+
+    The events are sorted into buckets once per run, so that a batch shuffles only its own records.
+    """
     out = Outputs(spark, "track_device_apps", output_dir)
-    bags = (
-        read_arrivals(spark, input_dir, "app_events", batching)
-        .join(read_table(spark, data_dir, "device_events"), "event_id")
-        .groupBy("device_id")
-        .agg(sorted_set("app_id").alias("app_ids"), F.max("event_time").alias("last_seen"))
-        .select("device_id", "app_ids", F.array_size("app_ids").alias("n_apps"), "last_seen")
-    )
-    return upsert_stream(bags, ["device_id"], out, "bags", batching)
+    events = read_table(spark, data_dir, "device_events").select("event_id", "device_id", "event_time")
+    with bucketed(events, "event_id", batching.partitions(spark)) as prepared:
+        bags = (
+            read_arrivals(spark, input_dir, "app_events", batching)
+            .join(prepared, "event_id")
+            .groupBy("device_id")
+            .agg(sorted_set("app_id").alias("app_ids"), F.max("event_time").alias("last_seen"))
+            .select("device_id", "app_ids", F.array_size("app_ids").alias("n_apps"), "last_seen")
+        )
+        return upsert_stream(bags, ["device_id"], out, "bags", batching)
 
 
 @job

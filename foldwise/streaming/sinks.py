@@ -1,7 +1,8 @@
 """Reading arriving files, and writing streams to plain Parquet folders exactly once."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.operators.cleaning import dedupe
 from foldwise.operators.reshape import union_all
-from foldwise.sources.filesystem import is_finished, list_names
+from foldwise.sources.filesystem import is_finished, list_names, locate
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import schema_of, write_table
 
@@ -20,11 +21,16 @@ class Batching:
     """How a stream's work is divided.
 
     ``state_partitions`` is fixed by a stream's first run, and every batch writes a file for each.
-    By default it is the session's number of shuffle partitions.
+    By default it is the session's number of shuffle partitions. ``keep_snapshots`` is the retention of
+    the stream's :class:`KeyedTable`.
     """
 
     files_per_batch: int = 1_000
     state_partitions: int | None = None
+    keep_snapshots: int = 2
+
+    def partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 DEFAULT_BATCHING = Batching()
@@ -42,6 +48,9 @@ class KeyedTable:
     A batch writes only the rows that it changed, into a folder named by its number, so a replayed
     batch takes the place of its first attempt. Every ``compact_every`` batches the current rows are
     written out whole, which keeps the number of folders that a reader merges small.
+
+    Folders that the newest ``keep_snapshots`` snapshots have superseded are removed if this run wrote
+    them. Those of earlier runs are left to whoever owns the folder.
     """
 
     spark: SparkSession
@@ -49,12 +58,27 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     compact_every: int = 20
+    keep_snapshots: int = 2
+    _written: dict[str, int] = field(default_factory=dict, init=False)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        write_table(changes, f"{self.folder}/changes/{batch}", replace=True)
-        snapshot = f"{self.folder}/snapshots/{batch}"
-        if (batch + 1) % self.compact_every == 0 and not is_finished(self.spark, snapshot):
-            write_table(self.read(), snapshot, replace=True)
+        self._write(changes, "changes", batch)
+        if (batch + 1) % self.compact_every == 0 and not is_finished(self.spark, f"{self.folder}/snapshots/{batch}"):
+            self._write(self.read(), "snapshots", batch)
+            self._expire()
+
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        path = f"{self.folder}/{kind}/{batch}"
+        write_table(rows, path, replace=True)
+        self._written[path] = batch
+
+    def _expire(self) -> None:
+        kept = list(islice(self._finished("snapshots", after=-1), max(self.keep_snapshots, 1)))
+        oldest_needed = kept[-1] if len(kept) >= self.keep_snapshots else 0
+        for path in [path for path, batch in self._written.items() if batch < oldest_needed]:
+            system, location = locate(self.spark, path)
+            system.delete(location, True)
+            del self._written[path]
 
     def read(self) -> DataFrame:
         base = next(self._finished("snapshots", after=-1), None)
@@ -95,11 +119,11 @@ def upsert_stream(aggregate: DataFrame, keys: Sequence[str], out: Outputs, name:
 
     The aggregate has no watermark, so no row is ever too late and its state has one entry per key.
     """
-    table = KeyedTable(out.spark, out.path(name), aggregate.schema, keys)
+    table = KeyedTable(out.spark, out.path(name), aggregate.schema, keys, keep_snapshots=batching.keep_snapshots)
     # A stream copies the session's settings as it starts, and has no option of its own for this one.
     setting, conf = "spark.sql.shuffle.partitions", out.spark.conf
     usual = conf.get(setting)
-    conf.set(setting, batching.state_partitions or usual)
+    conf.set(setting, batching.partitions(out.spark))
     try:
         query = _writer(aggregate, out, name).outputMode("update").foreachBatch(table.upsert).start()
     finally:

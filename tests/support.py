@@ -110,6 +110,10 @@ def assert_matches_sql(spark: SparkSession, job: Callable, data_dir: str | Path)
     assert_same_rows(actual, database(data_dir).sql(result_sql(job)).to_arrow_table())
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _plan_nodes(node: dict) -> Iterable[dict]:
     yield node
     for child in node["children"]:
@@ -124,17 +128,25 @@ def _single_task_window(node: dict) -> bool:
 
 
 @contextmanager
-def plans_that_scale(spark: SparkSession):
-    """Fail if a query run in the block pairs all rows, calls Python per row or windows a table in one task."""
+def recorded(spark: SparkSession, kind: str):
+    """Gives a list that, after the block, holds the events of this kind that Spark logged during it."""
     (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
-    events = spark.sparkContext._jsc.sc().listenerBus()
-    events.waitUntilEmpty()
+    bus, events = spark.sparkContext._jsc.sc().listenerBus(), []
+    bus.waitUntilEmpty()
     start = log.stat().st_size
-    yield
-    events.waitUntilEmpty()
+    yield events
+    bus.waitUntilEmpty()
     with log.open("rb") as lines:
         lines.seek(start)
-        plans = [json.loads(line)["sparkPlanInfo"] for line in lines if b"SparkListenerSQLExecutionStart" in line[:100]]
+        events += [json.loads(line) for line in lines if kind.encode() in line[:100]]
+
+
+@contextmanager
+def plans_that_scale(spark: SparkSession):
+    """Fail if a query run in the block pairs all rows, calls Python per row or windows a table in one task."""
+    with recorded(spark, "SparkListenerSQLExecutionStart") as events:
+        yield
+    plans = [event["sparkPlanInfo"] for event in events]
     assert plans
     for node in (node for plan in plans for node in _plan_nodes(plan)):
         assert node["nodeName"] not in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

@@ -62,6 +62,12 @@ def test_word_vectors_allow_a_header_and_spaces_in_tokens(spark, tmp_path):
     assert values(read_word_vectors(spark, path, 2)) == [(". . .", [1, 2]), ("the", [0.5, pytest.approx(-0.1)])]
 
 
+@pytest.mark.parametrize("line", ["b 1 2", "c 1 2 3 4"])
+def test_a_malformed_vector_line_is_refused(spark, tmp_path, line):
+    with pytest.raises(PySparkException, match=f"Not a token and 3 values: {line}"):
+        read_word_vectors(spark, write_file(tmp_path / "vectors.txt", f"a 1 2 3\n\n{line}\n"), 3).collect()
+
+
 def test_labels_and_ids_come_from_paths(spark, tmp_path):
     write_file(tmp_path / "train" / "big cats+100%" / "cat.7.jpg", b"\0\xff")
     assert values(scan_labelled_files(spark, str(tmp_path))) == [

@@ -6,9 +6,10 @@ import math
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foldwise.storage import bucketed
 from foldwise.streaming import encoding, profiles
 from foldwise.streaming.sinks import Batching, KeyedTable
-from tests.support import values, write_file, write_rows
+from tests.support import plan_of, settings, values, write_file, write_rows
 
 
 @pytest.fixture
@@ -112,3 +113,20 @@ def test_a_keyed_table_compacts_and_hides_unfinished_batches(spark, table, tmp_p
     write_file(tmp_path / "changes" / "3" / "part-0.parquet", "left behind by a stopped run")
     assert values(keyed.read()) == [(1, None), (2, 1), (3, 0)]
     assert not any("/changes/0/" in path for path in keyed.read().inputFiles())
+
+
+def test_a_run_removes_only_its_own_superseded_folders(spark, table, tmp_path):
+    schema = "key int, value int"
+    for batches in (range(1), range(1, 7)):
+        keyed = KeyedTable(spark, str(tmp_path), table(schema).schema, ["key"], compact_every=2, keep_snapshots=2)
+        for batch in batches:
+            keyed.upsert(table(schema, (batch % 4, batch)), batch)
+    assert values(keyed.read()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    assert sorted(path.name for path in tmp_path.glob("snapshots/*")) == ["3", "5"]
+    assert sorted(path.name for path in tmp_path.glob("changes/*")) == ["0", "3", "4", "5", "6"]
+
+
+def test_a_bucketed_side_is_not_shuffled(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), bucketed(spark.range(50), "id", 3) as static:
+        joined = spark.range(40, 60).join(static, "id")
+        assert plan_of(joined).count("Exchange") == 1 and joined.count() == 10
