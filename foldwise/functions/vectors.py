@@ -4,10 +4,8 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from foldwise.functions.columns import ColumnLike, as_column, quoted, sql_array
 
@@ -22,18 +20,6 @@ def number_array(columns: Sequence[str], missing: float) -> Column:
     return F.expr(f"transform({cells}, cell -> coalesce(cell, {missing!r}D))")
 
 
-def sparse_vector(size: int, indices: ColumnLike, values: ColumnLike | None = None) -> Column:
-    """A sparse vector with ``values``, by default ones, at the ascending ``indices``."""
-    indices = as_column(indices)
-    values = F.array_repeat(F.lit(1.0), F.array_size(indices)) if values is None else as_column(values)
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    # Spark has no cast from a struct to a vector, but its JSON reader accepts the vector type.
-    wrapped = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]))["vector"]
-
-
 def with_features(
     df: DataFrame, vector: Column, slots: Sequence[str] | int, levels: Mapping[str, int] | None = None
 ) -> DataFrame:
@@ -72,6 +58,13 @@ def feature_levels(df: DataFrame) -> dict[str, int]:
     return {slot["name"]: slot["num_vals"] for slot in _slots(df) if "num_vals" in slot}
 
 
+def with_categories_as_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Let trees split the named categories at thresholds on their codes, instead of as sets."""
+    levels = {name: size for name, size in feature_levels(df).items() if name not in names}
+    plain = df.withColumnRenamed(FEATURES, "__sets")
+    return with_features(plain, F.col("__sets"), feature_names(df), levels).drop("__sets")
+
+
 def category_metadata(n_codes: int) -> dict:
     """Column metadata by which MLlib knows a category with that many codes."""
     return {"ml_attr": {"type": "nominal", "num_vals": n_codes}}

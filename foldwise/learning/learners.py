@@ -4,6 +4,8 @@ A learner is an ordinary ``Estimator``. It reads from the table whether the task
 a classification, and converts penalties that MLlib defines relative to the size or scale of the data.
 """
 
+import math
+import warnings
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -19,26 +20,39 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together
-from foldwise.functions.columns import quoted, sql_array
-from foldwise.functions.vectors import FEATURES, feature_count, feature_levels, with_category_appended
-from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_class, with_target
+from foldwise.functions.vectors import FEATURES, feature_count, feature_levels, with_categories_as_numbers
+from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_target
+from foldwise.learning.models import ConstantModel, MulticlassBoostingModel, MultiLabelModel, class_questions, predict
+from foldwise.operators.metrics import log_loss
+from foldwise.operators.sampling import hashed_fold
 
 # The number of candidate thresholds that trees try on a numeric feature.
 NUMERIC_BINS = 32
+# Solvers end on their tolerance. This limit is only a safeguard, and a fit that reaches it is reported.
+ITERATION_LIMIT = 5_000
+# The iterations in a stage of a network's fit, and by how much a stage must lower the validation loss.
+_STAGE_ITERATIONS, _LEAST_GAIN = 20, 1e-3
 
 
-def predict(model: Model, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Add a model's result: an array of class probabilities if it gives them, otherwise its prediction."""
-    scored = model.transform(df)
-    value = vector_to_array(F.col("probability")) if "probability" in scored.columns else F.col("prediction")
-    added = set(scored.columns) - set(df.columns) - {output}
-    return scored.withColumn(output, value).drop(*added)
+class ConvergenceWarning(UserWarning):
+    """A solver was stopped by its iteration limit instead of its tolerance."""
+
+
+def _report_limit(name: str, limit: int) -> None:
+    warnings.warn(f"{name} did not converge in {limit} iterations.", ConvergenceWarning, stacklevel=2)
+
+
+def _checked(model: Model) -> Model:
+    # Some models offer their summary as a property, others as a method.
+    summary = model.summary() if callable(model.summary) else model.summary
+    if summary.totalIterations >= model.getMaxIter():
+        _report_limit(model.uid, model.getMaxIter())
+    return model
 
 
 def _weighting(rows: DataFrame) -> dict[str, str]:
@@ -55,20 +69,7 @@ class Learner(Estimator):
         """Fit a model to the rows."""
 
     def _fit(self, dataset: DataFrame) -> Model:
-        return ConstantModel([1.0]) if class_count(dataset) == 1 else self.train(dataset)
-
-
-class ConstantModel(Model):
-    """Gives every row the same prediction or the same class probabilities."""
-
-    def __init__(self, value: float | list[float] | None):
-        super().__init__()
-        self.value = value
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        if isinstance(self.value, list):
-            return dataset.withColumn("probability", array_to_vector(F.lit(self.value)))
-        return dataset.withColumn("prediction", F.lit(self.value).cast("double"))
+        return ConstantModel([], [1.0]) if class_count(dataset) == 1 else self.train(dataset)
 
 
 @dataclass(eq=False)
@@ -78,9 +79,9 @@ class Baseline(Learner):
     def train(self, rows: DataFrame) -> Model:
         n_classes = class_count(rows)
         if n_classes is None:
-            return ConstantModel(rows.agg(F.avg(LABEL)).first()[0])
+            return ConstantModel([], rows.agg(F.avg(LABEL)).first()[0])
         shares = [F.avg((F.col(LABEL) == position).cast("double")) for position in range(n_classes)]
-        return ConstantModel(list(rows.agg(*shares).first()))
+        return ConstantModel([], list(rows.agg(*shares).first()))
 
 
 @dataclass(eq=False)
@@ -109,17 +110,18 @@ class Logistic(Learner):
     """Minimises ``c`` times the summed log loss plus half the squared weights; multinomial beyond two classes."""
 
     c: float = 1.0
-    iterations: int = 100
+    iterations: int = ITERATION_LIMIT
     tolerance: float = 1e-6
 
     def train(self, rows: DataFrame) -> Model:
-        return LogisticRegression(
+        solver = LogisticRegression(
             regParam=_penalty_per_row(rows, self.c),
             standardization=False,
             maxIter=self.iterations,
             tol=self.tolerance,
             **_weighting(rows),
-        ).fit(rows)
+        )
+        return _checked(solver.fit(rows))
 
 
 @dataclass(eq=False)
@@ -127,38 +129,64 @@ class LinearSvm(Learner):
     """Minimises ``c`` times the summed hinge loss plus half the squared weights. Gives a class, no probability."""
 
     c: float = 1.0
-    iterations: int = 100
+    iterations: int = ITERATION_LIMIT
     tolerance: float = 1e-6
 
     def train(self, rows: DataFrame) -> Model:
-        return LinearSVC(
+        solver = LinearSVC(
             regParam=_penalty_per_row(rows, self.c),
             standardization=False,
             maxIter=self.iterations,
             tol=self.tolerance,
             **_weighting(rows),
-        ).fit(rows)
+        )
+        return _checked(solver.fit(rows))
 
 
 @dataclass(eq=False)
 class Network(Learner):
     """A feed-forward classifier with the given sizes of ``hidden`` layers.
 
-    Its inputs are standardised first. Small inputs barely move MLlib's sigmoid units, and the solver
-    then stalls at its starting point.
+    Small inputs barely move MLlib's sigmoid units, so they are standardised first. Turn that off for sparse
+    indicators, which centring would make dense.
+
+    The network has no penalty, so a fit that ran to its tolerance would learn the rows by heart. Instead it
+    goes on stage by stage while that lowers the log loss on a fifth of the rows, which is set aside for this.
+    The last stage that helped is then redone on all rows.
     """
 
     hidden: Sequence[int]
-    iterations: int = 100
+    iterations: int = ITERATION_LIMIT
+    standardize: bool = True
     seed: int = 0
 
     def train(self, rows: DataFrame) -> Model:
-        layers = [feature_count(rows), *self.hidden, class_count(rows)]
-        scaler = StandardScaler(inputCol=FEATURES, outputCol="__scaled", withMean=True)
+        aside = hashed_fold(FEATURES, 5, self.seed) == 0
+        training, validation = rows.where(~aside), rows.where(aside)
+        if training.isEmpty() or validation.isEmpty():
+            return self._stage(rows, None)
+        before_best, best, lowest = None, None, math.inf
+        for _ in range(0, self.iterations, _STAGE_ITERATIONS):
+            model = self._stage(training, best)
+            loss = predict(model, validation).agg(log_loss(LABEL, "prediction")).first()[0]
+            if loss > lowest - _LEAST_GAIN:
+                break
+            before_best, best, lowest = best, model, loss
+        else:
+            _report_limit(self.uid, self.iterations)
+        return self._stage(rows, before_best)
+
+    def _stage(self, rows: DataFrame, start: Model | None) -> Model:
+        scaling = [StandardScaler(inputCol=FEATURES, outputCol="__scaled", withMean=True)] if self.standardize else []
         network = MultilayerPerceptronClassifier(
-            featuresCol="__scaled", layers=layers, maxIter=self.iterations, seed=self.seed
+            featuresCol="__scaled" if scaling else FEATURES,
+            layers=[feature_count(rows), *self.hidden, class_count(rows)],
+            maxIter=_STAGE_ITERATIONS,
+            seed=self.seed,
         )
-        return Pipeline(stages=[scaler, network]).fit(rows)
+        if start:
+            network.setInitialWeights(start.stages[-1].weights)
+        return Pipeline(stages=[*scaling, network]).fit(rows)
 
 
 @dataclass(eq=False, kw_only=True)
@@ -169,18 +197,23 @@ class Tree(Learner):
     min_leaf: int = 1
     seed: int = 0
 
-    def _tree_settings(self, rows: DataFrame) -> dict:
-        return {
-            "maxDepth": self.depth,
-            "minInstancesPerNode": self.min_leaf,
-            "maxBins": max([NUMERIC_BINS, *feature_levels(rows).values()]),
-            "seed": self.seed,
+    def _grow(self, kind: type[Estimator], rows: DataFrame, **settings) -> Model:
+        levels = feature_levels(rows)
+        # MLlib refuses to split a category as a set if it has more levels than there are rows.
+        n_rows = rows.count() if levels else 0
+        if too_fine := [name for name, size in levels.items() if size > n_rows]:
+            rows = with_categories_as_numbers(rows, too_fine)
+        return kind(
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf,
+            maxBins=max([NUMERIC_BINS, *levels.values()]),
+            seed=self.seed,
             **_weighting(rows),
-        }
+            **settings,
+        ).fit(rows)
 
     def train(self, rows: DataFrame) -> Model:
-        kind = DecisionTreeClassifier if class_count(rows) else DecisionTreeRegressor
-        return kind(**self._tree_settings(rows)).fit(rows)
+        return self._grow(DecisionTreeClassifier if class_count(rows) else DecisionTreeRegressor, rows)
 
 
 @dataclass(eq=False, kw_only=True)
@@ -192,8 +225,7 @@ class Forest(Tree):
 
     def train(self, rows: DataFrame) -> Model:
         kind = RandomForestClassifier if class_count(rows) else RandomForestRegressor
-        subset = str(float(self.column_share))
-        return kind(numTrees=self.trees, featureSubsetStrategy=subset, **self._tree_settings(rows)).fit(rows)
+        return self._grow(kind, rows, numTrees=self.trees, featureSubsetStrategy=str(float(self.column_share)))
 
 
 @dataclass(eq=False, kw_only=True)
@@ -202,7 +234,7 @@ class Boosting(Tree):
 
     MLlib gives the first tree full weight and applies ``rate`` from the second on, so far fewer
     ``rounds`` are needed than where boosting starts from a constant. Each round costs ``depth``
-    passes over the rows.
+    passes over the rows. Jobs take ``rounds`` as a ceiling and let validation choose below it.
     """
 
     rate: float
@@ -212,13 +244,14 @@ class Boosting(Tree):
     column_share: float = 0.7
 
     def _boost(self, kind: type[Estimator], rows: DataFrame) -> Model:
-        return kind(
+        return self._grow(
+            kind,
+            rows,
             stepSize=self.rate,
             maxIter=self.rounds,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
-            **self._tree_settings(rows),
-        ).fit(rows)
+        )
 
     def train(self, rows: DataFrame) -> Model:
         n_classes = class_count(rows)
@@ -226,57 +259,12 @@ class Boosting(Tree):
             return self._boost(GBTRegressor, rows)
         if n_classes == 2:
             return self._boost(GBTClassifier, rows)
-        return MulticlassBoostingModel(self._boost(GBTClassifier, _class_questions(rows, n_classes)), n_classes)
-
-
-def _per_class(df: DataFrame, n_classes: int) -> DataFrame:
-    """One row per row and class, with the class in question as ``__asked`` and as a further feature."""
-    asked = df.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)).cast("array<double>")))
-    return with_category_appended(asked, "__asked", n_classes)
-
-
-def _class_questions(rows: DataFrame, n_classes: int) -> DataFrame:
-    return with_class(_per_class(rows, n_classes), F.col(LABEL) == F.col("__asked"), 2)
-
-
-class MulticlassBoostingModel(Model):
-    """Boosted trees for more than two classes, which MLlib lacks.
-
-    One binary ensemble answers "is it this class?" for every class, and the answers are scaled to
-    sum to 1. All classes share each pass over the data, where one ensemble per class would repeat it.
-    A table to be scored needs an id among its columns, by which a row's answers find each other again.
-    """
-
-    def __init__(self, trees: GBTClassificationModel, n_classes: int):
-        super().__init__()
-        self.trees, self.n_classes = trees, n_classes
-
-    def evaluateEachIteration(self, dataset: DataFrame) -> list[float]:
-        return self.trees.evaluateEachIteration(_class_questions(dataset, self.n_classes))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        answered = predict(
-            self.trees, _per_class(dataset.withColumn("__plain", F.col(FEATURES)), self.n_classes), "__yes"
-        )
-        shares = sql_array(
-            f"sum(IF(__asked = {position}, __yes[1], 0)) / sum(__yes[1])" for position in range(self.n_classes)
-        )
-        complaint = F.raise_error("Rows to be scored must differ in a column other than their features.")
-        probability = F.when(F.count("*") == self.n_classes, F.expr(shares)).otherwise(complaint)
-        return (
-            answered.groupBy(*[quoted(name) for name in dataset.columns if name != FEATURES])
-            .agg(F.first("__plain").alias(FEATURES), array_to_vector(probability).alias("probability"))
-            .select(*map(quoted, dataset.columns), "probability")
-        )
+        return MulticlassBoostingModel([self._boost(GBTClassifier, class_questions(rows, n_classes))], n_classes)
 
 
 @dataclass(eq=False)
 class MultiLabel(Learner):
-    """An independent tree ``learner`` for each entry of a ``label`` that is an array of values from 0 to 1.
-
-    A value may be the share of a weighted group of equal rows. Trees split such groups as they would
-    the single rows, so the table can be aggregated before all these fits.
-    """
+    """An independent regression ``learner`` for each entry of a ``label`` that is an array of zeros and ones."""
 
     learner: Estimator
     n_labels: int
@@ -286,17 +274,3 @@ class MultiLabel(Learner):
             return self.learner.fit(with_target(rows, F.col(LABEL)[position]))
 
         return MultiLabelModel(map_together(rows.sparkSession, fit, range(self.n_labels)))
-
-
-class MultiLabelModel(Model):
-    """Gives one probability per label; they need not sum to 1."""
-
-    def __init__(self, models: Sequence[Model]):
-        super().__init__()
-        self.models = models
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        answers = [f"__answer_{position}" for position in range(len(self.models))]
-        for model, answer in zip(self.models, answers):
-            dataset = predict(model, dataset, answer)
-        return dataset.withColumn("probability", array_to_vector(F.array(*answers))).drop(*answers)

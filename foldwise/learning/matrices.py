@@ -3,22 +3,31 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.concurrency import run_together
 from foldwise.functions.columns import ColumnLike, as_column, position_in
-from foldwise.functions.vectors import category_metadata, number_array, with_features
+from foldwise.functions.vectors import FEATURES, category_metadata, feature_count, number_array, with_features
 from foldwise.operators.encoders.base import Encoder
-from foldwise.operators.encoders.categories import OneHot, frequent_levels
+from foldwise.operators.encoders.categories import CountEncoder, LevelIndexer, OneHot, closed_levels
 from foldwise.operators.encoders.numeric import Standardizer
+from foldwise.operators.encoders.targets import SmoothedTargetEncoder
+from foldwise.operators.joins import attach, without_nulls
+from foldwise.operators.ordering import with_row_number
+from foldwise.operators.reshape import to_long
+from foldwise.storage import store
 
 LABEL = "label"
 WEIGHT = "weight"
 
 # MLlib's trees take no nulls. A value below all real ones lets a single split set the gaps apart.
 MISSING = -1e30
+# No closed list of values is longer than this; a column that is has been declared wrongly.
+MAX_CLOSED_LEVELS = 990
 
 
 def with_target(df: DataFrame, value: ColumnLike) -> DataFrame:
@@ -41,21 +50,46 @@ def with_array_features(df: DataFrame, values: ColumnLike, width: int) -> DataFr
     return with_features(df, array_to_vector(as_column(values).cast("array<double>")), width)
 
 
+def store_with_sparse_features(
+    df: DataFrame, keep: Sequence[str], width: int, indices: ColumnLike, values: ColumnLike | None = None
+) -> DataFrame:
+    """Store the columns ``keep`` with sparse features: ``values``, by default ones, at the ascending ``indices``.
+
+    Spark has no cast from a struct to a vector, but Parquet holds both alike. So the fields are written as
+    they are and read back as vectors, which costs nothing per row and needs no list of the slots.
+    """
+    indices = as_column(indices)
+    values = F.array_repeat(F.lit(1.0), F.array_size(indices)) if values is None else as_column(values)
+    fields = F.struct(F.lit(0), F.lit(width), indices, values).cast(VectorUDT.sqlType().simpleString())
+    schema = StructType([df.schema[name] for name in keep]).add("__sparse", VectorUDT())
+    stored = store(df.select(*keep, fields.alias("__sparse")), schema)
+    return with_features(stored, F.col("__sparse"), width).drop("__sparse")
+
+
+def key_encoders(key: str, label: str, classes: Sequence[str | int], fold: str) -> tuple[list[Encoder], list[str]]:
+    """Encoders that give trees an open-ended key, such as a shop's id, and the numeric columns that they add.
+
+    These are a code of its own for every level (-1 for null), the level's size and its out-of-fold class
+    rates. All are named ``<key>__...`` and joined from tables, so there is no limit on the levels.
+    """
+    indexer, counter = LevelIndexer(key, f"{key}_"), CountEncoder(key, f"{key}__count")
+    rates = SmoothedTargetEncoder(key, label, classes, f"{key}__rate", midpoint=20.0, steepness=10.0, fold=fold)
+    return [indexer, counter, rates], [*indexer.codes, counter.output, *rates.outputs]
+
+
 @dataclass(eq=False)
 class TreeFeatures(Encoder):
-    """Numbers as they are, and categories as codes that trees split as sets.
+    """Numbers as they are, and categories from closed lists as codes that trees split as sets.
 
-    Code 0 is shared by null, by levels with fewer than ``min_count`` fitted rows and by those beyond
-    the ``max_levels`` most frequent, because the size of a tree's histograms grows with every code.
+    Every fitted level has its own code; 0 is for null and for unseen values. A column whose levels grow
+    with the table is no such category: pass the outputs of :func:`key_encoders` as numbers instead.
     """
 
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
-    max_levels: int = 255
-    min_count: int = 10
 
     def learn(self, df: DataFrame) -> dict[str, list[str]]:
-        return frequent_levels(df, self.categorical, self.max_levels, self.min_count)
+        return closed_levels(df, self.categorical, MAX_CLOSED_LEVELS)
 
     def apply(self, df: DataFrame, state: dict[str, list[str]]) -> DataFrame:
         codes = [F.zeroifnull(position_in(F.col(name).cast("string"), levels) + 1) for name, levels in state.items()]
@@ -68,7 +102,8 @@ class TreeFeatures(Encoder):
 class LinearFeatures(Encoder):
     """Numbers with the fitted mean in their gaps, and one indicator per level of each category.
 
-    With ``standardize``, every slot is scaled to mean 0 and deviation 1.
+    With ``standardize``, every slot is scaled to mean 0 and deviation 1. Categories with many levels are
+    added afterwards by :class:`SparseIndicators`.
     """
 
     numeric: Sequence[str]
@@ -96,3 +131,28 @@ class LinearFeatures(Encoder):
             values = F.zip_with(values, means, lambda value, mean: value - mean)
             values = F.zip_with(values, spreads, lambda value, spread: F.zeroifnull(F.try_divide(value, spread)))
         return with_features(df, array_to_vector(values), list(slots))
+
+
+@dataclass(eq=False)
+class SparseIndicators(Encoder):
+    """Extend the features by one indicator per fitted level of each of the ``keys``, however many there are.
+
+    Null and unseen values set no indicator. The result is a stored table.
+    """
+
+    keys: Sequence[str]
+
+    def learn(self, df: DataFrame) -> DataFrame:
+        cells = to_long(df, [], {key: F.col(key).cast("string") for key in self.keys}, "key", "level")
+        return with_row_number(without_nulls(cells, "level").distinct(), ["key", "level"], "slot")
+
+    def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
+        keep, n_dense = df.drop(FEATURES).columns, feature_count(df)
+        slots = [f"__slot_{key}" for key in sorted(self.keys)]
+        for key, slot in zip(sorted(self.keys), slots):
+            lookup = state.where(F.col("key") == key).select("level", F.col("slot") + n_dense).toDF("__level", slot)
+            df = attach(df.withColumn("__level", F.col(key).cast("string")), lookup, "__level")
+        present = F.array_compact(F.array(*slots))
+        indices = F.concat(F.sequence(F.lit(0), F.lit(n_dense - 1)), present)
+        values = F.concat(vector_to_array(F.col(FEATURES)), F.array_repeat(F.lit(1.0), F.array_size(present)))
+        return store_with_sparse_features(df, keep, n_dense + state.count(), indices, values)

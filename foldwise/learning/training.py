@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import map_together
 from foldwise.functions.columns import ColumnLike, Names, as_column, as_names
 from foldwise.functions.vectors import FEATURES, feature_count
-from foldwise.learning.learners import predict
 from foldwise.learning.matrices import LABEL, WEIGHT
+from foldwise.learning.models import predict
 from foldwise.operators.checks import DataCheckError
 from foldwise.operators.reshape import union_all
 from foldwise.storage import checkpoint
@@ -20,19 +20,18 @@ from foldwise.storage import checkpoint
 SPLIT = "split"
 FOLD = "fold"
 
-# Feature values per task. Below the first, scheduling a task costs more than it saves; above the
-# second, a cached partition gets unwieldy.
-_FEWEST_CELLS = 500_000
+# Tasks grow with the root of the feature values, one for this many, which balances the work in a task against
+# the cost of merging the tasks' results. They never get more than the second number, so that they can be cached.
+_CELLS_FOR_ONE_TASK = 250_000
 _MOST_CELLS = 16_000_000
 
 
-def training_rows(df: DataFrame, ids: Names, cells_per_row: int | None = None, all_cores: bool = False) -> DataFrame:
+def training_rows(df: DataFrame, ids: Names, cells_per_row: int | None = None) -> DataFrame:
     """The labelled rows in a fixed layout, for learners that pass over them many times.
 
-    Learners sample by position, so rows are placed and ordered by their ``ids``. A fit then depends
-    neither on how the input was split into files nor on which tasks had to be retried.
-    ``cells_per_row`` is the typical number of stored values of sparse features. ``all_cores`` spreads
-    even a small table, for learners that do much work per value.
+    Learners sample by position, so rows are placed and ordered by their ``ids``, in a number of partitions
+    that the rows alone decide. A fit then depends neither on the cluster, nor on how the input was split
+    into files, nor on retries. ``cells_per_row`` is the typical number of stored values of sparse features.
     """
     ids = as_names(ids)
     wanted = {*ids, FEATURES, LABEL, WEIGHT, SPLIT, FOLD}
@@ -40,9 +39,7 @@ def training_rows(df: DataFrame, ids: Names, cells_per_row: int | None = None, a
     cells = rows.count() * (cells_per_row or feature_count(df))
     if not cells:
         raise DataCheckError("There are no labelled rows to learn from.")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    worthwhile = cores if all_cores else min(math.ceil(cells / _FEWEST_CELLS), cores)
-    partitions = max(worthwhile, math.ceil(cells / _MOST_CELLS))
+    partitions = math.ceil(max(math.sqrt(cells / _CELLS_FOR_ONE_TASK), cells / _MOST_CELLS))
     return checkpoint(rows.repartition(partitions, *ids).sortWithinPartitions(*ids))
 
 
@@ -74,9 +71,20 @@ TEST = Phase("test", learns_from=("train", "holdout"))
 PHASES = (HOLDOUT, TEST)
 
 
-def both_phases(spark: SparkSession, run: Callable[[Phase], DataFrame]) -> DataFrame:
-    """Run both phases side by side and stack their results."""
-    return union_all(map_together(spark, run, PHASES))
+def by_phase(rows: DataFrame) -> dict[Phase, DataFrame]:
+    """The part of ``rows`` that each phase learns from."""
+    return {phase: phase.training(rows) for phase in PHASES}
+
+
+def per_phase(spark: SparkSession, build: Callable[[Phase], DataFrame]) -> dict[Phase, DataFrame]:
+    """Build a table for each phase, side by side."""
+    return dict(zip(PHASES, map_together(spark, build, PHASES)))
+
+
+def score_phases(models: Mapping[Phase, Model], tables: Mapping[Phase, DataFrame] | DataFrame) -> DataFrame:
+    """The holdout and test rows with the ``prediction`` of their phase's model. Phases may share one table."""
+    tables = dict.fromkeys(models, tables) if isinstance(tables, DataFrame) else tables
+    return union_all(predict(model, phase.scored(tables[phase])) for phase, model in models.items())
 
 
 def predict_all(models: Mapping[str, Model], df: DataFrame) -> DataFrame:

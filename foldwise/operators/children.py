@@ -32,9 +32,10 @@ def level_report(df: DataFrame, families: Mapping[str, str], label: str) -> Data
 
 
 def bucket_tails(
-    report: DataFrame, keep_top: Mapping[
-        str, int
-    ], drop_train_only: Collection[str] = (), tie_order: ColumnLike = "level"
+    report: DataFrame,
+    keep_top: Mapping[str, int],
+    drop_train_only: Collection[str] = (),
+    tie_order: ColumnLike = "level",
 ) -> DataFrame:
     """Map each ``(family, level)`` of a :func:`level_report` to the ``level_name`` that it is counted under.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import Names, as_names, quoted
 from foldwise.operators.checks import DataCheckError
 from foldwise.operators.encoders.base import Encoder
-from foldwise.operators.joins import attach, enrich, without_nulls
+from foldwise.operators.joins import attach, attach_salted, without_nulls
 from foldwise.operators.ordering import top_levels, with_row_number
 from foldwise.operators.quantiles import column_quantiles
 from foldwise.operators.reshape import to_long, unique_names
@@ -18,16 +18,20 @@ from foldwise.storage import store
 
 @dataclass(eq=False)
 class CountEncoder(Encoder):
-    """The number of fitted rows with the row's key; 0 for a null or unseen key."""
+    """The number of fitted rows with the row's key; 0 for a null or unseen key.
+
+    Here and in other encoders, ``salt`` names a row id by which the rows of frequent keys are spread in the join.
+    """
 
     key: Names
     output: str
+    salt: str | None = None
 
     def learn(self, df: DataFrame) -> DataFrame:
         return df.groupBy(*as_names(self.key)).agg(F.count("*").alias(self.output))
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        return enrich(df, state, self.key, defaults={self.output: 0})
+        return attach_salted(df, state, self.key, self.output, self.salt).fillna(0, [self.output])
 
 
 @dataclass(eq=False)
@@ -93,6 +97,7 @@ class FrequencyTiers(Encoder):
     key: str
     name: str
     percents: Sequence[int] = (1, 2, 5, 10, 15, 20, 25, 30, 50)
+    salt: str | None = None
 
     @property
     def outputs(self) -> list[str]:
@@ -105,38 +110,36 @@ class FrequencyTiers(Encoder):
         flags = [
             f"INT(n * {cut.denominator} >= {cut.numerator}) AS {quoted(name)}" for cut, name in zip(cuts, self.outputs)
         ]
-        return counts.selectExpr(quoted(self.key), *flags)
+        return counts.selectExpr(quoted(self.key), "n AS __rows", *flags)
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        return enrich(df, state, self.key, defaults=dict.fromkeys(self.outputs, 0))
+        return attach_salted(df, state, self.key, "__rows", self.salt).drop("__rows").fillna(0, self.outputs)
 
 
-def frequent_levels(df: DataFrame, columns: Sequence[str], limit: int, min_count: int = 1) -> dict[str, list[str]]:
-    """Each column's up to ``limit`` most frequent levels as text, most frequent first, in one pass."""
+def closed_levels(df: DataFrame, columns: Sequence[str], at_most: int) -> dict[str, list[str]]:
+    """All levels of each column as sorted text, in one pass. It is an error if one has more than ``at_most``."""
     levels: dict[str, list[str]] = {name: [] for name in columns}
     if columns:
         cells = to_long(df, [], {name: F.col(name).cast("string") for name in columns}, "column_name", "level")
-        top = top_levels(cells, "level", limit, by="column_name").where(F.col("n") >= min_count)
-        for row in sorted(top.collect(), key=lambda row: row.place):
+        for row in top_levels(cells, "level", at_most + 1, by="column_name").collect():
             levels[row.column_name].append(row.level)
-    return levels
+    if wide := [name for name, found in levels.items() if len(found) > at_most]:
+        raise DataCheckError(f"{wide} have more than {at_most} levels; encode them sparsely or as open-ended keys.")
+    return {name: sorted(found) for name, found in levels.items()}
 
 
 @dataclass(eq=False)
 class OneHot(Encoder):
     """A 0/1 column ``<column>=<level>`` per fitted level. Null and unseen values give all zeros.
 
-    Fitting fails beyond ``max_levels``; such columns belong in a ``LevelIndexer`` and a sparse vector.
+    This is for exported tables. Beyond ``max_levels`` fitting fails; ``SparseIndicators`` has no limit.
     """
 
     columns: Sequence[str]
     max_levels: int = 500
 
     def learn(self, df: DataFrame) -> dict[str, list[str]]:
-        levels = frequent_levels(df, self.columns, self.max_levels + 1)
-        if wide := [name for name, found in levels.items() if len(found) > self.max_levels]:
-            raise DataCheckError(f"{wide} have more than {self.max_levels} levels; encode them sparsely.")
-        return {name: sorted(found) for name, found in levels.items()}
+        return closed_levels(df, self.columns, self.max_levels)
 
     @staticmethod
     def indicators(state: dict[str, list[str]]) -> dict[str, Column]:

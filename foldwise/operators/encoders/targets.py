@@ -14,8 +14,9 @@ from foldwise.functions.columns import Names, as_names, position_in, sql_array
 from foldwise.functions.randomness import uniform
 from foldwise.functions.scores import weighted_sum
 from foldwise.operators.encoders.base import Encoder
-from foldwise.operators.joins import attach, without_nulls
+from foldwise.operators.joins import attach, attach_salted, without_nulls
 from foldwise.operators.quantiles import exact_summary
+from foldwise.operators.reshape import to_long
 
 _NO_FOLD = -1
 
@@ -44,6 +45,7 @@ class _ClassCounts(Encoder):
     _: KW_ONLY
     fold: str | None = None
     n_folds: int = 5
+    salt: str | None = None
 
     @property
     def outputs(self) -> list[str]:
@@ -82,7 +84,8 @@ class _ClassCounts(Encoder):
 
         A key that ``state`` lacks takes the ``fallback`` counts, or has null evidence.
         """
-        counted = attach(df.withColumn("__fold", _fold_of(df, self.fold, self.n_folds)), state, self.key)
+        rows = df.withColumn("__fold", _fold_of(df, self.fold, self.n_folds))
+        counted = attach_salted(rows, state, self.key, "__rows", self.salt)
         if fallback:
             counted = counted.withColumn("__counts", F.coalesce("__counts", F.lit(fallback)))
         evidence = F.expr("transform(__counts, entry -> entry[0] - IF(__fold >= 0, entry[__fold + 1], 0))")
@@ -176,30 +179,38 @@ class TargetStatsEncoder(Encoder):
     """``<prefix>_count`` and the ``min, max, mean, p25, p75`` of a numeric target per key; all 0 without evidence.
 
     Quartiles are exact. A null key has count 0, but is a level of its own for the five statistics.
+    Several ``key`` columns, each with its ``prefix``, are encoded separately but fitted in one pass.
     """
 
-    key: str
+    key: Names
     target: str
-    prefix: str
+    prefix: Names
     fold: str | None = None
     n_folds: int = 5
 
-    _STATISTICS = {"n": "count", "min": "min", "max": "max", "mean": "mean", "p25": "p25", "p75": "p75"}
+    _STATISTICS = ("count", "min", "max", "mean", "p25", "p75")
 
     @property
     def outputs(self) -> list[str]:
-        return [f"{self.prefix}_{suffix}" for suffix in self._STATISTICS.values()]
+        return [f"{prefix}_{statistic}" for prefix in as_names(self.prefix) for statistic in self._STATISTICS]
 
     def learn(self, df: DataFrame) -> DataFrame:
-        # Quantiles cannot be subtracted from a total, so a row is offered to every fold but its own.
-        others = F.array_remove(F.lit(list(range(self.n_folds))), _fold_of(df, self.fold, self.n_folds))
-        viewers = F.explode(F.array_append(others, _NO_FOLD)) if self.fold else F.lit(_NO_FOLD)
-        rows = df.select(self.key, self.target, viewers.alias("__fold"))
-        summary = exact_summary(rows, [self.key, "__fold"], self.target, {"p25": 0.25, "p75": 0.75})
-        return summary.select(self.key, "__fold", *self._STATISTICS).toDF(self.key, "__fold", *self.outputs)
+        levels = {key: F.col(key).cast("string") for key in as_names(self.key)}
+        fold = _fold_of(df, self.fold, self.n_folds).alias("__fold")
+        rows, weight = to_long(df, [self.target, fold], levels, "__key", "__level"), None
+        if self.fold:
+            # Quantiles cannot be subtracted from a total, so each count is offered to every fold but its own.
+            viewers = F.array_append(F.array_remove(F.lit(list(range(self.n_folds))), F.col("__fold")), _NO_FOLD)
+            counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("__rows"))
+            rows, weight = counts.withColumn("__fold", F.explode(viewers)), "__rows"
+        summary = exact_summary(rows, ["__key", "__level", "__fold"], self.target, {"p25": 0.25, "p75": 0.75}, weight)
+        counted = summary.withColumn("count", F.when(F.isnotnull("__level"), F.col("n")))
+        return counted.select("__key", "__level", "__fold", *self._STATISTICS)
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        count = self.outputs[0]
-        state = state.withColumn(count, F.when(F.isnotnull(self.key), F.col(count)))
-        rows = df.withColumn("__fold", _fold_of(df, self.fold, self.n_folds))
-        return attach(rows, state, [self.key, "__fold"], nulls_match=True).drop("__fold").fillna(0, self.outputs)
+        rows, on = df.withColumn("__fold", _fold_of(df, self.fold, self.n_folds)), ["__level", "__fold"]
+        for key, prefix in zip(as_names(self.key), as_names(self.prefix), strict=True):
+            statistics = [F.col(name).alias(f"{prefix}_{name}") for name in self._STATISTICS]
+            lookup = state.where(F.col("__key") == key).select(*on, *statistics)
+            rows = attach(rows.withColumn("__level", F.col(key).cast("string")), lookup, on, nulls_match=True)
+        return rows.drop(*on).fillna(0, self.outputs)

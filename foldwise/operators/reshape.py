@@ -46,17 +46,6 @@ def to_long(
     return df.select(*keep, F.stack(F.lit(len(values)), *pairs).alias(name, value))
 
 
-def feature_name(kind: str, value: ColumnLike) -> Column:
-    """``kind:value``, or null for a null value."""
-    return F.concat(F.lit(f"{kind}:"), as_column(value).cast("string"))
-
-
-def to_feature_rows(df: DataFrame, entity: str, attributes: Mapping[str, ColumnLike]) -> DataFrame:
-    """One ``(entity, feature)`` row per non-null attribute, as input for sparse bags."""
-    features = F.array(*[feature_name(kind, value) for kind, value in attributes.items()])
-    return df.select(entity, F.explode(features).alias("feature")).where(F.isnotnull("feature"))
-
-
 def sorted_set(item: ColumnLike) -> Column:
     """Aggregate: a group's distinct items in ascending order. Meant for items of a finite catalogue."""
     return F.sort_array(F.collect_set(item))
@@ -83,9 +72,3 @@ def to_wide(cells: DataFrame, keys: Sequence[str], position: str, value: str, na
     """
     wide = cells.repartition(*keys).groupBy(*keys).pivot(position, list(range(len(names)))).sum(value)
     return wide.fillna(0, wide.columns[len(keys) :]).toDF(*keys, *unique_names(names))
-
-
-def hashed_bags(feature_rows: DataFrame, entity: str, width: int) -> DataFrame:
-    """One row per entity with the sorted ``indices`` below ``width`` that its features hash to. Nothing is fitted."""
-    index = F.when(F.isnotnull("feature"), F.pmod(F.xxhash64("feature"), F.lit(width)).cast("int"))
-    return feature_rows.groupBy(entity).agg(sorted_set(index).alias("indices"), F.lit(width).alias("width"))

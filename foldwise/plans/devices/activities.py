@@ -8,9 +8,8 @@ from foldwise.functions.columns import aliased
 from foldwise.functions.dates import calendar_part, calendar_parts
 from foldwise.functions.numbers import divisible
 from foldwise.functions.text import cross_key, trailing_code
-from foldwise.functions.vectors import sparse_vector, with_features
 from foldwise.learning.learners import Logistic
-from foldwise.learning.matrices import with_class
+from foldwise.learning.matrices import store_with_sparse_features, with_class
 from foldwise.learning.training import SPLIT, TEST, PhaseModels, training_rows, with_split
 from foldwise.operators.encoders.base import fit_encoders
 from foldwise.operators.encoders.categories import LevelIndexer
@@ -25,7 +24,7 @@ KEYS = ["event_id", "app_id"]
 NUMBERS = ("event_year", "event_month", "event_day", "is_weekend", "model_code")
 ONE_OFF_LEVEL = "9999999"
 
-OUTCOME_MODEL = Logistic(c=0.1, iterations=30)
+OUTCOME_MODEL = Logistic(c=0.1)
 
 
 def _event_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +89,15 @@ def activity_outcome_model(
         F.col("phone_index") + len(NUMBERS),
         F.col("app_code") + first_app,
     ]
-    vector = sparse_vector(
-        width, F.array(*map(F.lit, range(len(NUMBERS))), *indicators), F.array(*NUMBERS, *[F.lit(1)] * len(indicators))
-    )
+    indices = F.array(*map(F.lit, range(len(NUMBERS))), *indicators)
+    values = F.array(*NUMBERS, *[F.lit(1)] * len(indicators))
 
     activities = records.groupBy(*KEYS).agg(F.bool_or("is_active").alias("active"))
     activities = with_split(
         apps.transform(attach(activities, events, "event_id", "inner")), "active", divisible(DEVICE, 5)
     )
-    table = with_class(
-        store(with_features(activities, vector, width).select(*KEYS, SPLIT, "active", "features")), "active", 2
-    )
+    table = store_with_sparse_features(activities, [*KEYS, SPLIT, "active"], width, indices, values)
+    table = with_class(table, "active", 2)
     rows = training_rows(table, KEYS, cells_per_row=len(NUMBERS) + len(indicators))
     scored = PhaseModels.fit({"odds": logistic}, rows).score(table)
     scored = out.table("predictions", scored.select(*KEYS, SPLIT, F.col("odds")[1].alias("outcome")))

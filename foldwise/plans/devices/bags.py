@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_together
 from foldwise.functions.columns import ColumnLike
 from foldwise.functions.text import cross_key
+from foldwise.operators.bags import to_bags, to_feature_rows
 from foldwise.operators.cleaning import dedupe
-from foldwise.operators.encoders.base import fit_encoders
-from foldwise.operators.encoders.vocabulary import SparseBag
 from foldwise.operators.joins import attach, entity_items, keep_matching, roll_up_items, without_nulls
-from foldwise.operators.reshape import to_feature_rows, union_all
 from foldwise.operators.sampling import sample_rows
 from foldwise.operators.selection import score_features, select_best
 from foldwise.plans import job
@@ -33,13 +31,12 @@ def _device_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_items(records, events, "event_id", DEVICE, "app_id")
 
 
-def phones_and_features(
+def phones_and_attributes(
     spark: SparkSession, data_dir: str, model: ColumnLike | None = None, label: str = "label_id"
-) -> tuple[DataFrame, DataFrame]:
-    """The listed phones, and one row per device and ``feature``: its brand, model, apps and the apps' ``label``.
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The listed phones, and by kind the ``value``s of each device: its brand, model, apps and their ``label``.
 
-    Brands share model names, so by default a model is qualified by its brand. Every device also has a
-    row with a null feature, which keeps the devices that have nothing else.
+    Brands share model names, so by default a model is qualified by its brand.
     """
     phones, apps = run_together(
         spark,
@@ -49,35 +46,30 @@ def phones_and_features(
     apps = keep_matching(apps, phones, DEVICE)
     labels = roll_up_items(apps, read_table(spark, data_dir, "app_labels"), DEVICE, "app_id", label)
     model = cross_key(["phone_brand", "device_model"]) if model is None else model
-    rows = [
-        to_feature_rows(phones, DEVICE, {"brand": "phone_brand", "model": model}),
-        to_feature_rows(apps, DEVICE, {"app": "app_id"}),
-        to_feature_rows(labels, DEVICE, {"label": label}),
-        phones.select(DEVICE),
-    ]
-    return phones, union_all(rows)
-
-
-def to_bags(feature_rows: DataFrame, keep_in: str | None = None) -> DataFrame:
-    """One sparse bag per device. Labelled and unlabelled devices share the numbering."""
-    rows = store(feature_rows)
-    return fit_encoders([SparseBag(DEVICE)], rows, keep_in).transform(rows)
+    kinds = {
+        "brand": phones.select(DEVICE, "phone_brand"),
+        "model": phones.select(DEVICE, model),
+        "app": apps.select(DEVICE, "app_id"),
+        "label": labels.select(DEVICE, label),
+    }
+    return phones, {kind: rows.toDF(DEVICE, "value") for kind, rows in kinds.items()}
 
 
 @job
 def device_feature_bags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join phones, events, apps and labels into one sparse bag per device, and save the bags with their numbering."""
     out = Outputs(spark, "device_feature_bags", output_dir)
-    _, feature_rows = phones_and_features(spark, data_dir)
-    bags = to_bags(feature_rows, keep_in=out.path("encoders"))
-    return out.table("bags", bags.toDF(DEVICE, "features", "feature_indices", "n_columns"))
+    phones, attributes = phones_and_attributes(spark, data_dir)
+    bags = to_bags(phones.select(DEVICE), attributes, keep_in=out.path("numbering"))
+    named = bags.with_names().toDF(DEVICE, "features", "feature_indices")
+    return out.table("bags", named.withColumn("n_columns", F.lit(bags.width)))
 
 
 @job
 def device_feature_selection(spark: SparkSession, data_dir: str, k: int = 11_155) -> DataFrame:
     """Score every device feature against the group by chi-squared and ANOVA F, and select the ``k`` best."""
-    phones, feature_rows = phones_and_features(spark, data_dir)
-    scores = score_features(without_nulls(feature_rows, "feature"), without_nulls(phones, GROUP), DEVICE, GROUP)
+    phones, attributes = phones_and_attributes(spark, data_dir)
+    scores = score_features(to_feature_rows(attributes, DEVICE), without_nulls(phones, GROUP), DEVICE, GROUP)
     return select_best(scores, "chi2", k)
 
 

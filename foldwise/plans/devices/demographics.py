@@ -8,37 +8,34 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_together
 from foldwise.functions.columns import level_at, position_in
 from foldwise.functions.numbers import divisible
-from foldwise.functions.vectors import sparse_vector, with_features
-from foldwise.learning.learners import Logistic, Network, predict
-from foldwise.learning.matrices import LABEL, with_class
+from foldwise.learning.learners import Logistic, Network
+from foldwise.learning.matrices import LABEL, store_with_sparse_features, with_class
+from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, SPLIT, TEST, PhaseModels, training_rows, with_split
 from foldwise.learning.validation import cross_validate
+from foldwise.operators.bags import Bags, to_bags
 from foldwise.operators.checks import few_values
 from foldwise.operators.joins import without_nulls
 from foldwise.operators.metrics import log_loss
-from foldwise.operators.reshape import hashed_bags
 from foldwise.operators.sampling import deal_folds
 from foldwise.plans import job
-from foldwise.plans.devices.bags import DEVICE, GROUP, phones_and_features, to_bags
+from foldwise.plans.devices.bags import DEVICE, GROUP, phones_and_attributes
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import small_table
-from foldwise.storage import store
 
 MAX_GROUPS = 1_000
 TYPICAL_BAG_SIZE = 100
 
 GROUP_MODEL = Logistic(c=0.02)
-GROUP_NETWORK = Network(hidden=(150, 50), iterations=20)
+GROUP_NETWORK = Network(hidden=(150, 50), standardize=False)
 
 
-def _model_table(phones: DataFrame, bags: DataFrame) -> tuple[DataFrame, list[str]]:
+def _model_table(phones: DataFrame, bags: Bags) -> tuple[DataFrame, list[str]]:
     """Model input per device, and the groups that its label counts through. Every fifth id is held out."""
     groups = few_values(phones, GROUP, MAX_GROUPS)
-    devices = store(bags.select(DEVICE, "indices", "width").join(phones.select(DEVICE, GROUP), DEVICE))
-    width = max(devices.agg(F.max("width")).first()[0] or 0, 1)
-    table = with_class(
-        with_features(devices, sparse_vector(width, "indices"), width), position_in(GROUP, groups), len(groups)
-    )
+    devices = bags.rows.join(phones.select(DEVICE, GROUP), DEVICE)
+    table = store_with_sparse_features(devices, [DEVICE, GROUP], max(bags.width, 1), "indices")
+    table = with_class(table, position_in(GROUP, groups), len(groups))
     return with_split(table, GROUP, divisible(DEVICE, 5)), groups
 
 
@@ -60,8 +57,8 @@ def device_group_logistic(
 ) -> DataFrame:
     """From phone and app logs to the probability of each gender and age group, with a linear model."""
     out = Outputs(spark, "device_group_logistic", output_dir)
-    phones, feature_rows = phones_and_features(spark, data_dir)
-    table, groups = _model_table(phones, to_bags(feature_rows, keep_in=out.path("encoders")))
+    phones, attributes = phones_and_attributes(spark, data_dir)
+    table, groups = _model_table(phones, to_bags(phones.select(DEVICE), attributes, out.path("numbering")))
     models = PhaseModels.fit({"prediction": logistic}, training_rows(table, DEVICE, cells_per_row=TYPICAL_BAG_SIZE))
     return _publish(models.score(table), groups, out)
 
@@ -72,17 +69,16 @@ def device_penalty_search(
     data_dir: str,
     penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0),
     n_folds: int = 5,
-    iterations: int = 50,
 ) -> DataFrame:
     """Choose the linear model's ``c`` by its log loss in stratified cross-validation."""
-    phones, feature_rows = phones_and_features(spark, data_dir)
+    phones, attributes = phones_and_attributes(spark, data_dir)
     (table, _), folds = run_together(
         spark,
-        lambda: _model_table(phones, to_bags(feature_rows)),
+        lambda: _model_table(phones, to_bags(phones.select(DEVICE), attributes)),
         lambda: deal_folds(without_nulls(phones, GROUP).select(DEVICE, GROUP), [DEVICE], n_folds, stratify=GROUP),
     )
     rows = training_rows(table.join(folds.drop(GROUP), DEVICE), DEVICE, cells_per_row=TYPICAL_BAG_SIZE)
-    results = cross_validate({c: Logistic(c, iterations) for c in penalties}, rows, log_loss(LABEL, "prediction"))
+    results = cross_validate({c: Logistic(c) for c in penalties}, rows, log_loss(LABEL, "prediction"))
     best = min(results, key=lambda c: (results[c].pooled, c))
     return small_table(
         spark,
@@ -97,19 +93,14 @@ def device_penalty_search(
 
 @job
 def device_group_network(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    network: Network = GROUP_NETWORK,
-    n_inputs: int = 1_024,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = GROUP_NETWORK
 ) -> DataFrame:
     """Predict gender and age groups with a feed-forward network on phones, apps and app categories.
 
-    Every feature is hashed to one of ``n_inputs`` inputs. The weights, which each task receives and
-    returns in every pass, then stay the same size however many apps there are.
+    Every feature has an input of its own, so the weights, which must fit in one process, grow with the catalogue.
     """
     out = Outputs(spark, "device_group_network", output_dir)
-    phones, feature_rows = phones_and_features(spark, data_dir, model="device_model", label="category")
-    table, groups = _model_table(phones, hashed_bags(feature_rows, DEVICE, n_inputs))
-    model = network.fit(training_rows(HOLDOUT.training(table), DEVICE, all_cores=True))
+    phones, attributes = phones_and_attributes(spark, data_dir, model="device_model", label="category")
+    table, groups = _model_table(phones, to_bags(phones.select(DEVICE), attributes, out.path("numbering")))
+    model = network.fit(training_rows(HOLDOUT.training(table), DEVICE))
     return _publish(predict(model, table.where(F.col(SPLIT) != "train")), groups, out)

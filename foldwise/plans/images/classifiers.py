@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from foldwise.concurrency import run_together
 from foldwise.functions.numbers import divisible
 from foldwise.functions.scores import best_position
-from foldwise.learning.learners import Network, predict
+from foldwise.learning.learners import Network
 from foldwise.learning.matrices import with_array_features, with_class
+from foldwise.learning.models import predict
 from foldwise.learning.training import SPLIT, training_rows
 from foldwise.operators.checks import few_values
 from foldwise.operators.metrics import accuracy
@@ -20,8 +21,8 @@ ID = "image_id"
 N_DIGITS = 10
 BRIGHTEST = 255
 
-DIGIT_NETWORK = Network(hidden=(500,), iterations=30)
-HEAD_NETWORK = Network(hidden=(256,), iterations=30)
+DIGIT_NETWORK = Network(hidden=(500,))
+HEAD_NETWORK = Network(hidden=(256,))
 
 
 def _width(images: DataFrame, values: str) -> int:
@@ -30,7 +31,7 @@ def _width(images: DataFrame, values: str) -> int:
 
 
 def _fit(network: Network, table: DataFrame) -> PipelineModel:
-    return network.fit(training_rows(table.where(F.col(SPLIT) == "train"), ID, all_cores=True))
+    return network.fit(training_rows(table.where(F.col(SPLIT) == "train"), ID))
 
 
 @job

@@ -27,8 +27,8 @@ PAST_DAYS = {"last_3": 3}
 DAY_COUNTS = sorted(name for windows in RIVALS.values() for name in windows)
 
 
-def frequency_tiers() -> list[FrequencyTiers]:
-    return [FrequencyTiers(key, name) for name, key in OWNERS.items()]
+def frequency_tiers(salt: str | None = None) -> list[FrequencyTiers]:
+    return [FrequencyTiers(key, name, salt=salt) for name, key in OWNERS.items()]
 
 
 def with_room_prices(listings: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def listing_forward_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_frequency_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag listings whose manager or building is among the busiest 1 to 50 percent."""
     listings = read_listings(spark, data_dir).select(ID, *OWNERS.values())
-    return fit_encoders(frequency_tiers(), listings).transform(listings).drop(*OWNERS.values())
+    return fit_encoders(frequency_tiers(salt=ID), listings).transform(listings).drop(*OWNERS.values())
 
 
 @job

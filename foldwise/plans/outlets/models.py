@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together, run_together
+from foldwise.learning.explaining import feature_importance
 from foldwise.learning.learners import Baseline, Forest, Ridge, Tree
 from foldwise.learning.matrices import LABEL, LinearFeatures, with_target
 from foldwise.learning.training import TEST, PhaseModels, training_rows, with_split
-from foldwise.learning.validation import cross_validate, feature_importance
+from foldwise.learning.validation import cross_validate
 from foldwise.operators.joins import without_nulls
 from foldwise.operators.metrics import rmse
 from foldwise.operators.sampling import block_folds
@@ -22,7 +23,7 @@ SIMPLE_MODELS = {
     "ridge": Ridge(penalty=0.05),
     "tree": Tree(depth=15, min_leaf=100),
 }
-SALES_FOREST = Forest(trees=50, depth=6, min_leaf=100)
+SALES_FOREST = Forest(trees=400, depth=6, min_leaf=100)
 
 
 def _model_table(prepared: DataFrame, categorical: list[str]) -> DataFrame:

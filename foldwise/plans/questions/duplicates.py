@@ -10,8 +10,9 @@ from foldwise.concurrency import run_together
 from foldwise.functions.columns import recode
 from foldwise.functions.numbers import divisible
 from foldwise.functions.text import without
-from foldwise.learning.learners import Forest, predict
+from foldwise.learning.learners import Forest
 from foldwise.learning.matrices import WEIGHT, TreeFeatures, with_class
+from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, SPLIT, TEST, training_rows, with_split
 from foldwise.operators.encoders.base import Encoder, fit_encoders
 from foldwise.operators.encoders.numeric import Standardizer

@@ -107,11 +107,8 @@ def build_embedding_table(
     # Should a file list a token twice, the token still gets one row, and the same one in every run.
     vectors = known.groupBy("token").agg(F.min("vector").alias("vector"))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
-    table = attach(tokens, vectors, "token").select(
-        "token_id", "token", "occurrences", F.coalesce(
-            "vector", zeros
-        ).alias("vector"), F.isnotnull("vector").alias("has_vector")
-    )
+    vector, found = F.coalesce("vector", zeros).alias("vector"), F.isnotnull("vector").alias("has_vector")
+    table = attach(tokens, vectors, "token").select("token_id", "token", "occurrences", vector, found)
     table = out.table("embeddings", table)
     out.report(
         "coverage",

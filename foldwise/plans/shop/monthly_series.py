@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import aliased
 from foldwise.functions.dates import calendar_parts
 from foldwise.functions.numbers import whole_division
-from foldwise.learning.learners import Forest, predict
+from foldwise.learning.learners import Forest
 from foldwise.learning.matrices import TreeFeatures, with_target
+from foldwise.learning.models import predict
 from foldwise.learning.training import training_rows
 from foldwise.operators.metrics import r_squared
 from foldwise.operators.timeseries import linear_trend, with_steps

@@ -8,7 +8,6 @@ from foldwise.functions.numbers import replace_below
 from foldwise.functions.scores import best_position
 from foldwise.operators import metrics
 from foldwise.operators.blending import align_models, model_correlation, of_models, search_weights, weight_grid
-from foldwise.operators.checks import few_values
 from foldwise.operators.joins import without_nulls
 from foldwise.operators.reshape import union_all
 from foldwise.plans import job
@@ -17,9 +16,6 @@ from foldwise.plans.submissions.files import FILE, INTEREST_PREFIX, PRICE_PREFIX
 from foldwise.sources.tables import read_table, small_table
 from foldwise.storage import store
 
-# A correlation matrix is something to read; beyond this many files, choose among them first.
-MAX_COMPARED_FILES = 200
-
 SEARCHED_FILES = {"w_a": "interest_a.csv", "w_b": "interest_b.csv", "w_c": "interest_c.csv", "w_d": "interest_d.csv"}
 
 
@@ -69,13 +65,12 @@ def submission_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the prediction files of each kind with each other, to choose diverse models for a blend."""
     lines = read_lines(spark, data_dir)
-    names = few_values(lines, FILE, MAX_COMPARED_FILES)
-    tables = [small_table(spark, [], "file_a string, file_b string, n_values bigint, pooled double, class_mean double")]
-    for prefix, key, values in [(INTEREST_PREFIX, ID, CLASSES), (PRICE_PREFIX, "deal_id", ["price_doc"])]:
-        files = [name for name in names if name.startswith(prefix)]
-        if len(files) > 1:
-            tables.append(model_correlation(lines, key, FILE, files, values).toDF(*tables[0].columns))
-    return union_all(tables)
+    kinds = [(INTEREST_PREFIX, ID, CLASSES), (PRICE_PREFIX, "deal_id", ["price_doc"])]
+    tables = [
+        model_correlation(lines.where(F.col(FILE).startswith(prefix)), key, FILE, values)
+        for prefix, key, values in kinds
+    ]
+    return union_all(tables).withColumnsRenamed({"model_a": "file_a", "model_b": "file_b"})
 
 
 @job

@@ -5,6 +5,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from foldwise.operators.checks import DataCheckError
+from foldwise.operators.encoders import vocabulary
 from foldwise.operators.encoders.base import FittedEncoders, encode_per_key, fit_encoders
 from foldwise.operators.encoders.categories import CountEncoder, FrequencyTiers, LevelIndexer, OneHot
 from foldwise.operators.encoders.groups import GroupImputer, GroupStats
@@ -16,7 +17,7 @@ from foldwise.operators.encoders.targets import (
     TargetStatsEncoder,
 )
 from foldwise.operators.encoders.vocabulary import BagOfWords, TagBinarizer, TokenIndexer
-from tests.support import values
+from tests.support import plan_of, values
 
 
 @pytest.fixture
@@ -160,13 +161,16 @@ def test_target_and_group_statistics(table):
     assert encoded(stats, df, "of_count", "of_y_sum", "of_y_median")[-2:] == [(4, 100, 25), (1, None, None)]
 
 
-def test_list_encoders_ignore_unknown_entries_and_keep_other_columns(column):
+def test_list_encoders_ignore_unknown_entries_and_keep_other_columns(column, monkeypatch):
     training = column("array<string>", ["b", "a", "b"], ["a", "b", "c"])
     new = column("array<string>", ["c", "b", "new", "a", "b"], None).withColumn("other", F.lit(7))
     tags = TagBinarizer("id", "x", min_count=2).fit(training).transform(new)
     assert values(tags) == [(0, 7, ["a", "b"], [0, 1], 2), (1, 7, [], [], 2)]
-    sequences = TokenIndexer("id", {"x": "ids"}, max_words=3, length=4).fit(training).transform(new)
-    assert values(sequences) == [(0, 7, [0, 1, 2, 1]), (1, 7, [0, 0, 0, 0])]
+    indexer = TokenIndexer("id", {"x": "ids"}, max_words=3, length=4).fit(training)
+    sequences = indexer.transform(new)
+    assert values(sequences) == [(0, 7, [0, 1, 2, 1]), (1, 7, [0, 0, 0, 0])] and "Exchange" not in plan_of(sequences)
+    monkeypatch.setattr(vocabulary, "MAX_BROADCAST_BYTES", 0)
+    assert values(indexer.transform(new)) == values(sequences)
     assert values(BagOfWords("x", "bag", 2).fit(training).transform(new), "bag") == [{"b": 2, "a": 1}, None]
 
 

@@ -21,7 +21,7 @@ from foldwise.plans.shop.transactions import split_transaction_files
 from foldwise.plans.submissions.blends import average_probability_files, recommendation_rank_fusion
 from foldwise.plans.tickets.child_features import child_pivot_feature_table
 from foldwise.sources.tables import BANK_PRODUCTS, read_table, schema_of
-from tests.support import exported, reported, values, write_file, write_rows
+from tests.support import exported, reported, settings, values, write_file, write_rows
 
 
 def csv_delivery(folder: Path, table: str, rows: list[dict], without=()) -> str:
@@ -43,6 +43,14 @@ def test_splitting_transactions_again_replaces_all_folders(spark, tmp_path):
     assert values(again, "parsed_date", "split") == [(dt.date(2005, 12, 31), "dev")]
 
 
+def test_one_large_delivery_is_read_by_several_tasks(spark, tmp_path):
+    rows = [{"transaction_id": number, "transaction_date": "01-Jan-06"} for number in range(3000)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        split = split_transaction_files(spark, csv_delivery(tmp_path / "in", "shop_transactions", rows), str(tmp_path))
+    assert values(split, "transaction_id") == list(range(3000))
+    assert len(list(tmp_path.glob("transactions/split=val/*.csv"))) > 2
+
+
 def test_reloading_a_month_leaves_the_others(spark, tmp_path):
     may, june = ({"ncodpers": 1, "fecha_dato": day} for day in ("2016-05-28", "2016-06-28"))
     known = may | {"age": " 35", "renta": "  NA", "indrel_1mes": "1.0", "nomprov": "CORUÑA, A ", "ind_cco_fin_ult1": 1}
@@ -78,9 +86,13 @@ def test_merging_patches_twice_gives_the_same_table(spark, table, tmp_path):
     schema = "deal_id bigint, column_name string, constant double, source_column string"
     patches = table(schema, (1, "build_year", None, "kitch_sq"), (1, "kitch_sq", None, None))
     for _ in range(2):
-        merged = merge_deal_patches(spark, str(tmp_path / "flat_deals.parquet"), patches, str(tmp_path / "out"))
+        merged = merge_deal_patches(spark, str(tmp_path / "flat_deals.parquet"), patches)
         assert values(merged, "kitch_sq", "build_year", "n_patched") == [(None, 1970, 2), (9, None, 0)]
 
+    write_file(tmp_path / "flat_deals.parquet.versions" / "00000002-x" / "part-0.parquet", "left by a stopped run")
+    merge_deal_patches(spark, str(tmp_path / "flat_deals.parquet"), table(schema, (2, "kitch_sq", 8.0, None)))
+    assert values(read_table(spark, str(tmp_path), "flat_deals"), "kitch_sq", "build_year") == [(None, 1970), (8, None)]
+
 
 def test_only_the_chosen_files_are_averaged(spark, tmp_path):
     write_file(tmp_path / "in" / "a.csv", "listing_id,low,medium,high\n1,1,0,0\n1,1,0,0\n2,1,0,0\n,1,0,0\n")

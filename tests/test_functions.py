@@ -4,13 +4,11 @@ import re
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from foldwise.functions import dates, numbers, randomness, scores, text
 from foldwise.functions.columns import Unmapped, level_at, position_in, recode
 from foldwise.functions.itemsets import Catalogue, basket_size
-from foldwise.functions.vectors import sparse_vector
 from tests.support import values
 
 
@@ -163,10 +161,3 @@ def test_top_items_skips_what_is_ruled_out(evaluate):
 def test_rank_fusion_adds_weighted_places(evaluate):
     fused = scores.fuse_rankings(["x", F.lit(["c", "a", "d"])], [1.2, 0.8], 7)
     assert evaluate(fused, "array<string>", ["a", "b", "c"], []) == [["a", "c", "b", "d"], ["c", "a", "d"]]
-
-
-def test_sparse_vectors(evaluate):
-    assert evaluate(sparse_vector(5, "x"), "array<int>", [1, 4], []) == [
-        SparseVector(5, {1: 1, 4: 1}),
-        SparseVector(5, {}),
-    ]

@@ -1,25 +1,33 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
+from pyspark import SparkContext
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import feature_levels, feature_names
-from foldwise.learning import learners, validation
-from foldwise.learning.learners import predict
+from foldwise.learning import learners, rounds, validation
+from foldwise.learning.explaining import feature_importance
 from foldwise.learning.matrices import (
     MISSING,
     LinearFeatures,
+    SparseIndicators,
     TreeFeatures,
+    key_encoders,
+    store_with_sparse_features,
     with_array_features,
     with_class,
     with_target,
 )
+from foldwise.learning.models import predict
 from foldwise.learning.stacking import BaseModel, out_of_fold
 from foldwise.learning.training import PhaseModels, training_rows, with_split
 from foldwise.operators.checks import DataCheckError
+from foldwise.operators.encoders.base import encode_per_key, fit_encoders
 from foldwise.operators.metrics import accuracy, rmse
-from tests.support import values
+from tests.support import plan_of, values
 
 BOOSTING = learners.Boosting(depth=4, rate=0.3, rounds=3, min_leaf=5, column_share=1.0)
 
@@ -46,11 +54,11 @@ def features(spark, planted):
     return TreeFeatures(["signal", "noise"]).fit(df).transform(df)
 
 
-def test_tree_features_mark_gaps_and_pool_rare_levels(table):
+def test_tree_features_mark_gaps_and_keep_rare_levels_apart(table):
     df = table("id int, x int, kind string", (0, None, "a"), (1, 2, "a"), (2, 3, "b"), (3, 4, None))
-    encoded = TreeFeatures(["x"], ["kind"], min_count=2).fit(df).transform(df)
-    assert [list(vector) for vector in values(encoded, "features")] == [[MISSING, 1], [2, 1], [3, 0], [4, 0]]
-    assert feature_levels(encoded) == {"kind": 2}
+    encoded = TreeFeatures(["x"], ["kind"]).fit(df).transform(df)
+    assert [list(vector) for vector in values(encoded, "features")] == [[MISSING, 1], [2, 1], [3, 2], [4, 0]]
+    assert feature_levels(encoded) == {"kind": 3}
 
 
 def test_linear_features_fill_gaps_and_scale(table):
@@ -66,7 +74,7 @@ def test_ridge_matches_the_closed_form(features, planted):
     unit = centred / lengths
     expected = np.linalg.solve(unit.T @ unit + 0.05 * np.eye(2), unit.T @ planted.y) / lengths
     rows = with_target(features, "y")
-    assert list(validation.feature_importance(learners.Ridge(0.05).fit(rows), rows).values()) == pytest.approx(expected)
+    assert list(feature_importance(learners.Ridge(0.05).fit(rows), rows).values()) == pytest.approx(expected)
 
 
 def test_logistic_minimises_the_stated_objective(features, planted):
@@ -79,8 +87,8 @@ def test_logistic_minimises_the_stated_objective(features, planted):
 @pytest.mark.parametrize(
     "learner",
     [
-        learners.LinearSvm(iterations=10),
-        learners.Network([4], 15),
+        learners.LinearSvm(),
+        learners.Network([4]),
         learners.Tree(depth=2),
         learners.Forest(trees=5, depth=3),
         BOOSTING,
@@ -96,7 +104,7 @@ def test_classifiers_find_a_planted_signal(features, learner):
 def test_a_network_learns_from_features_on_a_tiny_scale(features):
     tiny = with_array_features(features.drop("features"), F.expr("array(signal / 1e4, noise / 1e4)"), 2)
     rows = training_rows(with_class(tiny, F.col("y") > 0, 2), "id")
-    scored = validation.scored_for_metrics(learners.Network([32], 15).fit(rows), rows)
+    scored = validation.scored_for_metrics(learners.Network([32]).fit(rows), rows)
     assert scored.agg(accuracy("label", "decision")).first()[0] > 0.85
 
 
@@ -108,15 +116,72 @@ def test_multiclass_boosting_gives_a_distribution_over_all_classes(features):
     assert probabilities.shape == (100, 4) and np.allclose(probabilities.sum(axis=1), 1)
     assert (probabilities.argmax(axis=1) == scored.label).mean() > 0.75
     assert len(scored.features[0]) == 2
-    with pytest.raises(PySparkException, match="must differ"):
-        predict(model, rows.select("fold", "features")).collect()
-
-
-def test_a_fit_does_not_depend_on_the_input_layout(features):
-    table = with_target(features, "y")
-    models = [BOOSTING.fit(training_rows(layout, "id")) for layout in (table, table.orderBy("noise").repartition(5))]
+    assert "Exchange" not in plan_of(predict(model, rows.select("features")))
+    assert feature_importance(model, rows)["signal"] > 0.9
+
+    staged = rounds.staged_predictions(model, rows.where("fold = 0"), "id").where("round = 2")
+    shorter = predict(replace(BOOSTING, rounds=2).fit(rows.where("fold > 0")), rows.where("fold = 0"))
+    assert np.allclose(values(staged, "prediction"), values(shorter, "prediction"))
+
+
+def test_composite_models_survive_saving(features, tmp_path):
+    classes = with_class(features, F.expr("INT(y > -10) + INT(y > 10)"), 3)
+    flags = features.withColumn("label", F.expr("array(INT(y > 0), INT(noise > 5))"))
+    per_flag = learners.MultiLabel(learners.Tree(depth=2), 2)
+    fits = [(BOOSTING, classes), (learners.Baseline(), classes), (per_flag, flags)]
+    for number, (learner, rows) in enumerate(fits):
+        model = learner.fit(rows)
+        model.save(str(tmp_path / str(number)))
+        loaded = type(model).load(str(tmp_path / str(number)))
+        assert values(predict(loaded, rows), "prediction") == values(predict(model, rows), "prediction")
+
+
+def test_trees_find_a_signal_in_the_rarest_of_many_levels(spark):
+    # 400 levels have 30 rows each. The 20 that decide the label have 20, so they rank last.
+    level = "IF(id < 12000, id % 400 * 2, id % 20 * 40 + 1)"
+    df = spark.range(12_400).selectExpr(f"string({level}) store", "INT(id >= 12000) y", "pmod(hash(id), 5) fold")
+    encoders, outputs = key_encoders("store", "y", [1], "fold")
+    inputs = [(TreeFeatures([], ["store"]), df), (TreeFeatures(outputs), encode_per_key(encoders, df, "fold"))]
+    for encoder, table in inputs:
+        rows = with_class(encoder.fit(table).transform(table), "y", 2)
+        model = learners.Tree(depth=3).fit(rows.where("fold > 0"))
+        scored = validation.scored_for_metrics(model, rows.where("fold = 0"))
+        assert scored.agg(accuracy("label", "decision")).first()[0] == 1
+
+
+def test_a_category_may_have_more_levels_than_the_fit_has_rows(spark):
+    df = spark.range(60).selectExpr("id", "string(id) AS kind")
+    rows = with_target(TreeFeatures(["id"], ["kind"]).fit(df).transform(df), "id")
+    assert learners.Tree(depth=2).fit(rows.where("id < 10")).depth == 2
+
+
+def test_sparse_vectors(table):
+    stored = store_with_sparse_features(table("id int, x array<int>", (0, [1, 4]), (1, [])), ["id"], 5, "x")
+    assert values(stored, "features") == [SparseVector(5, {1: 1, 4: 1}), SparseVector(5, {})]
+    assert "json" not in plan_of(stored)
+
+
+def test_a_linear_model_takes_a_thousand_levels(spark):
+    df = spark.range(4000).selectExpr("id", "id % 7 x", "nullif(id % 1000, 0) AS key", "pmod(hash(id % 1000), 2) AS y")
+    rows = with_class(fit_encoders([LinearFeatures(["x"]), SparseIndicators(["key"])], df).transform(df), "y", 2)
+    first, second = values(rows.where("id < 2"), "features")
+    assert (first.size, list(first.indices), list(second.indices)) == (1000, [0], [0, 1])
+    scored = validation.scored_for_metrics(learners.Logistic().fit(rows.where("id < 3000")), rows.where("id > 3000"))
+    assert scored.agg(accuracy("label", "decision")).first()[0] == 1
+
+
+def test_a_fit_that_reaches_its_limit_is_reported(features):
+    with pytest.warns(learners.ConvergenceWarning, match="2 iterations"):
+        learners.Logistic(iterations=2).fit(with_class(features, F.col("y") > 0, 2))
+
+
+def test_a_fit_depends_on_neither_the_input_layout_nor_the_cores(features, monkeypatch):
+    table, models = with_target(features, "y"), []
+    for cores, layout in [(1, table), (64, table.orderBy("noise").repartition(5))]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        models.append(BOOSTING.fit(training_rows(layout, "id", cells_per_row=5_000)))
     assert values(predict(models[0], table), "prediction") == values(predict(models[1], table), "prediction")
-    shares = validation.feature_importance(models[0], table)
+    shares = feature_importance(models[0], table)
     assert shares["signal"] > 0.9 and sum(shares.values()) == pytest.approx(1)
 
 
@@ -151,13 +216,24 @@ def test_new_rows_get_the_mean_of_the_fold_models(features, planted):
 
 
 def test_early_stopping_counts_rounds_from_one():
-    assert validation.best_round([5, 4, 4, 6, 1], patience=2) == 2
-    assert validation.best_round([5, 4, 4, 6, 1], patience=3) == 5
+    assert rounds.best_round([5, 4, 4, 6, 1], patience=2) == 2
+    assert rounds.best_round([5, 4, 4, 6, 1], patience=3) == 5
 
 
 def test_tuning_stops_boosting_on_pure_noise(features):
     rows = training_rows(with_target(features.where("fold < 2"), F.hash("id") % 100), "id")
-    assert validation.tune_rounds(learners.Boosting(depth=4, rate=0.5, rounds=4, min_leaf=1), rows).rounds == 1
+    assert rounds.tune_rounds(learners.Boosting(depth=4, rate=0.5, rounds=4, min_leaf=1), rows).rounds == 1
+
+
+def test_validation_gets_the_rounds_that_it_needs_and_no_more(features):
+    rows = training_rows(with_target(features, "y"), "id")
+    stumps = learners.Boosting(depth=1, rate=0.02, rounds=60, column_share=1.0)
+    assert rounds.validate_rounds(stumps, rows, "id").rounds > 50
+
+    noise = training_rows(with_target(features, F.hash("id") % 100), "id")
+    split = noise.where("fold > 0"), noise.where("fold = 0")
+    (model,), curve = rounds.trace_until_stale(replace(stumps, rate=0.5, rounds=1000), [split], patience=5)
+    assert len(curve) == rounds.best_round(curve, 5) + 5 and model.getNumTrees < 50
 
 
 def test_learning_without_labels_is_refused(features):

@@ -4,19 +4,22 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from foldwise.plans import named_sql
+from foldwise.plans import explanations, named_sql
 from foldwise.plans.bank import recommendations
 from foldwise.plans.devices import activities, demographics
 from foldwise.plans.flats import models as flats
 from foldwise.plans.images import classifiers
+from foldwise.plans.listings import feature_table, stacks
 from foldwise.plans.listings import models as listings
 from foldwise.plans.loans import models as loans
 from foldwise.plans.outlets import models as outlets
 from foldwise.plans.questions.duplicates import duplicate_question_model
 from foldwise.plans.shop import monthly_series, purchase_amount, repeat_purchase
 from tests.support import (
+    assert_same_rows,
     exported,
     plans_that_scale,
     query,
@@ -32,7 +35,7 @@ CLASSES = ["low", "medium", "high"]
 
 
 def brief(boosting, rounds=3):
-    """A few rounds exercise the same code as many."""
+    """A low ceiling exercises the same search as a high one."""
     return replace(boosting, rounds=rounds)
 
 
@@ -66,9 +69,11 @@ LOANS = """SELECT loan_id, (loan_status = 'Y')::INT AS label, loan_id[-1] IN ('0
 
 
 def test_loan_approval(holdout_of, tmp_path):
-    rows = holdout_of(loans.loan_approval_model, LOANS, boosting=brief(loans.APPROVAL_MODEL))
+    rows = holdout_of(loans.loan_approval_model, LOANS)
     assert ((rows.predicted_status == "Y") == (rows.probability > 0.5)).all()
-    assert roc_area(rows.label, rows.probability) > 0.7
+    assert roc_area(rows.label, rows.probability) > 0.75
+    assert 1 <= reported(tmp_path, "rounds")[0]["rounds"] < loans.APPROVAL_MODEL.rounds
+    assert max(reported(tmp_path, "importance")[0].items(), key=lambda item: item[1])[0] == "credit_history"
     assert reported(tmp_path, "training_roc_area")[0]["auc"] > 0.7
 
 
@@ -103,7 +108,7 @@ def test_outlet_sales(holdout_of):
         item_identifier[-1] IN ('0', '5') AS held_out FROM outlet_products"""
     rows = holdout_of(outlets.outlet_sales_models, truth, submission="submission_forest")
     for name in ("linear", "ridge", "tree", "forest"):
-        assert root_mean_square(rows[name] - rows.label) < 0.85 * root_mean_square(rows.baseline - rows.label)
+        assert root_mean_square(rows[name] - rows.label) < 0.75 * root_mean_square(rows.baseline - rows.label)
 
 
 def test_outlet_cross_validation(run, medium_data):
@@ -114,7 +119,7 @@ def test_outlet_cross_validation(run, medium_data):
     fold = 3 * np.arange(len(sales)) // len(sales)
     expected = [root_mean_square(sales[fold == number] - sales[fold != number].mean()) for number in range(3)]
     assert list(folds.loc["baseline"].sort_values("fold").rmse) == pytest.approx(expected)
-    assert (folds.drop("baseline").rmse_mean < 0.85 * np.mean(expected)).all()
+    assert (folds.drop("baseline").rmse_mean < 0.75 * np.mean(expected)).all()
 
 
 def test_the_list_price_explains_outlet_sales(run):
@@ -135,6 +140,17 @@ def test_repeat_purchases_resume_from_finished_stages(run, holdout_of, tmp_path)
     assert reported(tmp_path, "holdout")[0]["auc"] == pytest.approx(area)
 
 
+def test_repeat_purchases_are_redone_when_transactions_arrive(spark, small_data, tmp_path):
+    transactions, boosting = read_rows(small_data, "shop_transactions"), brief(repeat_purchase.RETURN_MODEL, rounds=1)
+    newcomer = transactions[0] | {"transaction_id": -1, "client_id": -1, "transaction_date": "01-Jun-06"}
+    clients = []
+    for name, rows in [("first", transactions), ("second", [newcomer])]:
+        write_rows(tmp_path / "shop_transactions.parquet", "shop_transactions", rows, name)
+        scored = repeat_purchase.repeat_purchase_model(spark, str(tmp_path), str(tmp_path / "out"), boosting)
+        clients.append(set(values(scored, "client_id")))
+    assert clients[1] - clients[0] == {-1}
+
+
 def test_purchase_amounts(holdout_of):
     truth = """SELECT transaction_id, transaction_amount AS label, transaction_id % 5 = 0 AS held_out
         FROM shop_transactions"""
@@ -183,9 +199,10 @@ def test_flat_prices_with_indicators(holdout_of, table):
     assert_prices_beat_the_mean(rows)
 
 
-def test_the_round_trace_marks_its_lowest_error(run):
-    trace = run(flats.boosting_round_selection, round_limit=6).set_index("round_no").sort_index()
-    assert list(trace.index) == [1, 2, 3, 4, 5, 6] and trace.train_rmse.is_monotonic_decreasing
+def test_the_round_trace_ends_twenty_rounds_after_its_lowest_error(run):
+    trace = run(flats.boosting_round_selection).set_index("round_no").sort_index()
+    assert list(trace.index) == list(range(1, trace.val_rmse.idxmin() + 21))
+    assert trace.train_rmse.is_monotonic_decreasing and set(trace.round_limit) == {1000}
     assert list(trace.index[trace.is_best]) == [trace.val_rmse.idxmin()]
     assert (trace.n_val == (trace.n_train + trace.n_val) // 5).all()
 
@@ -199,37 +216,80 @@ def assert_beats_class_shares(probabilities: pd.DataFrame, labels: pd.Series) ->
     assert np.log(given).mean() > np.log(labels.map(labels.value_counts(normalize=True))).mean()
 
 
-def test_listing_interest_never_sees_holdout_classes(spark, holdout_of, medium_data, tmp_path):
+@pytest.fixture(scope="module")
+def features_dir(spark, medium_data, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("listing_features"))
+    feature_table.listing_feature_table(spark, medium_data, folder)
+    return folder
+
+
+def test_listing_interest_never_sees_holdout_classes(spark, holdout_of, medium_data, features_dir, tmp_path):
     boosting = brief(listings.INTEREST_MODEL)
-    rows = holdout_of(listings.listing_interest_model, LISTINGS, boosting=boosting).sort_values("listing_id")
+    rows = holdout_of(listings.listing_interest_model, LISTINGS, features_dir=features_dir, boosting=boosting)
+    rows = rows.sort_values("listing_id")
     assert_beats_class_shares(rows[CLASSES], rows.label)
+    assert {"bc_price", "other_address", "manager_skill"} < reported(tmp_path, "importance")[0].keys()
 
     held_out = set(rows.listing_id)
     changed = [
         row | {"interest_level": "high"} if row["listing_id"] in held_out else row
         for row in read_rows(medium_data, "listings")
     ]
-    again = listings.listing_interest_model(
-        spark, write_rows(tmp_path / "changed", "listings", changed), boosting=boosting
-    )
+    changed_data, rebuilt = write_rows(tmp_path / "changed", "listings", changed), str(tmp_path / "rebuilt")
+    again = listings.listing_interest_model(spark, changed_data, rebuilt, boosting=boosting)
     assert np.allclose(values(again.where("split = 'holdout'"), *CLASSES), rows[CLASSES], rtol=1e-12)
+    # The stacks learn from this edition alone.
+    assert_same_rows(*[pq.read_table(f"{folder}/features/validation") for folder in (features_dir, rebuilt)])
 
 
-def test_listing_stack_restarts_from_its_first_level(run, holdout_of, tmp_path):
-    final = brief(listings.FINAL_MODEL, rounds=8)
-    rows = holdout_of(
-        listings.listing_interest_stacking, LISTINGS, base=brief(listings.BASE_MODEL, rounds=1), final=final
-    )
+def test_listing_stack_restarts_from_its_first_level(run, holdout_of, features_dir, tmp_path):
+    options = {"features_dir": features_dir, "base": brief(listings.INTEREST_MODEL, rounds=1)}
+    rows = holdout_of(stacks.listing_interest_stacking, LISTINGS, final=brief(stacks.FINAL_MODEL, rounds=8), **options)
     assert np.allclose(np.stack(rows.base).reshape(-1, 6, 3).sum(axis=2), 1)
     assert_beats_class_shares(rows[CLASSES], rows.label)
     assert len(reported(tmp_path, "out_of_fold_log_loss")[0]) == 6
     written = set(tmp_path.glob("first_level/*.parquet"))
-    learners = {"base": brief(listings.BASE_MODEL, rounds=1), "final": brief(final, rounds=1)}
-    again = run(listings.listing_interest_stacking, output_dir=str(tmp_path), **learners).set_index("listing_id")
+    options |= {"output_dir": str(tmp_path), "final": brief(stacks.FINAL_MODEL, rounds=1)}
+    again = run(stacks.listing_interest_stacking, **options).set_index("listing_id")
     assert set(tmp_path.glob("first_level/*.parquet")) == written
     assert np.array_equal(np.stack(again.base[rows.listing_id]), np.stack(rows.base))
 
 
+def test_a_stack_of_different_learners(holdout_of, features_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(stacks.TREE_BASES, "boosting", brief(stacks.TREE_BASES["boosting"], rounds=1))
+    final = brief(stacks.MIXED_FINAL_MODEL)
+    rows = holdout_of(stacks.listing_mixed_stacking, LISTINGS, features_dir=features_dir, final=final)
+    assert np.allclose(np.stack(rows.base).reshape(-1, 4, 3).sum(axis=2), 1) and rows.fold.isna().all()
+    assert_beats_class_shares(rows[CLASSES], rows.label)
+    assert (len(reported(tmp_path, "fold_log_loss")), len(reported(tmp_path, "correlations"))) == (20, 6)
+
+
+def test_listing_cross_validation(run, medium_data, features_dir):
+    boosting = brief(listings.INTEREST_MODEL)
+    folds = run(listings.listing_interest_cross_validation, features_dir=features_dir, boosting=boosting)
+    labels = query(medium_data, LISTINGS).dropna()
+    for row in folds.itertuples():
+        own, others = (labels.label[(labels.listing_id % 5 == row.fold) == inside] for inside in (True, False))
+        assert (row.n_val, row.n_train) == (len(own), len(others))
+        assert row.prior_log_loss == pytest.approx(-np.log(own.map(others.value_counts(normalize=True))).mean())
+        assert row.val_log_loss == row.val_curve[row.best_round - 1] == min(row.val_curve)
+    assert np.allclose(folds.mean_log_loss, folds.val_log_loss.mean())
+    assert len(folds) == 5 and folds.val_log_loss.mean() < folds.prior_log_loss.mean()
+
+
+def test_boosted_models_are_explained_by_whole_features(run, features_dir, tmp_path):
+    learners = {"returns": brief(repeat_purchase.RETURN_MODEL), "interest": brief(listings.INTEREST_MODEL)}
+    folders = {"output_dir": str(tmp_path), "listing_features_dir": features_dir}
+    report = run(explanations.boosted_feature_importance, **folders, **learners)
+    for name, features in report.groupby("model_name"):
+        assert (features.split_share.sum(), features.gain_share.sum()) == pytest.approx((1, 1))
+        ranked = features.sort_values(["n_splits", "feature"], ascending=[False, True])
+        assert list(ranked.place) == list(range(1, len(ranked) + 1))
+        assert list(exported(tmp_path / name / "importance").feature) == list(ranked.feature)
+    assert report.feature.str.startswith("last_store_id").sum() == 1
+    assert report.set_index("feature").n_splits["days_since_last"] > 0
+
+
 @pytest.mark.parametrize("job", [demographics.device_group_logistic, demographics.device_group_network])
 def test_device_groups(run, medium_data, tmp_path, job):
     labels = query(medium_data, named_sql("phones")).set_index("device_id").demo_group
@@ -245,7 +305,7 @@ def test_device_groups(run, medium_data, tmp_path, job):
 
 
 def test_device_penalty_search(run):
-    folds = run(demographics.device_penalty_search, penalties=[0.0001, 0.1], n_folds=2, iterations=20)
+    folds = run(demographics.device_penalty_search, penalties=[0.0001, 0.1], n_folds=2)
     assert set(folds.c[folds.is_best]) == {0.1}
     for _, candidate in folds.groupby("c"):
         assert np.allclose(candidate.pooled_log_loss, np.average(candidate.log_loss, weights=candidate.n_devices))
@@ -310,8 +370,7 @@ def test_digits_are_told_by_their_brightest_pixel(spark, table, tmp_path):
     digits = dice.integers(0, 10, 200)
     pixels = dice.integers(0, 100, (200, 12)) + 150 * np.eye(12, dtype=int)[digits]
     images = table("image_id int, pixels array<int>, digit int", *zip(range(200), pixels.tolist(), digits))
-    network = replace(classifiers.DIGIT_NETWORK, iterations=25)
-    scored = classifiers.classify_digits(spark, images, str(tmp_path), network=network)
+    scored = classifiers.classify_digits(spark, images, str(tmp_path))
     assert values(scored, "split") == ["train"] * 140 + ["val"] * 60
     assert reported(tmp_path, "validation")[0]["accuracy"] > 0.9
 

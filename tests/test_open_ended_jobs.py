@@ -1,5 +1,7 @@
 """Jobs whose results are random or approximate, held to the guarantees that they give."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from foldwise.plans.devices.bags import approximate_app_reach, event_location_sa
 from foldwise.plans.flats.preparation import approximate_column_profile
 from foldwise.plans.listings.context import listing_price_box_cox
 from foldwise.plans.listings.encodings import listing_stratified_folds
-from foldwise.plans.listings.models import listing_feature_table
+from foldwise.plans.listings.feature_table import listing_feature_table
 from foldwise.plans.questions.duplicates import question_mirrored_split
 from foldwise.plans.shop.purchase_amount import approximate_amount_quartiles
 from foldwise.sources.tables import BANK_PRODUCTS
@@ -130,12 +132,12 @@ def test_the_feature_table_agrees_with_each_family_of_features(spark, odd_data):
         table = listing_feature_table(spark, odd_data).toArrow()
     families = [
         "row_features", "image_time_features", "forward_counts", "frequency_tiers", "manager_stats",
-        "category_codes", "smoothed_target_encoding", "class_rate_encoding",
+        "category_codes", "smoothed_target_encoding", "class_rate_encoding", "text_features",
     ]
     tables = database(odd_data)
     for family in families:
         expected = tables.sql(named_sql(f"listing_{family}")).to_arrow_table()
-        shared = [name for name in expected.column_names if "_seen" not in name and "manager_bath" not in name]
+        shared = [name for name in expected.column_names if not re.search("_seen|manager_bath|^address$", name)]
         assert_same_rows(table.select(shared), expected.select(shared))
     bags = [row for row in table.to_pylist() if row["amenities"]]
     counts = [(row["listing_id"], *entry) for row in bags for entry in zip(row["amenities"], row["amenity_counts"])]

@@ -1,5 +1,7 @@
 """The shared folder, output folders, concurrent actions and the command line."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +12,8 @@ import pytest
 from foldwise import cli, storage
 from foldwise.concurrency import map_together
 from foldwise.sources.outputs import Outputs
-from tests.support import values, write_file
+from foldwise.sources.tables import table_stamp
+from tests.support import values, write_file, write_rows
 
 
 def _session_without_folder(master: str) -> Mock:
@@ -32,10 +35,12 @@ def test_only_the_scratch_tables_of_the_block_are_removed(spark):
 
     earlier = folder_of(storage.store(spark.range(3)))
     with storage.removing_scratch_tables(spark):
-        scratch = folder_of(storage.store(spark.range(3)))
+        (scratch,) = map_together(spark, lambda rows: folder_of(storage.store(rows)), [spark.range(3)])
+        with ThreadPoolExecutor() as other_job:
+            foreign = folder_of(other_job.submit(storage.store, spark.range(3)).result())
         output = folder_of(Outputs(spark, "job").table("kept", spark.range(3)))
     assert scratch.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert (earlier.exists(), output.exists(), scratch.exists()) == (True, True, False)
+    assert (earlier.exists(), output.exists(), foreign.exists(), scratch.exists()) == (True, True, True, False)
 
 
 def test_a_stage_is_rebuilt_if_it_did_not_finish_or_its_arguments_changed(spark, tmp_path):
@@ -48,6 +53,14 @@ def test_a_stage_is_rebuilt_if_it_did_not_finish_or_its_arguments_changed(spark,
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_stamp_of_a_table_follows_its_files(spark, tmp_path):
+    stamps = []
+    for name, ids in [("first", [1]), ("second", [2]), ("second", [2, 3])]:
+        write_rows(tmp_path / "devices.parquet", "devices", [{"line_no": number} for number in ids], name)
+        stamps.append(table_stamp(spark, str(tmp_path), "devices"))
+    assert len(set(stamps)) == 3 and stamps[-1] == table_stamp(spark, str(tmp_path), "devices")
+
+
 def test_concurrent_actions_keep_order_properties_and_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
@@ -72,15 +85,17 @@ def test_the_command_line_runs_a_job(spark, small_data, tmp_path):
 def test_the_command_line_reads_side_tables_from_parquet(spark, small_data, tmp_path):
     patch = {"deal_id": [1], "column_name": ["full_sq"], "constant": [np.nan], "source_column": ["life_sq"]}
     pd.DataFrame(patch).to_parquet(tmp_path / "patches")
-    inputs = ["--deals-path", f"{small_data}/flat_deals.parquet", "--patches", str(tmp_path / "patches")]
-    cli.main(["merge_deal_patches", *inputs, "--output-dir", str(tmp_path / "out")], spark)
-    assert pd.read_parquet(tmp_path / "out" / "patched_deals").n_patched.sum() == 1
+    deals = shutil.copy(f"{small_data}/flat_deals.parquet", tmp_path)
+    inputs = ["--deals-path", deals, "--patches", str(tmp_path / "patches")]
+    cli.main(["merge_deal_patches", *inputs, "--result", str(tmp_path / "out")], spark)
+    assert pd.read_parquet(tmp_path / "out").n_patched.sum() == 1
 
 
 def test_options_change_learners_lists_and_mappings():
     parse = cli.build_parser().parse_args
-    boosting = parse(["loan_approval_model", "--data-dir", "x", "--boosting", '{"rounds": 100}']).boosting
-    assert (boosting.rounds, boosting.depth) == (100, 5)
+    boosting = parse(["loan_approval_model", "--data-dir", "x", "--boosting", '{"rounds": 300}']).boosting
+    assert (boosting.rounds, boosting.depth) == (300, 5)
+    assert parse(["split_transaction_files", "--input-dir", "x", "--multiline"]).multiline is True
     assert parse(["device_penalty_search", "--data-dir", "x", "--penalties", "1", "0.5"]).penalties == [1.0, 0.5]
     assert parse(["price_submission_blend", "--data-dir", "x", "--weights", '{"a.csv": 2}']).weights == {"a.csv": 2}
 

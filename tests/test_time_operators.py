@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.itemsets import Catalogue
 from foldwise.operators import panel, timeseries
 from foldwise.operators.history import History
-from tests.support import values
+from tests.support import plan_of, values
 
 
 def test_history_never_sees_the_cutoff_day(table):
@@ -24,8 +24,8 @@ def test_history_never_sees_the_cutoff_day(table):
     profiles = history.profile(history.lookback_totals("id", [1]), ["store"]).join(
         history.distinct_counts(["store"]), history.keys
     )
-    labelled = history.with_return_label(profiles, "returned", 12)
-    assert values(labelled, "client", "days_since_last", "amount_1y", "last_store", "distinct_store", "returned") == [
+    assert "SortAggregate" not in plan_of(profiles)
+    assert values(profiles, "client", "days_since_last", "amount_1y", "last_store", "distinct_store", "returned") == [
         (1, 1, 3, None, 2, 1),
         (2, 731, 0, "a", 1, 0),
     ]
