@@ -27,6 +27,8 @@ from foldwise.operators.sampling import hashed_fold
 from foldwise.sources.outputs import Outputs
 
 PATIENCE = 20
+# When rounds are chosen for a model, a new low has to be this share below the last one to count.
+LEAST_GAIN = 0.001
 # One in this many training rows is set aside to choose the rounds.
 _VALIDATION_PARTS = 5
 
@@ -41,13 +43,13 @@ def error_curve(model: Model, rows: DataFrame) -> list[float]:
     return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
 
 
-def best_round(curve: Sequence[float], patience: int = PATIENCE) -> int:
+def best_round(curve: Sequence[float], patience: int = PATIENCE, least_gain: float = 0.0) -> int:
     """The number of rounds with the lowest error before ``patience`` rounds in a row bring no new low."""
     best = 0
     for position, error in enumerate(curve):
         if position - best > patience:
             break
-        if error < curve[best]:
+        if error < curve[best] * (1 - least_gain):
             best = position
     return best + 1
 
@@ -56,6 +58,7 @@ def trace_until_stale(
     boosting: Boosting,
     splits: Sequence[tuple[DataFrame, DataFrame]],
     patience: int = PATIENCE,
+    least_gain: float = 0.0,
     curve_of: Callable[[Model, DataFrame], list[float]] = error_curve,
 ) -> tuple[list[Model], list[float]]:
     """The mean error on pairs of training and validation rows, round by round, and models at least that long.
@@ -67,27 +70,33 @@ def trace_until_stale(
         model = replace(boosting, rounds=length).fit(split[0])
         return model, curve_of(model, split[1])
 
-    length = min(2 * patience, boosting.rounds)
+    end = patience
     while True:
+        # A trial of over half the ceiling would save too little to be worth the risk of repeating it.
+        length = 2 * end if 4 * end <= boosting.rounds else boosting.rounds
         models, curves = zip(*map_together(splits[0][0].sparkSession, trial, splits))
         curve = [statistics.fmean(errors) for errors in zip(*curves)]
-        end = best_round(curve, patience) + patience
+        end = best_round(curve, patience, least_gain) + patience
         if end <= length or length == boosting.rounds:
             return list(models), curve[:end]
-        length = min(2 * end, boosting.rounds)
 
 
-def tune_rounds(boosting: Boosting, rows: DataFrame, patience: int = PATIENCE) -> Boosting:
+def _cut_to_best(boosting: Boosting, splits: Sequence[tuple[DataFrame, DataFrame]]) -> Boosting:
+    _, curve = trace_until_stale(boosting, splits, least_gain=LEAST_GAIN)
+    return replace(boosting, rounds=curve.index(min(curve)) + 1)
+
+
+def tune_rounds(boosting: Boosting, rows: DataFrame) -> Boosting:
     """``boosting`` cut to the number of rounds with the lowest mean error over the ``fold``s."""
     splits = [(rows.where(F.col(FOLD) != fold), rows.where(F.col(FOLD) == fold)) for fold in fold_sizes(rows)]
-    return replace(boosting, rounds=best_round(trace_until_stale(boosting, splits, patience)[1], patience))
+    return _cut_to_best(boosting, splits)
 
 
 def holdout_rounds(boosting: Boosting, training: DataFrame, validation: DataFrame) -> Boosting:
     """``boosting`` cut to the rounds that serve ``validation`` best. Without rows, nothing speaks for a second one."""
     if training.isEmpty() or validation.isEmpty():
         return replace(boosting, rounds=1)
-    return replace(boosting, rounds=best_round(trace_until_stale(boosting, [(training, validation)])[1]))
+    return _cut_to_best(boosting, [(training, validation)])
 
 
 def validate_rounds(boosting: Boosting, rows: DataFrame, ids: Names) -> Boosting:
