@@ -32,7 +32,7 @@ _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (20, 26, 32, 38)
 # Weights are summed as multiples of this, so that no order of addition can change a score or break a tie.
 _UNIT = 2.0**-30
-_REQUESTS = "doc_id long, lang string, digest int, shard int, keys array<long>, sum long, tokens long, rows long"
+_REQUESTS = "doc_id long, lang string, digest long, shard int, keys array<long>, sum long, tokens long, rows long"
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = 1
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("lang").cast("string").alias("lang"),
-        F.hash("text").alias("digest"),
+        F.xxhash64("text").alias("digest"),
         whole_text().alias("text"),
         language_key().alias("language"),
     )
@@ -84,7 +84,7 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = 1
         .repartitionById(shards * copies, F.col("shard") * copies + F.col("copy"))
         .sortWithinPartitions(F.isnull("key"))
     )
-    answers = map_batches(joined, _answers, "doc_id long, lang string, digest int, sum long, tokens long, rows long")
+    answers = map_batches(joined, _answers, "doc_id long, lang string, digest long, sum long, tokens long, rows long")
     with releasing_shuffles(spark):
         totals = [F.sum(name).alias(name) for name in ("sum", "tokens", "rows")]
         scored = store(answers.groupBy("doc_id", "lang", "digest").agg(*totals))

@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def _identity() -> Column:
     """Tells documents apart even if ids repeat, and sorts them by id with null last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("doc_id"), F.hash("text").alias("digest"))
+    return F.expr("struct(isnull(doc_id) AS no_id, doc_id AS doc_id, xxhash64(text) AS digest)")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> dict:
