@@ -139,5 +139,5 @@ def staged_predictions(model: MulticlassBoostingModel, rows: DataFrame, row_id:
         for position in range(model.setting)
     ]
     yes = [1 / (1 + F.exp(-2 * margin)) for margin in margins]
-    prediction = F.array(*[share / sum(yes) for share in yes])
-    return staged.select(*rows.drop(FEATURES).columns, (F.col("tree") + 1).alias("round"), prediction.alias("prediction"))
+    prediction = F.array(*[share / sum(yes) for share in yes]).alias("prediction")
+    return staged.select(*rows.drop(FEATURES).columns, (F.col("tree") + 1).alias("round"), prediction)
