@@ -5,8 +5,9 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What markup says about a line: it is page furniture, nothing is known, or it is prose of a marked article.
-FURNITURE, UNMARKED, PROSE = 0, 1, 2
+# What markup says about a line: it is page furniture; nothing is known; it is a headline or a special block
+# within a marked article; or it is that article's plain prose.
+FURNITURE, UNMARKED, ATTACHED, PROSE = range(4)
 
 # Elements by how browsers lay them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -110,7 +111,7 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if self.parts and (line := " ".join("".join(self.parts).split())):
             self.lines.append(line)
-            self.marks.append(FURNITURE if self.only_links and self.mark == UNMARKED else self.mark)
+            self.marks.append(FURNITURE if self.only_links and self.mark != PROSE else self.mark)
         self.parts, self.only_links = [], True
 
     def _close(self, tag: str) -> None:
@@ -140,6 +141,6 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
         mark = PROSE if in_article_header and tag in _HEADINGS else FURNITURE
     elif tag in ("article", "main") or (tag not in ("html", "body") and names & _ARTICLE_NAMES):
         mark, in_article = PROSE, True
-    elif names and tag not in _HEADINGS:
-        mark = UNMARKED
+    elif (in_article and names and tag not in _HEADINGS) or (tag == "h1" and mark == UNMARKED):
+        mark = ATTACHED
     return _Element(tag, mark, in_article, in_article_header, in_link or "href" in attributes, invisible)

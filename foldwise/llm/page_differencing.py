@@ -22,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import map_batches, text_slices, whole_text
-from foldwise.llm.html_lines import FURNITURE, PROSE, parse_page
+from foldwise.llm.html_lines import FURNITURE, PROSE, UNMARKED, parse_page
 from foldwise.operators.ordering import with_row_number
 
 # A page is compared with this many pages on either side of it.
 REACH = 3
 # A partner with the same title that shares this much of a page's text is a copy of it, not a sibling.
 _COPY_SHARE = 0.8
+# A marked article with at least this share of what remains of a page is trusted to be all of the article.
+_ARTICLE_SHARE = 0.2
 # The host and the rest of a URL, without scheme, user, ``www.``, port and fragment.
 _URL = r"(?is)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 _PARSED = "range int, own boolean, key string, page_id long, url string, title string, lines string, marks binary"
@@ -64,7 +66,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Lines shared with the nearest page of the host (``partner_url``) are deleted; ``n_shared_lines`` of the
     ``n_lines`` go that way. Two articles may have a sentence in common, so prose inside a marked article
     goes only if all pages within reach, three at least, have it. Copies of a page are not its partners. What
-    markup declares to be furniture, such as changing adverts and reader comments, goes even if unshared.
+    markup declares to be furniture, such as changing adverts and reader comments, goes even if unshared,
+    and so does text outside a marked article.
 
     A page without a host or without partners is judged by its markup alone. Null or empty html gives an
     empty text. Repeated rows and ids each get their row.
@@ -175,17 +178,33 @@ def _extract(page: _Parsed, around: list[_Parsed]) -> tuple:
     partners = ((other, shared) for other, shared in aligned if not _is_copy(page, other, shared))
     nearest, template = next(partners, (None, set()))
     if prose := {position for position in template if page.marks[position] == PROSE}:
-        # Partners that are copies of each other are a single witness.
-        witnesses = {tuple(other.lines): shared for other, shared in chain([(nearest, template)], partners)}
+        # Partners that are copies of each other are a single witness, and versions of this page are none.
+        witnesses = {
+            tuple(other.lines): shared
+            for other, shared in chain([(nearest, template)], partners)
+            if not _same_title(page, other)
+        }
         confirmed = prose.intersection(*witnesses.values()) if len(witnesses) >= REACH else set()
         template = template - prose | confirmed
-    kept = [line for at, line in enumerate(page.lines) if at not in template and page.marks[at] != FURNITURE]
-    return page.page_id, page.url, "\n\n".join(kept), nearest and nearest.url, len(page.lines), len(template)
+    text = "\n\n".join(_article([at for at in range(len(page.lines)) if at not in template], page))
+    return page.page_id, page.url, text, nearest and nearest.url, len(page.lines), len(template)
+
+
+def _article(unshared: list[int], page: _Parsed) -> list[str]:
+    """Those of the lines left by differencing that markup does not rule out."""
+    possible = [page.lines[at] for at in unshared if page.marks[at] > FURNITURE]
+    marked = [page.lines[at] for at in unshared if page.marks[at] > UNMARKED]
+    trusted = PROSE in page.marks and sum(map(len, marked)) >= _ARTICLE_SHARE * sum(map(len, possible))
+    return marked if trusted else possible
+
+
+def _same_title(page: _Parsed, other: _Parsed) -> bool:
+    return page.title == other.title != ""
 
 
 def _is_copy(page: _Parsed, other: _Parsed, shared: set[int]) -> bool:
     """Whether deleting what the two share would delete the page's article too."""
-    best_mark = max(page.marks, default=FURNITURE)
-    sizes = {at: len(line) for at, line in enumerate(page.lines) if page.marks[at] == best_mark}
-    share = _COPY_SHARE if best_mark == PROSE or page.title and page.title == other.title else 1
+    least_mark = PROSE if PROSE in page.marks else UNMARKED
+    sizes = {at: len(line) for at, line in enumerate(page.lines) if page.marks[at] >= least_mark}
+    share = _COPY_SHARE if least_mark == PROSE or _same_title(page, other) else 1
     return sum(size for at, size in sizes.items() if at in shared) >= share * sum(sizes.values())

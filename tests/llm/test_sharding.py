@@ -8,7 +8,7 @@ from foldwise.functions.randomness import shuffle_key
 from foldwise.llm import jobs, sharding
 from foldwise.llm.sharding import Node, assign_shards, route_arcs, write_shards
 from tests.llm.corpus import ODD_ROWS
-from tests.support import plans_that_scale, read_rows
+from tests.support import plan_of, plans_that_scale, read_rows
 
 
 def assert_balanced(sharded: pd.DataFrame, shards: int) -> None:
@@ -69,5 +69,5 @@ def test_the_manifest_describes_every_document_without_python(spark, small_data)
     contents = {row["doc_id"]: row["text"].encode() for row in read_rows(small_data, "documents")}
     expected = [(doc_id, len(content) + 8, zlib.crc32(content)) for doc_id, content in contents.items()]
     assert sorted(zip(manifest.doc_id, manifest["size"], manifest.text_crc32)) == sorted(expected)
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(result)
     assert_balanced(manifest, 24)
