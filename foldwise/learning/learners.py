@@ -130,7 +130,8 @@ class LinearSvm(Learner):
 
     c: float = 1.0
     iterations: int = ITERATION_LIMIT
-    tolerance: float = 1e-6
+    # The hinge has a corner, near which every further digit costs hundreds of passes over the rows.
+    tolerance: float = 1e-4
 
     def train(self, rows: DataFrame) -> Model:
         solver = LinearSVC(
