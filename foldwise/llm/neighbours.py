@@ -2,12 +2,13 @@
 
 A k-means tree of bounded size is fitted on a sample, and every row is filed under its leaf. Queries visit
 leaves best bin first. How many they visit is widened until a sample of them finds enough of its true
-neighbours. Rows and queries then meet leaf by leaf in blocks of bounded size, so a crowded leaf is
-many blocks in many tasks.
+neighbours. Rows and queries then meet in blocks of bounded size: a crowded leaf is many blocks in many
+tasks, while small neighbouring leaves share a cell, to which a query is sent only once.
 """
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import sql_array
 from foldwise.functions.randomness import shuffle_key, uniform
-from foldwise.llm.batches import map_batches
+from foldwise.llm.batches import map_batches, offsets_of, owners_of
 from foldwise.llm.kmeans_tree import KMeansTree, squared_distances
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import top_rows
@@ -27,7 +29,7 @@ from foldwise.storage import store
 
 log = logging.getLogger(__name__)
 
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 1024
 # A task merges its candidates when it holds this many, and hands them on if that does not halve them.
 _PENDING_CANDIDATES = 1 << 19
 _MATCHES = "query_id long, vec_id long, score double, leaf int"
@@ -41,6 +43,9 @@ class Vectors(NamedTuple):
     def of(cls, ids: pa.Array, vectors: pa.Array) -> "Vectors":
         return cls(ids.to_numpy(), vectors.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1))
 
+    def take(self, rows: np.ndarray) -> "Vectors":
+        return Vectors(self.ids[rows], self.matrix[rows])
+
 
 class Calibration(NamedTuple):
     visits: int
@@ -49,11 +54,11 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """The stored ``rows`` (``vec_id, vector, leaf``), their tree, and how many of them each leaf has."""
+    """The stored ``rows`` (``vec_id, vector, leaf``), their tree, and how many of them are filed under each node."""
 
     rows: DataFrame
     tree: KMeansTree
-    leaf_sizes: dict[int, int]
+    leaf_sizes: list[int]
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, max_queries: int, seed: int) -> Calibration:
         """Widen the leaf visits until a sample of ``queries`` finds ``recall`` of its ``k`` true neighbours."""
@@ -71,11 +76,13 @@ class TreeIndex:
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The ``k`` nearest rows in each query's first ``visits`` leaves, or in more if those hold too few rows."""
-        tree, leaf_sizes = self.tree, self.leaf_sizes
-        route = F.arrow_udf(lambda vectors: _route(vectors, tree, leaf_sizes, k, visits), "array<int>")
-        routes = store(queries.withColumn("leaves", route("vector")))
-        visitors = routes.select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-        meetings = attach(_blocks(self.rows, "rows"), _blocks(visitors, "queries"), "leaf", "inner")
+        tree, sizes = self.tree, self.leaf_sizes
+        cells = (offsets_of(sizes)[:-1] // _BLOCK_ROWS).tolist()
+        route = F.arrow_udf(lambda vectors: _route(vectors, tree, sizes, cells, k, visits), "map<int, array<int>>")
+        routes = store(queries.withColumn("route", route("vector")))
+        visitors = routes.select("vec_id", "vector", F.explode("route").alias("cell", "leaves"))
+        rows = self.rows.withColumn("cell", F.get(F.expr(sql_array(map(str, cells))), "leaf"))
+        meetings = attach(_blocks(rows, "rows"), _blocks(visitors, "queries"), "cell", "inner")
         return _nearest(map_batches(meetings, partial(_scan_blocks, k=k), _MATCHES), k)
 
 
@@ -112,7 +119,7 @@ def nearest_neighbours(
     else:
         index = build_index(rows.where(usual), n_rows, branching, leaf_size, max_sample, seed)
         calibration = index.calibrate(queries, k, recall, max_calibration_queries, seed)
-        log.info("%d of %d leaves give a recall of %.3f", calibration.visits, len(index.leaf_sizes), calibration.recall)
+        log.info("Visiting %d leaves gives a recall of %.3f", *calibration)
         found = index.search(queries, k, calibration.visits)
     return found.select("query_id", "rank", "vec_id", "score").withColumns(
         {"leaf_visits": F.lit(calibration.visits), "calibrated_recall": F.lit(calibration.recall)}
@@ -125,7 +132,8 @@ def build_index(rows: DataFrame, n_rows: int, branching: int, leaf_size: int, ma
     tree = KMeansTree.fit(sample.matrix, branching, max(8.0, leaf_size * len(sample.ids) / n_rows), seed)
     leaf = F.arrow_udf(lambda ids, vectors: pa.array(tree.leaves_of(Vectors.of(ids, vectors).matrix)), "int")
     filed = store(rows.withColumn("leaf", leaf("vec_id", "vector")))
-    return TreeIndex(filed, tree, dict(filed.groupBy("leaf").count().collect()))
+    sizes = dict(filed.groupBy("leaf").count().collect())
+    return TreeIndex(filed, tree, [sizes.get(node, 0) for node in range(len(tree.children))])
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -148,29 +156,31 @@ def _sample(rows: DataFrame, limit: int, seed: str, n_rows: int = 0) -> Vectors:
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Each leaf's rows in arrays of about ``_BLOCK_ROWS``. The broadcast has a row per leaf."""
-    parts = rows.groupBy("leaf").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts"))
+    """Each cell's rows in arrays of about ``_BLOCK_ROWS``. The broadcast has at most a row per leaf."""
+    parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts"))
     part = F.pmod(shuffle_key(["vec_id", "vector"], "block"), "parts")
-    grouped = rows.join(F.broadcast(parts), "leaf").groupBy("leaf", part.alias("part"))
-    return grouped.agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)).drop("part")
+    grouped = rows.join(F.broadcast(parts), "cell").groupBy("cell", part.alias("part"))
+    return grouped.agg(F.collect_list(F.struct(*rows.drop("cell").columns)).alias(name)).drop("part")
 
 
 def _nearest(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, ["score", "vec_id"], k, "query_id").withColumnRenamed("place", "rank")
 
 
-def _route(vectors: pa.Array, tree: KMeansTree, leaf_sizes: dict[int, int], k: int, visits: int) -> pa.Array:
-    def leaves(query: np.ndarray) -> np.ndarray:
-        visited, seen = [], 0
-        for leaf in tree.best_bins(query):
-            visited.append(leaf)
-            seen += leaf_sizes.get(leaf, 0)
-            if len(visited) >= visits and seen > k:
+def _route(vectors: pa.Array, tree: KMeansTree, sizes: list[int], cells: list[int], k: int, visits: int) -> pa.Array:
+    """For each query, the leaves that it visits in each cell."""
+
+    def route(query: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        visited, seen = defaultdict(list), 0
+        for turn, leaf in enumerate(tree.best_bins(query), start=1):
+            visited[cells[leaf]].append(leaf)
+            seen += sizes[leaf]
+            if turn >= visits and seen > k:
                 break
-        return np.array(visited, np.int32)
+        return [(cell, np.array(leaves, np.int32)) for cell, leaves in visited.items()]
 
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return pa.array([leaves(query) for query in matrix], pa.list_(pa.int32()))
+    return pa.array([route(query) for query in matrix], pa.map_(pa.int32(), pa.list_(pa.int32())))
 
 
 def _scan_all(batches: Iterator[pa.RecordBatch], probes: Vectors, k: int) -> Iterator[dict]:
@@ -180,12 +190,17 @@ def _scan_all(batches: Iterator[pa.RecordBatch], probes: Vectors, k: int) -> Ite
 
 
 def _scan_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[dict]:
-    found = (
-        _compare(Vectors.of(*queries.values.flatten()), Vectors.of(*rows.values.flatten()), leaf.as_py(), k)
-        for batch in batches
-        for leaf, rows, queries in zip(batch["leaf"], batch["rows"], batch["queries"])
-    )
-    return _merged(found, k)
+    pairs = (pair for batch in batches for pair in zip(batch["rows"], batch["queries"]))
+    return _merged((found for rows, queries in pairs for found in _visit(rows.values, queries.values, k)), k)
+
+
+def _visit(row_block: pa.StructArray, query_block: pa.StructArray, k: int) -> Iterator[dict]:
+    """Compare the rows of each leaf in a block with the queries that visit it."""
+    (*row_fields, row_leaves), (*query_fields, routes) = row_block.flatten(), query_block.flatten()
+    rows, queries, homes = Vectors.of(*row_fields), Vectors.of(*query_fields), row_leaves.to_numpy()
+    visitor, visited = owners_of(offsets_of(routes.value_lengths().to_numpy())), routes.flatten().to_numpy()
+    for leaf in np.intersect1d(homes, visited):
+        yield _compare(queries.take(visitor[visited == leaf]), rows.take(homes == leaf), leaf, k)
 
 
 def _compare(queries: Vectors, rows: Vectors, leaves: np.ndarray | int, k: int) -> dict:
