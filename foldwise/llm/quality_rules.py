@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.randomness import shuffle_key
+from foldwise.functions.randomness import shuffle_key, uniform
 from foldwise.llm.batches import annotate, offsets_of, ranges, run_sums
 from foldwise.llm.line_crf import LineCrf
 from foldwise.llm.line_features import FEATURES, profile_texts
@@ -84,7 +84,10 @@ def train_labeller(docs: DataFrame, labels: DataFrame, max_documents: int = 1500
         .agg(F.avg("quality").alias("quality"))
         .where(F.col("quality").isin(0, 1))
     )
-    sample = top_rows(judged, [shuffle_key("doc_id", seed)], max_documents // 2, "quality")
+    # Most labels are ruled out by their draw alone, so the two sorts do not grow with the table.
+    draw, sizes = uniform("doc_id", seed), F.broadcast(judged.groupBy("quality").count())
+    likely = judged.join(sizes, "quality").where(draw * F.col("count") < max_documents + 100).drop("count")
+    sample = top_rows(likely, [draw, "doc_id"], max_documents // 2, "quality")
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     runs = annotate(texts, _training_run, "run array<double>").where(F.size("run") > 0)
     table = runs.orderBy(shuffle_key("doc_id", f"{seed}/splice"), "run").select("run", "quality").limit(max_documents)
