@@ -243,7 +243,7 @@ def test_listing_interest_never_sees_holdout_classes(spark, holdout_of, medium_d
 
 
 def test_listing_stack_restarts_from_its_first_level(run, holdout_of, features_dir, tmp_path):
-    options = {"features_dir": features_dir, "base": brief(listings.INTEREST_MODEL, rounds=1)}
+    options = {"features_dir": features_dir, "base": brief(stacks.BASE_MODEL, rounds=1)}
     rows = holdout_of(stacks.listing_interest_stacking, LISTINGS, final=brief(stacks.FINAL_MODEL, rounds=8), **options)
     assert np.allclose(np.stack(rows.base).reshape(-1, 6, 3).sum(axis=2), 1)
     assert_beats_class_shares(rows[CLASSES], rows.label)
