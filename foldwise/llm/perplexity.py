@@ -10,14 +10,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.randomness import uniform
 from foldwise.llm.batches import map_batches, offsets_of, owners_of, whole_text
 from foldwise.llm.kneser_ney import LanguageModel
 from foldwise.llm.ngrams import NGrams, language_key, ngram_slices
@@ -32,7 +33,7 @@ _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (20, 26, 32, 38)
 # Weights are summed as multiples of this, so that no order of addition can change a score or break a tie.
 _UNIT = 2.0**-30
-_REQUESTS = "doc_id long, lang string, digest long, shard int, keys array<long>, sum long, tokens long, rows long"
+_REQUESTS = "doc_id long, lang string, digest long, shard int, keys binary, sum long, tokens long, rows long"
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,8 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = 1
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions() // 4)
     copies = max(1, tasks // shards)
 
-    hot = weights.orderBy(F.desc("count"), "key").limit(hot_ngrams).toArrow()
-    ask = partial(
-        _requests,
-        order=model.order,
-        shards=shards,
-        hot=_Weights.of(hot["key"].to_numpy(), hot["weight"].to_numpy()),
-        bloom=_bloom_filter(weights),
-    )
+    hot, bloom = _most_frequent(weights, hot_ngrams), _bloom_filter(weights)
+    ask = partial(_requests, order=model.order, shards=shards, hot=hot, bloom=bloom)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("lang").cast("string").alias("lang"),
@@ -77,12 +72,12 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = 1
         language_key().alias("language"),
     )
     requests = map_batches(texts, ask, _REQUESTS).withColumn("copy", F.pmod(F.hash("doc_id", "digest"), F.lit(copies)))
-    shard_rows = weights.select("key", "weight", F.pmod("key", F.lit(shards)).cast("int").alias("shard"))
+    shard_rows = map_batches(weights.drop("count"), partial(_shard_parts, shards=shards), "shard int, ngrams binary")
     shard_rows = shard_rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     joined = (
         requests.unionByName(shard_rows, allowMissingColumns=True)
         .repartitionById(shards * copies, F.col("shard") * copies + F.col("copy"))
-        .sortWithinPartitions(F.isnull("key"))
+        .sortWithinPartitions(F.isnull("ngrams"))
     )
     answers = map_batches(joined, _answers, "doc_id long, lang string, digest long, sum long, tokens long, rows long")
     with releasing_shuffles(spark):
@@ -105,6 +100,20 @@ def threshold_by_language(scored: DataFrame, keep_quantile: float = 0.9) -> Data
     return marked.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
 
+def _most_frequent(weights: DataFrame, limit: int) -> _Weights:
+    """At most ``limit`` n-grams, by falling count. The cut is read from a histogram, so the model is not sorted."""
+    histogram = weights.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(limit + 1)
+    room = limit
+    for count, n_ngrams in histogram:
+        if n_ngrams > room:
+            tie_break = uniform("key", "hot") * n_ngrams < room
+            weights = weights.where((F.col("count") > count) | ((F.col("count") == count) & tie_break))
+            break
+        room -= n_ngrams
+    table = weights.toArrow()
+    return _Weights.of(table["key"].to_numpy()[:limit], table["weight"].to_numpy()[:limit])
+
+
 def _bloom_filter(weights: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     word = F.col("key").bitwiseAND(_FILTER_WORDS - 1).alias("word")
@@ -137,7 +146,7 @@ def _requests(
         starts = np.append(np.searchsorted(cells[by_cell], rows), len(cells))
         yield {name: texts[name].take(text) for name in ("doc_id", "lang", "digest")} | {
             "shard": shard,
-            "keys": pa.ListArray.from_arrays(starts, cold_keys[by_cell]),
+            "keys": _packed(cold_keys[by_cell], starts),
             "sum": sums[text] * is_home,
             "tokens": (np.bincount(grams.text) - 1)[text] * is_home,
             "rows": is_home.astype(np.int64),
@@ -160,22 +169,35 @@ def _resolve_locally(
     return sums, np.concatenate(cold_text), np.concatenate(cold_keys)
 
 
+def _shard_parts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[dict]:
+    """Per batch and shard, one row with its keys and weights in turn."""
+    for batch in batches:
+        pairs = np.column_stack([batch["key"].to_numpy(), batch["weight"].to_numpy()])
+        pairs = pairs[np.argsort(pairs[:, 0] % shards)]
+        present, sizes = np.unique(pairs[:, 0] % shards, return_counts=True)
+        yield {"shard": present, "ngrams": _packed(pairs.ravel(), offsets_of(2 * sizes))}
+
+
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Load the shard's n-grams, which are sorted first, and stream the documents' requests past them."""
-    parts = (part for batch in batches for part in _split_at_requests(batch) if len(part))
-    shard = _Weights.of(np.zeros(0, np.int64), np.zeros(0, np.int64))
-    for is_model, group in groupby(parts, lambda part: not part["key"].null_count):
-        if is_model:
-            loaded = [(np.array(part["key"]), np.array(part["weight"])) for part in group]
-            shard = _Weights.of(*map(np.concatenate, zip(*loaded)))
-            continue
-        for requests in group:
-            sums = requests["sum"].to_numpy().copy()
-            found = shard.keys.get_indexer(requests["keys"].flatten().to_numpy())
-            np.add.at(sums, owners_of(offsets_of(requests["keys"].value_lengths().to_numpy())), shard.values[found])
+    loaded, shard = [], None
+    for batch in batches:
+        n_model_rows = len(batch) - batch["ngrams"].null_count
+        loaded.append(_unpacked(batch["ngrams"][:n_model_rows]))
+        if len(requests := batch[n_model_rows:]):
+            shard = shard or _Weights.of(*np.concatenate(loaded).reshape(-1, 2).T.copy())
+            loaded.clear()
+            found = shard.keys.get_indexer(_unpacked(requests["keys"]))
+            sums, n_keys = requests["sum"].to_numpy().copy(), pc.binary_length(requests["keys"]).to_numpy() // 8
+            np.add.at(sums, owners_of(offsets_of(n_keys)), shard.values[found])
             yield {name: requests[name] for name in ("doc_id", "lang", "digest", "tokens", "rows")} | {"sum": sums}
 
 
-def _split_at_requests(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    n_model_rows = len(batch) - batch["key"].null_count
-    return batch[:n_model_rows], batch[n_model_rows:]
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of longs as binary values, which Spark moves whole and not element by element."""
+    buffers = [None, pa.py_buffer(8 * offsets.astype(np.int64)), pa.py_buffer(numbers.astype("<i8"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), "<i8")
