@@ -92,6 +92,7 @@ def annotate(
     @F.arrow_udf(struct)
     def described(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(describe(texts[part]), schema=layout) for part in text_slices(texts, slice_bytes)]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # A generator keeps later filters from being pushed below the call, which would repeat it.
@@ -105,4 +106,15 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns by name."""
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
-    return df.mapInArrow(lambda batches: (pa.record_batch(out, schema=layout) for out in transform(batches)), struct)
+
+    def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in transform(batches):
+            yield pa.record_batch(columns, schema=layout)
+            _release_memory()
+
+    return df.mapInArrow(transformed, struct)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, so what Arrow's allocator holds on to would add to every later stage's memory."""
+    pa.default_memory_pool().release_unused()
