@@ -57,14 +57,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     A row with a null id stays only if its component has no other. Of rows with equal id and text, one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    keepers = grouped.where("document = first").select(F.col("first").alias("__document"))
-    copy = F.row_number().over(Window.partitionBy("__document").orderBy("__rest"))
+    # As a text, the key lets the join and the window share one shuffle; a struct would be cast in between.
+    keepers = grouped.where("document = first").select(F.to_json("first").alias("__document"))
+    keyed = {"__document": F.to_json(_identity()), "__rest": F.to_json(F.struct("*").dropFields("text"))}
     return (
-        docs.withColumns({"__document": _identity(), "__rest": F.to_json(F.struct("*").dropFields("text"))})
+        docs.withColumns(keyed)
         .join(keepers, "__document", "left_semi")
-        .withColumn("__copy", copy)
+        .withColumn("__copy", F.row_number().over(Window.partitionBy("__document").orderBy("__rest")))
         .where("__copy = 1")
-        .drop("__document", "__rest", "__copy")
+        .drop("__copy", *keyed)
     )
 
 

@@ -12,7 +12,7 @@ from foldwise.llm.byte_index import close_links
 from foldwise.llm.components import connected_components
 from foldwise.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, words
-from tests.support import plans_that_scale, read_rows, values
+from tests.support import plan_of, plans_that_scale, read_rows, settings, values
 
 
 def bit_by_bit(text: str | None) -> int:
@@ -77,7 +77,10 @@ def test_odd_rows(odd_docs):
 def test_one_of_a_large_group_of_copies_stays(spark):
     original = prose(0, 3000)
     texts = [prose(1, 200), *[original.upper()] * 150, *[f"{original} {n}" for n in range(150)], prose(2, 200)]
-    assert values(drop_near_duplicates(documents(spark, document_rows(texts))), "doc_id") == [0, 1, 301]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, document_rows(texts)))
+        assert plan_of(kept).count("Exchange hashpartitioning(__document") == 2
+    assert values(kept, "doc_id") == [0, 1, 301]
 
 
 def test_empty_table(no_docs):
