@@ -1,13 +1,12 @@
 """Mixing sources to target weights, by apportioning blocks of equally many words.
 
-Documents are dealt to shards by a seeded hash, so a large source is spread over all of them. The mix's
-blocks are apportioned to the sources by their targets, and each source's blocks to the shards by what
-it has there. In a shard, a source's documents form a ring of words in seeded order, and its quota is
-read off as consecutive blocks from a seeded first one. No word is thus repeated before all have been
-taken, and at most two documents of a ring are cut. Every step is a DataFrame operation.
+Each source's documents are dealt by a seeded hash to shards of about equal size, so a large source simply
+has more shards. The mix's blocks are apportioned to the sources by their targets, and each source's blocks
+to its shards by their words. A shard's documents form a ring of words in seeded order, and its quota is
+read off as consecutive blocks from a seeded first one. No word of a shard is thus repeated before all have
+been taken, and at most two of its documents are cut. Every step is a DataFrame operation.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,14 +50,14 @@ def mix_sources(
     volume: float = 1.0,
     max_epochs: int = 2,
     block_words: int = 2048,
-    shard_documents: int = 1024,
+    shard_documents: int = 128,
     seed: Seed = 0,
 ) -> DataFrame:
     """Plan a mix of ``volume`` times the corpus's words from ``doc_id, text, source``. Every row stays and gets:
 
     - ``size``, its words, and its source's ``source_size`` and ``target``. Targets follow the weights but
       stop at ``max_epochs`` times the source's size; the excess goes to the other sources.
-    - its ``shard``, and the ``quota`` of blocks that its source has there.
+    - its ``shard``, numbered within the source, and that shard's ``quota`` of blocks.
     - ``spans``, the word ranges that the mix takes of it, their total ``taken``, and ``copies``, which
       rounds that to whole documents.
 
@@ -67,18 +66,19 @@ def mix_sources(
     """
     if volume < 0 or min(max_epochs, block_words, shard_documents) < 1:
         raise ValueError("The volume cannot be negative, and epochs, block size and shard size start at 1.")
-    shards = max(1, math.ceil(docs.count() / shard_documents))
+    keyed = docs.drop(*_RESULTS, "__ring", "__shards").withColumn("__source", _source_key())
+    shards = store(keyed.groupBy("__source").agg(F.ceil(F.count("*") / shard_documents).alias("__shards")))
     dealt = (
-        docs.drop(*_RESULTS, "__ring")
-        .withColumns({"size": word_count(), "__source": _source_key(), "__tie": F.xxhash64("text")})
-        .withColumn("shard", F.pmod(shuffle_key(["doc_id", "size"], f"{seed}/shard"), F.lit(shards)))
+        attach(keyed, shards, "__source")
+        .withColumns({"size": word_count(), "__tie": F.xxhash64("text")})
+        .withColumn("shard", F.pmod(shuffle_key(["doc_id", "__tie"], f"{seed}/shard"), "__shards"))
     )
     rings = store(dealt.groupBy("source", "__source", "shard").agg(F.sum("size").alias("__ring")))
     sources, words = _targets(rings, weigh, volume, max_epochs)
     block = max(1, min(block_words, int(words // MIN_BLOCKS)))
     quotas = _quotas(rings, sources, round(words / block))
 
-    order = Window.partitionBy("__source", "shard").orderBy(shuffle_key("doc_id", f"{seed}/order"), "size", "__tie")
+    order = Window.partitionBy("__source", "shard").orderBy(shuffle_key("doc_id", f"{seed}/order"), "__tie")
     first_block = F.pmod(shuffle_key(["__source", "shard"], f"{seed}/block"), F.expr(f"__ring div {block}") + 1)
     stretch = {
         "__at": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
@@ -91,7 +91,7 @@ def mix_sources(
         .withColumn("spans", _spans(max_epochs))
         .withColumn("taken", F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start))
         .withColumn("copies", F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int"))
-        .drop("__source", "__tie", "__ring", *stretch)
+        .drop("__source", "__shards", "__tie", "__ring", *stretch)
     )
 
 

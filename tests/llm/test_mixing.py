@@ -10,7 +10,7 @@ from foldwise.llm import jobs
 from foldwise.llm.apportionment import capped_share, sainte_lague
 from foldwise.llm.mixing import cycling_weights, mix_sources, named_weights, repeat_documents
 from tests.llm.corpus import ODD_ROWS, documents, words
-from tests.support import plans_that_scale, values
+from tests.support import plan_of, plans_that_scale, values
 
 
 def seat_by_seat(votes: list[int], house_size: int) -> list[int]:
@@ -69,12 +69,12 @@ def test_a_hot_source_is_spread_and_only_the_seed_changes_the_choice(spark):
 
     def plan(partitions: int, seed: int):
         docs = documents(spark, rows).repartition(partitions)
-        return mix_sources(docs, weigh, volume=0.75, shard_documents=100, seed=seed)
+        return mix_sources(docs, weigh, volume=0.75, shard_documents=50, seed=seed)
 
     first = plan(2, 0)
     assert values(first, "taken") == values(plan(5, 0), "taken") != values(plan(2, 1), "taken")
     mix = first.toPandas()
-    assert mix[mix.source == "hot"].shard.nunique() == 6
+    assert mix.groupby("source").shard.nunique().to_dict() == {"hot": 6, "s0": 2, "s2": 2, "s4": 2}
     assert mix[mix.source == "s4"].taken.sum() == 0
     assert mix[mix.taken % mix["size"] > 0].groupby(["source", "shard"]).size().max() <= 2
     assert Counter(values(repeat_documents(first), "doc_id")) == +Counter(dict(zip(mix.doc_id, mix.copies)))
@@ -92,4 +92,4 @@ def test_the_job_meets_its_targets_without_python(spark, medium_data):
     sources = mix.groupby("source").agg({"taken": "sum", "target": "first"})
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert list(sources.taken) == pytest.approx(list(sources.target), rel=1e-3)
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(result)
