@@ -23,8 +23,8 @@ from foldwise.operators.joins import attach
 from foldwise.operators.ordering import with_row_number
 from foldwise.storage import store
 
-# Each distinct word of a slice is encoded once, so large slices save work.
-_SLICE_BYTES = 16 << 20
+# Each distinct word of a slice is encoded once, so large slices save work; they need ten times their size in memory.
+_SLICE_BYTES = 8 << 20
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACEMENT = ("pool", "pool_sequences", "pool_bound", "sequence_id", "offset")
 # A sequence's id is its pool's number, followed by this many bits for its number in the pool.
