@@ -1,20 +1,18 @@
 """Unwrapping nested encodings, while keeping track of where each decoded character came from."""
 
 import binascii
-import bz2
 import hashlib
 import html
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
-import zstandard
+from foldwise.llm.compression import decompressed, format_of, inflated
 
 Span = tuple[int, int]
 
@@ -41,23 +39,8 @@ _UNESCAPE: dict[str, Callable[[str], str]] = {
 # Standard or URL-safe base64, long enough to hold a secret. A run of 60 or more may go on in the next line.
 _BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
 _URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
-
-
-class _ZstdFrame:
-    """Zstandard with the interface of the standard library's decompressors."""
-
-    def decompress(self, content: bytes, limit: int) -> bytes:
-        return zstandard.ZstdDecompressor().stream_reader(content).read(limit)
-
-
-# Compressed formats by name, with the bytes that they start with.
-_COMPRESSED = {
-    "gzip": ((b"\x1f\x8b",), lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
-    "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
-    "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
-    "xz": ((b"\xfd7zXZ\x00",), lzma.LZMADecompressor),
-    "zstd": ((b"\x28\xb5\x2f\xfd",), _ZstdFrame),
-}
+# A value in a URL, long enough to hold a compressed secret.
+_URL_VALUE = re.compile(r"[\w%.~+/-]{16,}", re.ASCII)
 
 
 class Stretch(NamedTuple):
@@ -125,14 +108,22 @@ def _inner_layers(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
         fits = len(text) <= room()
         return Layer(text if fits else "", layer, encodings, (Stretch(0, *span, literal=False),), opaque=not fits)
 
+    def from_bytes(content: bytes, encodings: tuple[str, ...], span: Span) -> Layer:
+        content, formats = decompressed(content, room() + 1)
+        text = content.decode("latin-1") if len(content) > room() else _as_text(content)
+        return whole(text, (*encodings, *formats), span)
+
     for span in _escaped_passages(layer.text):
         inner = _unescaped(layer, *span)
         yield inner if len(inner.text) <= room() else whole(inner.text, inner.encodings, span)
+        for value in _URL_VALUE.finditer(layer.text, *span):
+            for content in _compressed_readings(value[0]):
+                yield from_bytes(content, ("url",), value.span())
     for run in _BASE64.finditer(layer.text):
         for content in _base64_readings(run[0]):
-            content, formats = _decompressed(content, room() + 1)
-            text = content.decode("latin-1") if len(content) > room() else _as_text(content)
-            yield whole(text, ("base64", *formats), run.span())
+            yield from_bytes(content, ("base64",), run.span())
+            if plain := inflated(content, room() + 1):
+                yield from_bytes(plain, ("base64", "deflate"), run.span())
 
 
 def _escaped_passages(text: str) -> Iterator[Span]:
@@ -170,19 +161,10 @@ def _base64_readings(run: str) -> Iterator[bytes]:
         yield binascii.a2b_base64(usable + "==")
 
 
-def _decompressed(content: bytes, limit: int) -> tuple[bytes, list[str]]:
-    """Undo directly nested compression, giving at most ``limit`` bytes. Damaged data is left as it is."""
-    formats, seen = [], set()
-    while name := next((name for name, (magic, _) in _COMPRESSED.items() if content.startswith(magic)), None):
-        if len(content) >= limit or (digest := hashlib.sha256(content).digest()) in seen:
-            break
-        seen.add(digest)
-        try:
-            content = _COMPRESSED[name][1]().decompress(content, limit)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            break
-        formats.append(name)
-    return content, formats
+def _compressed_readings(value: str) -> Iterator[bytes]:
+    """The bytes of a URL value if they are compressed, with ``+`` read both as itself and as a space."""
+    spellings = dict.fromkeys([value, value.replace("+", " ")]) if "%" in value else ()
+    return filter(format_of, map(unquote_to_bytes, spellings))
 
 
 def _as_text(content: bytes) -> str:

@@ -73,9 +73,9 @@ def find_secrets(text: str, rules: Sequence[Rule] = RULES) -> list[Finding]:
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``secrets``: the findings in each whole ``text``, with spans in its code points.
 
-    URL and Unicode escapes, character references, look-alike letters, base64 and the compression inside
-    it are undone in any nesting. A finding without ``encodings`` is in the plain text. One under escapes
-    has the exact span of its characters, one under base64 that of the whole encoded run.
+    URL and Unicode escapes, character references, look-alike letters, base64 and compression are undone in
+    any nesting. A finding without ``encodings`` is in the plain text. One under escapes has the exact span
+    of its characters, one under base64 or compression that of the whole encoded run.
 
     Null and empty texts have no findings. Every row is scanned on its own, and nothing is shuffled.
     """

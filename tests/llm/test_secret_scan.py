@@ -6,7 +6,9 @@ import gzip
 import hashlib
 import lzma
 import zlib
+from functools import partial
 from itertools import product
+from urllib.parse import quote, quote_plus
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +18,11 @@ from hypothesis import strategies as st
 
 from foldwise.llm import decoding, jobs
 from foldwise.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
-from tests.llm.corpus import ODD_ROWS, document_rows, documents, statement
+from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, statement
 from tests.support import assert_same_rows, database, values
 
 KEY = "AKIA" + "MADEUP00" * 2
+COMPRESSORS = [partial(gzip.compress, mtime=0), zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
 
 
 def packed(compress):
@@ -37,6 +40,7 @@ WRAPPERS = {
 OTHER_WRAPPERS = {
     "invisible": "\N{ZERO WIDTH SPACE}".join,
     "base64 zlib": packed(zlib.compress),
+    "base64 deflate": packed(lambda content: zlib.compress(content, wbits=-zlib.MAX_WBITS)),
     "base64 bzip2": packed(bz2.compress),
     "base64 xz": packed(lzma.compress),
     "base64 zstd gzip": packed(lambda content: zstandard.compress(gzip.compress(content))),
@@ -82,6 +86,29 @@ def test_partial_escapes_wrapped_lines_and_prefixes():
     assert spans("%" + "25" * 300 + "41" + KEY[1:]) == [("access", 0, 622), ("hex", 1, 603)]
 
 
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_every_member_of_a_compressed_stream_is_read(compress):
+    members = [compress(part.encode()) for part in ("harmless ", KEY[:9], KEY[9:])]
+    for content in (b"".join(members), members[0] + KEY.encode()):
+        hidden = base64.b64encode(content).decode()
+        assert spans(hidden) == [("access", 0, len(hidden))]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress])
+def test_a_damaged_checksum_hides_nothing(compress):
+    # The last bytes are corrupted on purpose for this test.
+    hidden = base64.b64encode(compress(f"{KEY} {KEY}".encode())[:-4] + b"oops").decode()
+    assert spans(hidden) == [("access", 0, len(hidden))]
+
+
+@pytest.mark.parametrize("escape", [quote, quote_plus, lambda content: "".join(f"%{byte:02x}" for byte in content)])
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_compressed_bytes_in_a_url(compress, escape):
+    for seed in range(10):
+        hidden = escape(compress(f"{prose(seed, 40)} {KEY} {KEY}".encode()))
+        assert spans(f"see a.example/?q=a%20b&state={hidden}&page=2") == [("access", 29, 29 + len(hidden))]
+
+
 def test_a_compression_bomb_is_reported_instead_of_unpacked():
     bomb = packed(lambda content: gzip.compress(gzip.compress(content)))(" " * 40_000_000)
     assert spans(f"{KEY} {bomb}") == [("access", 0, 20), ("opaque", 21, 21 + len(bomb))]
