@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.batches import annotate
 from foldwise.llm.byte_index import close_links
 from foldwise.llm.components import connected_components
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, attach_salted
 from foldwise.storage import store
 
 HASH_SEED = 42
@@ -85,8 +85,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     texts = docs.select(_identity().alias("document"), "text")
     hashed = store(annotate(texts, partial(_fingerprints, shingle_words=shingle_words), "bits long").drop("text"))
     # Copies collapse here, so the search never sees how many documents share a fingerprint.
-    distinct = store(hashed.groupBy("bits").agg(F.min("document").alias("first")))
+    distinct = store(hashed.groupBy("bits").agg(F.min("document").alias("first"), F.count("*").alias("copies")))
     roots = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "bits")
     rooted = attach(distinct, roots, "bits").withColumn("root", F.coalesce("root", "bits"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return attach(hashed, attach(rooted.drop("first"), firsts, "root"), "bits")
+    firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("members")))
+    # One component may have most fingerprints, and one fingerprint most documents.
+    labelled = store(attach_salted(rooted.drop("first"), firsts, "root", rows="members", salt="bits"))
+    return attach_salted(hashed, labelled.select("bits", "first", "copies"), "bits", rows="copies", salt="document")

@@ -12,7 +12,7 @@ from foldwise.llm.byte_index import close_links
 from foldwise.llm.components import connected_components
 from foldwise.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, words
-from tests.support import plan_of, plans_that_scale, read_rows, settings, values
+from tests.support import plan_of, plans_that_scale, read_rows, recorded, settings, values
 
 
 def bit_by_bit(text: str | None) -> int:
@@ -83,6 +83,17 @@ def test_one_of_a_large_group_of_copies_stays(spark):
     assert values(kept, "doc_id") == [0, 1, 301]
 
 
+def test_no_task_gets_a_large_group_of_copies_whole(spark):
+    docs = spark.range(0, 9000, numPartitions=4).selectExpr("id doc_id", "md5(string(IF(id % 3 = 0, 0, id))) text")
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, no_help):
+        groups = near_duplicate_groups(docs)
+        with recorded(spark, "SparkListenerTaskEnd") as tasks:
+            components = Counter(row.component_id for row in groups.collect())
+    assert (components[0], len(components)) == (3000, 6001)
+    assert max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 9000 / 4
+
+
 def test_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty() and drop_near_duplicates(no_docs).isEmpty()
 
