@@ -1,5 +1,6 @@
 """Every model job, end to end: it scores the right rows, exports them, and beats a baseline on held-out labels."""
 
+import datetime as dt
 from dataclasses import replace
 
 import numpy as np
@@ -365,6 +366,23 @@ def test_unheld_products(run, last_two_months):
     assert first_choice_hit_rate(rows) > 2 / 24
 
 
+def test_unheld_products_tell_months_of_seniority_within_a_year_apart(spark, tmp_path):
+    product_at = {"2": "ind_viv_fin_ult1", "9": "ind_recibo_ult1"}
+    seniorities = [*product_at] * 3 * recommendations.OWNERSHIP_MODEL.min_leaf
+    history = [
+        {"ncodpers": customer, "fecha_dato": dt.date(2016, 3, 28), "antiguedad": months, product_at[months]: 1}
+        for customer, months in enumerate(seniorities, start=len(product_at))
+    ]
+    newcomers = [
+        {"ncodpers": customer, "fecha_dato": dt.date(2016, 6, 28), "antiguedad": months}
+        for customer, months in enumerate(product_at)
+    ]
+    data = write_rows(tmp_path, "bank_snapshots", history + newcomers)
+    stump = replace(recommendations.OWNERSHIP_MODEL, trees=1, depth=1, column_share=1.0)
+    ranked = recommendations.unheld_product_recommendation(spark, data, forest=stump).orderBy("ncodpers")
+    assert [row.products[0] for row in ranked.collect()] == list(product_at.values())
+
+
 def test_digits_are_told_by_their_brightest_pixel(spark, table, tmp_path):
     dice = np.random.default_rng(0)
     digits = dice.integers(0, 10, 200)
