@@ -15,10 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            # The tests run thousands of short queries, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            # Keep the optimising compiler on: without it, MLlib's vectorised algebra is many times slower.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Small tables stay split over several tasks, as large ones would be.
