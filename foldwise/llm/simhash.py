@@ -1,5 +1,6 @@
 """Near-duplicate documents, found by the SimHash of their word shingles (Charikar, 2002)."""
 
+import math
 from functools import partial
 from itertools import islice, repeat
 
@@ -17,6 +18,7 @@ from foldwise.storage import store
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_REPEATS_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -44,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Rows with the same id are not linked by that alone; a component of null ids only has a null id.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select(
+    return _repeated(grouped).select(
         F.col("document.doc_id").alias("doc_id"),
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),
@@ -55,20 +57,41 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row of each component of :func:`near_duplicate_groups`: that with the smallest ``doc_id``.
 
     A row with a null id stays only if its component has no other. Of rows with equal id and text, one stays.
+    Where those are more than a partition's share, each task reduces its own to one before they are shuffled.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # As a text, the key lets the join and the window share one shuffle; a struct would be cast in between.
-    keepers = grouped.where("document = first").select(F.to_json("first").alias("__document"))
-    keyed = {"__document": F.to_json(_identity()), "__rest": F.to_json(F.struct("*").dropFields("text"))}
+    verdicts = store(grouped.selectExpr("to_json(document) __document", "document = first kept", "repeats"))
+    rest = F.struct("*").dropFields("text")
+    keyed = docs.withColumns({"__document": F.to_json(_identity()), "__rest": F.to_json(rest)})
+
+    rows, most = verdicts.agg(F.zeroifnull(F.sum("repeats")), F.zeroifnull(F.max("repeats"))).first()
+    share = math.ceil(rows / partitions)
+    if most <= share:
+        return _one_row_each(keyed, verdicts)
+    # Fewer documents than there are partitions can exceed their share.
+    hot = F.broadcast(verdicts.where(F.col("repeats") > share))
+    return _one_row_each(keyed.join(hot, "__document", "left_anti"), verdicts).union(_one_row_each(keyed, hot))
+
+
+def _one_row_each(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The first row of every document that ``verdicts`` keeps."""
     return (
-        docs.withColumns(keyed)
-        .join(keepers, "__document", "left_semi")
+        keyed.join(verdicts.where("kept"), "__document", "left_semi")
         .withColumn("__copy", F.row_number().over(Window.partitionBy("__document").orderBy("__rest")))
         .where("__copy = 1")
-        .drop("__copy", *keyed)
+        .drop("__copy", "__document", "__rest")
     )
 
 
+def _repeated(grouped: DataFrame) -> DataFrame:
+    """Every row as often as it ``repeats``. Two steps keep the arrays small, however often that is."""
+    last = F.col("repeats") - 1
+    runs = grouped.withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_AT_ONCE))))
+    return runs.withColumn("row", F.explode(F.sequence("run", F.least(F.col("run") + _REPEATS_AT_ONCE - 1, last))))
+
+
 def _identity() -> Column:
     """Tells documents apart even if ids repeat, and sorts them by id with null last."""
     return F.expr("struct(isnull(doc_id) AS no_id, doc_id AS doc_id, xxhash64(text) AS digest)")
@@ -79,11 +102,13 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> dict:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``document``, its ``bits`` and the ``first`` document of its component."""
+    """Each distinct ``document``, how often it ``repeats``, its ``bits`` and the ``first`` of its component."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
     texts = docs.select(_identity().alias("document"), "text")
-    hashed = store(annotate(texts, partial(_fingerprints, shingle_words=shingle_words), "bits long").drop("text"))
+    hashed = annotate(texts, partial(_fingerprints, shingle_words=shingle_words), "bits long")
+    # Rows with equal id and text have nothing to be salted by, so they are counted before the first shuffle.
+    hashed = store(hashed.groupBy("document", "bits").agg(F.count("*").alias("repeats")))
     # Copies collapse here, so the search never sees how many documents share a fingerprint.
     distinct = store(hashed.groupBy("bits").agg(F.min("document").alias("first"), F.count("*").alias("copies")))
     roots = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "bits")

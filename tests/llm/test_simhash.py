@@ -94,6 +94,25 @@ def test_no_task_gets_a_large_group_of_copies_whole(spark):
     assert max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 9000 / 4
 
 
+@pytest.mark.parametrize("repeated_id", ["0L", "bigint(NULL)"])
+def test_no_task_gets_all_repeats_of_one_row(spark, repeated_id):
+    docs = spark.range(0, 9000, numPartitions=4).selectExpr(
+        f"IF(id % 3 = 0 AND id > 0, {repeated_id}, id) doc_id", "md5(string(IF(id % 3 = 0, 0, id))) text", "id n_chars"
+    )
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, no_help), recorded(spark, "SparkListenerTaskEnd") as tasks:
+        kept = drop_near_duplicates(docs).select("doc_id", "n_chars", "text").collect()
+    assert sorted(row[:2] for row in kept) == [(number, number) for number in range(9000) if number % 3 or not number]
+    finished = [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+    assert max(metrics["Shuffle Read Metrics"]["Total Records Read"] for metrics in finished) < 9000 / 4
+
+
+def test_every_repeat_of_a_row_is_reported(spark):
+    docs = spark.range(2**16 + 3).selectExpr("least(id, 1) doc_id", "'same' text")
+    counts = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    assert values(counts) == [(0, 0, 1), (1, 0, 2**16 + 2)]
+
+
 def test_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty() and drop_near_duplicates(no_docs).isEmpty()
 
