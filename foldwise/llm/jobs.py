@@ -32,12 +32,17 @@ RECORD_HEADER_BYTES = 8
 
 
 def perplexity_filter(
-    spark: SparkSession, data_dir: str, order: int = 3, keep_quantile: float = 0.9, max_training_bytes: int = 3_000_000
+    spark: SparkSession,
+    data_dir: str,
+    order: int = 3,
+    keep_quantile: float = 0.9,
+    max_training_bytes: int | None = 3_000_000,
 ) -> DataFrame:
     """Score every document with a Kneser-Ney model of its language, and keep those up to a quantile.
 
     The models learn from documents that are labelled good and not toxic: per language, a sample of
-    about ``max_training_bytes`` at most.
+    about ``max_training_bytes`` at most, or all of them if that is ``None``. Training shuffles some
+    fifty times the text that it learns from.
     """
     docs = read_table(spark, data_dir, "documents")
     sound = F.bool_and((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0))
