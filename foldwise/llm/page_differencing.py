@@ -3,29 +3,33 @@
 Pages that lie side by side in a site's URL order share a template. Their lines are aligned by longest
 common subsequence, and what a page shares with its partner is template, not article.
 
-Pages are sorted by host and path over many ranges, so a large host is spread over many tasks. Each range
-also gets the few pages beyond its ends, which makes the result independent of where ranges are cut.
+Pages are compared by their outlines, a hash and a length per line. These are sorted by host and path over
+many ranges, so a large host is spread over many tasks. Adjacent copies form a run, which takes one place
+among the partners of others however long it is. Each range also gets the first pages of the runs beyond
+its ends, which makes the result independent of where ranges are cut.
 """
 
 import math
-import re
-from bisect import bisect_left, bisect_right
+from array import array
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import chain, islice, repeat
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import accumulate, chain, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import map_batches, text_slices, whole_text
 from foldwise.llm.html_lines import FURNITURE, PROSE, UNMARKED, parse_page
-from foldwise.operators.ordering import with_row_number
+from foldwise.operators.joins import attach
+from foldwise.operators.ordering import top_rows, with_row_number
+from foldwise.sources.tables import small_table
+from foldwise.storage import releasing_shuffles, store
 
-# A page is compared with this many pages on either side of it.
+# A page is compared with this many runs of copies on either side of its own. A page without copies is a run too.
 REACH = 3
 # A partner with the same title that shares this much of a page's text is a copy of it, not a sibling.
 _COPY_SHARE = 0.8
@@ -33,39 +37,52 @@ _COPY_SHARE = 0.8
 _ARTICLE_SHARE = 0.2
 # The host and the rest of a URL, without scheme, user, ``www.``, port and fragment.
 _URL = r"(?is)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
-_PARSED = "range int, own boolean, key string, page_id long, url string, title string, lines string, marks binary"
-_EXTRACTED = "page_id long, url string, text string, partner_url string, n_lines int, n_shared_lines int"
+_CHUNK_ROWS = 256
+_OUTLINE = "key string, url string, digest binary, title string, hashes binary, sizes binary, marks binary"
+_PARSED = f"{_OUTLINE}, page_id long, lines array<string>"
+_IN_RUNS = f"{_OUTLINE}, range int, run long, leads boolean"
+_JUDGED = (
+    "digest binary, key string, run long, kept array<int>, partner_url string, n_shared_lines int,"
+    " common_path int, only_copies boolean"
+)
 
 
-class _Cuts(NamedTuple):
-    """For every boundary between ranges: its key, and the keys ``REACH`` places before and after it."""
+class _Outline(NamedTuple):
+    """A page without its text. Equal pages of one host have the same ``digest``."""
 
-    before: list[str]
-    at: list[str]
-    after: list[str]
-
-
-class _Parsed(NamedTuple):
-    range: int
-    own: bool
     key: str
-    page_id: int | None
     url: str | None
+    digest: bytes
     title: str
-    lines: list[str]
+    hashes: bytes
+    sizes: bytes
     marks: bytes
+    run: int
+
+    @classmethod
+    def of(cls, row: dict) -> "_Outline":
+        return cls(*map(row.get, cls._fields))
 
     @property
     def host(self) -> str:
         return self.key.partition("\0")[0]
 
+    @property
+    def lines(self) -> Sequence[int]:
+        return array("Q", self.hashes)
+
+    @property
+    def lengths(self) -> Sequence[int]:
+        return array("I", self.sizes)
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """A row per row of ``page_id, url, html``, with the article's blocks in ``text``, joined by blank lines.
 
     Lines shared with the nearest page of the host (``partner_url``) are deleted; ``n_shared_lines`` of the
     ``n_lines`` go that way. Two articles may have a sentence in common, so prose inside a marked article
-    goes only if all pages within reach, three at least, have it. Copies of a page are not its partners. What
+    goes only if all pages within reach, three at least, have it. Copies of a page are not its partners: the
+    search goes past any number of them, and equal pages of a host get the same text. What
     markup declares to be furniture, such as changing adverts and reader comments, goes even if unshared,
     and so does text outside a marked article.
 
@@ -79,12 +96,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         whole_text("html").alias("html"),
     )
-    parsed = map_batches(keyed, partial(_parse, cuts=_cuts(keyed, ranges)), _PARSED)
-    in_order = parsed.repartitionById(ranges, "range").sortWithinPartitions("range", "key", "url", "lines", "title")
-    return map_batches(in_order, _difference, _EXTRACTED)
+    with releasing_shuffles(pages.sparkSession):
+        parsed = store(map_batches(keyed, _parse, _PARSED))
+        outlines, bounds = _in_runs(parsed.drop("page_id", "lines"), ranges)
+        judged = store(_judge_within_reach(outlines, bounds))
+        if not judged.where("only_copies").isEmpty():
+            judged = judged.union(_judge_beyond_reach(outlines, judged.where("only_copies")))
+        # Of equal pages, the one with the nearest partner decides for all.
+        choice = F.struct(-F.col("common_path"), "key", "partner_url", "n_shared_lines", "kept")
+        chosen = judged.groupBy("digest").agg(F.min(choice).alias("best"))
+        chosen = store(chosen.select("digest", "best.kept", "best.partner_url", "best.n_shared_lines"))
+    text = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n\n").alias("text")
+    return attach(parsed, chosen, "digest").select(
+        "page_id", "url", text, "partner_url", F.size("lines").alias("n_lines"), "n_shared_lines"
+    )
 
 
-def shared_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
+def shared_lines(lines: Sequence[Hashable], other: Sequence[Hashable]) -> set[int]:
     """The positions in ``lines`` of a longest common subsequence with ``other``."""
     common = set(lines) & set(other)
     positions = [position for position, line in enumerate(lines) if line in common]
@@ -92,7 +120,7 @@ def shared_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
     return {positions[index] for index in aligned}
 
 
-def _align(left: list[str], right: list[str]) -> list[int]:
+def _align(left: list[Hashable], right: list[Hashable]) -> list[int]:
     """Hirschberg's divide and conquer, which needs no table of all pairs of lines."""
     if left == right:
         return list(range(len(left)))
@@ -104,9 +132,9 @@ def _align(left: list[str], right: list[str]) -> list[int]:
     return _align(left[:middle], right[:cut]) + [middle + index for index in _align(left[middle:], right[cut:])]
 
 
-def _prefix_scores(left: list[str], right: list[str]) -> list[int]:
+def _prefix_scores(left: list[Hashable], right: list[Hashable]) -> list[int]:
     """The length of a longest common subsequence of ``left`` with every prefix of ``right``, a row in one integer."""
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for position, line in enumerate(right):
         places[line] = places.get(line, 0) | 1 << position
     row = everywhere = (1 << len(right)) - 1
@@ -126,85 +154,177 @@ def _sort_key() -> Column:
     return F.concat_ws("\0", *parts)
 
 
-def _cuts(keyed: DataFrame, ranges: int) -> _Cuts:
-    """Boundaries of at most ``ranges`` equal ranges. Only the URLs are read, and three keys per range collected."""
-    ranked = with_row_number(keyed.select("key").distinct(), ["key"], "rank")
-    total = ranked.count()
-    step = max(1, math.ceil(total / ranges))
-    near_cut = (F.col("rank") % step).isin(-REACH % step, 0, REACH % step) | (F.col("rank") == total - 1)
-    keys = dict(ranked.where(near_cut).select("rank", "key").collect())
-    cuts = range(step, total, step)
-    return _Cuts(*[[keys[min(max(cut + shift, 0), total - 1)] for cut in cuts] for shift in (-REACH, 0, REACH)])
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _CHUNK_ROWS):
+            yield from batch.slice(start, _CHUNK_ROWS).to_pylist()
+
+
+def _columns(rows: Iterator[dict]) -> Iterator[dict]:
+    while chunk := list(islice(rows, _CHUNK_ROWS)):
+        yield {name: [row[name] for row in chunk] for name in chunk[0]}
+
 
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def parsed(row: dict) -> dict:
+        title, lines, marks = parse_page(row.pop("html"))
+        hashes = b"".join(xxhash.xxh3_64_digest(line.encode()) for line in lines)
+        host = row["key"].partition("\0")[0]
+        digest = xxhash.xxh3_128_digest(f"{host}\0{title}\n".encode() + hashes + bytes(marks))
+        sizes = array("I", map(len, lines)).tobytes()
+        return dict(row, digest=digest, title=title, hashes=hashes, sizes=sizes, marks=bytes(marks), lines=lines)
 
-def _parse(batches: Iterator[pa.RecordBatch], cuts: _Cuts) -> Iterator[dict]:
-    """Each page's lines, for its own range and for those that it borders on."""
     for batch in batches:
         for part in text_slices(batch["html"]):
-            rows = []
-            for key, page_id, url, html in zip(*batch[part].to_pydict().values()):
-                title, lines, marks = parse_page(html)
-                own = bisect_right(cuts.at, key)
-                for number in range(bisect_left(cuts.after, key), bisect_right(cuts.before, key) + 1):
-                    rows.append((number, number == own, key, page_id, url, title, "\n".join(lines), bytes(marks)))
-            yield dict(zip(_Parsed._fields, zip(*rows)))
-
-
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    pages = (
-        _Parsed(*fields, lines.split("\n") if lines else [], marks)
-        for batch in batches
-        for part in text_slices(batch["lines"])
-        for *fields, lines, marks in zip(*batch[part].to_pydict().values())
-    )
-    rows = (_extract(page, around) for page, around in _neighbourhoods(pages) if page.own)
-    while chunk := list(islice(rows, 256)):
-        yield dict(zip(re.findall(r"(\w+) \w+", _EXTRACTED), zip(*chunk)))
-
+            yield from _columns(map(parsed, batch[part].to_pylist()))
 
-def _neighbourhoods(pages: Iterable[_Parsed]) -> Iterator[tuple[_Parsed, list[_Parsed]]]:
-    """Each page with those of its host within reach: longest common path first, then closest in order."""
-    window = deque(repeat(None, 2 * REACH + 1), maxlen=2 * REACH + 1)
-    closest_first = [REACH + side * distance for distance in range(1, REACH + 1) for side in (-1, 1)]
-    for entering in chain(pages, repeat(None, REACH)):
-        window.append(entering)
-        if page := window[REACH]:
-            around = [other for at in closest_first if (other := window[at]) and page.host and other.host == page.host]
-            yield page, sorted(around, key=lambda other: -len(commonprefix([page.key, other.key])))
 
+def _in_runs(outlines: DataFrame, ranges: int) -> tuple[DataFrame, list[int]]:
+    """Add each page's ``range``, its ``run`` and whether it ``leads`` that run.
 
-def _extract(page: _Parsed, around: list[_Parsed]) -> tuple:
+    Ranges have equally many pages, and range ``i`` lies within the runs ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+    ranked = with_row_number(outlines.distinct(), ["key", "url", "digest"], "rank")
+    step = max(1, math.ceil(ranked.count() / ranges))
+    home = F.expr(f"int(rank div {step})")
+    # The last page of a range also goes to the next, to show whether its run goes on there.
+    targets = F.sequence(home, F.expr(f"int(least((rank + 1) div {step}, {ranges - 1}))"))
+    placed = ranked.withColumn("range", F.explode(targets)).withColumn("own", F.col("range") == home)
+    in_order = placed.repartitionById(ranges, "range").sortWithinPartitions("range", "rank")
+    numbered = store(map_batches(in_order, lambda batches: _columns(_number_runs(_rows(batches))), _IN_RUNS))
+    begun = dict(numbered.groupBy("range").agg(F.max("run")).collect())
+    bounds = list(accumulate((begun.get(number, 0) for number in range(ranges)), initial=0))
+    earlier = small_table(outlines.sparkSession, list(enumerate(bounds)), "range int, earlier long")
+    numbered = attach(numbered, F.broadcast(earlier), "range")
+    return numbered.withColumn("run", F.col("run") + F.col("earlier")).drop("earlier"), bounds
+
+
+def _number_runs(rows: Iterator[dict]) -> Iterator[dict]:
+    """Count the runs that begin in each range. A run that reaches into it from before has the number 0."""
+    number, previous, run = None, None, 0
+    for row in rows:
+        if row["range"] != number:
+            number, previous, run = row["range"], None, 0
+        page = _Outline.of(row)
+        if row["own"]:
+            leads = not (previous and _same_run(previous, page))
+            run += leads
+            yield dict(row, run=run, leads=leads)
+        previous = page
+
+
+def _judge_within_reach(outlines: DataFrame, bounds: list[int]) -> DataFrame:
+    """Compare every page with the leaders of the runs around its own, whichever range those lie in."""
+    outside = [
+        (number, run)
+        for number, (first, last) in enumerate(zip(bounds, bounds[1:]))
+        for run in chain(range(first - REACH, first + 1), range(last + 1, last + REACH + 1))
+    ]
+    wanted = F.broadcast(small_table(outlines.sparkSession, outside, "range int, run long"))
+    leaders = outlines.where("leads")
+    leaders = leaders.unionByName(attach(leaders.drop("range"), wanted, "run", "inner"))
+    # A leader is sorted ahead of the first run that needs it, so no run has to be held in memory.
+    offered = leaders.withColumns({"own": F.lit(False), "turn": F.col("run") - REACH})
+    rows = outlines.withColumns({"own": F.lit(True), "turn": F.col("run")}).unionByName(offered)
+    in_order = rows.repartitionById(len(bounds) - 1, "range").sortWithinPartitions("range", "turn", "own")
+    return map_batches(in_order, lambda batches: _columns(_difference(_rows(batches))), _JUDGED)
+
+
+def _difference(rows: Iterator[dict]) -> Iterator[dict]:
+    number, window = None, deque(maxlen=2 * REACH + 1)
+    for row in rows:
+        if row["range"] != number:
+            number = row["range"]
+            window.clear()
+        page = _Outline.of(row)
+        if row["own"]:
+            yield _judge(page, [other for other in window if other.run != page.run and other.host == page.host != ""])
+        else:
+            window.append(page)
+
+
+def _judge_beyond_reach(outlines: DataFrame, unpaired: DataFrame) -> DataFrame:
+    """Search all runs of the host for pages, such as excerpts, whose text every run within reach contains."""
+
+    def siblings(pairs: Iterator[dict]) -> Iterator[dict]:
+        for pair in pairs:
+            page, other = _Outline.of(pair["page"]), _Outline.of(pair["other"])
+            if not _is_copy(page, other, shared_lines(page.lines, other.lines)):
+                yield pair
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return _columns(_judge(_Outline.of(row["page"]), [*map(_Outline.of, row["around"])]) for row in _rows(batches))
+
+    host, outline = F.substring_index("key", "\0", 1).alias("host"), F.struct(*_Outline._fields)
+    first = unpaired.groupBy("digest").agg(F.min("key").alias("key"))
+    pages = attach(outlines, first, ["digest", "key"], "left_semi").select(host, outline.alias("page"))
+    leaders = outlines.where("leads").select(host, outline.alias("other"))
+    distance = F.abs(F.col("other.run") - F.col("page.run"))
+    pairs = attach(leaders, store(pages), "host", "inner").where(distance > REACH)
+    schema = f"page struct<{_OUTLINE}, run long>, other struct<{_OUTLINE}, run long>"
+    partners = map_batches(pairs, lambda batches: _columns(siblings(_rows(batches))), schema)
+    nearest = top_rows(partners, [distance, "other.run"], 2 * REACH, "page")
+    return map_batches(nearest.groupBy("page").agg(F.collect_list("other").alias("around")), judge, _JUDGED)
+
+
+def _judge(page: _Outline, around: list[_Outline]) -> dict:
+    """Which lines a page keeps. Partners are tried by longest common path first, then closest in order."""
+
+    def common_path(other: _Outline) -> int:
+        return len(commonprefix([page.key, other.key]))
+
+    around = sorted(around, key=lambda other: (-common_path(other), abs(other.run - page.run), other.run))
     aligned = ((other, shared_lines(page.lines, other.lines)) for other in around)
     partners = ((other, shared) for other, shared in aligned if not _is_copy(page, other, shared))
     nearest, template = next(partners, (None, set()))
     if prose := {position for position in template if page.marks[position] == PROSE}:
         # Partners that are copies of each other are a single witness, and versions of this page are none.
         witnesses = {
-            tuple(other.lines): shared
+            other.hashes: shared
             for other, shared in chain([(nearest, template)], partners)
             if not _same_title(page, other)
         }
         confirmed = prose.intersection(*witnesses.values()) if len(witnesses) >= REACH else set()
         template = template - prose | confirmed
-    text = "\n\n".join(_article([at for at in range(len(page.lines)) if at not in template], page))
-    return page.page_id, page.url, text, nearest and nearest.url, len(page.lines), len(template)
-
-
-def _article(unshared: list[int], page: _Parsed) -> list[str]:
+    return {
+        "digest": page.digest,
+        "key": page.key,
+        "run": page.run,
+        "kept": _article([at for at in range(len(page.marks)) if at not in template], page),
+        "partner_url": nearest and nearest.url,
+        "n_shared_lines": len(template),
+        "common_path": common_path(nearest) if nearest else -1,
+        "only_copies": bool(around and not nearest and _own_text(page)),
+    }
+
+
+def _article(unshared: list[int], page: _Outline) -> list[int]:
     """Those of the lines left by differencing that markup does not rule out."""
-    possible = [page.lines[at] for at in unshared if page.marks[at] > FURNITURE]
-    marked = [page.lines[at] for at in unshared if page.marks[at] > UNMARKED]
-    trusted = PROSE in page.marks and sum(map(len, marked)) >= _ARTICLE_SHARE * sum(map(len, possible))
-    return marked if trusted else possible
+    possible = [at for at in unshared if page.marks[at] > FURNITURE]
+    marked = [at for at in unshared if page.marks[at] > UNMARKED]
+    lengths = page.lengths
+    enough = sum(lengths[at] for at in marked) >= _ARTICLE_SHARE * sum(lengths[at] for at in possible)
+    return marked if PROSE in page.marks and enough else possible
 
 
-def _same_title(page: _Parsed, other: _Parsed) -> bool:
+def _same_title(page: _Outline, other: _Outline) -> bool:
     return page.title == other.title != ""
 
 
-def _is_copy(page: _Parsed, other: _Parsed, shared: set[int]) -> bool:
-    """Whether deleting what the two share would delete the page's article too."""
+def _own_text(page: _Outline) -> dict[int, int]:
+    """By position, the lengths of the lines that tell a page from its siblings."""
     least_mark = PROSE if PROSE in page.marks else UNMARKED
-    sizes = {at: len(line) for at, line in enumerate(page.lines) if page.marks[at] >= least_mark}
-    share = _COPY_SHARE if least_mark == PROSE or _same_title(page, other) else 1
+    return {at: length for at, length in enumerate(page.lengths) if page.marks[at] >= least_mark}
+
+
+def _is_copy(page: _Outline, other: _Outline, shared: set[int]) -> bool:
+    """Whether deleting what the two share would delete the page's article too."""
+    sizes = _own_text(page)
+    share = _COPY_SHARE if PROSE in page.marks or _same_title(page, other) else 1
     return sum(size for at, size in sizes.items() if at in shared) >= share * sum(sizes.values())
+
+
+def _same_run(page: _Outline, other: _Outline) -> bool:
+    """Whether two adjacent pages are copies of each other."""
+    both_ways = (_is_copy(one, two, shared_lines(one.lines, two.lines)) for one, two in [(page, other), (other, page)])
+    return page.digest == other.digest or (page.host == other.host and all(both_ways))
