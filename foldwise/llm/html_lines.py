@@ -39,6 +39,10 @@ _FURNITURE_NAMES = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# Furniture that often has long texts or articles of its own, and seldom wraps the page.
+_SIDE_MATTER = frozenset("aside comment comments consent cookie cookies dialog footer related replies".split())
+# How firmly markup names an element as the article: not at all, by class or id, as ``article`` or as ``main``.
+_UNNAMED, _BY_NAME, _BY_TAG, _AS_MAIN = range(4)
 # A class such as ``has-sidebar`` or ``tag-social`` describes its element instead of naming it.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -60,21 +64,42 @@ class _Element(NamedTuple):
     in_article_header: bool = False
     in_link: bool = False
     invisible: bool = False
+    # Invisible in a browser, and not just left out as furniture.
+    hidden: bool = False
+    # The number of the innermost furniture element, and the firmest naming of an article within that.
+    wrapper: int = 0
+    naming: int = _UNNAMED
+    # How many elements of side matter lie around the text.
+    side_depth: int = 0
 
 
 def parse_page(html: str) -> Page:
-    """Character references are decoded and white space is collapsed. Broken markup is read as far as it goes."""
-    reader = _LineReader()
+    """Character references are decoded and white space is collapsed. Broken markup is read as far as it goes.
+
+    An element that holds the page's main article is not furniture, whatever it is called.
+    """
+    reader = _read(html, frozenset())
+    if layout := reader.article_wrappers():
+        reader = _read(html, layout)
+    return Page(" ".join(reader.title.split()), reader.lines, reader.marks)
+
+
+def _read(html: str, layout: frozenset[int]) -> "_LineReader":
+    reader = _LineReader(layout)
     # Browsers read a marked section as a comment; the standard parser may reject it.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_line()
-    return Page(" ".join(reader.title.split()), reader.lines, reader.marks)
+    return reader
 
 
 class _LineReader(HTMLParser):
-    def __init__(self):
+    """Elements are numbered from 1 as they open. Those in ``layout`` are never furniture."""
+
+    def __init__(self, layout: frozenset[int]):
         super().__init__()
+        self.layout, self.wrapper_of = layout, [0]
+        self.wrapped_text: Counter[tuple[int, int, int]] = Counter()
         self.title, self.lines, self.marks = "", [], []
         self.open, self.open_tags = [_Element()], Counter()
         self.parts: list[str] = []
@@ -90,7 +115,9 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
         if tag not in _VOID:
-            self.open.append(_opened(tag, dict(attrs), self.open[-1]))
+            number = len(self.wrapper_of)
+            self.wrapper_of.append(self.open[-1].wrapper)
+            self.open.append(_opened(tag, dict(attrs), self.open[-1], number, number in self.layout))
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,6 +127,8 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
+        if element.wrapper and element.naming and not (element.hidden or element.in_link):
+            self.wrapped_text[element.wrapper, element.naming, element.side_depth] += len(data.strip())
         if element.tag == "title":
             self.title += data
         elif not element.invisible:
@@ -114,6 +143,23 @@ class _LineReader(HTMLParser):
             self.marks.append(FURNITURE if self.only_links and self.mark != PROSE else self.mark)
         self.parts, self.only_links = [], True
 
+    def article_wrappers(self) -> frozenset[int]:
+        """The furniture elements around ``main``, or around an article that outweighs the text outside furniture."""
+        if not self.wrapped_text:
+            return frozenset()
+        free = [len(line) for line, mark in zip(self.lines, self.marks) if mark != FURNITURE]
+        prose = sum(len(line) for line, mark in zip(self.lines, self.marks) if mark == PROSE)
+        articles = []
+        for (wrapper, naming, side_depth), size in self.wrapped_text.items():
+            rival = sum(free) if side_depth or naming == _BY_NAME else max([prose, *free])
+            if (naming == _AS_MAIN and size) or (size > rival and not (side_depth and prose)):
+                articles.append((naming == _AS_MAIN, -side_depth, size, wrapper))
+        wrappers, number = set(), max(articles)[-1] if articles else 0
+        while number:
+            wrappers.add(number)
+            number = self.wrapper_of[number]
+        return frozenset(wrappers)
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if any, and all that is still open inside it."""
         while self.open_tags[tag]:
@@ -123,14 +169,23 @@ class _LineReader(HTMLParser):
                 break
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    names, invisible = set(), parent.invisible or tag in _INVISIBLE
+def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, number: int, is_layout: bool) -> _Element:
+    names, hidden = set(), parent.hidden or tag in _INVISIBLE
     if attributes.keys() - {"href"}:
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         names = {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", labels))}
-        invisible |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-    furniture = (names & _FURNITURE_NAMES | {tag} & _FURNITURE_BLOCKS) if tag not in ("html", "body", "main") else set()
-    _, mark, in_article, in_article_header, in_link, _ = parent
+        hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    is_layout |= tag in ("html", "body", "main")
+    furniture = set() if is_layout else names & _FURNITURE_NAMES | {tag} & _FURNITURE_BLOCKS
+    _, mark, in_article, in_article_header, in_link, invisible, _, wrapper, naming, side_depth = parent
+    invisible |= hidden
+
+    if furniture:
+        wrapper, naming, side_depth = number, _UNNAMED, side_depth + bool(furniture & _SIDE_MATTER)
+    if tag == "main" or attributes.get("role") == "main":
+        naming = _AS_MAIN
+    elif tag == "article" or names & _ARTICLE_NAMES:
+        naming = max(naming, _BY_TAG if tag == "article" else _BY_NAME)
 
     if tag not in _BLOCKS:
         # Furniture within a line cannot be a line of its own, so it is left out of it.
@@ -143,4 +198,5 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
         mark, in_article = PROSE, True
     elif (in_article and names and tag not in _HEADINGS) or (tag == "h1" and mark == UNMARKED):
         mark = ATTACHED
-    return _Element(tag, mark, in_article, in_article_header, in_link or "href" in attributes, invisible)
+    in_link |= "href" in attributes
+    return _Element(tag, mark, in_article, in_article_header, in_link, invisible, hidden, wrapper, naming, side_depth)

@@ -26,20 +26,21 @@ from foldwise.llm.batches import map_batches, text_slices, whole_text
 from foldwise.llm.html_lines import FURNITURE, PROSE, UNMARKED, parse_page
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import top_rows, with_row_number
-from foldwise.sources.tables import small_table
-from foldwise.storage import releasing_shuffles, store
+from foldwise.sources.tables import small_table, write_table
+from foldwise.storage import fresh_folder, releasing_shuffles, removing_scratch_tables, store
 
 # A page is compared with this many runs of copies on either side of its own. A page without copies is a run too.
 REACH = 3
 # A partner with the same title that shares this much of a page's text is a copy of it, not a sibling.
 _COPY_SHARE = 0.8
-# A marked article with at least this share of what remains of a page is trusted to be all of the article.
-_ARTICLE_SHARE = 0.2
+# Beside a marked article with this share of what remains of a page, an unmarked line of under this many
+# characters is a label, such as "Buy now". Longer ones are prose, which only differencing may delete.
+_ARTICLE_SHARE, _LABEL_CHARS = 0.9, 20
 # The host and the rest of a URL, without scheme, user, ``www.``, port and fragment.
 _URL = r"(?is)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 _CHUNK_ROWS = 256
 _OUTLINE = "key string, url string, digest binary, title string, hashes binary, sizes binary, marks binary"
-_PARSED = f"{_OUTLINE}, page_id long, lines array<string>"
+_LINES = "page_id long, url string, digest binary, lines array<string>"
 _IN_RUNS = f"{_OUTLINE}, range int, run long, leads boolean"
 _JUDGED = (
     "digest binary, key string, run long, kept array<int>, partner_url string, n_shared_lines int,"
@@ -82,30 +83,33 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Lines shared with the nearest page of the host (``partner_url``) are deleted; ``n_shared_lines`` of the
     ``n_lines`` go that way. Two articles may have a sentence in common, so prose inside a marked article
     goes only if all pages within reach, three at least, have it. Copies of a page are not its partners: the
-    search goes past any number of them, and equal pages of a host get the same text. What
-    markup declares to be furniture, such as changing adverts and reader comments, goes even if unshared,
-    and so does text outside a marked article.
+    search goes past any number of them, and equal pages of a host get the same text. What markup declares
+    to be furniture, such as changing adverts and reader comments, goes even if unshared. Other unshared text
+    stays, except for short labels beside a marked article that holds nearly all of it.
 
     A page without a host or without partners is judged by its markup alone. Null or empty html gives an
-    empty text. Repeated rows and ids each get their row.
+    empty text. Repeated rows and ids each get their row. ``pages`` is read twice, and must not change in between.
     """
-    ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = pages.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = pages.select(
         _sort_key().alias("key"),
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         whole_text("html").alias("html"),
     )
-    with releasing_shuffles(pages.sparkSession):
-        parsed = store(map_batches(keyed, _parse, _PARSED))
-        outlines, bounds = _in_runs(parsed.drop("page_id", "lines"), ranges)
+    with removing_scratch_tables(spark), releasing_shuffles(spark):
+        outlines, bounds = _in_runs(map_batches(keyed, _parse, _OUTLINE), ranges)
         judged = store(_judge_within_reach(outlines, bounds))
         if not judged.where("only_copies").isEmpty():
             judged = judged.union(_judge_beyond_reach(outlines, judged.where("only_copies")))
         # Of equal pages, the one with the nearest partner decides for all.
         choice = F.struct(-F.col("common_path"), "key", "partner_url", "n_shared_lines", "kept")
         chosen = judged.groupBy("digest").agg(F.min(choice).alias("best"))
-        chosen = store(chosen.select("digest", "best.kept", "best.partner_url", "best.n_shared_lines"))
+        chosen = chosen.select("digest", "best.kept", "best.partner_url", "best.n_shared_lines")
+        chosen = write_table(chosen, fresh_folder(spark, "kept_lines"))
+    # Parsing again spares a stored copy of all text beside the one that the join shuffles.
+    parsed = map_batches(keyed, _parse, _LINES)
     text = F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n\n").alias("text")
     return attach(parsed, chosen, "digest").select(
         "page_id", "url", text, "partner_url", F.size("lines").alias("n_lines"), "n_shared_lines"
@@ -301,10 +305,11 @@ def _judge(page: _Outline, around: list[_Outline]) -> dict:
 def _article(unshared: list[int], page: _Outline) -> list[int]:
     """Those of the lines left by differencing that markup does not rule out."""
     possible = [at for at in unshared if page.marks[at] > FURNITURE]
-    marked = [at for at in unshared if page.marks[at] > UNMARKED]
     lengths = page.lengths
-    enough = sum(lengths[at] for at in marked) >= _ARTICLE_SHARE * sum(lengths[at] for at in possible)
-    return marked if PROSE in page.marks and enough else possible
+    marked = sum(lengths[at] for at in possible if page.marks[at] > UNMARKED)
+    if PROSE not in page.marks or marked < _ARTICLE_SHARE * sum(lengths[at] for at in possible):
+        return possible
+    return [at for at in possible if page.marks[at] > UNMARKED or lengths[at] >= _LABEL_CHARS]
 
 
 def _same_title(page: _Outline, other: _Outline) -> bool:
