@@ -36,18 +36,18 @@ def perplexity_filter(
     data_dir: str,
     order: int = 3,
     keep_quantile: float = 0.9,
-    max_training_bytes: int | None = 3_000_000,
+    max_training_bytes: int | None = None,
 ) -> DataFrame:
     """Score every document with a Kneser-Ney model of its language, and keep those up to a quantile.
 
-    The models learn from documents that are labelled good and not toxic: per language, a sample of
-    about ``max_training_bytes`` at most, or all of them if that is ``None``. Training shuffles some
-    fifty times the text that it learns from.
+    The models learn from all documents that are labelled good and not toxic. Training shuffles some fifty
+    times the text that it learns from; ``max_training_bytes`` confines it to a sample of distinct texts of
+    about that size per language.
     """
     docs = read_table(spark, data_dir, "documents")
     sound = F.bool_and((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0))
     trusted = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(sound.alias("sound")).where("sound")
-    model = train_language_model(sample_documents(docs, trusted, max_training_bytes), order)
+    model = train_language_model(sample_documents(docs, trusted, max_training_bytes, skip_copies=True), order)
     return threshold_by_language(score_perplexity(docs, model), keep_quantile)
 
 
