@@ -27,8 +27,6 @@ from foldwise.operators.sampling import hashed_fold
 from foldwise.sources.outputs import Outputs
 
 PATIENCE = 20
-# When rounds are chosen for a model, a new low has to be this share below the last one to count.
-LEAST_GAIN = 0.001
 # One in this many training rows is set aside to choose the rounds.
 _VALIDATION_PARTS = 5
 
@@ -43,13 +41,13 @@ def error_curve(model: Model, rows: DataFrame) -> list[float]:
     return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
 
 
-def best_round(curve: Sequence[float], patience: int = PATIENCE, least_gain: float = 0.0) -> int:
+def best_round(curve: Sequence[float], patience: int = PATIENCE) -> int:
     """The number of rounds with the lowest error before ``patience`` rounds in a row bring no new low."""
     best = 0
     for position, error in enumerate(curve):
         if position - best > patience:
             break
-        if error < curve[best] * (1 - least_gain):
+        if error < curve[best]:
             best = position
     return best + 1
 
@@ -58,7 +56,6 @@ def trace_until_stale(
     boosting: Boosting,
     splits: Sequence[tuple[DataFrame, DataFrame]],
     patience: int = PATIENCE,
-    least_gain: float = 0.0,
     curve_of: Callable[[Model, DataFrame], list[float]] = error_curve,
 ) -> tuple[list[Model], list[float]]:
     """The mean error on pairs of training and validation rows, round by round, and models at least that long.
@@ -76,13 +73,13 @@ def trace_until_stale(
         length = 2 * end if 4 * end <= boosting.rounds else boosting.rounds
         models, curves = zip(*map_together(splits[0][0].sparkSession, trial, splits))
         curve = [statistics.fmean(errors) for errors in zip(*curves)]
-        end = best_round(curve, patience, least_gain) + patience
+        end = best_round(curve, patience) + patience
         if end <= length or length == boosting.rounds:
             return list(models), curve[:end]
 
 
 def _cut_to_best(boosting: Boosting, splits: Sequence[tuple[DataFrame, DataFrame]]) -> Boosting:
-    _, curve = trace_until_stale(boosting, splits, least_gain=LEAST_GAIN)
+    _, curve = trace_until_stale(boosting, splits)
     return replace(boosting, rounds=curve.index(min(curve)) + 1)
 
 

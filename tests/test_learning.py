@@ -1,4 +1,4 @@
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -220,6 +220,20 @@ def test_early_stopping_counts_rounds_from_one():
     assert rounds.best_round([5, 4, 4, 6, 1], patience=3) == 5
 
 
+def test_boosting_goes_on_while_the_error_falls_however_slowly(spark):
+    @dataclass
+    class SlowBoosting:
+        rounds: int
+
+        def fit(self, rows):
+            return self
+
+        def evaluateEachIteration(self, rows):
+            return [1 + 1e-5 * abs(number - 150) for number in range(1, self.rounds + 1)]
+
+    assert rounds.holdout_rounds(SlowBoosting(700), spark.range(1), spark.range(1)).rounds == 150
+
+
 def test_tuning_stops_boosting_on_pure_noise(features):
     rows = training_rows(with_target(features.where("fold < 2"), F.hash("id") % 100), "id")
     assert rounds.tune_rounds(learners.Boosting(depth=4, rate=0.5, rounds=4, min_leaf=1), rows).rounds == 1
