@@ -67,11 +67,12 @@ def train_feature_head(
 ) -> DataFrame:
     """Train a small binary classifier on a table of ``image_id, frozen, image_class``.
 
-    Images whose id is divisible by 5 validate. The model is saved, and all images are scored by the
-    saved copy, just as :func:`score_feature_table` later scores new ones.
+    Unless the table has its own ``split``, images whose id is divisible by 5 validate. The model is saved,
+    and all images are scored by the saved copy, just as :func:`score_feature_table` later scores new ones.
     """
     out = Outputs(spark, "train_feature_head", output_dir)
-    images = images.withColumn(SPLIT, F.when(divisible(ID, 5), "val").otherwise("train"))
+    if SPLIT not in images.columns:
+        images = images.withColumn(SPLIT, F.when(divisible(ID, 5), "val").otherwise("train"))
     table = with_class(with_array_features(images, "frozen", _width(images, "frozen")), "image_class", 2)
     saved = out.model("model", _fit(network, table))
     return _score_features(saved, images, out).select(ID, SPLIT, "image_class", "probability")

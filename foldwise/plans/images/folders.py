@@ -7,6 +7,7 @@ from foldwise.concurrency import run_together
 from foldwise.learning.pretrained import OnnxNetwork, score_images
 from foldwise.operators.joins import attach
 from foldwise.plans import job
+from foldwise.plans.images.classifiers import ID, train_feature_head
 from foldwise.sources.binary_files import scan_images, scan_labelled_files
 from foldwise.sources.delimited import read_csv
 from foldwise.sources.filesystem import read_bytes
@@ -41,18 +42,33 @@ def score_photo_folders(
     output_dir: str | None = None,
     height: int = 150,
     width: int = 150,
+    positive_class: str | None = None,
 ) -> DataFrame:
     """Run a pretrained ONNX network over folders of photos.
 
     Stores the ``frozen_features`` that a small classifier can then be trained on, exports a class
     probability per photo, and lists the files that are no readable image under ``unreadable``.
+
+    With ``positive_class``, that classifier is fitted to the class folders under ``train`` and gives the
+    ``probability`` of this class. The network's own output is then kept as ``network_probability``.
     """
     out = Outputs(spark, "score_photo_folders", output_dir)
     network = OnnxNetwork(read_bytes(spark, network_path, MAX_NETWORK_BYTES))
     scored = out.table("frozen_features", score_images(scan_images(spark, input_dir), network, height, width))
+    if positive_class is not None:
+        scored = out.table("predictions", _score_by_head(scored, positive_class, output_dir and f"{output_dir}/head"))
     run_together(
         spark,
         lambda: out.csv("submission", scored.where(F.isnotnull("probability")).select("file_id", "probability")),
         lambda: out.csv("unreadable", scored.where(F.isnull("probability")).select("split", "class_name", "file_name")),
     )
     return scored
+
+
+def _score_by_head(photos: DataFrame, positive_class: str, output_dir: str | None) -> DataFrame:
+    photos = photos.withColumnRenamed("probability", "network_probability")
+    photos = photos.withColumn(ID, F.concat_ws("/", "split", "class_name", "file_name"))
+    image_class = (F.col("class_name") == positive_class).cast("int").alias("image_class")
+    readable = photos.where(F.isnotnull("features")).select(ID, "split", F.col("features").alias("frozen"), image_class)
+    scored = train_feature_head(photos.sparkSession, readable, output_dir)
+    return attach(photos, scored.select(ID, "probability"), ID).drop(ID)
