@@ -6,7 +6,6 @@ import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -87,43 +86,59 @@ class Layer:
 def unwrap(text: str, allowance: int) -> Iterator[Layer]:
     """The text and every layer inside it, until decoding gives nothing new.
 
-    A layer that was seen before for the same span is not followed again, which ends cycles. The decoded
-    layers may have ``allowance`` characters in all. What does not fit, such as a compression bomb, comes
-    out as an opaque layer, so that it is never passed over in silence.
+    A layer that was seen before for the same span is not followed again, which ends cycles. Each encoded
+    run of the text has its own ``allowance`` of characters, for all layers inside it. What does not fit, such
+    as a compression bomb, comes out as an opaque layer, so that it is never passed over in silence.
+
+    Layers are followed depth first, so only those of one run are held at a time.
     """
-    worklist, seen = deque([Layer(text)]), set()
-    while worklist:
-        layer = worklist.popleft()
-        yield layer
-        for inner in _inner_layers(layer, lambda: allowance):
+    left: dict[Span, int] = {}
+
+    def inside(layer: Layer) -> Iterator[tuple[Span, Layer]]:
+        return _inner_layers(layer, lambda span: left.get(layer.origin(*span), allowance))
+
+    yield (outermost := Layer(text))
+    pending, seen = [inside(outermost)], set()
+    while pending:
+        for span, inner in pending[-1]:
             digest = hashlib.sha256(inner.text.encode(errors="surrogatepass")).digest()
-            if (mark := (digest, inner.origin(0, len(inner.text)))) not in seen:
+            mark, run = (digest, inner.opaque, inner.origin(0, len(inner.text))), inner.parent.origin(*span)
+            if inner.opaque:
+                # Halving bounds the work on a run full of bombs, and leaves room for what lies beside one.
+                left[run] = left.get(run, allowance) // 2
+            if mark not in seen:
                 seen.add(mark)
-                allowance = 0 if inner.opaque else allowance - len(inner.text)
-                worklist.append(inner)
+                left[run] = left.get(run, allowance) - len(inner.text)
+                yield inner
+                pending.append(inside(inner))
+                break
+        else:
+            pending.pop()
+
 
+def _inner_layers(layer: Layer, room: Callable[[Span], int]) -> Iterator[tuple[Span, Layer]]:
+    """The encoded spans of a layer, decoded. Escaped lines come last, so that a run is first met by its direct path."""
 
-def _inner_layers(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
-    def whole(text: str, encodings: tuple[str, ...], span: Span) -> Layer:
-        fits = len(text) <= room()
-        return Layer(text if fits else "", layer, encodings, (Stretch(0, *span, literal=False),), opaque=not fits)
+    def whole(text: str, encodings: tuple[str, ...], span: Span) -> tuple[Span, Layer]:
+        fits = len(text) <= room(span)
+        return span, Layer(text if fits else "", layer, encodings, (Stretch(0, *span, literal=False),), opaque=not fits)
 
-    def from_bytes(content: bytes, encodings: tuple[str, ...], span: Span) -> Layer:
-        content, formats = decompressed(content, room() + 1)
-        text = content.decode("latin-1") if len(content) > room() else _as_text(content)
+    def from_bytes(content: bytes, encodings: tuple[str, ...], span: Span) -> tuple[Span, Layer]:
+        content, formats = decompressed(content, room(span) + 1)
+        text = content.decode("latin-1") if len(content) > room(span) else _as_text(content)
         return whole(text, (*encodings, *formats), span)
 
-    for span in _escaped_passages(layer.text):
-        inner = _unescaped(layer, *span)
-        yield inner if len(inner.text) <= room() else whole(inner.text, inner.encodings, span)
-        for value in _URL_VALUE.finditer(layer.text, *span):
-            for content in _compressed_readings(value[0]):
-                yield from_bytes(content, ("url",), value.span())
     for run in _BASE64.finditer(layer.text):
         for content in _base64_readings(run[0]):
             yield from_bytes(content, ("base64",), run.span())
-            if plain := inflated(content, room() + 1):
+            if plain := inflated(content, room(run.span()) + 1):
                 yield from_bytes(plain, ("base64", "deflate"), run.span())
+    for span in _escaped_passages(layer.text):
+        for value in _URL_VALUE.finditer(layer.text, *span):
+            for content in _compressed_readings(value[0]):
+                yield from_bytes(content, ("url",), value.span())
+        inner = _unescaped(layer, *span)
+        yield (span, inner) if len(inner.text) <= room(span) else whole(inner.text, inner.encodings, span)
 
 
 def _escaped_passages(text: str) -> Iterator[Span]:

@@ -47,7 +47,7 @@ RULES = (
 )
 # The kind of a span that expands too much to be inspected.
 OPAQUE = "opaque"
-# A text's decoded layers may have this many characters, plus this many per character of the text.
+# The decoded layers of each encoded run may have this many characters, plus this many per character of the text.
 _ALLOWANCE, _EXPANSION = 16 << 20, 16
 _FINDINGS = "secrets array<struct<kind string, start long, end long, encodings array<string>>>"
 

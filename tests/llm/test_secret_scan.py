@@ -114,6 +114,21 @@ def test_a_compression_bomb_is_reported_instead_of_unpacked():
     assert spans(f"{KEY} {bomb}") == [("access", 0, 20), ("opaque", 21, 21 + len(bomb))]
 
 
+def test_a_compression_bomb_leaves_other_runs_readable():
+    # A made-up bomb, followed by a made-up key and a harmless text.
+    bomb = packed(lambda content: gzip.compress(gzip.compress(content)))(" " * 40_000_000)
+    hidden, harmless = packed(bytes)(KEY), packed(bytes)("Nothing to see in here")
+    text, start = f"{bomb} {hidden} {harmless}", len(bomb) + 1
+    assert spans(text) == spans(f"{text} %21") == [("opaque", 0, len(bomb)), ("access", start, start + len(hidden))]
+    assert [kind for kind, _, _ in spans(packed(bytes)(text))] == ["access", "opaque"]
+
+
+def test_each_run_has_its_own_allowance():
+    texts = [f"{n} " * 300 for n in range(10)]
+    layers = list(decoding.unwrap(" ".join(map(packed(zlib.compress), texts)), 1000))
+    assert set(texts) <= {layer.text for layer in layers} and not any(layer.opaque for layer in layers)
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setitem(decoding._UNESCAPE, "url", lambda escape: escape)
     assert [layer.text for layer in decoding.unwrap("a\n%41", 10**9)] == ["a\n%41", "%41"]
