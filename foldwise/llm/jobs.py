@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.arc import convert_arc
 from foldwise.llm.batches import whole_text
 from foldwise.llm.kneser_ney import sample_documents, train_language_model
+from foldwise.llm.lexical_search import build_postings, search
 from foldwise.llm.mixing import cycling_weights, mix_sources
 from foldwise.llm.neighbours import nearest_neighbours
 from foldwise.llm.packing import cut_pieces, pack_pieces
@@ -16,7 +18,10 @@ from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.token_counts import count_tokens
 from foldwise.llm.tokenizer_files import tokenizer_path
+from foldwise.llm.warc import http_header, read_warc, resolve_revisits
+from foldwise.llm.whitening import fit_whitening, identity_error, is_complete, whiten
 from foldwise.sources.tables import read_table
+from foldwise.storage import fresh_folder, store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
@@ -29,6 +34,8 @@ SEPARATOR_ID = 0
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 # What a stored record takes besides its text: the length that precedes it.
 RECORD_HEADER_BYTES = 8
+# Embeddings are stored in fixed point: this many steps to the unit, counted from this far below zero.
+FIXED_POINT_STEPS, FIXED_POINT_ZERO = 64, 1_000_000
 
 
 def perplexity_filter(
@@ -133,6 +140,68 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
+def convert_crawl(
+    spark: SparkSession,
+    arc_path: str,
+    warc_dir: str | None = None,
+    min_revisit_bytes: int = 1000,
+    id_header: str = "X-Page-Id",
+) -> DataFrame:
+    """Convert a crawl from ARC to WARC, and list its pages as read back from the new archives.
+
+    The crawler's number of a page is in the HTTP header ``id_header``. Of the pages with one payload of at
+    least ``min_revisit_bytes``, that with the largest number is the response which the others refer to.
+    """
+    warc_dir, page_id = warc_dir or fresh_folder(spark, "warc"), http_header(id_header).try_cast("long")
+    convert_arc(spark, arc_path, warc_dir, min_revisit_bytes, precedence=page_id)
+    pages = read_warc(spark, warc_dir).where(F.col("record_type").isin("response", "revisit"))
+    size, described = F.octet_length("payload").cast("long"), ["payload_digest", "record_type"]
+    listed = pages.select(page_id.alias("page_id"), size.alias("size"), *described, "record_id", "refers_to", "intact")
+    return resolve_revisits(store(listed), ["page_id", "size"]).select(
+        "page_id",
+        F.coalesce("original.size", "size").alias("payload_bytes"),
+        *described,
+        F.col("original.page_id").alias("refers_to"),
+        "intact",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 32) -> DataFrame:
+    """Every complete embedding, in fixed point, along each of the leading components in standard deviations.
+
+    ``deviation`` is its exact squared distance from the mean times the square of their number ``n``; null if a
+    long cannot hold that. ``identity_error`` is measured on the whitened vectors.
+    """
+
+    def in_fixed_point(entry: Column) -> Column:
+        return F.try_add(F.floor(entry.cast("double") * FIXED_POINT_STEPS), F.lit(FIXED_POINT_ZERO))
+
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_complete("embedding"))
+    vectors = store(embeddings.select("vec_id", F.transform("embedding", in_fixed_point).alias("x")))
+    whitening = fit_whitening(vectors, n_components, "x")
+    vectors, n = vectors.where(is_complete("x", whitening.width)), F.lit(whitening.moments.count).cast("long")
+    sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    white = store(whiten(vectors, whitening, "x").select("vec_id", deviation.alias("deviation"), "whitened"))
+    return white.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(white)).alias("identity_error"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best by BM25, to review for contamination."""
+    postings = build_postings(read_table(spark, data_dir, "documents"))
+    return search(postings, read_table(spark, data_dir, "benchmark"), k, "item_id")
+
+
 JOBS = (
     perplexity_filter,
     source_mix,
@@ -144,4 +213,7 @@ JOBS = (
     document_token_counts,
     shard_manifest,
     simhash_components,
+    convert_crawl,
+    whitened_embeddings,
+    benchmark_search,
 )
