@@ -1,11 +1,13 @@
 """Markers, listings and small files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path as it takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +21,19 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path. If a folder is there already, the source ends up inside it."""
+    system, destination = locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -36,6 +51,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    write_bytes(spark, f"{folder}/.{name}.unfinished", content)
+    rename(spark, f"{folder}/.{name}.unfinished", path)
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = 64 << 20) -> bytes:
     """The content of a file, which must not be longer than ``max_bytes``."""
     system, location = locate(spark, path)

@@ -15,7 +15,9 @@ from foldwise.sources.filesystem import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_choosing_folder = threading.Lock()
+_choosing_folder, _changing_cleanup = threading.Lock(), threading.Lock()
+# Per session, the cleanup setting that each open block found. The first is the one to put back.
+_found_settings: dict[SparkSession, list[str]] = {}
 # The scratch tables of the innermost cleanup block of this job. Jobs on other threads have their own.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
@@ -96,17 +98,38 @@ def removing_scratch_tables(spark: SparkSession) -> Iterator[None]:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each query's shuffle files as it ends, and not at some later garbage collection.
 
-    This suits a chain of stored tables, none of which reads an earlier one's shuffle again.
+    This suits a chain of stored tables, none of which reads an earlier one's shuffle again. The setting is
+    the whole session's, so where blocks overlap, the last one to end puts it back.
     """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _changing_cleanup:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        with _changing_cleanup:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _found_settings[spark].pop())
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like :func:`store`, but every row keeps its partition and its place in it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a stored or checkpointed table on the executors for a block in which many fits read it.
+
+    What does not fit in memory goes to their disks, and the share of a lost executor is read from storage
+    again. A table that an outer block has cached is left to that one.
+    """
+    if df.storageLevel.useMemory:
+        yield df
+        return
+    try:
+        # Filled before the fits start, which would otherwise all read the storage at once.
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()

@@ -2,6 +2,7 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -43,6 +44,15 @@ def test_only_the_scratch_tables_of_the_block_are_removed(spark):
     assert (earlier.exists(), output.exists(), foreign.exists(), scratch.exists()) == (True, True, True, False)
 
 
+def test_overlapping_blocks_put_the_cleanup_setting_back(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as later:
+        with storage.releasing_shuffles(spark):
+            later.enter_context(storage.releasing_shuffles(spark))
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_stage_is_rebuilt_if_it_did_not_finish_or_its_arguments_changed(spark, tmp_path):
     out = Outputs(spark, "job", str(tmp_path))
     write_file(tmp_path / "stage" / "part-0.parquet", "left behind by a stopped run")
