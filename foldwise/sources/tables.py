@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.sources.versions import current_version
+from foldwise.sources.filesystem import exists
+from foldwise.sources.versions import VersionedTable
 
 # The flag columns of the bank's 24 products, in table order.
 BANK_PRODUCTS = (
@@ -70,13 +71,14 @@ def schema_of(table: str, without: Iterable[str] = ()) -> StructType:
     return StructType([field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in absent])
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan ``<data_dir>/<table>.parquet``, a file or a folder, in its current version.
+def stored_table(spark: SparkSession, data_dir: str, table: str) -> VersionedTable:
+    """``<data_dir>/<table>.parquet``, a file or a folder. Undeclared tables keep their own schema."""
+    return VersionedTable(spark, f"{data_dir}/{table}.parquet", schema_of(table) if table in SCHEMAS else None)
 
-    Undeclared tables keep their own schema.
-    """
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(current_version(spark, f"{data_dir}/{table}.parquet"))
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Scan a :func:`stored_table` with all changes that it has had."""
+    return stored_table(spark, data_dir, table).read()
 
 
 def files_stamp(spark: SparkSession, path: str) -> str:
@@ -87,8 +89,9 @@ def files_stamp(spark: SparkSession, path: str) -> str:
 
 
 def table_stamp(spark: SparkSession, data_dir: str, table: str) -> str:
-    """The :func:`files_stamp` of what :func:`read_table` reads."""
-    return files_stamp(spark, current_version(spark, f"{data_dir}/{table}.parquet"))
+    """The :func:`files_stamp` of a table and of its commits. It changes whenever what :func:`read_table` gives may."""
+    stored = stored_table(spark, data_dir, table)
+    return "; ".join(files_stamp(spark, path) for path in (stored.path, stored.commits) if exists(spark, path))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,28 +1,141 @@
-"""Versions of a stored table. A change is published beside the table, which itself is never rewritten.
+"""A Parquet table that takes an ordered series of appends and corrections, each wholly or not at all.
 
-The versions of ``<path>`` are the folders ``<path>.versions/<number>-<change>``. One counts from the
-moment that its write has finished, so readers see either all of a change or none of it.
+The table's own files, its base, are never rewritten. A change writes new files under ``<path>.versions/data``
+and then commits a manifest, which lists the ids of all changes so far and the files that make up the table
+after them. A correction replaces only the files that hold one of its rows; all others stay listed as they are.
+
+Committing is the renaming of one folder to the next free number, so a stopped run leaves nothing that a reader
+would see, and of two writers that race, one wins and the other redoes its change on the winner's table. On
+object stores, where renaming is not atomic, have one writer at a time.
 """
 
+import json
+import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from foldwise.operators.checks import DataCheckError
+from foldwise.operators.cleaning import patch_cells
+from foldwise.operators.joins import keep_matching
+from foldwise.sources.filesystem import exists, list_names, literal_path, locate, read_bytes, rename, write_bytes
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A version of a table. Files are named by what follows the table's path.
+
+    ``base`` has the size and time of every base file that the version accounts for, replaced or not.
+    """
+
+    changes: list[str] = field(default_factory=list)
+    base: dict[str, str] = field(default_factory=dict)
+    files: list[str] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """The table at ``path``: a file, a folder of files, or nothing yet. Without ``schema``, its files give it.
+
+    Files that other writers add to the folder belong to the table at once. If one that a change has seen is
+    altered or removed, the changes no longer fit the base, and reading fails instead of mixing the two.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | None = None
+
+    @property
+    def commits(self) -> str:
+        return f"{self.path}.versions/commits"
+
+    def changes(self) -> list[str]:
+        """The ids of the changes applied, in order."""
+        return self._manifest().changes
+
+    def read(self, after: str | int | None = None) -> DataFrame:
+        """The table as it is now, or as it was right ``after`` the change with that id."""
+        newest = self._manifest()
+        if after is not None and str(after) not in newest.changes:
+            raise KeyError(f"{self.path} has had no change {after}.")
+        if not newest.changes:
+            return self._reader().parquet(self.path)
+        current = self._with_arrivals(newest)
+        return self._scan((current if after is None else self._manifest(newest.changes.index(str(after)) + 1)).files)
+
+    def append(self, change_id: str | int, rows: DataFrame) -> bool:
+        """Add rows with the table's columns. Like every change, it returns whether its id was new to the table."""
+
+        def extended(files: list[str]) -> list[str]:
+            schema = self.schema or (self._scan(files[:1]) if files else rows).schema
+            if sorted(rows.columns) != sorted(schema.names):
+                raise DataCheckError(f"The rows and the table differ in {sorted({*rows.columns} ^ {*schema.names})}.")
+            return files + self._write(rows.to(schema.toNullable()))
+
+        return self._commit(str(change_id), extended)
+
+    def patch(self, change_id: str | int, key: str, patches: DataFrame) -> bool:
+        """Correct cells as ``patch_cells`` does. A patch of a row that the table lacks at this time is void."""
+
+        def corrected(files: list[str]) -> list[str]:
+            if not (touched := self._files_with(files, key, patches)):
+                return files
+            rows = patch_cells(self._scan(touched), key, patches).drop("n_patched")
+            return sorted({*files} - {*touched}) + self._write(rows)
+
+        return self._commit(str(change_id), corrected)
 
-from pyspark.sql import DataFrame, SparkSession
+    def _commit(self, change_id: str, change: Callable[[list[str]], list[str]]) -> bool:
+        is_new = False
+        # Where another writer took the number first, its manifest stays in place and the loop comes round again.
+        while change_id not in (newest := self._manifest()).changes:
+            current, staged = self._with_arrivals(newest), f"{self.path}.versions/staged/{uuid.uuid4().hex}"
+            manifest = Manifest([*current.changes, change_id], current.base, change(current.files))
+            write_bytes(self.spark, f"{staged}/manifest.json", json.dumps(asdict(manifest)).encode())
+            rename(self.spark, staged, f"{self.commits}/{len(manifest.changes):08d}")
+            is_new = True
+        return is_new
 
-from foldwise.sources.filesystem import is_finished, list_names
+    def _manifest(self, number: int | None = None) -> Manifest:
+        if not (number := number or len(list_names(self.spark, self.commits))):
+            return Manifest()
+        return Manifest(**json.loads(read_bytes(self.spark, f"{self.commits}/{number:08d}/manifest.json", 1 << 30)))
 
+    def _with_arrivals(self, manifest: Manifest) -> Manifest:
+        base = self._list("")
+        if altered := sorted(name for name, stamp in manifest.base.items() if base.get(name) != stamp):
+            raise DataCheckError(f"{self.path}{altered[0]} was altered or removed after change {manifest.changes[-1]}.")
+        return Manifest(manifest.changes, base, manifest.files + sorted(base.keys() - manifest.base.keys()))
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """Where the newest finished version of the table lies; ``path`` itself if it has never been changed."""
-    return next((version for version in reversed(_attempts(spark, path)) if is_finished(spark, version)), path)
+    def _list(self, place: str) -> dict[str, str]:
+        """The size and time of the file ``place``, or of those in that folder."""
+        if not exists(self.spark, self.path + place):
+            return {}
+        system, location = locate(self.spark, self.path + place)
+        files = self.spark.read.load(literal_path(self.path + place), "binaryFile")
+        if partitions := files.drop("path", "modificationTime", "length", "content").columns:
+            raise DataCheckError(f"{self.path} is partitioned by {partitions}; only a flat folder can take changes.")
+        name = F.concat(F.lit(f"{place}/"), "_metadata.file_name") if system.isDirectory(location) else F.lit(place)
+        return dict(files.select(name, F.concat_ws(" ", "length", F.unix_millis("modificationTime"))).collect())
 
+    def _files_with(self, files: list[str], key: str, wanted: DataFrame) -> list[str]:
+        """Those of the files that have one of the ``wanted`` keys. Only that column is read."""
+        if not files:
+            return []
+        holders = keep_matching(self._scan(files).select(key, "_metadata.file_name"), wanted, key)
+        names = {row.file_name for row in holders.select("file_name").distinct().collect()}
+        return [name for name in files if (self.path + name).rpartition("/")[2] in names]
 
-def publish_change(spark: SparkSession, path: str, change: str, apply: Callable[[str], DataFrame]) -> str:
-    """Publish ``apply(current version)``, unless the table has had this ``change``. Returns the current version."""
-    attempts = _attempts(spark, path)
-    if not any(version.endswith(f"-{change}") and is_finished(spark, version) for version in attempts):
-        apply(current_version(spark, path)).write.parquet(f"{path}.versions/{len(attempts) + 1:08d}-{change}")
-    return current_version(spark, path)
+    def _write(self, rows: DataFrame) -> list[str]:
+        place = f".versions/data/{uuid.uuid4().hex}"
+        rows.write.parquet(self.path + place)
+        return sorted(self._list(place))
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema) if self.schema else self.spark.read
 
-def _attempts(spark: SparkSession, path: str) -> list[str]:
-    return [f"{path}.versions/{name}" for name in list_names(spark, f"{path}.versions")]
+    def _scan(self, files: list[str]) -> DataFrame:
+        return self._reader().parquet(*[literal_path(self.path + name) for name in files])

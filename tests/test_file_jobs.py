@@ -11,7 +11,7 @@ import pytest
 from foldwise.operators.checks import DataCheckError
 from foldwise.operators.encoders.base import FittedEncoders
 from foldwise.plans.bank.snapshots import load_snapshot_files
-from foldwise.plans.flats.preparation import merge_deal_patches
+from foldwise.plans.flats.changes import merge_deal_patches
 from foldwise.plans.images.folders import index_labelled_folders
 from foldwise.plans.listings.encodings import listing_smoothed_target_encoding
 from foldwise.plans.listings.ingest import load_listing_files
@@ -89,7 +89,7 @@ def test_merging_patches_twice_gives_the_same_table(spark, table, tmp_path):
         merged = merge_deal_patches(spark, str(tmp_path / "flat_deals.parquet"), patches)
         assert values(merged, "kitch_sq", "build_year", "n_patched") == [(None, 1970, 2), (9, None, 0)]
 
-    write_file(tmp_path / "flat_deals.parquet.versions" / "00000002-x" / "part-0.parquet", "left by a stopped run")
+    write_file(tmp_path / "flat_deals.parquet.versions" / "data" / "x" / "part-0.parquet", "left by a stopped run")
     merge_deal_patches(spark, str(tmp_path / "flat_deals.parquet"), table(schema, (2, "kitch_sq", 8.0, None)))
     assert values(read_table(spark, str(tmp_path), "flat_deals"), "kitch_sq", "build_year") == [(None, 1970), (8, None)]
 
