@@ -1,16 +1,22 @@
 """Header CSV files, folders of prediction files and word-vector text files."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from foldwise.concurrency import map_together
 from foldwise.functions.columns import quoted
+from foldwise.operators.checks import DataCheckError
 from foldwise.operators.reshape import union_all
-from foldwise.sources.filesystem import list_names
-from foldwise.sources.tables import save_mode
+from foldwise.sources.filesystem import exists, literal_path, locate
+from foldwise.sources.tables import save_mode, small_table
 
 # Quotes are doubled, as in RFC 4180, and padding is part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -44,23 +50,73 @@ def write_csv(df: DataFrame, path: str, replace: bool = False, partition_by: Seq
     writer.partitionBy(*partition_by).csv(path)
 
 
-def read_predictions(spark: SparkSession, folder: str, schema: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Stack the prediction files in ``folder``, or only those in ``names``, tagging lines with ``file_name``.
+@dataclass(frozen=True)
+class MatchedFiles:
+    """The ``lines`` of some files, each tagged with its ``path`` below the root, and all those ``paths``."""
+
+    lines: DataFrame
+    paths: list[str]
+    n_headers: int
+
+
+def read_matching(spark: SparkSession, root: str, patterns: Sequence[str], schema: str) -> MatchedFiles:
+    """Read the CSV files that match one of the glob ``patterns`` below ``root``. A match may be a folder of parts.
 
-    A prediction file may itself be a folder of parts. Files come from different tools, so each is
-    matched to ``schema`` by its own header and not by column position.
+    Files come from different tools, so each is fitted to ``schema`` by its own header, in any order and case.
+    Other columns are ignored, and a missing one fails the job. One pass over the raw text finds all headers,
+    after which the files of each header are a single scan, however many they are. Empty files are passed over.
     """
-    present = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
-    chosen = present if names is None else list(names)
-    if absent := sorted(set(chosen) - set(present)):
-        raise FileNotFoundError(f"{folder} lacks the prediction files {absent}.")
-    typed = [F.expr(_typed(field)) for field in StructType.fromDDL(schema)]
+    fields, depths = StructType.fromDDL(schema), {pattern.strip("/").count("/") + 1 for pattern in patterns}
+    if len(depths) != 1:
+        raise ValueError("Give at least one pattern, and only patterns of equally many folders.")
+    (depth,), by_header = depths, defaultdict(list)
+    for uri, line in _first_lines(spark, root, patterns, fields.names[0]):
+        header = tuple(name.strip().lower() for name in next(csv.reader([line or ""])))
+        if unclear := [name for name in fields.names if header.count(name.lower()) != 1]:
+            raise DataCheckError(f"The header of {unquote(uri)} does not name {unclear[0]} exactly once.")
+        by_header[header].append(uri)
+    if not by_header:
+        return MatchedFiles(small_table(spark, [], f"path string, {schema}"), [], 0)
+
+    system, location = locate(spark, root)
+    uris = [uri for group in by_header.values() for uri in group]
+    start = len(uris[0]) - len(urlsplit(uris[0]).path.split("/", system.makeQualified(location).depth() + 1)[-1])
+    below_root = F.substring_index(F.substr("_metadata.file_path", F.lit(start + 1)), "/", depth)
+    path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("path")
+
+    def scan(header: tuple[str, ...]) -> DataFrame:
+        wanted = {name.lower(): name for name in fields.names}
+        texts = StructType([StructField(wanted.get(name, f"__{at}"), StringType()) for at, name in enumerate(header)])
+        reader = spark.read.options(**_DIALECT, mode="FAILFAST", recursiveFileLookup=True)
+        lines = reader.csv([literal_path(unquote(uri)) for uri in by_header[header]], texts)
+        return lines.select(path, *[F.expr(_typed(field)) for field in fields])
+
+    paths = {unquote("/".join(uri[start:].split("/")[:depth])) for uri in uris}
+    return MatchedFiles(union_all(map_together(spark, scan, sorted(by_header))), sorted(paths), len(by_header))
+
+
+def _first_lines(spark: SparkSession, root: str, patterns: Sequence[str], name: str) -> list[tuple[str, str | None]]:
+    """Each file's address and first line that is not blank; null if that line lacks the column ``name``."""
+    try:
+        lines = spark.read.text([f"{literal_path(root)}/{pattern}" for pattern in patterns], recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or len(patterns) > 1 or not exists(spark, root):
+            raise
+        return []
+    # Lines without the name cannot be a header. They collapse to one null per file before anything is sorted.
+    possible = F.when(F.lower("value").contains(name.lower()), F.col("value")).alias("line")
+    starts = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    placed = starts.select("_metadata.file_path", possible, F.monotonically_increasing_id().alias("position"))
+    earliest = placed.groupBy("file_path", "line").agg(F.min("position").alias("position"))
+    return earliest.groupBy("file_path").agg(F.min_by("line", "position")).collect()
 
-    def read_one(name: str) -> DataFrame:
-        lines = spark.read.options(**_DIALECT, enforceSchema=False).csv(f"{folder}/{name}")
-        return lines.select(F.lit(name).alias("file_name"), *typed)
 
-    return union_all(map_together(spark, read_one, chosen))
+def read_predictions(spark: SparkSession, folder: str, schema: str, names: Sequence[str] | None = None) -> DataFrame:
+    """:func:`read_matching` for the files in ``folder``, or only those in ``names``. Lines have their ``file_name``."""
+    if absent := [name for name in names or () if not exists(spark, f"{folder}/{name}")]:
+        raise FileNotFoundError(f"{folder} lacks the prediction files {absent}.")
+    patterns = ["*"] if names is None else list(map(literal_path, dict.fromkeys(names)))
+    return read_matching(spark, folder, patterns, schema).lines.withColumnRenamed("path", "file_name")
 
 
 def read_word_vectors(spark: SparkSession, path: str, dimensions: int) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from foldwise.learning.pretrained import score_images
+from foldwise.operators.checks import DataCheckError
 from foldwise.sources.binary_files import scan_images, scan_labelled_files
-from foldwise.sources.delimited import read_csv, read_predictions, read_word_vectors, write_csv
+from foldwise.sources.delimited import read_csv, read_matching, read_predictions, read_word_vectors, write_csv
 from foldwise.sources.filesystem import read_bytes
 from foldwise.sources.json_tables import read_json_columns, read_json_lines
 from tests.odd_tables import AWKWARD
-from tests.support import values, write_file
+from tests.support import plan_of, values, write_file
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, table, tmp_path):
@@ -45,6 +46,31 @@ def test_prediction_files_are_matched_by_header(spark, tmp_path):
         read_predictions(spark, str(tmp_path), "id int", ["z.csv"])
 
 
+def test_a_thousand_files_with_two_headers_are_two_scans(spark, tmp_path):
+    for number in range(1000):
+        content = f"id,p\n{number},0.5\n" if number % 3 else f"p,id\n0.5,{number}\n"
+        write_file(tmp_path / str(number % 10) / f"run_{number}.csv", content)
+    write_file(tmp_path / "0" / "other.csv", "not a prediction file")
+    matched = read_matching(spark, str(tmp_path), ["*/run_*.csv"], "id int, p double")
+    assert plan_of(matched.lines).count("FileScan csv") == matched.n_headers == 2 and len(matched.paths) == 1000
+    assert sorted(matched.lines.collect()) == sorted((f"{n % 10}/run_{n}.csv", n, 0.5) for n in range(1000))
+
+
+def test_odd_names_headers_and_folders_of_parts(spark, tmp_path):
+    root = tmp_path / "runs [old] é"
+    write_file(root / "k=1" / "a+b 100% [x].csv", '\N{BYTE ORDER MARK}\n"P",note,ID\r\n,"an id, p",1\r\n')
+    write_file(root / "k=2" / "parts.csv" / "part-0.csv", "id,p\n2,1\n")
+    write_file(root / "k=2" / "parts.csv" / "part-1.csv", "p,id\n")
+    write_file(root / "k=2" / "empty.csv", "")
+    matched = read_matching(spark, str(root), ["*/*.csv"], "id int, p double")
+    assert values(matched.lines) == [("k=1/a+b 100% [x].csv", 1, None), ("k=2/parts.csv", 2, 1)]
+    assert matched.paths == values(matched.lines, "path")
+    assert read_matching(spark, str(root), ["*/none_*.csv"], "id int").lines.isEmpty()
+    write_file(root / "k=3" / "headless.csv", "1,2\nid,p\n")
+    with pytest.raises(DataCheckError, match="headless.csv does not name id"):
+        read_matching(spark, str(root), ["*/*.csv"], "id int, p double")
+
+
 def test_column_json_aligns_cells_by_row_key(spark, tmp_path):
     write_file(tmp_path / "a.json", json.dumps({"id": {"0": 1, "1": 2}, "tags": {"1": [None, ""], "0": []}}, indent=1))
     write_file(tmp_path / "b.json", json.dumps({"id": {"0": 3, "7": 4}, "text": {"7": AWKWARD}}))
