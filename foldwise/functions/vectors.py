@@ -58,11 +58,10 @@ def feature_levels(df: DataFrame) -> dict[str, int]:
     return {slot["name"]: slot["num_vals"] for slot in _slots(df) if "num_vals" in slot}
 
 
-def with_categories_as_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Let trees split the named categories at thresholds on their codes, instead of as sets."""
-    levels = {name: size for name, size in feature_levels(df).items() if name not in names}
-    plain = df.withColumnRenamed(FEATURES, "__sets")
-    return with_features(plain, F.col("__sets"), feature_names(df), levels).drop("__sets")
+def stored_entries(vector: str) -> tuple[Column, Column]:
+    """The ascending indices and the values that a dense or a sparse vector stores."""
+    fields = F.unwrap_udt(vector)
+    return F.coalesce(fields["indices"], F.transform(fields["values"], lambda _, index: index)), fields["values"]
 
 
 def category_metadata(n_codes: int) -> dict:

@@ -1,17 +1,24 @@
 """What fitted models rely on."""
 
 from collections.abc import Sequence
+from itertools import product
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import level_at
 from foldwise.functions.vectors import feature_names
-from foldwise.learning.models import MulticlassBoostingModel
+from foldwise.learning.models import MulticlassBoostingModel, OneVsRestModel
+from foldwise.operators.joins import attach
+from foldwise.operators.ordering import with_row_number
 from foldwise.sources.tables import small_table
 from foldwise.storage import fresh_folder
 
+# Weights reach the executors in rows of this many.
+_WEIGHTS_PER_ROW = 1 << 16
+
 
 def ensemble_of(model: Model) -> Model:
     """MLlib's own model behind ``model``."""
@@ -28,6 +35,49 @@ def feature_importance(model: Model, rows: DataFrame) -> dict[str, float]:
     return dict(zip(names, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
 
+def linear_weights(model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """A linear classifier's coefficients, a row per class, and its intercepts.
+
+    Of two classes that share one set of weights, the first is the baseline, with zeros.
+    """
+    if isinstance(model, OneVsRestModel):
+        weights, intercepts = (np.array(each) for each in zip(*map(linear_weights, model.parts)))
+        return weights[:, 1] - weights[:, 0], intercepts[:, 1] - intercepts[:, 0]
+    if hasattr(type(model), "coefficientMatrix") and len(intercepts := model.interceptVector.toArray()) > 1:
+        return model.coefficientMatrix.toArray(), intercepts
+    return np.outer([0, 1], model.coefficients.toArray()), np.array([0, model.intercept])
+
+
+def coefficient_table(model: Model, slots: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """A linear classifier's ``coefficient`` for every ``class_name`` and row of ``slots``, a table with ``slot``.
+
+    Rows also have the class's ``intercept`` and their ``place`` within it, from 1 by falling coefficient and
+    ties to the smaller slot. Names stay in their table, and a class is ranked over as many tasks as it needs.
+    """
+    weights, intercepts = linear_weights(model)
+    if len(classes) != len(weights):
+        raise ValueError(f"The model has {len(weights)} classes, not {len(classes)}.")
+    described = {"class_name": level_at("row", classes), "intercept": level_at("row", intercepts.tolist())}
+    return _ranked_by_slot(weights, slots, "coefficient").withColumns(described).drop("row")
+
+
+def importance_table(model: Model, slots: DataFrame) -> DataFrame:
+    """The rows of ``slots`` with a tree model's ``importance``, its share of the error reduction, and ``place``."""
+    gains = ensemble_of(model).featureImportances.toArray()
+    gains = gains[:-1] if isinstance(model, MulticlassBoostingModel) else gains
+    return _ranked_by_slot(gains[None] / (gains.sum() or 1), slots, "importance").drop("row")
+
+
+def _ranked_by_slot(weights: np.ndarray, slots: DataFrame, name: str) -> DataFrame:
+    """The ``slots`` once per ``row`` of ``weights``, with their weight as ``name`` and its ``place`` in the row."""
+    corners = product(range(len(weights)), range(0, weights.shape[1], _WEIGHTS_PER_ROW))
+    runs = [(row, start, weights[row, start : start + _WEIGHTS_PER_ROW]) for row, start in corners]
+    runs = small_table(slots.sparkSession, runs, "row int, start int, run array<double>")
+    cells = runs.select("*", F.posexplode("run")).selectExpr("row", "start + pos AS slot", f"col AS {name}")
+    ranked = with_row_number(attach(cells, slots, "slot", "inner"), [F.desc(name), "slot"], "place", by="row")
+    return ranked.withColumn("place", (F.col("place") + 1).cast("int"))
+
+
 def tree_nodes(spark: SparkSession, model: Model) -> DataFrame:
     """A row per node of a tree ensemble, as MLlib saves them: ``treeID``, and ``id`` in pre-order within the tree."""
     path = fresh_folder(spark, "trees")

@@ -25,24 +25,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together
-from foldwise.functions.vectors import FEATURES, feature_count, feature_levels, with_categories_as_numbers
-from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_target
-from foldwise.learning.models import ConstantModel, MulticlassBoostingModel, MultiLabelModel, class_questions, predict
+from foldwise.functions.vectors import FEATURES, feature_count, feature_levels
+from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_class, with_target
+from foldwise.learning.models import (
+    ConstantModel,
+    MulticlassBoostingModel,
+    MultiLabelModel,
+    OneVsRestModel,
+    class_questions,
+    predict,
+)
 from foldwise.operators.metrics import log_loss
+from foldwise.operators.reshape import union_all
 from foldwise.operators.sampling import hashed_fold
+from foldwise.storage import cached
 
 # The number of candidate thresholds that trees try on a numeric feature.
 NUMERIC_BINS = 32
 # Solvers end on their tolerance. This limit is only a safeguard, and a fit that reaches it is reported.
 ITERATION_LIMIT = 5_000
-# The iterations in a stage of a network's fit, and by how much a stage must lower the validation loss.
-_STAGE_ITERATIONS, _LEAST_GAIN = 20, 1e-3
+# The iterations in a stage of a network's fit.
+_STAGE_ITERATIONS = 20
+# Marks the rows that validate a boosted fit from within.
+_VALIDATES = "__validates"
 
 
 class ConvergenceWarning(UserWarning):
     """A solver was stopped by its iteration limit instead of its tolerance."""
 
 
+class ValidationWarning(UserWarning):
+    """There were too few rows to set some aside, so a fit got its least length instead of a validated one."""
+
+
+def can_validate(training: DataFrame, validation: DataFrame, fallback: str) -> bool:
+    """Whether both parts have rows. If not, the ``fallback`` is reported."""
+    if training.isEmpty() or validation.isEmpty():
+        warnings.warn(f"There are no rows to train or to validate on: {fallback}.", ValidationWarning, stacklevel=3)
+        return False
+    return True
+
+
 def _report_limit(name: str, limit: int) -> None:
     warnings.warn(f"{name} did not converge in {limit} iterations.", ConvergenceWarning, stacklevel=2)
 
@@ -107,14 +130,19 @@ def _penalty_per_row(rows: DataFrame, c: float) -> float:
 
 @dataclass(eq=False)
 class Logistic(Learner):
-    """Minimises ``c`` times the summed log loss plus half the squared weights; multinomial beyond two classes."""
+    """Minimises ``c`` times the summed log loss plus half the squared weights.
+
+    Beyond two classes each has weights of its own; ``multinomial`` asks for that with two as well.
+    """
 
     c: float = 1.0
     iterations: int = ITERATION_LIMIT
     tolerance: float = 1e-6
+    multinomial: bool = False
 
     def train(self, rows: DataFrame) -> Model:
         solver = LogisticRegression(
+            family="multinomial" if self.multinomial else "auto",
             regParam=_penalty_per_row(rows, self.c),
             standardization=False,
             maxIter=self.iterations,
@@ -152,27 +180,29 @@ class Network(Learner):
     indicators, which centring would make dense.
 
     The network has no penalty, so a fit that ran to its tolerance would learn the rows by heart. Instead it
-    goes on stage by stage while that lowers the log loss on a fifth of the rows, which is set aside for this.
-    The last stage that helped is then redone on all rows.
+    goes on stage by stage until ``patience`` stages in a row bring no new low of the log loss on a fifth of
+    the rows, which is set aside for this. The best stage is then redone on all rows.
     """
 
     hidden: Sequence[int]
     iterations: int = ITERATION_LIMIT
     standardize: bool = True
     seed: int = 0
+    patience: int = 2
 
     def train(self, rows: DataFrame) -> Model:
         aside = hashed_fold(FEATURES, 5, self.seed) == 0
         training, validation = rows.where(~aside), rows.where(aside)
-        if training.isEmpty() or validation.isEmpty():
+        if not can_validate(training, validation, f"the network gets {_STAGE_ITERATIONS} iterations"):
             return self._stage(rows, None)
-        before_best, best, lowest = None, None, math.inf
+        before_best, model, lowest, stale = None, None, math.inf, 0
         for _ in range(0, self.iterations, _STAGE_ITERATIONS):
-            model = self._stage(training, best)
+            start, model, stale = model, self._stage(training, model), stale + 1
             loss = predict(model, validation).agg(log_loss(LABEL, "prediction")).first()[0]
-            if loss > lowest - _LEAST_GAIN:
+            if loss < lowest:
+                before_best, lowest, stale = start, loss, 0
+            if stale >= self.patience:
                 break
-            before_best, best, lowest = best, model, loss
         else:
             _report_limit(self.uid, self.iterations)
         return self._stage(rows, before_best)
@@ -199,15 +229,18 @@ class Tree(Learner):
     seed: int = 0
 
     def _grow(self, kind: type[Estimator], rows: DataFrame, **settings) -> Model:
-        levels = feature_levels(rows)
-        # MLlib refuses to split a category as a set if it has more levels than there are rows.
-        n_rows = rows.count() if levels else 0
-        if too_fine := [name for name, size in levels.items() if size > n_rows]:
-            rows = with_categories_as_numbers(rows, too_fine)
+        most_levels, copies = max(feature_levels(rows).values(), default=0), 1
+        if most_levels:
+            # MLlib refuses a category with more levels than there are rows. Repeating all rows alike, and
+            # asking as much more of a leaf, gets past that and leaves the gain of every split as it is.
+            learning = rows.where(~F.col(_VALIDATES)) if _VALIDATES in rows.columns else rows
+            copies = math.ceil(most_levels / max(learning.limit(most_levels).count(), 1))
+        if copies > 1:
+            rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         return kind(
             maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            maxBins=max([NUMERIC_BINS, *levels.values()]),
+            minInstancesPerNode=self.min_leaf * copies,
+            maxBins=max(NUMERIC_BINS, most_levels),
             seed=self.seed,
             **_weighting(rows),
             **settings,
@@ -236,32 +269,44 @@ class Boosting(Tree):
     MLlib gives the first tree full weight and applies ``rate`` from the second on, so far fewer
     ``rounds`` are needed than where boosting starts from a constant. Each round costs ``depth``
     passes over the rows. Jobs take ``rounds`` as a ceiling and let validation choose below it.
+    ``column_share`` may also be ``"sqrt"``, for the root of the number of features.
     """
 
     rate: float
     rounds: int
     min_leaf: int = 20
     row_share: float = 0.7
-    column_share: float = 0.7
+    column_share: float | str = 0.7
+
+    def train(self, rows: DataFrame) -> Model:
+        n_classes = class_count(rows)
+        if n_classes is None:
+            return self._boost(GBTRegressor, rows)
+        if n_classes == 2:
+            return self._boost(GBTClassifier, rows)
+        return MulticlassBoostingModel([self._boost(GBTClassifier, class_questions(rows, n_classes))], n_classes)
+
+    def fit_until_stalled(self, training: DataFrame, validation: DataFrame) -> Model:
+        """One fit that scores ``validation`` as it goes, and ends at the first tree that raises the loss there.
+
+        The model has the trees before that one, which are those that a plain fit on ``training`` starts with.
+        """
+        marked = (rows.withColumn(_VALIDATES, F.lit(flag)) for rows, flag in [(training, False), (validation, True)])
+        return self.train(union_all(marked))
 
     def _boost(self, kind: type[Estimator], rows: DataFrame) -> Model:
+        stopping = {"validationIndicatorCol": _VALIDATES, "validationTol": 0.0} if _VALIDATES in rows.columns else {}
+        share = self.column_share
         return self._grow(
             kind,
             rows,
             stepSize=self.rate,
             maxIter=self.rounds,
             subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.column_share)),
+            featureSubsetStrategy=share if isinstance(share, str) else str(float(share)),
+            **stopping,
         )
 
-    def train(self, rows: DataFrame) -> Model:
-        n_classes = class_count(rows)
-        if n_classes is None:
-            return self._boost(GBTRegressor, rows)
-        if n_classes == 2:
-            return self._boost(GBTClassifier, rows)
-        return MulticlassBoostingModel([self._boost(GBTClassifier, class_questions(rows, n_classes))], n_classes)
-
 
 @dataclass(eq=False)
 class MultiLabel(Learner):
@@ -274,4 +319,19 @@ class MultiLabel(Learner):
         def fit(position: int) -> Model:
             return self.learner.fit(with_target(rows, F.col(LABEL)[position]))
 
-        return MultiLabelModel(map_together(rows.sparkSession, fit, range(self.n_labels)))
+        with cached(rows):
+            return MultiLabelModel(map_together(rows.sparkSession, fit, range(self.n_labels)))
+
+
+@dataclass(eq=False)
+class OneVsRest(Learner):
+    """A binary ``learner`` that gives probabilities, fitted once per class to tell it from all others."""
+
+    learner: Estimator
+
+    def train(self, rows: DataFrame) -> Model:
+        def fit(position: int) -> Model:
+            return self.learner.fit(with_class(rows, F.col(LABEL) == position, 2))
+
+        with cached(rows):
+            return OneVsRestModel(map_together(rows.sparkSession, fit, range(class_count(rows))))

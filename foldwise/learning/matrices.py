@@ -1,33 +1,45 @@
 """Encoders that turn columns into the ``features`` vector that a kind of model needs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.concurrency import run_together
-from foldwise.functions.columns import ColumnLike, as_column, position_in
-from foldwise.functions.vectors import FEATURES, category_metadata, feature_count, number_array, with_features
+from foldwise.functions.columns import ColumnLike, as_column, level_at, position_in
+from foldwise.functions.vectors import (
+    FEATURES,
+    category_metadata,
+    feature_count,
+    feature_levels,
+    feature_names,
+    number_array,
+    stored_entries,
+    with_features,
+)
 from foldwise.operators.encoders.base import Encoder
-from foldwise.operators.encoders.categories import CountEncoder, LevelIndexer, OneHot, closed_levels
+from foldwise.operators.encoders.categories import CountEncoder, LevelIndexer, OneHot
 from foldwise.operators.encoders.numeric import Standardizer
-from foldwise.operators.encoders.targets import SmoothedTargetEncoder
+from foldwise.operators.encoders.targets import MeanTargetEncoder, SmoothedTargetEncoder
 from foldwise.operators.joins import attach, without_nulls
 from foldwise.operators.ordering import with_row_number
 from foldwise.operators.reshape import to_long
+from foldwise.sources.tables import small_table
 from foldwise.storage import store
 
 LABEL = "label"
 WEIGHT = "weight"
+SLOT_NAMES = "slot_names"
+TERM_PREFIX = "term:"
 
 # MLlib's trees take no nulls. A value below all real ones lets a single split set the gaps apart.
 MISSING = -1e30
-# No closed list of values is longer than this; a column that is has been declared wrongly.
-MAX_CLOSED_LEVELS = 990
+# Up to this many levels are looked up in a constant list, and more by a join. The codes are the same either way.
+_LISTED_LEVELS = 1_000
 
 
 def with_target(df: DataFrame, value: ColumnLike) -> DataFrame:
@@ -51,51 +63,86 @@ def with_array_features(df: DataFrame, values: ColumnLike, width: int) -> DataFr
 
 
 def store_with_sparse_features(
-    df: DataFrame, keep: Sequence[str], width: int, indices: ColumnLike, values: ColumnLike | None = None
+    df: DataFrame,
+    keep: Sequence[str],
+    slots: Sequence[str] | int,
+    indices: ColumnLike,
+    values: ColumnLike | None = None,
+    levels: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Store the columns ``keep`` with sparse features: ``values``, by default ones, at the ascending ``indices``.
 
     Spark has no cast from a struct to a vector, but Parquet holds both alike. So the fields are written as
-    they are and read back as vectors, which costs nothing per row and needs no list of the slots.
+    they are and read back as vectors, which costs nothing per row. ``slots`` and ``levels`` describe them as
+    for ``with_features``.
     """
-    indices = as_column(indices)
+    indices, width = as_column(indices), slots if isinstance(slots, int) else len(slots)
     values = F.array_repeat(F.lit(1.0), F.array_size(indices)) if values is None else as_column(values)
     fields = F.struct(F.lit(0), F.lit(width), indices, values).cast(VectorUDT.sqlType().simpleString())
     schema = StructType([df.schema[name] for name in keep]).add("__sparse", VectorUDT())
     stored = store(df.select(*keep, fields.alias("__sparse")), schema)
-    return with_features(stored, F.col("__sparse"), width).drop("__sparse")
+    return with_features(stored, F.col("__sparse"), slots, levels).drop("__sparse")
 
 
-def key_encoders(key: str, label: str, classes: Sequence[str | int], fold: str) -> tuple[list[Encoder], list[str]]:
+def key_encoders(
+    key: str, label: str, classes: Sequence[str | int] | None, fold: str
+) -> tuple[list[Encoder], list[str]]:
     """Encoders that give trees an open-ended key, such as a shop's id, and the numeric columns that they add.
 
-    These are a code of its own for every level (-1 for null), the level's size and its out-of-fold class
-    rates. All are named ``<key>__...`` and joined from tables, so there is no limit on the levels.
+    These are a code of its own for every level (-1 for null), the level's size and its out-of-fold rates of
+    the ``classes`` or, without those, its out-of-fold mean label. All are named ``<key>__...`` and joined from
+    tables, so there is no limit on the levels.
     """
     indexer, counter = LevelIndexer(key, f"{key}_"), CountEncoder(key, f"{key}__count")
-    rates = SmoothedTargetEncoder(key, label, classes, f"{key}__rate", midpoint=20.0, steepness=10.0, fold=fold)
-    return [indexer, counter, rates], [*indexer.codes, counter.output, *rates.outputs]
+    if classes is None:
+        labels = MeanTargetEncoder(key, label, f"{key}__mean", fold=fold)
+    else:
+        labels = SmoothedTargetEncoder(key, label, classes, f"{key}__rate", midpoint=20.0, steepness=10.0, fold=fold)
+    return [indexer, counter, labels], [*indexer.codes, counter.output, *labels.outputs]
+
+
+def _numbered_levels(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every non-null ``level`` of each ``key`` column as text, with a ``slot`` from 0 in the order of the two."""
+    cells = to_long(df, [], {key: F.col(key).cast("string") for key in keys}, "key", "level")
+    return with_row_number(without_nulls(cells, "level").distinct(), ["key", "level"], "slot")
+
+
+def _with_slot(df: DataFrame, levels: DataFrame, key: str) -> DataFrame:
+    """Add ``__slot_<key>``, the row's slot among the :func:`_numbered_levels`; null for null and unseen values."""
+    lookup = levels.where(F.col("key") == key).select("level", "slot").toDF("__level", f"__slot_{key}")
+    return attach(df.withColumn("__level", F.col(key).cast("string")), lookup, "__level").drop("__level")
 
 
 @dataclass(eq=False)
 class TreeFeatures(Encoder):
-    """Numbers as they are, and categories from closed lists as codes that trees split as sets.
+    """Numbers as they are, and categories as codes that trees split as sets.
 
-    Every fitted level has its own code; 0 is for null and for unseen values. A column whose levels grow
-    with the table is no such category: pass the outputs of :func:`key_encoders` as numbers instead.
+    Every fitted level has its own code, however many there are; 0 is for null and for unseen values. A tree
+    keeps a histogram bin per level, though, so give a key whose levels grow with the table to
+    :func:`key_encoders` or :class:`SparseFeatures` instead.
     """
 
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
 
-    def learn(self, df: DataFrame) -> dict[str, list[str]]:
-        return closed_levels(df, self.categorical, MAX_CLOSED_LEVELS)
-
-    def apply(self, df: DataFrame, state: dict[str, list[str]]) -> DataFrame:
-        codes = [F.zeroifnull(position_in(F.col(name).cast("string"), levels) + 1) for name, levels in state.items()]
-        values = F.concat(number_array(self.numeric, MISSING), F.array(*codes).cast("array<double>"))
-        sizes = {name: len(levels) + 1 for name, levels in state.items() if levels}
-        return with_features(df, array_to_vector(values), [*self.numeric, *state], sizes)
+    def learn(self, df: DataFrame) -> DataFrame | None:
+        return _numbered_levels(df, self.categorical) if self.categorical else None
+
+    def apply(self, df: DataFrame, state: DataFrame | None) -> DataFrame:
+        codes, sizes = dict.fromkeys(self.categorical, F.lit(0)), {}
+        if self.categorical:
+            extents = state.groupBy("key").agg(F.min("slot"), F.count("*")).collect()
+            short = [key for key, _, n_levels in extents if n_levels <= _LISTED_LEVELS]
+            listed = sorted(state.where(F.col("key").isin(short)).select("slot", "key", "level").collect())
+            for key, first, n_levels in extents:
+                if key in short:
+                    position = position_in(F.col(key).cast("string"), [row.level for row in listed if row.key == key])
+                else:
+                    df, position = _with_slot(df, state, key), F.col(f"__slot_{key}") - first
+                codes[key], sizes[key] = F.zeroifnull(position + 1), n_levels + 1
+        values = F.concat(number_array(self.numeric, MISSING), F.array(*codes.values()).cast("array<double>"))
+        encoded = with_features(df, array_to_vector(values), [*self.numeric, *codes], sizes)
+        return encoded.drop(*[f"__slot_{key}" for key in codes])
 
 
 @dataclass(eq=False)
@@ -143,16 +190,116 @@ class SparseIndicators(Encoder):
     keys: Sequence[str]
 
     def learn(self, df: DataFrame) -> DataFrame:
-        cells = to_long(df, [], {key: F.col(key).cast("string") for key in self.keys}, "key", "level")
-        return with_row_number(without_nulls(cells, "level").distinct(), ["key", "level"], "slot")
+        return _numbered_levels(df, self.keys)
+
+    def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
+        keep, n_before = df.drop(FEATURES).columns, feature_count(df)
+        for key in self.keys:
+            df = _with_slot(df, state, key)
+        present = F.array_compact(F.array(*[F.col(f"__slot_{key}") + n_before for key in sorted(self.keys)]))
+        indices, values = stored_entries(FEATURES)
+        values = F.concat(values, F.array_repeat(F.lit(1.0), F.array_size(present)))
+        return store_with_sparse_features(df, keep, n_before + state.count(), F.concat(indices, present), values)
+
+
+@dataclass(eq=False)
+class TermCounts(Encoder):
+    """Extend the features, if there are any, by a sparse slot ``term:<term>`` for each of a short ``vocabulary``.
+
+    A row has its distinct ``terms`` and their ``counts`` in two arrays. Nothing is shuffled. The result is a
+    stored table without the columns in ``drop``.
+    """
+
+    terms: str
+    counts: str
+    vocabulary: Sequence[str]
+    drop: Sequence[str] = ()
+
+    @property
+    def names(self) -> list[str]:
+        return [TERM_PREFIX + term for term in self.vocabulary]
+
+    def count_of(self, name: str) -> Column:
+        """The value of one of the slots as a plain column."""
+        counts = F.map_from_arrays(self.terms, self.counts)
+        return F.zeroifnull(F.try_element_at(counts, F.lit(name.removeprefix(TERM_PREFIX))))
+
+    def learn(self, df: DataFrame) -> None:
+        return None
+
+    def apply(self, df: DataFrame, state: None) -> DataFrame:
+        before, levels = (feature_names(df), feature_levels(df)) if FEATURES in df.columns else ([], {})
+
+        def cell(term: Column, count: Column) -> Column:
+            slot = position_in(term, self.vocabulary) + len(before)
+            return F.when(slot.isNotNull(), F.struct(slot.alias("slot"), count.cast("double").alias("value")))
+
+        cells = F.coalesce(F.sort_array(F.array_compact(F.zip_with(self.terms, self.counts, cell))), F.array())
+        entries = F.col("__cells.slot"), F.col("__cells.value")
+        if before:
+            entries = map(F.concat, stored_entries(FEATURES), entries)
+        keep = df.drop(FEATURES, *self.drop).columns
+        return store_with_sparse_features(df.withColumn("__cells", cells), keep, before + self.names, *entries, levels)
+
+
+@dataclass(eq=False)
+class SparseFeatures(Encoder):
+    """Numbers, category indicators and term counts as one sparse vector of any width, for trees or linear models.
+
+    What it learns is the table of slots: ``slot`` from 0, ``name`` and ``block``. First come the ``numeric``
+    columns, with ``missing`` for null. Then, each sorted by name, an indicator ``<column>=<value>`` per fitted
+    value of the ``categorical`` columns, and a slot ``term:<term>`` per fitted key of the map ``counts``. Null
+    and unseen values set nothing. The slots are joined, and are never listed in a plan or in a schema.
+
+    ``row_id`` must be unique. The result is a stored table, without the columns that went into the features.
+    If ``named``, it also has the ``slot_names`` of each row's stored values.
+    """
+
+    row_id: str
+    numeric: Sequence[str] = ()
+    categorical: Sequence[str] = ()
+    counts: str | None = None
+    missing: float = MISSING
+    named: bool = False
+
+    def learn(self, df: DataFrame) -> DataFrame:
+        numbers = [(0, position, name) for position, name in enumerate(self.numeric)]
+        numbers = small_table(df.sparkSession, numbers, "block int, position int, name string")
+        slots = numbers.unionByName(self._cells(df).select("block", "name").distinct(), allowMissingColumns=True)
+        numbered = with_row_number(slots, ["block", "position", "name"], "slot")
+        return numbered.select(F.col("slot").cast("int").alias("slot"), "name", "block")
 
     def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
-        keep, n_dense = df.drop(FEATURES).columns, feature_count(df)
-        slots = [f"__slot_{key}" for key in sorted(self.keys)]
-        for key, slot in zip(sorted(self.keys), slots):
-            lookup = state.where(F.col("key") == key).select("level", F.col("slot") + n_dense).toDF("__level", slot)
-            df = attach(df.withColumn("__level", F.col(key).cast("string")), lookup, "__level")
-        present = F.array_compact(F.array(*slots))
-        indices = F.concat(F.sequence(F.lit(0), F.lit(n_dense - 1)), present)
-        values = F.concat(vector_to_array(F.col(FEATURES)), F.array_repeat(F.lit(1.0), F.array_size(present)))
-        return store_with_sparse_features(df, keep, n_dense + state.count(), indices, values)
+        def entry(slot: Column, value: Column, name: Column) -> Column:
+            return F.struct(slot.alias("slot"), value.alias("value"), *([name.alias("name")] if self.named else []))
+
+        cells = attach(self._cells(df), state, ["block", "name"], "inner")
+        found = cells.groupBy("row").agg(F.collect_list(entry(*map(F.col, ("slot", "value", "name")))))
+        numbers = F.transform(
+            number_array(self.numeric, float(self.missing)),
+            lambda value, slot: entry(slot, value, level_at(slot, self.numeric).cast("string")),
+        )
+        entries = F.concat(numbers, F.coalesce(F.sort_array("__found"), F.array()))
+        rows = df.join(found.toDF(self.row_id, "__found"), self.row_id, "left")
+        rows = rows.withColumn("__entries", F.filter(entries, lambda each: each["value"] != 0))
+        used = {*self.numeric, *self.categorical, self.counts, FEATURES, SLOT_NAMES} - {self.row_id}
+        keep = [name for name in df.columns if name not in used]
+        if self.named:
+            rows, keep = rows.withColumn(SLOT_NAMES, F.col("__entries.name")), [*keep, SLOT_NAMES]
+        return store_with_sparse_features(rows, keep, state.count(), "__entries.slot", "__entries.value")
+
+    def _cells(self, df: DataFrame) -> DataFrame:
+        """The indicators and terms that each ``row`` has."""
+        indicators = [
+            F.struct(F.lit(1), F.concat(F.lit(f"{name}="), F.col(name).cast("string")), F.lit(1.0))
+            for name in self.categorical
+        ]
+        layout = "array<struct<block int, name string, value double>>"
+        cells = F.array(*indicators).cast(layout)
+        if self.counts:
+            terms = F.transform(
+                F.map_entries(self.counts),
+                lambda term: F.struct(F.lit(2), F.concat(F.lit(TERM_PREFIX), term["key"]), term["value"]),
+            )
+            cells = F.concat(cells, F.coalesce(terms.cast(layout), F.array()))
+        return without_nulls(df.select(F.col(self.row_id).alias("row"), F.inline(cells)), "name")

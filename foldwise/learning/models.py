@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import FEATURES, with_category_appended
@@ -15,11 +16,14 @@ from foldwise.learning.matrices import LABEL, with_class
 from foldwise.sources.filesystem import read_bytes, write_bytes
 
 
-def predict(model: Model, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Add a model's result: an array of class probabilities if it gives them, otherwise its prediction."""
+def predict(model: Model, df: DataFrame, output: str = "prediction", keep: Sequence[str] = ()) -> DataFrame:
+    """Add a model's result: an array of class probabilities if it gives them, otherwise its prediction.
+
+    Of the other columns that the model adds, only those in ``keep`` stay.
+    """
     scored = model.transform(df)
     value = vector_to_array(F.col("probability")) if "probability" in scored.columns else F.col("prediction")
-    added = set(scored.columns) - set(df.columns) - {output}
+    added = set(scored.columns) - set(df.columns) - {output, *keep}
     return scored.withColumn(output, value).drop(*added)
 
 
@@ -78,6 +82,25 @@ class MultiLabelModel(CompositeModel):
         return dataset.withColumn("probability", array_to_vector(F.array(*answers))).drop(*answers)
 
 
+class OneVsRestModel(CompositeModel):
+    """Gives each class its own binary part's probability, divided by the sum over all parts."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        answers = [f"__class_{position}" for position in range(len(self.parts))]
+        for model, answer in zip(self.parts, answers):
+            dataset = predict(model, dataset, answer)
+        return _with_shares(dataset, F.array(*[F.col(answer)[1] for answer in answers])).drop(*answers)
+
+
+def _with_shares(df: DataFrame, scores: Column) -> DataFrame:
+    """Add ``probability``: the ``scores`` scaled to sum to 1, and equal shares where all of them are 0."""
+    total = F.aggregate("__scores", F.lit(0.0), lambda so_far, score: so_far + score)
+    even = 1 / F.array_size("__scores")
+    shares = F.transform("__scores", lambda score: F.coalesce(F.try_divide(score, F.col("__total")), even))
+    summed = df.withColumn("__scores", scores).withColumn("__total", total)
+    return summed.withColumn("probability", array_to_vector(shares)).drop("__scores", "__total")
+
+
 def class_questions(rows: DataFrame, n_classes: int) -> DataFrame:
     """One row per row and class, with that class as a further feature and a label that says if it is the right one."""
     asked = rows.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)).cast("array<double>")))
@@ -90,28 +113,24 @@ class MulticlassBoostingModel(CompositeModel):
     One binary ensemble answers the :func:`class_questions`, and the answers are scaled to sum to 1. All
     classes share each pass over the training rows, where one ensemble per class would repeat it. Scoring
     asks the questions side by side in a row, so it shuffles nothing.
+
+    A tree finds the class in question worth splitting on because classes differ in size. For classes of about
+    equal size, fit ``OneVsRest`` of the booster instead.
     """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         (trees,) = self.parts
         answered = self.answers(dataset, {trees.probabilityCol: "__answer"})
-        yes = F.transform("answers", lambda answer: answer[1])
-        shares = F.transform(yes, lambda share: share / F.col("__total"))
-        return (
-            answered.withColumn("__total", F.aggregate(yes, F.lit(0.0), lambda total, share: total + share))
-            .withColumn("probability", array_to_vector(shares))
-            .drop("answers", "__total")
-        )
+        return _with_shares(answered, F.transform("answers", lambda answer: answer[1])).drop("answers")
 
     def answers(self, dataset: DataFrame, output: dict) -> DataFrame:
         """Add ``answers``: per class, the vector that the ensemble writes to ``__answer`` with the ``output`` given."""
         (trees,) = self.parts
         trees = trees.copy({trees.rawPredictionCol: "", trees.predictionCol: "", trees.probabilityCol: ""} | output)
         names = [f"__answer_{position}" for position in range(self.setting)]
-        asked = dataset.withColumn("__values", vector_to_array(F.col(FEATURES)))
+        question = VectorAssembler(inputCols=[FEATURES, "__asked"], outputCol="__question")
         trees.setFeaturesCol("__question")
         for position, name in enumerate(names):
-            question = array_to_vector(F.array_append("__values", float(position)))
-            answered = trees.transform(asked.withColumn("__question", question))
-            asked = answered.withColumn(name, vector_to_array(F.col("__answer"))).drop("__answer")
-        return asked.withColumn("answers", F.array(*names)).drop("__values", "__question", *names)
+            answered = trees.transform(question.transform(dataset.withColumn("__asked", F.lit(float(position)))))
+            dataset = answered.withColumn(name, vector_to_array(F.col("__answer"))).drop("__question", "__answer")
+        return dataset.withColumn("answers", F.array(*names)).drop("__asked", *names)

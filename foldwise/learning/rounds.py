@@ -1,36 +1,50 @@
 """Boosting for as long as it lowers the error on rows that it does not learn from.
 
-MLlib cannot resume a fit, and its own early stopping gives up at the first round without gain. So a fit
-is repeated at growing lengths until its error curve shows ``patience`` rounds without a new low. A longer
-fit starts with the same trees, which makes the outcome that of a single fit stopped at the right round.
+MLlib can validate within a fit, but gives up at the first round without gain and cannot resume. With several
+folds that is enough: each stops by itself, no tree is grown twice, and one fold's unlucky round is made up for
+by the others. A single validation set needs ``patience``. There the stopped fit only measures how long a second
+one has to be, whose error is then traced round by round. Both start with the same trees, so the outcome is that
+of one fit which ends after ``patience`` rounds without a new low.
 """
 
 import math
-import statistics
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together
 from foldwise.functions.columns import Names, sql_array
 from foldwise.functions.vectors import FEATURES
 from foldwise.learning.explaining import ensemble_of, feature_importance, tree_nodes
-from foldwise.learning.learners import Boosting
+from foldwise.learning.learners import Boosting, Learner, can_validate
 from foldwise.learning.models import MulticlassBoostingModel, class_questions
 from foldwise.learning.training import FOLD, HOLDOUT, TEST, Phase
 from foldwise.learning.validation import fold_sizes
 from foldwise.operators.sampling import hashed_fold
 from foldwise.sources.outputs import Outputs
+from foldwise.storage import cached
 
 PATIENCE = 20
 # One in this many training rows is set aside to choose the rounds.
 _VALIDATION_PARTS = 5
 
 
+def first_rounds(model: Model, rounds: int) -> Model:
+    """A boosted model cut to its first trees, which is the model that a fit of so many ``rounds`` gives."""
+    if isinstance(model, MulticlassBoostingModel):
+        return MulticlassBoostingModel([first_rounds(ensemble_of(model), rounds)], model.setting)
+    if rounds >= model.getNumTrees:
+        return model
+    # Python has no wrapper for MLlib's public constructor from trees and their weights.
+    whole = model._java_obj
+    construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    return type(model)(construct(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds]))
+
+
 def error_curve(model: Model, rows: DataFrame) -> list[float]:
     """A boosted model's error on ``rows`` after each round: RMSE for a regression, else the log loss that it fits."""
     if isinstance(model, GBTRegressionModel):
@@ -52,48 +66,52 @@ def best_round(curve: Sequence[float], patience: int = PATIENCE) -> int:
     return best + 1
 
 
+def rounds_until_stalled(boosting: Boosting, training: DataFrame, validation: DataFrame) -> int:
+    """How many rounds in a row lower the error on ``validation``. Finding out grows one tree more."""
+    return ensemble_of(boosting.fit_until_stalled(training, validation)).getNumTrees
+
+
 def trace_until_stale(
     boosting: Boosting,
-    splits: Sequence[tuple[DataFrame, DataFrame]],
+    training: DataFrame,
+    validation: DataFrame,
     patience: int = PATIENCE,
     curve_of: Callable[[Model, DataFrame], list[float]] = error_curve,
-) -> tuple[list[Model], list[float]]:
-    """The mean error on pairs of training and validation rows, round by round, and models at least that long.
+) -> tuple[Model, list[float]]:
+    """A model and its error on ``validation`` round by round.
 
-    The curve ends ``patience`` rounds after its best one, or at ``boosting.rounds``.
+    The curve ends ``patience`` rounds after its best one, or at ``boosting.rounds``; the model may be longer.
+    Should the curve need more rounds than the first stall let one expect, the fit is redone at twice the length.
     """
-
-    def trial(split: tuple[DataFrame, DataFrame]) -> tuple[Model, list[float]]:
-        model = replace(boosting, rounds=length).fit(split[0])
-        return model, curve_of(model, split[1])
-
-    end = patience
+    # Under a low ceiling there are fewer rounds to save than it takes to measure them.
+    stall = rounds_until_stalled(boosting, training, validation) if boosting.rounds > 2 * patience else patience
+    # New lows go on after the first rise for as long as noise hides the gains: the earlier it is, the noisier.
+    length = stall + min(2 * stall, 3 * patience) + patience
     while True:
-        # A trial of over half the ceiling would save too little to be worth the risk of repeating it.
-        length = 2 * end if 4 * end <= boosting.rounds else boosting.rounds
-        models, curves = zip(*map_together(splits[0][0].sparkSession, trial, splits))
-        curve = [statistics.fmean(errors) for errors in zip(*curves)]
+        length = min(length, boosting.rounds)
+        model = replace(boosting, rounds=length).fit(training)
+        curve = curve_of(model, validation)
         end = best_round(curve, patience) + patience
         if end <= length or length == boosting.rounds:
-            return list(models), curve[:end]
+            return model, curve[:end]
+        length *= 2
 
 
-def _cut_to_best(boosting: Boosting, splits: Sequence[tuple[DataFrame, DataFrame]]) -> Boosting:
-    _, curve = trace_until_stale(boosting, splits)
-    return replace(boosting, rounds=curve.index(min(curve)) + 1)
+def tune_rounds(boosting: Boosting, rows: DataFrame) -> Boosting:
+    """``boosting`` cut to the rounds after which the error has stalled on every ``fold``, at one fit per fold."""
 
+    def stall(fold: int) -> int:
+        return rounds_until_stalled(boosting, rows.where(F.col(FOLD) != fold), rows.where(F.col(FOLD) == fold))
 
-def tune_rounds(boosting: Boosting, rows: DataFrame) -> Boosting:
-    """``boosting`` cut to the number of rounds with the lowest mean error over the ``fold``s."""
-    splits = [(rows.where(F.col(FOLD) != fold), rows.where(F.col(FOLD) == fold)) for fold in fold_sizes(rows)]
-    return _cut_to_best(boosting, splits)
+    with cached(rows):
+        return replace(boosting, rounds=max(map_together(rows.sparkSession, stall, fold_sizes(rows))))
 
 
 def holdout_rounds(boosting: Boosting, training: DataFrame, validation: DataFrame) -> Boosting:
-    """``boosting`` cut to the rounds that serve ``validation`` best. Without rows, nothing speaks for a second one."""
-    if training.isEmpty() or validation.isEmpty():
+    """``boosting`` cut to the rounds that serve ``validation`` best."""
+    if not can_validate(training, validation, "boosting gets one round"):
         return replace(boosting, rounds=1)
-    return _cut_to_best(boosting, [(training, validation)])
+    return replace(boosting, rounds=best_round(trace_until_stale(boosting, training, validation)[1]))
 
 
 def validate_rounds(boosting: Boosting, rows: DataFrame, ids: Names) -> Boosting:
@@ -102,6 +120,17 @@ def validate_rounds(boosting: Boosting, rows: DataFrame, ids: Names) -> Boosting
     return holdout_rounds(boosting, rows.where(~aside), rows.where(aside))
 
 
+@dataclass(eq=False)
+class ValidatedBoosting(Learner):
+    """:func:`validate_rounds` and then the fit on all rows, as one learner."""
+
+    boosting: Boosting
+    ids: Names
+
+    def train(self, rows: DataFrame) -> Model:
+        return validate_rounds(self.boosting, rows, self.ids).fit(rows)
+
+
 def fit_phases(tuned: Boosting, rows: Mapping[Phase, DataFrame], out: Outputs, prefix: str = "") -> dict[Phase, Model]:
     """Fit each phase on its training ``rows``; report ``<prefix>rounds`` and the final ``<prefix>importance``."""
     models = dict(zip(rows, map_together(out.spark, tuned.fit, rows.values())))

@@ -4,7 +4,7 @@ import dataclasses
 import importlib
 import json
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -66,13 +66,21 @@ def encode_per_key(
     Each key's encoders are applied to its distinct values, so ``df`` is joined once per key and not
     once per encoder. With ``keep_in`` they are saved in a sub-folder named after the key.
     """
-    keys, fold = list(dict.fromkeys(encoder.key for encoder in encoders)), as_names(fold)
+
+    def fit(key: str) -> FittedEncoders:
+        return fit_encoders([encoder for encoder in encoders if encoder.key == key], df, keep_in and f"{keep_in}/{key}")
+
+    return transform_per_key(df, list(dict.fromkeys(encoder.key for encoder in encoders)), fit, fold)
+
+
+def transform_per_key(
+    df: DataFrame, keys: Sequence[str], encoders_of: Callable[[str], Model], fold: Names = ()
+) -> DataFrame:
+    """The second half of :func:`encode_per_key`, for the fitted encoders that ``encoders_of`` gives for each key."""
+    fold = as_names(fold)
 
     def lookup(key: str) -> DataFrame:
-        fitted = fit_encoders(
-            [encoder for encoder in encoders if encoder.key == key], df, keep_in and f"{keep_in}/{key}"
-        )
-        encoded = fitted.transform(df.select(key, *fold).distinct())
+        encoded = encoders_of(key).transform(df.select(key, *fold).distinct())
         # As one struct, the outputs pass through later joins as a single field.
         return store(encoded.select(key, *fold, F.struct(*encoded.drop(key, *fold).columns).alias(f"__{key}")))
 

@@ -174,6 +174,39 @@ class SkillEncoder(_ClassCounts):
         return encoded.withColumn(f"{self.prefix}_skill", weighted_sum(self.outputs, self.points))
 
 
+@dataclass(eq=False)
+class MeanTargetEncoder(Encoder):
+    """The key's mean of a numeric target, as if it also had ``prior_rows`` rows at the overall mean.
+
+    A null or unseen key gets the overall mean, and null targets are no evidence.
+    """
+
+    key: Names
+    target: str
+    output: str
+    prior_rows: float = 10.0
+    fold: str | None = None
+    n_folds: int = 5
+
+    @property
+    def outputs(self) -> list[str]:
+        return [self.output]
+
+    def learn(self, df: DataFrame) -> DataFrame:
+        """Per key, the sum and count that a row without a fold may see, followed by those for each fold."""
+        target, fold = F.col(self.target).cast("double"), _fold_of(df, self.fold, self.n_folds)
+        seen = [target, *[F.when(fold != own, target) for own in range(self.n_folds if self.fold else 0)]]
+        sums, counts = F.array(*[F.zeroifnull(F.sum(part)) for part in seen]), F.array(*map(F.count, seen))
+        return df.groupBy(*as_names(self.key)).agg(sums.alias("__sums"), counts.alias("__counts"))
+
+    def apply(self, df: DataFrame, state: DataFrame) -> DataFrame:
+        overall = state.agg(F.try_divide(F.sum(F.col("__sums")[0]), F.sum(F.col("__counts")[0]))).first()[0]
+        prior, view = F.lit(overall).cast("double"), _fold_of(df, self.fold, self.n_folds) - _NO_FOLD
+        total, size = F.get("__sums", view) + self.prior_rows * prior, F.get("__counts", view) + self.prior_rows
+        mean = F.coalesce(F.try_divide(total, size), prior)
+        return attach(df, state, self.key).withColumn(self.output, mean).drop("__sums", "__counts")
+
+
 @dataclass(eq=False)
 class TargetStatsEncoder(Encoder):
     """``<prefix>_count`` and the ``min, max, mean, p25, p75`` of a numeric target per key; all 0 without evidence.

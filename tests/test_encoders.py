@@ -12,6 +12,7 @@ from foldwise.operators.encoders.groups import GroupImputer, GroupStats
 from foldwise.operators.encoders.numeric import BoxCox, QuantileBinner, QuantileBox, Standardizer, Winsorizer
 from foldwise.operators.encoders.targets import (
     ClassRateEncoder,
+    MeanTargetEncoder,
     SkillEncoder,
     SmoothedTargetEncoder,
     TargetStatsEncoder,
@@ -193,3 +194,9 @@ def test_encoders_survive_saving_alone_and_in_a_pipeline(spark, column, tmp_path
     assert values(FittedEncoders.load_from(spark, str(tmp_path / "alone")).transform(df)) == expected
     Pipeline(stages=encoders).fit(df).save(str(tmp_path / "pipeline"))
     assert values(PipelineModel.load(str(tmp_path / "pipeline")).transform(df)) == expected
+
+
+def test_mean_targets_come_from_the_other_folds(table):
+    cells = [("a", 0, 1.0), ("a", 1, 4.0), ("b", 0, 7.0), ("a", None, None), (None, None, None)]
+    rows = table("id int, key string, fold int, y double", *[(number, *row) for number, row in enumerate(cells)])
+    assert encoded(MeanTargetEncoder("key", "y", "mean", 1, "fold", 2), rows, "mean") == [4, 2.5, 4, 3, 4]

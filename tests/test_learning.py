@@ -224,10 +224,13 @@ def test_boosting_goes_on_while_the_error_falls_however_slowly(spark):
     @dataclass
     class SlowBoosting:
         rounds: int
+        getNumTrees = 3
 
-        def fit(self, rows):
+        def fit(self, *rows):
             return self
 
+        fit_until_stalled = fit
+
         def evaluateEachIteration(self, rows):
             return [1 + 1e-5 * abs(number - 150) for number in range(1, self.rounds + 1)]
 
@@ -246,7 +249,7 @@ def test_validation_gets_the_rounds_that_it_needs_and_no_more(features):
 
     noise = training_rows(with_target(features, F.hash("id") % 100), "id")
     split = noise.where("fold > 0"), noise.where("fold = 0")
-    (model,), curve = rounds.trace_until_stale(replace(stumps, rate=0.5, rounds=1000), [split], patience=5)
+    model, curve = rounds.trace_until_stale(replace(stumps, rate=0.5, rounds=1000), *split, patience=5)
     assert len(curve) == rounds.best_round(curve, 5) + 5 and model.getNumTrees < 50
 
 
