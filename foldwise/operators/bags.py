@@ -1,4 +1,4 @@
-"""Sparse bags from several kinds of attribute. Features are numbered first, so that only integers are shuffled."""
+"""Sparse bags from several kinds of attribute. Features are numbered first, so that models shuffle only integers."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -25,17 +25,24 @@ def to_feature_rows(attributes: Mapping[str, DataFrame], *keep: str) -> DataFram
 
 @dataclass(frozen=True)
 class Bags:
-    """``rows`` has each entity's ascending ``indices``; ``numbering`` has the ``index`` of all ``width`` features."""
+    """``cells`` has a row per entity and ``feature``; ``numbering`` has the ``index`` of all ``width`` features.
 
-    rows: DataFrame
+    Either form of the bags is a single aggregate of the cells, and only the one with names shuffles those.
+    """
+
+    cells: DataFrame
     numbering: DataFrame
     width: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """Each entity with the ascending ``indices`` of its features."""
+        return self.with_names().drop("names")
+
     def with_names(self) -> DataFrame:
         """Each entity with the ``names`` of its features and their ``indices``."""
-        entity = self.rows.columns[0]
-        cells = attach(self.rows.select(entity, F.explode_outer("indices").alias("index")), self.numbering, "index")
-        return cells.groupBy(entity).agg(sorted_set("feature").alias("names"), sorted_set("index").alias("indices"))
+        entities = self.cells.groupBy(self.cells.columns[0])
+        return entities.agg(sorted_set("feature").alias("names"), sorted_set("index").alias("indices"))
 
 
 def to_bags(entities: DataFrame, attributes: Mapping[str, DataFrame], keep_in: str | None = None) -> Bags:
@@ -51,8 +58,8 @@ def to_bags(entities: DataFrame, attributes: Mapping[str, DataFrame], keep_in: s
 
     def indexed(kind: str, rows: DataFrame) -> DataFrame:
         value = F.substr("feature", F.lit(len(kind) + 2)).try_cast(rows.schema["value"].dataType)
-        lookup = numbering.where(F.col("feature").startswith(f"{kind}:")).select(value.alias("value"), "index")
-        return attach(rows, lookup, "value", "inner").select(entity, "index")
+        lookup = numbering.where(F.col("feature").startswith(f"{kind}:")).withColumn("value", value)
+        return attach(rows, lookup, "value", "inner").select(entity, "feature", "index")
 
     cells = union_all([entities, *[indexed(kind, rows) for kind, rows in attributes.items()]])
-    return Bags(cells.groupBy(entity).agg(sorted_set("index").alias("indices")), numbering, numbering.count())
+    return Bags(cells, numbering, numbering.count())

@@ -16,7 +16,7 @@ from foldwise.plans.listings.features import listing_row_features
 from foldwise.plans.loans.preparation import loan_preparation
 from foldwise.plans.submissions.files import distinct_lines
 from foldwise.plans.submissions.scoring import submission_correlation
-from tests.support import values, write_rows
+from tests.support import plan_of, values, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,7 @@ def test_every_distinct_feature_has_its_own_index(table):
         (2, ["app:-3"], [0]),
         (3, [], []),
     ]
+    assert plan_of(bags.with_names()).count("ObjectHashAggregate") == plan_of(bags.rows).count("collect_set") == 2
 
 
 def test_text_and_time_helpers(table):
