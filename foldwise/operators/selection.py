@@ -1,11 +1,19 @@
-"""Univariate scores for choosing among very many sparse 0/1 features."""
+"""Univariate scores for choosing among features: ANOVA F and chi-squared against a class label.
 
-from collections.abc import Callable
+Both follow from a few figures per feature and class. Sparse 0/1 features need only their counts
+(:func:`score_features`). Any other numbers, in columns or in vectors, are first reduced to a table of moments:
+per ``feature`` and class, the number ``n`` of values, their ``mean``, their summed ``squares`` around it and
+the ``lowest`` and ``highest``. Every task does that for its own rows, so no feature and no class is a hot key.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import position_in
+from foldwise.functions.columns import level_at, position_in, quoted, sql_array
 from foldwise.operators.checks import DataCheckError
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import with_row_number
@@ -47,6 +55,66 @@ def score_features(feature_rows: DataFrame, labels: DataFrame, entity: str, labe
     return features.select("feature", "support", (between / rate).alias("chi2"), f_value.alias("f_value"))
 
 
+def column_moments(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """The moments of numeric ``columns``, each over the labelled rows in which it is not null."""
+    values = F.expr(f"CAST({sql_array(map(quoted, columns))} AS ARRAY<DOUBLE>)")
+    cells = df.select(F.col(label).alias("class"), F.posexplode(values).alias("slot", "x")).dropna()
+    moments = cells.groupBy("slot", "class").agg(
+        F.count("*").alias("n"),
+        F.avg("x").alias("mean"),
+        (F.var_pop("x") * F.count("*")).alias("squares"),
+        F.min("x").alias("lowest"),
+        F.max("x").alias("highest"),
+    )
+    return moments.withColumn("feature", level_at("slot", columns)).drop("slot")
+
+
+def vector_moments(df: DataFrame, vector: str, label: str, slots: DataFrame) -> DataFrame:
+    """The moments of each slot of dense or sparse vectors over the labelled rows; ``slots`` has ``slot, name``.
+
+    The zeros of a sparse vector count without being written out.
+    """
+    figures = {"mean": "mean", "variance": "variance", "min": "lowest", "max": "highest"}
+    summary = Summarizer.metrics("count", *figures).summary(F.col(vector)).alias("summary")
+    classes = df.dropna(subset=[label, vector]).groupBy(F.col(label).alias("class")).agg(summary)
+    arrays = [vector_to_array(F.col("summary")[figure]).alias(name) for figure, name in figures.items()]
+    cells = classes.select("class", F.col("summary.count").alias("n"), F.posexplode(F.arrays_zip(*arrays)))
+    named = attach(cells, slots.select(F.col("slot").alias("pos"), F.col("name").alias("feature")), "pos", "inner")
+    squares = (F.col("col.variance") * (F.col("n") - 1)).alias("squares")
+    return named.select("class", "n", "col.mean", squares, "col.lowest", "col.highest", "feature")
+
+
+def score_moments(moments: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """Each feature's number of values ``n_values``, one-way ANOVA ``f_value`` and ``chi2``.
+
+    F is null with fewer than two classes, or if the feature varies within none. Chi-squared compares each
+    class's sum of values with its share of the total, and is null for a negative value or a constant feature.
+    With ``features``, a table of names, those without any value get a row too.
+    """
+    n, own = F.col("n"), Window.partitionBy("feature")
+    centred = moments.withColumn("overall", F.sum(n * F.col("mean")).over(own) / F.sum(n).over(own))
+    between, n_classes = F.sum(n * (F.col("mean") - F.col("overall")) ** 2), F.count("*")
+    f_value = F.try_divide(F.try_divide(between, n_classes - 1), F.try_divide(F.sum("squares"), F.sum(n) - n_classes))
+    countable = (F.min("lowest") >= 0) & (F.min("lowest") < F.max("highest"))
+    scores = centred.groupBy("feature").agg(
+        F.sum(n).alias("n_values"),
+        # Merged moments can leave a constant with a tiny variance, so the extremes are compared.
+        F.when(F.bool_or(F.col("lowest") < F.col("highest")), f_value).alias("f_value"),
+        F.when(countable, F.try_divide(between, F.max("overall"))).alias("chi2"),
+    )
+    return scores if features is None else attach(features, scores, "feature").fillna({"n_values": 0})
+
+
+def select_share(scores: DataFrame, statistic: str, percent: int, digits: int = 6) -> DataFrame:
+    """Mark ``percent`` of the features, rounded down, as ``selected``: those with the highest ``statistic``.
+
+    It is compared at that many significant ``digits``. Ties go to the smaller name, and null is never selected.
+    """
+    rounded = F.format_string(f"%.{digits - 1}e", statistic).try_cast("double")
+    ranked = with_row_number(scores, [rounded.desc_nulls_last(), "feature"], "selected")
+    return ranked.withColumn("selected", (F.col("selected") < percent * ranked.count() // 100) & F.isnotnull(statistic))
+
+
 def select_best(scores: DataFrame, statistic: str, k: int, decimals: int = 6) -> DataFrame:
     """Mark the ``k`` features with the highest rounded ``statistic`` as ``selected``; ties go to the smaller name."""
     ranked = with_row_number(scores, [F.round(statistic, decimals).desc_nulls_last(), "feature"], "selected")

@@ -1,14 +1,17 @@
 """Predicting the gender and age group of a device's owner."""
 
+import dataclasses
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.concurrency import run_together
+from foldwise.concurrency import map_together, run_together
 from foldwise.functions.columns import level_at, position_in
 from foldwise.functions.numbers import divisible
-from foldwise.learning.learners import Logistic, Network
+from foldwise.learning.explaining import coefficient_table
+from foldwise.learning.learners import Logistic, Network, OneVsRest
 from foldwise.learning.matrices import LABEL, store_with_sparse_features, with_class
 from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, SPLIT, TEST, PhaseModels, training_rows, with_split
@@ -16,27 +19,37 @@ from foldwise.learning.validation import cross_validate
 from foldwise.operators.bags import Bags, to_bags
 from foldwise.operators.checks import few_values
 from foldwise.operators.joins import without_nulls
-from foldwise.operators.metrics import log_loss
+from foldwise.operators.metrics import SMALLEST_PROBABILITY, log_loss, surprise
+from foldwise.operators.reshape import union_all
 from foldwise.operators.sampling import deal_folds
 from foldwise.plans import job
 from foldwise.plans.devices.bags import DEVICE, GROUP, phones_and_attributes
 from foldwise.sources.outputs import Outputs
 from foldwise.sources.tables import small_table
+from foldwise.storage import cached
 
 MAX_GROUPS = 1_000
 TYPICAL_BAG_SIZE = 100
 
 GROUP_MODEL = Logistic(c=0.02)
 GROUP_NETWORK = Network(hidden=(150, 50), standardize=False)
+COEFFICIENTS = (
+    f"family string, {GROUP} string, feature string, feature_index int, coefficient double, intercept double,"
+    " place int, holdout_log_loss double"
+)
 
 
-def _model_table(phones: DataFrame, bags: Bags) -> tuple[DataFrame, list[str]]:
-    """Model input per device, and the groups that its label counts through. Every fifth id is held out."""
-    groups = few_values(phones, GROUP, MAX_GROUPS)
+def _model_table(phones: DataFrame, bags: Bags, groups: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Model input per device, and the ``groups``, by default all, that its label counts through."""
+    groups = groups or few_values(phones, GROUP, MAX_GROUPS)
     devices = bags.rows.join(phones.select(DEVICE, GROUP), DEVICE)
     table = store_with_sparse_features(devices, [DEVICE, GROUP], max(bags.width, 1), "indices")
     table = with_class(table, position_in(GROUP, groups), len(groups))
-    return with_split(table, GROUP, divisible(DEVICE, 5)), groups
+    return with_split(table, GROUP, _is_held_out()), groups
+
+
+def _is_held_out() -> Column:
+    return divisible(DEVICE, 5)
 
 
 def _publish(scored: DataFrame, groups: Sequence[str], out: Outputs) -> DataFrame:
@@ -63,6 +76,42 @@ def device_group_logistic(
     return _publish(models.score(table), groups, out)
 
 
+@job
+def device_group_coefficients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, logistic: Logistic = GROUP_MODEL
+) -> DataFrame:
+    """Which brands, phones, apps and labels speak for each group, in a multinomial and a one-vs-rest model.
+
+    Both families learn from the labelled devices whose id is not divisible by 5, and are saved beside the
+    feature numbering. Coefficients and the log loss on the other labelled devices come from the saved models.
+    With fewer than two groups to learn from, there are no rows.
+    """
+    out = Outputs(spark, "device_group_coefficients", output_dir)
+    phones, attributes = phones_and_attributes(spark, data_dir)
+    groups, no_rows = few_values(phones.where(~_is_held_out()), GROUP, MAX_GROUPS), small_table(spark, [], COEFFICIENTS)
+    if len(groups) < 2:
+        return no_rows
+    out.report_figures("groups", {"groups": groups})
+    bags = to_bags(phones.select(DEVICE), attributes, out.path("numbering"))
+    table, _ = _model_table(phones, bags, groups)
+    rows = training_rows(HOLDOUT.training(table), DEVICE, cells_per_row=TYPICAL_BAG_SIZE)
+    families = {"multinomial": dataclasses.replace(logistic, multinomial=True), "one_vs_rest": OneVsRest(logistic)}
+    # A group that no training device has gets the least probability.
+    loss = F.avg(F.coalesce(surprise(LABEL, "prediction"), F.lit(-math.log(SMALLEST_PROBABILITY))))
+
+    def explain(family: str) -> DataFrame:
+        model = out.model(f"models/{family}", families[family].fit(rows))
+        holdout_loss = F.lit(predict(model, HOLDOUT.scored(table)).agg(loss).first()[0]).cast("double")
+        return (
+            coefficient_table(model, bags.numbering.withColumnRenamed("index", "slot"), groups)
+            .withColumns({"family": F.lit(family), "holdout_log_loss": holdout_loss})
+            .withColumnsRenamed({"class_name": GROUP, "slot": "feature_index"})
+        )
+
+    with cached(rows):
+        return out.table("coefficients", union_all(map_together(spark, explain, families)).select(*no_rows.columns))
+
+
 @job
 def device_penalty_search(
     spark: SparkSession,

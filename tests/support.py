@@ -161,3 +161,17 @@ def roc_area(labels, scores) -> float:
 
 def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def f_and_chi2(numbers: pd.Series, classes: pd.Series) -> tuple[float, float]:
+    """ANOVA F and chi-squared by their textbook formulas; NaN where one is not defined."""
+    numbers = numbers[classes.notna()].dropna().astype(float)
+    groups = numbers.groupby(classes)
+    means, f_value, chi2 = groups.transform("mean"), np.nan, np.nan
+    if groups.ngroups > 1 and (groups.nunique() > 1).any():
+        between, within = np.square(means - numbers.mean()).sum(), np.square(numbers - means).sum()
+        f_value = between / (groups.ngroups - 1) / (within / (len(numbers) - groups.ngroups))
+    if numbers.nunique() > 1 and numbers.min() >= 0:
+        expected = numbers.sum() * groups.size() / len(numbers)
+        chi2 = (np.square(groups.sum() - expected) / expected).sum()
+    return f_value, chi2

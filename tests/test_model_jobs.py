@@ -13,7 +13,7 @@ from foldwise.plans.bank import recommendations
 from foldwise.plans.devices import activities, demographics
 from foldwise.plans.flats import models as flats
 from foldwise.plans.images import classifiers
-from foldwise.plans.listings import feature_table, stacks
+from foldwise.plans.listings import feature_table, model_inputs, scoring, stacks
 from foldwise.plans.listings import models as listings
 from foldwise.plans.loans import models as loans
 from foldwise.plans.outlets import models as outlets
@@ -22,6 +22,7 @@ from foldwise.plans.shop import monthly_series, purchase_amount, repeat_purchase
 from tests.support import (
     assert_same_rows,
     exported,
+    f_and_chi2,
     plans_that_scale,
     query,
     read_rows,
@@ -98,6 +99,17 @@ def test_loan_grid_search(run, medium_data):
     assert (best.holdout_accuracy > labels.mean() + 0.03).all()
 
 
+def test_loan_boosting_search(run, medium_data, tmp_path):
+    options = {"output_dir": str(tmp_path), "grid": {"depth": [2, 3], "rounds": [1, 8]}, "n_folds": 2}
+    grid, labels = run(loans.loan_boosting_search, **options), query(medium_data, LOANS).label
+    best = grid.round({"cv_mean": 12}).sort_values(["cv_mean", "depth", "rounds"], ascending=[False, True, True])
+    assert list(grid.index[grid.is_best]) == list(grid.dropna().index) == [best.index[0]]
+    assert np.allclose(grid[["cv_mean", "cv_std"]], [(np.mean(folds), np.std(folds)) for folds in grid.fold_accuracies])
+    assert set(grid.n_labelled) == {labels.count()} and grid.cv_mean.max() > labels.mean()
+    assert len(exported(tmp_path / "submission").dropna()) == labels.isna().sum()
+    assert sum(len(path.read_text().splitlines()) for path in tmp_path.glob("trials/*.json")) == 8
+
+
 def test_loan_model_comparison(run):
     models = run(loans.loan_model_comparison, n_folds=2)
     assert len(models) == 3 and (models.auc_min > 0.7).all()
@@ -265,6 +277,53 @@ def test_a_stack_of_different_learners(holdout_of, features_dir, tmp_path, monke
     assert (len(reported(tmp_path, "fold_log_loss")), len(reported(tmp_path, "correlations"))) == (20, 6)
 
 
+def test_new_listings_are_scored_from_the_saved_files_alone(spark, run, medium_data, tmp_path, monkeypatch):
+    monkeypatch.setitem(stacks.TREE_BASES, "boosting", brief(stacks.TREE_BASES["boosting"], rounds=1))
+    scored = run(scoring.new_listing_scoring, output_dir=str(tmp_path), final=brief(stacks.MIXED_FINAL_MODEL))
+    scored, everything = scored.set_index("listing_id"), read_rows(medium_data, "listings")
+    new = [row for row in everything if row["created"] >= scoring.FIRST_NEW_DAY]
+    managers = {row["manager_id"] for row in everything if row["created"] < scoring.FIRST_NEW_DAY}
+    assert scored.known_manager.to_dict() == {row["listing_id"]: row["manager_id"] in managers for row in new}
+    assert np.allclose(np.stack(scored.base).reshape(-1, 4, 3).sum(axis=2), 1)
+    assert list(exported(tmp_path / "submission").columns) == ["listing_id", *CLASSES]
+    labels = pd.Series({row["listing_id"]: row["interest_level"] for row in new}).dropna()
+    assert_beats_class_shares(scored.loc[labels.index, CLASSES], labels)
+
+    # A made-up listing with nothing known about it, and photos that are newer than all others.
+    stranger = {"listing_id": -1, "created": "2031-01-01 00:00:00", "manager_id": "?", "time_stamp": 2 * 10**9}
+    few = [stranger, *[row | {"interest_level": "high"} for row in new[:5]]]
+    listings = spark.read.parquet(write_rows(tmp_path / "few", "listings", few))
+    again = scoring.score_listings(spark, str(tmp_path / "model"), listings).toPandas().set_index("listing_id")
+    assert again.loc[-1, CLASSES].sum() == pytest.approx(1) and not again.known_manager[-1]
+    again = again.drop(-1)
+    assert np.allclose(np.stack(again.base), np.stack(scored.base[again.index]), rtol=1e-12)
+    assert np.allclose(again[CLASSES], scored.loc[again.index, CLASSES], rtol=1e-12)
+
+
+def test_saved_encoders_describe_unlabelled_listings_as_the_feature_table_does(spark, medium_data, features_dir):
+    unlabelled = spark.read.parquet(f"{medium_data}/listings.parquet").where("interest_level IS NULL")
+    described = feature_table.describe_new_listings(spark, features_dir, unlabelled)
+    saved = spark.read.parquet(f"{features_dir}/features/final").where("interest_level IS NULL")
+    assert_same_rows(described.toArrow(), saved.select(*described.columns).toArrow())
+
+
+def test_listing_feature_selection(run, features_dir, tmp_path):
+    scores = run(model_inputs.listing_feature_selection, output_dir=str(tmp_path), features_dir=features_dir)
+    scores, table = scores.set_index("feature"), pd.read_parquet(f"{features_dir}/features/final")
+    bags = [{} if row.amenities is None else dict(zip(row.amenities, row.amenity_counts)) for row in table.itertuples()]
+    terms = pd.DataFrame(bags).fillna(0).add_prefix("term:")
+    table = pd.concat([table, terms], axis=1).set_index("listing_id")
+    expected = [f_and_chi2(table[name], table.interest_level) for name in scores.index]
+    assert np.allclose(scores[["f_value", "chi2"]], expected, equal_nan=True) and set(terms) < set(scores.index)
+    assert list(scores.n_values) == list(table.dropna(subset="interest_level")[scores.index].count())
+    chosen = sorted(scores.index[scores.selected])
+    assert len(chosen) == 53 * len(scores) // 100 and not scores.index.str.endswith(("_code", "bc_price")).any()
+    assert scores.f_value[chosen].min() >= scores.f_value.drop(chosen).max() * (1 - 1e-5)
+    train, test = (pd.read_parquet(tmp_path / name).set_index("listing_id") for name in ("train", "test"))
+    written = pd.concat([train.drop(columns="interest_level"), test]).loc[table.index]
+    assert np.array_equal(written, table[chosen], equal_nan=True) and train.interest_level.notna().all()
+
+
 def test_listing_cross_validation(run, medium_data, features_dir):
     boosting = brief(listings.INTEREST_MODEL)
     folds = run(listings.listing_interest_cross_validation, features_dir=features_dir, boosting=boosting)
