@@ -1,37 +1,31 @@
-"""Decompressing bytes of unknown origin: in bounded memory, and as far as they are readable."""
+"""Decompressing bytes of unknown origin: in windows of bounded size, and as far as they are readable."""
 
 import bz2
 import hashlib
 import lzma
+import re
 import zlib
+from collections.abc import Generator, Iterable, Iterator
 from contextlib import suppress
+from itertools import chain
 
 import zstandard
 
-# Input is fed in steps of this many bytes, so that damage costs only what follows it.
-_STEP = 64
+# Input is fed in steps of this many bytes, so that damage costs only what follows it. A step gives 2 MiB at most.
+_STEP, _MOST_PER_STEP = 64, 2 << 20
 _DAMAGE = (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
+# Consecutive windows share one in this many of their bytes.
+_OVERLAP_SHARE = 16
+_ONE_ENCODED_RUN = re.compile(rb"[\w+/%\r\n-]*")
 
-
-class _ZstdFrame:
-    """Zstandard with the interface of the standard library's decompressors. One step gives about 2 MiB at most."""
-
-    def __init__(self):
-        self.frame, self.eof, self.unused_data = zstandard.ZstdDecompressor().decompressobj(), False, b""
-
-    def decompress(self, content: bytes, limit: int) -> bytes:
-        plain = self.frame.decompress(content)
-        self.eof, self.unused_data = self.frame.eof, self.frame.unused_data
-        return plain[:limit]
-
-
-# Compressed formats by name, with the bytes that they start with.
+# Compressed formats by name, with the bytes that they start with. Raw deflate has no header.
 _FORMATS = {
     "gzip": ((b"\x1f\x8b",), lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
     "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
     "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
     "xz": ((b"\xfd7zXZ\x00",), lzma.LZMADecompressor),
-    "zstd": ((b"\x28\xb5\x2f\xfd",), _ZstdFrame),
+    "zstd": ((b"\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
+    "deflate": ((), lambda: zlib.decompressobj(-zlib.MAX_WBITS)),
 }
 
 
@@ -39,52 +33,91 @@ def format_of(content: bytes, start: int = 0) -> str | None:
     return next((name for name, (magic, _) in _FORMATS.items() if content.startswith(magic, start)), None)
 
 
-def decompressed(content: bytes, limit: int) -> tuple[bytes, list[str]]:
-    """Undo directly nested compression, giving at most ``limit`` bytes and the formats, outermost first.
+def is_deflate(content: bytes) -> bool:
+    """Whether one raw deflate stream fills ``content``, which is all that one can tell it by."""
+    stream, rest = _FORMATS["deflate"][1](), content
+    with suppress(zlib.error):
+        while stream.decompress(rest, _MOST_PER_STEP) and not stream.eof:
+            rest = stream.unconsumed_tail
+    return stream.eof and not stream.unused_data
+
+
+def decompressed(
+    content: bytes, limit: float, window: float, name: str | None = None
+) -> tuple[Iterable[bytes | None], list[str]]:
+    """Undo directly nested compression: overlapping windows of the plain bytes, and the formats, outermost first.
 
     Members that follow each other are joined. Whatever cannot be read, be it damage or an appendix, follows
-    them as it is.
+    them as it is. A ``None`` among the windows stands for something that they do not show: bytes beyond the
+    ``limit``, or further compressed data that no window holds whole.
     """
-    formats, seen = [], set()
-    while (name := format_of(content)) and len(content) < limit:
+    formats, seen, unseen = [], set(), []
+    while name := name or format_of(content):
         seen.add(hashlib.sha256(content).digest())
-        inner = _members(content, limit)
-        if hashlib.sha256(inner).digest() in seen:
+        windows = _windows(_members(content, name), limit, window)
+        if hashlib.sha256(first := next(windows)).digest() in seen:
             break
-        content, formats = inner, [*formats, name]
-    return content, formats
-
-
-def inflated(content: bytes, limit: int) -> bytes | None:
-    """At most ``limit`` bytes of raw deflate. That has no header, so only a stream that fills ``content`` counts."""
-    stream = zlib.decompressobj(-zlib.MAX_WBITS)
-    try:
-        plain = stream.decompress(content, limit)
-    except zlib.error:
-        return None
-    return plain if len(plain) >= limit or (stream.eof and not stream.unused_data) else None
+        content, formats, limit, name = first, [*formats, name], limit - len(first), None
+        if not format_of(content):
+            return chain([content], windows, unseen), formats
+        if next(windows, b"") != b"":
+            unseen = [None]
+    return [content, *unseen], formats
+
+
+def _windows(pieces: Iterator[bytes], limit: float, window: float) -> Iterator[bytes | None]:
+    pending = bytearray()
+    for piece in pieces:
+        pending += piece[: min(limit, len(piece))]
+        limit -= len(piece)
+        while len(pending) > window:
+            yield bytes(pending[:window])
+            del pending[: window - window // _OVERLAP_SHARE]
+            if _ONE_ENCODED_RUN.fullmatch(pending, 0, window // _OVERLAP_SHARE):
+                yield None
+        if limit < 0:
+            break
+    yield bytes(pending)
+    if limit < 0:
+        yield None
 
 
-def _members(content: bytes, limit: int) -> bytes:
-    plain, start = bytearray(), 0
-    while len(plain) < limit and format_of(content, start):
-        member, end, complete = _member(content, start, limit - len(plain), len(content))
+def _members(content: bytes, name: str | None) -> Iterator[bytes]:
+    start = total = 0
+    while name:
+        size, end, complete = yield from _member(content, name, start, len(content), 0)
         if not complete:
             # A decompressor that fails gives up its last step's output, so that step is redone byte by byte.
-            plain += _member(content, start, limit - len(plain), end)[0]
+            total += (yield from _member(content, name, start, end, size))[0]
             break
-        plain += member
-        start = end
-    separator = b"\n" if plain and start < len(content) else b""
-    return bytes(plain + separator + content[start:])[:limit]
+        start, total, name = end, total + size, format_of(content, end)
+    if start < len(content):
+        yield (b"\n" if total else b"") + content[start:]
+
 
+def _member(
+    content: bytes, name: str, at: int, careful_from: int, skipped: int
+) -> Generator[bytes, None, tuple[int, int, bool]]:
+    """The member that starts ``at``, less its first ``skipped`` bytes.
 
-def _member(content: bytes, at: int, limit: int, careful_from: int) -> tuple[bytes, int, bool]:
-    """What the member that starts ``at`` holds, how far it was read, and whether that is its proper end."""
-    stream, plain = _FORMATS[format_of(content, at)][1](), bytearray()
+    It returns its size, how far the content was read, and whether that is the member's proper end.
+    """
+    stream, size = _FORMATS[name][1](), 0
     with suppress(*_DAMAGE):
-        while at < len(content) and len(plain) < limit and not stream.eof:
+        while at < len(content) and not stream.eof:
             step = content[at : at + (_STEP if at < careful_from else 1)]
-            plain += stream.decompress(step, limit - len(plain))
+            for piece in _fed(stream, step):
+                yield piece[max(skipped - size, 0) :]
+                size += len(piece)
             at += len(step) - len(stream.unused_data)
-    return bytes(plain), at, stream.eof
+    return size, at, stream.eof
+
+
+def _fed(stream, step: bytes) -> Iterator[bytes]:
+    """The output of one step. The formats that could make very much of it also know how to hold it back."""
+    if not hasattr(stream, "needs_input"):
+        yield stream.decompress(step)
+        return
+    while step or not (stream.needs_input or stream.eof):
+        yield stream.decompress(step, _MOST_PER_STEP)
+        step = b""

@@ -3,20 +3,23 @@
 import binascii
 import hashlib
 import html
+import math
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
-from foldwise.llm.compression import decompressed, format_of, inflated
+from foldwise.llm.compression import decompressed, format_of, is_deflate
 
 Span = tuple[int, int]
 
 _ESCAPE = re.compile(
-    r"(?P<url>%[0-7][0-9a-fA-F]|%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3})"
+    # One character in UTF-8, whose first byte says how many follow.
+    r"(?P<url>%(?:[0-7]|(?:[cdCD]|(?:[eE]|[fF][0-7]%[89abAB])[0-9a-fA-F]%[89abAB])[0-9a-fA-F]%[89abAB])[0-9a-fA-F])"
     r"|(?P<unicode>[\\%]u[0-9a-fA-F]{4}|\\U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|\\x[0-9a-fA-F]{2})"
     r"|(?P<backslash>\\[\"'/\\nrt])"
     r"|(?P<entity>&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:amp|quot|apos|equals|colon|percnt|plus|sol|lowbar);)"
@@ -35,13 +38,31 @@ _UNESCAPE: dict[str, Callable[[str], str]] = {
     "lookalike": lambda escape: unicodedata.normalize("NFKC", escape),
 }
 
-# Standard or URL-safe base64, long enough to hold a secret. A run of 60 or more may go on in the next line.
-_BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
+# The longest escape has this many characters.
+_LAST_ESCAPE, _ESCAPE_LENGTH = re.compile(rf"(?:{_ESCAPE.pattern})\Z"), 12
+# Escapes are undone layer by layer down to this depth, and from there on to the bottom in one pass. A line can
+# be nested half as deep as it is long, so peeling all its layers would take quadratic time.
+_PEELED_LAYERS = 8
+
+# Standard or URL-safe base64, long enough to hold a secret. It may be wrapped into lines of at least that length.
+_BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{16})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
 _URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
 # A value in a URL, long enough to hold a compressed secret.
 _URL_VALUE = re.compile(r"[\w%.~+/-]{16,}", re.ASCII)
 
 
+class Limits(NamedTuple):
+    """What keeps a compression bomb from stalling a task. Either may be ``math.inf``.
+
+    All layers inside an encoded run may have ``expansion`` times its characters. That is enough for anything
+    that was gzipped once, and it makes the work on a text linear in its length. Decompressed data is scanned
+    in overlapping windows of ``window_bytes``.
+    """
+
+    expansion: float = 4096
+    window_bytes: float = 16 << 20
+
+
 class Stretch(NamedTuple):
     """From ``at`` on, a layer's text stands for ``start:end`` of its parent: letter by letter, or as a whole."""
 
@@ -79,36 +100,47 @@ class Layer:
             path[:0], layer = layer.encodings, layer.parent
         return path
 
+    def repeats(self, start: int, end: int) -> bool:
+        """Whether the base64 run ``start:end`` is one of the parent's too, and has been decoded there."""
+        if self.parent is None or not (stretch := self._stretch(start)).literal or stretch != self._stretch(end - 1):
+            return False
+        first, text = stretch.source(start)[0], self.parent.text
+        starts_earlier = first and _BASE64.match(text, first - 1)
+        return not starts_earlier and _BASE64.match(text, first).end() == first + end - start
+
+    def _stretch(self, position: int) -> Stretch:
+        return self.stretches[bisect_right(self.stretches, position, key=lambda part: part.at) - 1]
+
     def _source(self, position: int) -> Span:
-        return self.stretches[bisect_right(self.stretches, position, key=lambda part: part.at) - 1].source(position)
+        return self._stretch(position).source(position)
 
 
-def unwrap(text: str, allowance: int) -> Iterator[Layer]:
+def unwrap(text: str, limits: Limits = Limits()) -> Iterator[Layer]:
     """The text and every layer inside it, until decoding gives nothing new.
 
-    A layer that was seen before for the same span is not followed again, which ends cycles. Each encoded
-    run of the text has its own ``allowance`` of characters, for all layers inside it. What does not fit, such
-    as a compression bomb, comes out as an opaque layer, so that it is never passed over in silence.
+    A layer that was seen before for the same span is not followed again, which ends cycles. A run is decoded as
+    far as the ``limits`` allow. If there is more to it, an opaque layer follows, so that nothing is passed over
+    in silence.
 
     Layers are followed depth first, so only those of one run are held at a time.
     """
-    left: dict[Span, int] = {}
+    used: Counter[Span] = Counter()
 
     def inside(layer: Layer) -> Iterator[tuple[Span, Layer]]:
-        return _inner_layers(layer, lambda span: left.get(layer.origin(*span), allowance))
+        def room(span: Span) -> float:
+            start, end = layer.origin(*span)
+            return limits.expansion * (end - start) - used[start, end]
+
+        return _inner_layers(layer, room, limits.window_bytes)
 
     yield (outermost := Layer(text))
     pending, seen = [inside(outermost)], set()
     while pending:
         for span, inner in pending[-1]:
             digest = hashlib.sha256(inner.text.encode(errors="surrogatepass")).digest()
-            mark, run = (digest, inner.opaque, inner.origin(0, len(inner.text))), inner.parent.origin(*span)
-            if inner.opaque:
-                # Halving bounds the work on a run full of bombs, and leaves room for what lies beside one.
-                left[run] = left.get(run, allowance) // 2
-            if mark not in seen:
+            if (mark := (digest, inner.opaque, inner.origin(0, len(inner.text)))) not in seen:
                 seen.add(mark)
-                left[run] = left.get(run, allowance) - len(inner.text)
+                used[inner.parent.origin(*span)] += len(inner.text)
                 yield inner
                 pending.append(inside(inner))
                 break
@@ -116,29 +148,32 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
             pending.pop()
 
 
-def _inner_layers(layer: Layer, room: Callable[[Span], int]) -> Iterator[tuple[Span, Layer]]:
+def _inner_layers(layer: Layer, room: Callable[[Span], float], window: float) -> Iterator[tuple[Span, Layer]]:
     """The encoded spans of a layer, decoded. Escaped lines come last, so that a run is first met by its direct path."""
 
-    def whole(text: str, encodings: tuple[str, ...], span: Span) -> tuple[Span, Layer]:
-        fits = len(text) <= room(span)
+    def whole(text: str | None, encodings: tuple[str, ...], span: Span) -> tuple[Span, Layer]:
+        fits = text is not None and len(text) <= room(span)
         return span, Layer(text if fits else "", layer, encodings, (Stretch(0, *span, literal=False),), opaque=not fits)
 
-    def from_bytes(content: bytes, encodings: tuple[str, ...], span: Span) -> tuple[Span, Layer]:
-        content, formats = decompressed(content, room(span) + 1)
-        text = content.decode("latin-1") if len(content) > room(span) else _as_text(content)
-        return whole(text, (*encodings, *formats), span)
+    def from_bytes(content: bytes, encoding: str, span: Span, name: str | None = None) -> Iterator[tuple[Span, Layer]]:
+        # Half of the room is kept for what lies within these bytes, and for what lies beside a bomb.
+        half = room(span) / 2
+        windows, formats = decompressed(content, half if half == math.inf else int(half), window, name)
+        for plain in windows:
+            yield whole(None if plain is None else _as_text(plain), (encoding, *formats), span)
 
     for run in _BASE64.finditer(layer.text):
-        for content in _base64_readings(run[0]):
-            yield from_bytes(content, ("base64",), run.span())
-            if plain := inflated(content, room(run.span()) + 1):
-                yield from_bytes(plain, ("base64", "deflate"), run.span())
+        for content in () if layer.repeats(*run.span()) else _base64_readings(run[0]):
+            yield from from_bytes(content, "base64", run.span())
+            if is_deflate(content):
+                yield from from_bytes(content, "base64", run.span(), "deflate")
     for span in _escaped_passages(layer.text):
         for value in _URL_VALUE.finditer(layer.text, *span):
             for content in _compressed_readings(value[0]):
-                yield from_bytes(content, ("url",), value.span())
-        inner = _unescaped(layer, *span)
-        yield (span, inner) if len(inner.text) <= room(span) else whole(inner.text, inner.encodings, span)
+                yield from from_bytes(content, "url", value.span())
+        escapes = _outer_escapes if len(layer.path()) < _PEELED_LAYERS else _nested_escapes
+        inner = _unescaped(layer, *span, escapes(layer.text, *span))
+        yield (span, inner) if len(inner.text) <= room(span) else whole(None, inner.encodings, span)
 
 
 def _escaped_passages(text: str) -> Iterator[Span]:
@@ -149,7 +184,40 @@ def _escaped_passages(text: str) -> Iterator[Span]:
         yield text.rfind("\n", 0, escape.start()) + 1, end
 
 
-def _unescaped(layer: Layer, start: int, end: int) -> Layer:
+class _Escape(NamedTuple):
+    """Characters ``start:end`` stand for ``text``, under these ``kinds`` of escape."""
+
+    text: str
+    start: int
+    end: int
+    kinds: tuple[str, ...]
+
+
+def _outer_escapes(text: str, start: int, end: int) -> Iterator[_Escape]:
+    for found in _ESCAPE.finditer(text, start, end):
+        yield _Escape(_UNESCAPE[found.lastgroup](found[0]), *found.span(), (found.lastgroup,))
+
+
+def _nested_escapes(text: str, start: int, end: int) -> Iterator[_Escape]:
+    """Escapes with all those inside them undone. Letters go onto a stack, whose top is replaced once it spells one."""
+    stack: list[_Escape] = []
+    for position in range(start, end):
+        stack.append(_Escape(text[position], position, position + 1, ()))
+        while found := _LAST_ESCAPE.search("".join([letter.text for letter in stack[-_ESCAPE_LENGTH:]])):
+            if (plain := _UNESCAPE[found.lastgroup](found[0])) == found[0]:
+                break
+            letters = stack[-len(found[0]) :]
+            kinds = (*dict.fromkeys([*(kind for letter in letters for kind in letter.kinds), found.lastgroup]),)
+            stack[-len(letters) :] = [_Escape(letter, letters[0].start, position + 1, kinds) for letter in plain[:1]]
+    for letter in [*stack, _Escape("", end, end, ())]:
+        if letter.start > start:
+            yield _Escape("", start, letter.start, ("invisible",))
+        if letter.kinds:
+            yield letter
+        start = letter.end
+
+
+def _unescaped(layer: Layer, start: int, end: int, escapes: Iterable[_Escape]) -> Layer:
     parts, stretches, kinds, length = [], [], {}, 0
 
     def add(part: str, span: Span, literal: bool) -> None:
@@ -158,17 +226,17 @@ def _unescaped(layer: Layer, start: int, end: int) -> Layer:
         stretches.append(Stretch(length, *span, literal))
         length += len(part)
 
-    for escape in _ESCAPE.finditer(layer.text, start, end):
-        add(layer.text[start : escape.start()], (start, escape.start()), literal=True)
-        add(_UNESCAPE[escape.lastgroup](escape[0]), escape.span(), literal=False)
-        start, kinds[escape.lastgroup] = escape.end(), None
+    for escape in escapes:
+        add(layer.text[start : escape.start], (start, escape.start), literal=True)
+        add(escape.text, (escape.start, escape.end), literal=False)
+        start, kinds = escape.end, kinds | dict.fromkeys(escape.kinds)
     add(layer.text[start:end], (start, end), literal=True)
     return Layer("".join(parts), layer, ("+".join(kinds),), tuple(stretches))
 
 
 def _base64_readings(run: str) -> Iterator[bytes]:
     """The run decoded from each of its first four characters, since other text may be stuck to its front."""
-    if run.isalpha() and run[1:].islower():
+    if all(word.isalpha() and word[1:] == word[1:].lower() for word in run.split()):
         return
     digits = run.translate(_URL_SAFE)
     for skipped in range(4):

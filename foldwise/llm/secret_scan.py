@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import annotate
-from foldwise.llm.decoding import Span, unwrap
+from foldwise.llm.decoding import Limits, Span, unwrap
 
 
 class Rule(NamedTuple):
@@ -45,20 +45,18 @@ RULES = (
     Rule("access", re.compile("AKIA[A-Z0-9]{16,}")),
     Rule("hex", re.compile("[0-9a-f]{24,}")),
 )
-# The kind of a span that expands too much to be inspected.
+# The kind of a span that expands too much to be inspected to its end.
 OPAQUE = "opaque"
-# The decoded layers of each encoded run may have this many characters, plus this many per character of the text.
-_ALLOWANCE, _EXPANSION = 16 << 20, 16
 _FINDINGS = "secrets array<struct<kind string, start long, end long, encodings array<string>>>"
 
 
-def find_secrets(text: str, rules: Sequence[Rule] = RULES) -> list[Finding]:
+def find_secrets(text: str, rules: Sequence[Rule] = RULES, limits: Limits = Limits()) -> list[Finding]:
     """The secrets in all layers of a text, by start and then in the order of ``rules``.
 
     A decoded finding is left out if another of its kind covers its span.
     """
     found = []
-    for layer in unwrap(text, _ALLOWANCE + _EXPANSION * len(text)):
+    for layer in unwrap(text, limits):
         hits = [(OPAQUE, (0, 0))] if layer.opaque else [(r.kind, span) for r in rules for span in r.spans(layer.text)]
         found += [Finding(kind, *layer.origin(*span), layer.path()) for kind, span in hits]
     kinds = [*(rule.kind for rule in rules), OPAQUE]
@@ -70,31 +68,36 @@ def find_secrets(text: str, rules: Sequence[Rule] = RULES) -> list[Finding]:
     return sorted(distinct, key=lambda one: (one.start, kinds.index(one.kind), one.end))
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, limits: Limits = Limits()) -> DataFrame:
     """Add ``secrets``: the findings in each whole ``text``, with spans in its code points.
 
     URL and Unicode escapes, character references, look-alike letters, base64 and compression are undone in
     any nesting. A finding without ``encodings`` is in the plain text. One under escapes has the exact span
-    of its characters, one under base64 or compression that of the whole encoded run.
+    of its characters, one under base64 or compression that of the whole encoded run. A run that outgrows the
+    ``limits`` is scanned up to them and then is a finding itself, of the kind ``opaque``.
 
-    Null and empty texts have no findings. Every row is scanned on its own, and nothing is shuffled.
+    Null and empty texts have no findings, and an empty table stays empty. Every row is scanned on its own, and
+    nothing is shuffled.
     """
-    return annotate(docs, lambda texts: {"secrets": [find_secrets(t, rules) for t in texts.to_pylist()]}, _FINDINGS)
+    find = partial(find_secrets, rules=rules, limits=limits)
+    return annotate(docs, lambda texts: {"secrets": list(map(find, texts.to_pylist()))}, _FINDINGS)
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[REDACTED]", limits: Limits = Limits()
+) -> DataFrame:
     """Replace what :func:`scan_secrets` finds in ``text`` by ``mask``; overlapping findings share one.
 
     Every row stays, and a text without findings, null included, is left as it is.
     """
-    redacted = annotate(docs, partial(_redact, rules=rules, mask=mask), "__redacted string")
+    redacted = annotate(docs, partial(_redact, rules=rules, mask=mask, limits=limits), "__redacted string")
     return redacted.withColumn("text", F.coalesce("__redacted", "text")).drop("__redacted")
 
 
-def _redact(texts: pa.Array, rules: Sequence[Rule], mask: str) -> dict:
+def _redact(texts: pa.Array, rules: Sequence[Rule], mask: str, limits: Limits) -> dict:
     def redacted(text: str) -> str | None:
         parts, done = [], 0
-        for finding in find_secrets(text, rules):
+        for finding in find_secrets(text, rules, limits):
             if finding.start >= done:
                 parts += [text[done : finding.start], mask]
             done = max(done, finding.end)

@@ -5,6 +5,8 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import math
+import re
 import zlib
 from functools import partial
 from itertools import product
@@ -17,7 +19,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwise.llm import decoding, jobs
-from foldwise.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
+from foldwise.llm.secret_scan import RULES, find_secrets, redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, statement
 from tests.support import assert_same_rows, database, values
 
@@ -123,15 +125,94 @@ def test_a_compression_bomb_leaves_other_runs_readable():
     assert [kind for kind, _, _ in spans(packed(bytes)(text))] == ["access", "opaque"]
 
 
+@pytest.mark.parametrize(
+    "nested",
+    [
+        lambda depth: "%" + "25" * depth + "41",
+        lambda depth: "&" + "amp;" * depth + "#65;",
+        lambda depth: "%4" + "%3" * depth + "1",
+        lambda depth: "%" + "26#92;u0025" * depth + "41",
+    ],
+)
+def test_the_work_on_deeply_nested_escapes_is_linear(nested):
+    text = nested(5000) + KEY[1:]
+    assert ("access", 0, len(text)) in spans(text)
+    assert sum(len(layer.text) for layer in decoding.unwrap(text)) < 50 * len(text)
+
+
+@pytest.mark.parametrize("width", [16, 40, 64, 76])
+def test_a_key_across_a_line_break_of_any_width(width):
+    for lead in range(20, 60):
+        wrapped = "\n".join(re.findall(f".{{1,{width}}}", WRAPPERS["base64"](f"{'.' * lead}{KEY} and more")))
+        assert spans(f"({wrapped})") == [("access", 1, 1 + len(wrapped))]
+
+
+def test_a_large_payload_is_scanned_from_end_to_end():
+    hidden = WRAPPERS["base64 gzip"](f"{KEY}{' ' * 20_000_000}token=abcdefgh")
+    assert spans(hidden) == [("assign", 0, len(hidden)), ("access", 0, len(hidden))]
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_windows_overlap_and_a_run_that_outgrows_them_is_reported(compress):
+    def kinds(text: str, window_bytes: float = 1024) -> list[str]:
+        found = find_secrets(packed(compress)(text), limits=decoding.Limits(window_bytes=window_bytes))
+        return [finding.kind for finding in found]
+
+    assert all(kinds(f"{' ' * lead}{KEY}{' ' * 999}") == ["access"] for lead in range(930, 1030, 7))
+    nested = WRAPPERS["base64 gzip"](f"{prose(0, 2000)} {KEY}")
+    assert (kinds(nested), kinds(nested, math.inf)) == (["opaque"], ["access"])
+
+
+def test_a_bomb_is_scanned_up_to_the_limit_or_without_one_to_its_end():
+    bomb = packed(bz2.compress)(f"{KEY}{' ' * 2_000_000}token=abcdefgh")
+    assert [kind for kind, _, _ in spans(bomb)] == ["access", "opaque"]
+    assert [found.kind for found in find_secrets(bomb, limits=decoding.Limits(math.inf))] == ["assign", "access"]
+
+
+def naive_findings(letters: list[tuple[str, int, int]]) -> set[tuple]:
+    """Recursion over percent escapes, base64 and gzip, on letters that each carry their span of the text."""
+
+    def span_of(start: int, end: int) -> tuple[int, int]:
+        return letters[start][1], letters[end - 1][2]
+
+    text = "".join(letter for letter, _, _ in letters)
+    found = {(rule.kind, *span_of(*span)) for rule in RULES for span in rule.spans(text)}
+    for run in re.finditer(r"(?<![\w+/])(?:[A-Za-z0-9+/]{4}){4,}(?:[A-Za-z0-9+/]{2,3}={1,2})?(?![\w+/])", text):
+        content = base64.b64decode(run[0])
+        plain = gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+        found |= naive_findings([(letter, *span_of(*run.span())) for letter in plain.decode(errors="replace")])
+    if re.search("%[0-7][0-9A-F]", text):
+        parts = re.finditer("(?s)%([0-7][0-9A-F])|.", text)
+        found |= naive_findings([(chr(int(at[1], 16)) if at[1] else at[0], *span_of(*at.span())) for at in parts])
+    return found
+
+
+NESTED_TEXTS = st.recursive(
+    st.sampled_from([KEY, "password = madeup123", "0f" * 12, "nothing to see in here"]),
+    lambda inner: st.lists(inner, min_size=2, max_size=3).map(", ".join)
+    | st.builds(lambda name, text: WRAPPERS[name](text), st.sampled_from(["url", "base64", "base64 gzip"]), inner)
+    | inner.map(lambda text: WRAPPERS["url"](text).replace("%", "%" + "25" * 9) if len(text) < 40 else text),
+    max_leaves=5,
+)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=100)
+@given(NESTED_TEXTS)
+def test_spans_are_those_of_a_naive_recursive_decoder(text):
+    expected = naive_findings([(letter, at, at + 1) for at, letter in enumerate(text)])
+    covered = {a for a in expected for b in expected - {a} if a[0] == b[0] and b[1] <= a[1] and a[2] <= b[2]}
+    assert set(spans(text)) == expected - covered
+
+
 def test_each_run_has_its_own_allowance():
     texts = [f"{n} " * 300 for n in range(10)]
-    layers = list(decoding.unwrap(" ".join(map(packed(zlib.compress), texts)), 1000))
+    layers = list(decoding.unwrap(" ".join(map(packed(zlib.compress), texts)), decoding.Limits(expansion=60)))
     assert set(texts) <= {layer.text for layer in layers} and not any(layer.opaque for layer in layers)
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setitem(decoding._UNESCAPE, "url", lambda escape: escape)
-    assert [layer.text for layer in decoding.unwrap("a\n%41", 10**9)] == ["a\n%41", "%41"]
+    assert [layer.text for layer in decoding.unwrap("a\n%41")] == ["a\n%41", "%41"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
