@@ -4,7 +4,8 @@ Each source's documents are dealt by a seeded hash to shards of about equal size
 has more shards. The mix's blocks are apportioned to the sources by their targets, and each source's blocks
 to its shards by their words. A shard's documents form a ring of words in seeded order, and its quota is
 read off as consecutive blocks from a seeded first one. No word of a shard is thus repeated before all have
-been taken, and at most two of its documents are cut. Every step is a DataFrame operation.
+been taken, and at most two of its documents are cut. Where a shard's last block would exceed its epochs, the
+source's other shards make up the words. Every step is a DataFrame operation.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -23,8 +24,6 @@ from foldwise.storage import store
 # Adds ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
 
-# Blocks are shortened until the mix has this many, so that rounding to whole blocks stays negligible.
-MIN_BLOCKS = 100_000
 _RESULTS = ("size", "shard", "source_size", "target", "quota", "spans", "taken", "copies")
 
 
@@ -49,7 +48,7 @@ def mix_sources(
     weigh: Weigher,
     volume: float = 1.0,
     max_epochs: int = 2,
-    block_words: int = 2048,
+    block_words: int = 16,
     shard_documents: int = 128,
     seed: Seed = 0,
 ) -> DataFrame:
@@ -61,12 +60,14 @@ def mix_sources(
     - ``spans``, the word ranges that the mix takes of it, their total ``taken``, and ``copies``, which
       rounds that to whole documents.
 
-    A null source is a source of its own. Of a null or empty text nothing is taken. Repeated rows and rows
-    with repeated or null ids are separate documents. The result does not depend on how rows are partitioned.
+    A source is taken to within the rounding of its target to blocks of ``block_words``; short blocks cost no
+    more than long ones. A null source is a source of its own. Of a null or empty text nothing is taken, and an
+    empty table stays empty. Repeated rows and rows with repeated or null ids are separate documents. The result
+    does not depend on how rows are partitioned.
     """
     if volume < 0 or min(max_epochs, block_words, shard_documents) < 1:
         raise ValueError("The volume cannot be negative, and epochs, block size and shard size start at 1.")
-    keyed = docs.drop(*_RESULTS, "__ring", "__shards").withColumn("__source", _source_key())
+    keyed = docs.drop(*_RESULTS, "__ring", "__shards", "__words").withColumn("__source", _source_key())
     shards = store(keyed.groupBy("__source").agg(F.ceil(F.count("*") / shard_documents).alias("__shards")))
     dealt = (
         attach(keyed, shards, "__source")
@@ -75,15 +76,14 @@ def mix_sources(
     )
     rings = store(dealt.groupBy("source", "__source", "shard").agg(F.sum("size").alias("__ring")))
     sources, words = _targets(rings, weigh, volume, max_epochs)
-    block = max(1, min(block_words, int(words // MIN_BLOCKS)))
-    quotas = _quotas(rings, sources, round(words / block))
+    quotas = _within_epochs(_quotas(rings, sources, round(words / block_words)), block_words, max_epochs)
 
     order = Window.partitionBy("__source", "shard").orderBy(shuffle_key("doc_id", f"{seed}/order"), "__tie")
-    first_block = F.pmod(shuffle_key(["__source", "shard"], f"{seed}/block"), F.expr(f"__ring div {block}") + 1)
+    first_block = F.pmod(shuffle_key(["__source", "shard"], f"{seed}/block"), F.expr(f"__ring div {block_words}") + 1)
     stretch = {
         "__at": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
-        "__from": first_block * block,
-        "__to": first_block * block + F.least(F.col("quota") * block, F.col("__ring") * max_epochs),
+        "__from": first_block * block_words,
+        "__to": first_block * block_words + F.col("__words"),
     }
     return (
         dealt.join(quotas, ["__source", "shard"])
@@ -91,7 +91,7 @@ def mix_sources(
         .withColumn("spans", _spans(max_epochs))
         .withColumn("taken", F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start))
         .withColumn("copies", F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int"))
-        .drop("__source", "__shards", "__tie", "__ring", *stretch)
+        .drop("__source", "__shards", "__tie", "__ring", "__words", *stretch)
     )
 
 
@@ -130,6 +130,23 @@ def _quotas(rings: DataFrame, sources: DataFrame, blocks: int) -> DataFrame:
     return store(described.join(quotas, ["__source", "shard"], "left").fillna({"quota": 0}))
 
 
+def _within_epochs(quotas: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
+    """Add ``__words``, a shard's quota in words as far as its epochs allow, plus its part of what others' do not.
+
+    Those words are apportioned by the room that shards have left, which the method never gives one more than.
+    """
+    wanted, ceiling = F.col("quota") * block_words, F.col("__ring") * max_epochs
+    clipped, room = quotas.withColumn("__words", F.least(wanted, ceiling)), ceiling - F.col("__words")
+    movable = F.least(F.sum(wanted - F.col("__words")), F.sum(room)).alias("house_size")
+    houses = clipped.groupBy(F.col("__source").alias("house")).agg(movable).where("house_size > 0")
+    if houses.isEmpty():
+        return clipped
+    votes = clipped.select("__source", "shard", room).toDF("house", "party", "votes").where("votes > 0")
+    moved = sainte_lague(attach(votes, houses, "house", "inner")).selectExpr("house __source", "party shard", "seats")
+    joined = clipped.join(moved, ["__source", "shard"], "left")
+    return store(joined.withColumn("__words", F.col("__words") + F.zeroifnull("seats")).drop("seats"))
+
+
 def _spans(max_epochs: int) -> Column:
     """The ranges of a document's words that lie in the chosen stretch of its ring, lap by lap."""
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.functions.randomness import shuffle_key
 from foldwise.llm import jobs
 from foldwise.llm.apportionment import capped_share, sainte_lague
 from foldwise.llm.mixing import cycling_weights, mix_sources, named_weights, repeat_documents
@@ -48,7 +49,7 @@ def test_excess_over_a_cap_is_shared_again(table):
 
 
 def test_odd_rows_meet_their_targets(odd_docs):
-    mix = mix_sources(odd_docs, cycling_weights([5, 2, 1]), volume=1.5, shard_documents=4).collect()
+    mix = mix_sources(odd_docs, cycling_weights([5, 2, 1]), volume=1.5, block_words=1, shard_documents=4).collect()
     sizes, taken = Counter(), Counter()
     for row in mix:
         assert row.size == len(words(row.text)) and 0 <= row.taken <= 2 * row.size
@@ -80,6 +81,30 @@ def test_a_hot_source_is_spread_and_only_the_seed_changes_the_choice(spark):
     assert Counter(values(repeat_documents(first), "doc_id")) == +Counter(dict(zip(mix.doc_id, mix.copies)))
 
 
+def test_long_blocks_meet_the_targets_and_take_what_a_walk_word_by_word_takes(spark):
+    # The first source is capped, and each of its shards is shorter than a block.
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id",
+        "IF(id % 3 = 0, 'a', IF(id % 50 = 1, 'b', 'c')) AS source",
+        "repeat('w ', IF(source = 'a', 10, 40)) AS text",
+    )
+    mix = mix_sources(docs, cycling_weights([5, 2, 1]), volume=1.9, block_words=2048)
+    draws = {
+        "turn": shuffle_key("doc_id", "0/order"),
+        "draw": shuffle_key([F.concat(F.lit("="), "source"), "shard"], "0/block"),
+    }
+    mix = mix.withColumns(draws).drop("text", "spans").toPandas().sort_values("turn")
+    sources = mix.groupby("source").agg({"taken": "sum", "target": "first", "source_size": "first"})
+    assert list(sources.target == 2 * sources.source_size) == [True, True, False]
+    assert ((sources.taken - sources.target).abs() < 2048).all()
+    for _, shard in mix.groupby(["source", "shard"]):
+        ring = shard.doc_id.repeat(shard["size"]).tolist()
+        start = shard.draw.iloc[0] % (len(ring) // 2048 + 1) * 2048
+        walked = Counter(ring[(start + step) % len(ring)] for step in range(shard.taken.sum()))
+        assert walked == +Counter(dict(zip(shard.doc_id, shard.taken)))
+        assert min(shard.quota.iloc[0] * 2048, 2 * len(ring)) <= shard.taken.sum() <= 2 * len(ring)
+
+
 def test_tables_without_words(spark, no_docs):
     assert mix_sources(no_docs, cycling_weights([1])).isEmpty()
     assert values(mix_sources(documents(spark, ODD_ROWS[:3]), cycling_weights([1])), "target", "taken") == [(0, 0)] * 3
@@ -93,3 +118,6 @@ def test_the_job_meets_its_targets_without_python(spark, medium_data):
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert list(sources.taken) == pytest.approx(list(sources.target), rel=1e-3)
     assert "Python" not in plan_of(result)
+    # In whole documents, each of a shard's two cut ones is rounded by at most half its size.
+    rounding = mix.groupby(["source", "shard"])["size"].max().groupby("source").sum()
+    assert (((mix.copies * mix["size"]).groupby(mix.source).sum() - sources.taken).abs() <= rounding).all()
