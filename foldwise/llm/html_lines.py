@@ -19,6 +19,8 @@ _PROSE_BLOCKS = _HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure li ol p pre section table tbody td tfoot th thead tr ul".split()
 )
 _FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
+# Within an article, the id of these is an anchor made from their text.
+_ANCHORED = _HEADINGS | {"a", "dt", "li", "p", "section", "span"}
 _OTHER_BLOCKS = frozenset("address article body center details div fieldset hgroup hr html legend main summary".split())
 _BLOCKS = _PROSE_BLOCKS | _FURNITURE_BLOCKS | _OTHER_BLOCKS
 # Start tags that end an open sibling whose end tag was left out.
@@ -38,6 +40,14 @@ _FURNITURE_NAMES = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+# Words that only say where or what shape an element is. Beside any other word, as in ``related-work`` or
+# ``share-price``, a furniture word may just as well be the article's subject.
+_LAYOUT_NAMES = frozenset(
+    """area article articles bar block body bottom box btn button buttons col column container content desktop entry
+    fixed form global icons inner item items js left link links list main media mobile outer page panel post posts
+    primary right secondary section side signup site slot sticky stories sub text thread top unit user wrap
+    wrapper""".split()
+)
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # Furniture that often has long texts or articles of its own, and seldom wraps the page.
 _SIDE_MATTER = frozenset("aside comment comments consent cookie cookies dialog footer related replies".split())
@@ -64,13 +74,13 @@ class _Element(NamedTuple):
     in_article_header: bool = False
     in_link: bool = False
     invisible: bool = False
-    # Invisible in a browser, and not just left out as furniture.
-    hidden: bool = False
     # The number of the innermost furniture element, and the firmest naming of an article within that.
     wrapper: int = 0
     naming: int = _UNNAMED
     # How many elements of side matter lie around the text.
     side_depth: int = 0
+    # Classes within code name its syntax.
+    in_code: bool = False
 
 
 def parse_page(html: str) -> Page:
@@ -103,7 +113,7 @@ class _LineReader(HTMLParser):
         self.title, self.lines, self.marks = "", [], []
         self.open, self.open_tags = [_Element()], Counter()
         self.parts: list[str] = []
-        self.mark, self.only_links = UNMARKED, True
+        self.mark, self.only_links = FURNITURE, True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self.open[-1].invisible:
@@ -127,21 +137,22 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
-        if element.wrapper and element.naming and not (element.hidden or element.in_link):
+        if element.wrapper and element.naming and not (element.invisible or element.in_link):
             self.wrapped_text[element.wrapper, element.naming, element.side_depth] += len(data.strip())
         if element.tag == "title":
             self.title += data
         elif not element.invisible:
             self.parts.append(data)
             if not data.isspace():
-                self.mark = element.mark
+                # A line is furniture only if all of it is, so no word is ever cut out of a sentence.
+                self.mark = max(self.mark, element.mark)
                 self.only_links &= element.in_link or not any(map(str.isalnum, data))
 
     def end_line(self) -> None:
         if self.parts and (line := " ".join("".join(self.parts).split())):
             self.lines.append(line)
             self.marks.append(FURNITURE if self.only_links and self.mark != PROSE else self.mark)
-        self.parts, self.only_links = [], True
+        self.parts, self.mark, self.only_links = [], FURNITURE, True
 
     def article_wrappers(self) -> frozenset[int]:
         """The furniture elements around ``main``, or around an article that outweighs the text outside furniture."""
@@ -169,16 +180,25 @@ class _LineReader(HTMLParser):
                 break
 
 
+def _names(tag: str, attributes: dict[str, str | None], parent: _Element) -> list[set[str]]:
+    """The words of each class, role and id that says what an element is."""
+    labels = [attributes.get(name) or "" for name in ("class", "role", "id")]
+    is_anchor = tag in _HEADINGS or (parent.in_article and tag in _ANCHORED and labels[-1].lower() != "comments")
+    names = _DESCRIPTIVE_CLASS.sub("", " ".join(labels[:-1] if is_anchor else labels)).split()
+    return [{part.lower() for part in _NAME_PART.findall(name)} for name in names if not parent.in_code]
+
+
 def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, number: int, is_layout: bool) -> _Element:
-    names, hidden = set(), parent.hidden or tag in _INVISIBLE
+    names, furniture, invisible = set(), {tag} & _FURNITURE_BLOCKS, parent.invisible or tag in _INVISIBLE
     if attributes.keys() - {"href"}:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        names = {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", labels))}
-        hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-    is_layout |= tag in ("html", "body", "main")
-    furniture = set() if is_layout else names & _FURNITURE_NAMES | {tag} & _FURNITURE_BLOCKS
-    _, mark, in_article, in_article_header, in_link, invisible, _, wrapper, naming, side_depth = parent
-    invisible |= hidden
+        for words in _names(tag, attributes, parent):
+            names |= words
+            if words - _FURNITURE_NAMES <= _LAYOUT_NAMES:
+                furniture |= words & _FURNITURE_NAMES
+        invisible |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    if is_layout or tag in ("html", "body", "main"):
+        furniture = set()
+    _, mark, in_article, in_article_header, in_link, _, wrapper, naming, side_depth, in_code = parent
 
     if furniture:
         wrapper, naming, side_depth = number, _UNNAMED, side_depth + bool(furniture & _SIDE_MATTER)
@@ -188,8 +208,7 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, numbe
         naming = max(naming, _BY_TAG if tag == "article" else _BY_NAME)
 
     if tag not in _BLOCKS:
-        # Furniture within a line cannot be a line of its own, so it is left out of it.
-        invisible |= bool(furniture) and mark != FURNITURE
+        mark = FURNITURE if furniture else mark
     elif furniture:
         mark, in_article_header = FURNITURE, furniture == {"header"} and in_article and mark != FURNITURE
     elif mark == FURNITURE:
@@ -198,5 +217,5 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, numbe
         mark, in_article = PROSE, True
     elif (in_article and names and tag not in _HEADINGS) or (tag == "h1" and mark == UNMARKED):
         mark = ATTACHED
-    in_link |= "href" in attributes
-    return _Element(tag, mark, in_article, in_article_header, in_link, invisible, hidden, wrapper, naming, side_depth)
+    in_link, in_code = in_link or "href" in attributes, in_code or tag in ("code", "pre")
+    return _Element(tag, mark, in_article, in_article_header, in_link, invisible, wrapper, naming, side_depth, in_code)

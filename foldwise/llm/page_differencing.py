@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.batches import map_batches, text_slices, whole_text
 from foldwise.llm.html_lines import FURNITURE, PROSE, UNMARKED, parse_page
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, keep_matching
 from foldwise.operators.ordering import top_rows, with_row_number
 from foldwise.sources.tables import small_table, write_table
 from foldwise.storage import fresh_folder, releasing_shuffles, removing_scratch_tables, store
@@ -33,13 +33,14 @@ from foldwise.storage import fresh_folder, releasing_shuffles, removing_scratch_
 REACH = 3
 # A partner with the same title that shares this much of a page's text is a copy of it, not a sibling.
 _COPY_SHARE = 0.8
-# Beside a marked article with this share of what remains of a page, an unmarked line of under this many
-# characters is a label, such as "Buy now". Longer ones are prose, which only differencing may delete.
-_ARTICLE_SHARE, _LABEL_CHARS = 0.9, 20
+# What two pages have in common may be chance. It takes this many others to show that a title or a line of marked
+# prose is the site's and not the article's.
+WITNESSES = 2
 # The host and the rest of a URL, without scheme, user, ``www.``, port and fragment.
 _URL = r"(?is)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 _CHUNK_ROWS = 256
 _OUTLINE = "key string, url string, digest binary, title string, hashes binary, sizes binary, marks binary"
+_PARSED = f"{_OUTLINE}, content binary"
 _LINES = "page_id long, url string, digest binary, lines array<string>"
 _IN_RUNS = f"{_OUTLINE}, range int, run long, leads boolean"
 _JUDGED = (
@@ -82,13 +83,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Lines shared with the nearest page of the host (``partner_url``) are deleted; ``n_shared_lines`` of the
     ``n_lines`` go that way. Two articles may have a sentence in common, so prose inside a marked article
-    goes only if all pages within reach, three at least, have it. Copies of a page are not its partners: the
-    search goes past any number of them, and equal pages of a host get the same text. What markup declares
-    to be furniture, such as changing adverts and reader comments, goes even if unshared. Other unshared text
-    stays, except for short labels beside a marked article that holds nearly all of it.
+    goes only if all pages within reach, two at least, have it. Copies of a page are not its partners: the
+    search goes past any number of them, and equal pages of a host get the same text. A whole block that markup
+    declares to be furniture, such as a changing advert or a reader's comment, goes even if unshared. All other
+    unshared text stays.
 
     A page without a host or without partners is judged by its markup alone. Null or empty html gives an
-    empty text. Repeated rows and ids each get their row. ``pages`` is read twice, and must not change in between.
+    empty text, and an empty table stays empty. Repeated rows and ids each get their row. ``pages`` is read
+    twice, and must not change in between.
     """
     spark = pages.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -99,7 +101,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         whole_text("html").alias("html"),
     )
     with removing_scratch_tables(spark), releasing_shuffles(spark):
-        outlines, bounds = _in_runs(map_batches(keyed, _parse, _OUTLINE), ranges)
+        outlines, bounds = _in_runs(_without_site_titles(store(map_batches(keyed, _parse, _PARSED))), ranges)
         judged = store(_judge_within_reach(outlines, bounds))
         if not judged.where("only_copies").isEmpty():
             judged = judged.union(_judge_beyond_reach(outlines, judged.where("only_copies")))
@@ -176,13 +178,27 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         host = row["key"].partition("\0")[0]
         digest = xxhash.xxh3_128_digest(f"{host}\0{title}\n".encode() + hashes + bytes(marks))
         sizes = array("I", map(len, lines)).tobytes()
-        return dict(row, digest=digest, title=title, hashes=hashes, sizes=sizes, marks=bytes(marks), lines=lines)
+        page = dict(row, digest=digest, title=title, hashes=hashes, sizes=sizes, marks=bytes(marks), lines=lines)
+        own = b"".join(hashes[8 * at : 8 * at + 8] for at in _own_text(_Outline.of(page)))
+        return dict(page, content=xxhash.xxh3_64_digest(own))
 
     for batch in batches:
         for part in text_slices(batch["html"]):
             yield from _columns(map(parsed, batch[part].to_pylist()))
 
 
+def _host() -> Column:
+    return F.substring_index("key", "\0", 1).alias("host")
+
+
+def _without_site_titles(outlines: DataFrame) -> DataFrame:
+    """Blank the title of hosts whose different pages all have the same, since it does not show them to be copies."""
+    title = F.xxhash64("title")
+    hosts = outlines.groupBy(_host()).agg((F.min(title) == F.max(title)) & (F.count_distinct("content") > WITNESSES))
+    flagged = attach(outlines.select("*", _host()), hosts.toDF("host", "one_title").where("one_title"), "host")
+    return flagged.withColumn("title", F.expr("IF(one_title, '', title)")).drop("host", "one_title", "content")
+
+
 def _in_runs(outlines: DataFrame, ranges: int) -> tuple[DataFrame, list[int]]:
     """Add each page's ``range``, its ``run`` and whether it ``leads`` that run.
 
@@ -248,7 +264,11 @@ def _difference(rows: Iterator[dict]) -> Iterator[dict]:
 
 
 def _judge_beyond_reach(outlines: DataFrame, unpaired: DataFrame) -> DataFrame:
-    """Search all runs of the host for pages, such as excerpts, whose text every run within reach contains."""
+    """Find partners for pages, such as excerpts, whose text every run within reach contains.
+
+    A partner lacks one of the page's lines. So the candidates are, for each line, the two runs just outside the
+    stretch of runs that all have it: a few per page, however many runs the host has.
+    """
 
     def siblings(pairs: Iterator[dict]) -> Iterator[dict]:
         for pair in pairs:
@@ -259,14 +279,23 @@ def _judge_beyond_reach(outlines: DataFrame, unpaired: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         return _columns(_judge(_Outline.of(row["page"]), [*map(_Outline.of, row["around"])]) for row in _rows(batches))
 
-    host, outline = F.substring_index("key", "\0", 1).alias("host"), F.struct(*_Outline._fields)
+    outline = F.struct(*_Outline._fields)
+    lines = F.expr("explode(transform(array_repeat(0, length(marks)), (_, at) -> substr(hashes, 8 * at + 1, 8))) line")
     first = unpaired.groupBy("digest").agg(F.min("key").alias("key"))
-    pages = attach(outlines, first, ["digest", "key"], "left_semi").select(host, outline.alias("page"))
-    leaders = outlines.where("leads").select(host, outline.alias("other"))
+    pages, leaders = store(attach(outlines, first, ["digest", "key"], "left_semi")), outlines.where("leads")
+    needed = pages.select(_host(), "run", "digest", lines)
+    present = keep_matching(leaders.select(_host(), "run", lines), needed, ["host", "line"]).distinct()
+    # Along a stretch, runs and their ranks rise in step.
+    present = with_row_number(present, ["host", "line", "run"], "rank").withColumn("stretch", F.expr("run - rank"))
+    stretch = ["host", "line", "stretch"]
+    ends = present.groupBy(stretch).agg(F.array(F.min("run") - 1, F.max("run") + 1).alias("outside"))
+    wanted = attach(needed, attach(present, ends, stretch), ["host", "line", "run"], "inner")
+    wanted = wanted.select("digest", "host", F.explode("outside").alias("run")).distinct()
+    pairs = attach(wanted, leaders.select(_host(), "run", outline.alias("other")), ["host", "run"], "inner")
+    pairs = attach(pairs, pages.select("digest", outline.alias("page")), "digest").select("page", "other")
     distance = F.abs(F.col("other.run") - F.col("page.run"))
-    pairs = attach(leaders, store(pages), "host", "inner").where(distance > REACH)
     schema = f"page struct<{_OUTLINE}, run long>, other struct<{_OUTLINE}, run long>"
-    partners = map_batches(pairs, lambda batches: _columns(siblings(_rows(batches))), schema)
+    partners = map_batches(pairs.where(distance > REACH), lambda batches: _columns(siblings(_rows(batches))), schema)
     nearest = top_rows(partners, [distance, "other.run"], 2 * REACH, "page")
     return map_batches(nearest.groupBy("page").agg(F.collect_list("other").alias("around")), judge, _JUDGED)
 
@@ -288,13 +317,13 @@ def _judge(page: _Outline, around: list[_Outline]) -> dict:
             for other, shared in chain([(nearest, template)], partners)
             if not _same_title(page, other)
         }
-        confirmed = prose.intersection(*witnesses.values()) if len(witnesses) >= REACH else set()
+        confirmed = prose.intersection(*witnesses.values()) if len(witnesses) >= WITNESSES else set()
         template = template - prose | confirmed
     return {
         "digest": page.digest,
         "key": page.key,
         "run": page.run,
-        "kept": _article([at for at in range(len(page.marks)) if at not in template], page),
+        "kept": [at for at, mark in enumerate(page.marks) if mark != FURNITURE and at not in template],
         "partner_url": nearest and nearest.url,
         "n_shared_lines": len(template),
         "common_path": common_path(nearest) if nearest else -1,
@@ -302,16 +331,6 @@ def _judge(page: _Outline, around: list[_Outline]) -> dict:
     }
 
 
-def _article(unshared: list[int], page: _Outline) -> list[int]:
-    """Those of the lines left by differencing that markup does not rule out."""
-    possible = [at for at in unshared if page.marks[at] > FURNITURE]
-    lengths = page.lengths
-    marked = sum(lengths[at] for at in possible if page.marks[at] > UNMARKED)
-    if PROSE not in page.marks or marked < _ARTICLE_SHARE * sum(lengths[at] for at in possible):
-        return possible
-    return [at for at in possible if page.marks[at] > UNMARKED or lengths[at] >= _LABEL_CHARS]
-
-
 def _same_title(page: _Outline, other: _Outline) -> bool:
     return page.title == other.title != ""
 
