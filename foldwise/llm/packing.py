@@ -9,6 +9,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +70,14 @@ def _pieces(doc_ids: pa.Array, encoded: Ragged, capacity: int, separator_id: int
     }
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192, max_exchanges: int = 3) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, pool_pieces: int = 8192, max_exchanges: int | None = None
+) -> DataFrame:
     """Give the pieces of :func:`cut_pieces` a ``sequence_id`` and their ``offset`` there, gapless from 0.
 
     ``pool_sequences`` and ``pool_bound`` are the certificate of the piece's ``pool``: how many sequences
-    it uses, and how many it needs at least. Exchanges end when fewer than two pools have a gap, when one
-    saves nothing, or after ``max_exchanges``. No exchange adds a sequence. An empty table stays empty.
+    it uses, and how many it needs at least. Exchanges go on until fewer than two pools have a gap or one saves
+    nothing, unless ``max_exchanges`` is given. No exchange adds a sequence. An empty table stays empty.
     """
     numbered = store(pieces.drop(*_PLACEMENT).withColumn("__row", F.monotonically_increasing_id()))
     n_pieces, shortest, longest = numbered.agg(F.count("*"), F.min("length"), F.max("length")).first()
@@ -86,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192, max_e
     packed = store(dealt.groupBy("pool").applyInArrow(lambda table: _pack_pool(table, capacity), dealt.schema))
 
     settled, exchange = [], partial(_exchange, capacity=capacity)
-    for number in range(max_exchanges if n_pieces > pool_pieces else 0):
+    for number in islice(count(), max_exchanges if n_pieces > pool_pieces else 0):
         pairs, used = _pair_up(packed, number)
         if not used:
             break

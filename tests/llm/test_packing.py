@@ -97,7 +97,7 @@ def test_odd_rows_survive_the_round_trip(odd_docs):
 def test_exchanges_save_sequences(table):
     lengths = np.random.default_rng(0).integers(15, 70, 1200).tolist()
     pieces = table("doc_id long, length long", *enumerate(lengths))
-    before, after = (pack_pieces(pieces, 100, 60, exchanges).toPandas() for exchanges in (0, 3))
+    before, after = (pack_pieces(pieces, 100, 60, exchanges).toPandas() for exchanges in (0, None))
     assert sorted(zip(after.doc_id, after.length)) == list(enumerate(lengths))
     assert after.sequence_id.nunique() < before.sequence_id.nunique()
     assert_valid(after, 100)
