@@ -29,8 +29,8 @@ _PRIOR_WEIGHTS = {
 }
 PRIOR = LineCrf(np.array([_PRIOR_WEIGHTS[name] for name in FEATURES]), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
-# A training document gives one run of at most this many lines, and a training sequence has this many.
-_RUN_LINES, _SEQUENCE_LINES = 12, 24
+# The spliced training lines are cut into sequences of this many.
+_SEQUENCE_LINES = 24
 _ASSESSMENT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     boilerplate_lines array<int>, content_share double"""
@@ -52,7 +52,8 @@ def assess_quality(
       ``content_share``, the part of ``word_chars`` in the other lines. Lines without words have no label.
     - ``kept``: not failed, and at least ``min_content_share`` is content.
 
-    A null or blank text has all counts 0 and fails. Every row is judged on its own, repeated or not.
+    A null or blank text has all counts 0 and fails. Every row is judged on its own, repeated or not, and an
+    empty table stays empty.
     """
     assessed = annotate(docs, partial(_assess, labeller=labeller), _ASSESSMENT)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -71,12 +72,16 @@ def _assess(texts: pa.Array, labeller: LineCrf) -> dict:
     }
 
 
-def train_labeller(docs: DataFrame, labels: DataFrame, max_documents: int = 1500, seed: int = 0) -> LineCrf:
+def train_labeller(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 1500, lines_per_document: int | None = 12, seed: int = 0
+) -> LineCrf:
     """Fit the line labeller to documents whose ``quality`` is given in ``labels`` as 0 or 1.
 
-    A seeded sample of at most ``max_documents``, half of each quality, gives one run of lines per document,
-    labelled like the document. The runs are spliced in seeded order, so that the model sees changes of
-    label too. Null and contradictory labels are ignored; without both qualities the result is ``PRIOR``.
+    The labelled sample is bounded by two parameters. At most ``max_documents`` are drawn, half of each quality.
+    Each is described whole and then gives its middle ``lines_per_document`` lines, labelled like the document,
+    so that a long one does not outweigh the others; ``None`` takes all its lines. These runs are spliced in
+    seeded order, so that the model sees changes of label too. Null and contradictory labels are ignored;
+    without both qualities the result is ``PRIOR``.
     """
     judged = (
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
@@ -89,7 +94,7 @@ def train_labeller(docs: DataFrame, labels: DataFrame, max_documents: int = 1500
     likely = judged.join(sizes, "quality").where(draw * F.col("count") < max_documents + 100).drop("count")
     sample = top_rows(likely, [draw, "doc_id"], max_documents // 2, "quality")
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    runs = annotate(texts, _training_run, "run array<double>").where(F.size("run") > 0)
+    runs = annotate(texts, partial(_training_run, most=lines_per_document), "run array<double>").where("size(run) > 0")
     table = runs.orderBy(shuffle_key("doc_id", f"{seed}/splice"), "run").select("run", "quality").limit(max_documents)
     table = table.toArrow().combine_chunks()
     if len(set(table["quality"].to_pylist())) < 2:
@@ -103,10 +108,10 @@ def train_labeller(docs: DataFrame, labels: DataFrame, max_documents: int = 1500
     return PRIOR.fitted(features[order], line_labels[order])
 
 
-def _training_run(texts: pa.Array) -> dict:
+def _training_run(texts: pa.Array, most: int | None) -> dict:
     """The features of the lines in the middle of each text, in one flat list."""
     profile = profile_texts(texts)
     n_lines = np.diff(profile.line_offsets)
-    taken = np.minimum(n_lines, _RUN_LINES)
+    taken = np.clip(n_lines, 0, most)
     features = profile.features[ranges(profile.line_offsets[:-1] + (n_lines - taken) // 2, taken)]
     return {"run": pa.ListArray.from_arrays(offsets_of(taken * len(FEATURES)), features.ravel())}

@@ -1,14 +1,17 @@
+from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from foldwise.llm import jobs
 from foldwise.llm.line_crf import LineCrf
+from foldwise.llm.line_features import profile_texts
 from foldwise.llm.quality_rules import PRIOR, assess_quality, train_labeller
 from foldwise.sources.tables import read_table
-from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, statement, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, statement, with_clashing_columns, words
 from tests.support import assert_same_rows, database, query, values
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -59,12 +62,25 @@ def test_the_content_share_decides(spark):
     assert (second.base_failed, second.kept) == (False, False)
 
 
-def test_training_learns_what_the_labels_say(spark, table):
+def test_the_verdict_is_that_of_the_best_of_all_labellings(spark):
+    draw = np.random.default_rng(0)
+    kinds = [lambda n: prose(n, 9), lambda n: prose(n, 9).upper(), lambda n: f"page{n} | topic{n} | more{n}"]
+    texts = ["\n".join(kinds[draw.integers(3)](7 * n + line) for line in range(1 + n % 7)) for n in range(60)]
+    expected = []
+    for text in texts:
+        features, sizes = profile_texts(pa.array([text])).features, [len("".join(words(x))) for x in text.split("\n")]
+        best = max(product((1, 0), repeat=len(sizes)), key=partial(path_score, PRIOR, features))
+        expected.append(len(words(text)) >= 10 and np.dot(best, sizes) >= sum(sizes) / 2)
+    assert values(assess_quality(documents(spark, document_rows(texts))), "kept") == expected and 9 < sum(expected) < 50
+
+
+@pytest.mark.parametrize("lines_per_document", [12, None])
+def test_training_learns_what_the_labels_say(spark, table, lines_per_document):
     # Here, against the prior, shouting is what good documents do.
     texts = [prose(seed, 75).upper() if seed % 2 else prose(seed, 75) for seed in range(120)]
     docs = with_clashing_columns(documents(spark, document_rows(texts)))
     labels = table("doc_id long, quality int", *[(n, n % 2) for n in range(80)], (0, 1), (None, 1), (90, None))
-    held_out = assess_quality(docs.where("doc_id >= 80"), train_labeller(docs, labels))
+    held_out = assess_quality(docs.where("doc_id >= 80"), train_labeller(docs, labels, 1500, lines_per_document))
     assert values(held_out, "kept") == [False, True] * 20
 
 
