@@ -43,19 +43,21 @@ def perplexity_filter(
     data_dir: str,
     order: int = 3,
     keep_quantile: float = 0.9,
+    training_share: float | None = 0.1,
     max_training_bytes: int | None = None,
 ) -> DataFrame:
     """Score every document with a Kneser-Ney model of its language, and keep those up to a quantile.
 
-    The models learn from all documents that are labelled good and not toxic. Training shuffles some fifty
-    times the text that it learns from; ``max_training_bytes`` confines it to a sample of distinct texts of
-    about that size per language.
+    The models learn from whole documents that are labelled good and not toxic. Training shuffles some fifty
+    times its text, so it takes a seeded sample of the distinct ones: per language, ``training_share`` of their
+    bytes, which lets the model grow with the corpus, and at most ``max_training_bytes``. With ``None`` for both
+    it takes them all. Thresholds come from the documents that were not trained on.
     """
     docs = read_table(spark, data_dir, "documents")
     sound = F.bool_and((F.col("quality") == 1) & (F.zeroifnull("toxic") == 0))
     trusted = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(sound.alias("sound")).where("sound")
-    model = train_language_model(sample_documents(docs, trusted, max_training_bytes, skip_copies=True), order)
-    return threshold_by_language(score_perplexity(docs, model), keep_quantile)
+    sample = sample_documents(docs, trusted, max_training_bytes, skip_copies=True, share=training_share)
+    return threshold_by_language(score_perplexity(docs, train_language_model(sample, order)), keep_quantile, sample)
 
 
 def source_mix(spark: SparkSession, data_dir: str, volume: float = MIX_VOLUME, seed: int = 0) -> DataFrame:
@@ -72,10 +74,12 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
-def line_quality(spark: SparkSession, data_dir: str, max_training_documents: int = 1500) -> DataFrame:
+def line_quality(
+    spark: SparkSession, data_dir: str, max_training_documents: int = 1500, lines_per_document: int | None = 12
+) -> DataFrame:
     """Repetition and symbol counts of every document, its share of content lines, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labeller = train_labeller(docs, read_table(spark, data_dir, "labels"), max_training_documents)
+    labeller = train_labeller(docs, read_table(spark, data_dir, "labels"), max_training_documents, lines_per_document)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     lines = F.size("boilerplate_lines").alias("n_boilerplate_lines")
     return assess_quality(docs, labeller).select("doc_id", *counts, "base_failed", "kept", "content_share", lines)

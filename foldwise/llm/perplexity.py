@@ -1,7 +1,7 @@
 """Scoring a corpus with a language model of any size, and keeping what each language finds least surprising.
 
 The model is a table in hash shards. Each document sends every shard one row with the keys that it needs
-there, and the shards answer with partial sums. Two summaries of fixed size keep that join small without
+there, and the shards answer with partial sums. Two summaries of bounded size keep that join small without
 changing its result: the most frequent n-grams, which would be its hot keys, are resolved where the text
 is read, and a Bloom filter holds back most of the keys that the model lacks.
 """
@@ -22,15 +22,16 @@ from foldwise.functions.randomness import uniform
 from foldwise.llm.batches import map_batches, offsets_of, owners_of, whole_text
 from foldwise.llm.kneser_ney import LanguageModel
 from foldwise.llm.ngrams import NGrams, language_key, ngram_slices
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import attach, drop_matching
 from foldwise.operators.quantiles import exact_summary
 from foldwise.storage import releasing_shuffles, store
 
 # A task holds one shard of the model, of at most about this many n-grams.
 _SHARD_NGRAMS = 1 << 19
-# The Bloom filter has this many 64-bit words. A key sets four bits of one word, chosen by its bits from these on.
-_FILTER_WORDS = 1 << 20
-_FILTER_SHIFTS = (20, 26, 32, 38)
+# The Bloom filter has a byte or two per n-gram, within these numbers of 64-bit words: 8 to 128 MiB.
+_FEWEST_FILTER_WORDS, _MOST_FILTER_WORDS = 1 << 20, 1 << 24
+# A key sets four bits of one word, chosen by its bits from these on.
+_FILTER_SHIFTS = (24, 30, 36, 42)
 # Weights are summed as multiples of this, so that no order of addition can change a score or break a tie.
 _UNIT = 2.0**-30
 _REQUESTS = "doc_id long, lang string, digest long, shard int, keys binary, sum long, tokens long, rows long"
@@ -47,22 +48,23 @@ class _Weights:
         return cls(pd.Index(keys), np.append(values, 0))
 
 
-def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = 1 << 16) -> DataFrame:
+def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = _SHARD_NGRAMS) -> DataFrame:
     """A row per row of ``doc_id, lang, text``: its ``n_words`` and its ``perplexity`` per word and end mark.
 
     A null text is empty and scored by its end mark alone. The perplexity is null if the model has no
     training text in the row's language. Repeated rows and rows with repeated or null ids are each scored by
-    their own text. ``hot_ngrams`` changes only the plan.
+    their own text, and an empty table stays empty. ``hot_ngrams`` changes only the plan.
     """
     spark = docs.sparkSession
     weights = model.weights.select("key", F.round(F.col("weight") / _UNIT).cast("long").alias("weight"), "count")
-    shards = max(2, math.ceil(weights.count() / _SHARD_NGRAMS))
+    n_ngrams = weights.count()
+    shards = max(2, math.ceil(n_ngrams / _SHARD_NGRAMS))
     # Looking keys up is about a quarter of the work of reading the text. Where that calls for more tasks
     # than there are shards, each shard is copied and its copies share the documents.
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions() // 4)
     copies = max(1, tasks // shards)
 
-    hot, bloom = _most_frequent(weights, hot_ngrams), _bloom_filter(weights)
+    hot, bloom = _most_frequent(weights, hot_ngrams), _bloom_filter(weights, n_ngrams)
     ask = partial(_requests, order=model.order, shards=shards, hot=hot, bloom=bloom)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -90,12 +92,15 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = 1
     return repeated.select("doc_id", "lang", n_words.alias("n_words"), perplexity.alias("perplexity"))
 
 
-def threshold_by_language(scored: DataFrame, keep_quantile: float = 0.9) -> DataFrame:
+def threshold_by_language(scored: DataFrame, keep_quantile: float = 0.9, seen: DataFrame | None = None) -> DataFrame:
     """Add each language's ``threshold``, the exact ``keep_quantile`` of its ``perplexity``, and ``kept``.
 
     A row is kept unless it is above the threshold, so ties stay together and rows without a score are kept.
+    A model is hardly surprised by its own training text, so rows whose ``doc_id`` is in ``seen`` take no part
+    in the quantile; a language without other rows has no threshold.
     """
-    thresholds = exact_summary(scored, "lang", "perplexity", {"threshold": keep_quantile}).select("lang", "threshold")
+    unseen = scored if seen is None else drop_matching(scored, seen, "doc_id")
+    thresholds = exact_summary(unseen, "lang", "perplexity", {"threshold": keep_quantile}).select("lang", "threshold")
     marked = attach(scored.drop("threshold"), store(thresholds), "lang", nulls_match=True)
     return marked.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
@@ -114,17 +119,18 @@ def _most_frequent(weights: DataFrame, limit: int) -> _Weights:
     return _Weights.of(table["key"].to_numpy()[:limit], table["weight"].to_numpy()[:limit])
 
 
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
+def _bloom_filter(weights: DataFrame, n_ngrams: int) -> np.ndarray:
+    n_words = min(max(1 << (n_ngrams // 8).bit_length(), _FEWEST_FILTER_WORDS), _MOST_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    word = F.col("key").bitwiseAND(_FILTER_WORDS - 1).alias("word")
+    word = F.col("key").bitwiseAND(n_words - 1).alias("word")
     table = weights.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(_FILTER_WORDS, np.int64)
+    words = np.zeros(n_words, np.int64)
     words[table["word"].to_numpy()] = table["bits"].to_numpy()
     return words
 
 
 def _may_contain(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words, present = bloom[keys & _FILTER_WORDS - 1], 1
+    words, present = bloom[keys & len(bloom) - 1], 1
     for shift in _FILTER_SHIFTS:
         present = present & words >> (keys >> shift & 63)
     return present.astype(bool)
