@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Each
-result is written to the cluster's shared folder and read back, so a lost executor never repeats a stage.
+result is written as Parquet and read back, so a lost executor never repeats a stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,36 +16,51 @@ from foldwise.llm.quality_rules import assess_quality, train_labeller
 from foldwise.llm.secret_scan import redact_secrets
 from foldwise.llm.simhash import drop_near_duplicates
 from foldwise.llm.tokenizer_files import tokenizer_path
-from foldwise.sources.tables import read_table
-from foldwise.storage import store
+from foldwise.sources.outputs import Outputs
+from foldwise.sources.tables import read_table, table_stamp
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or mostly boilerplate. Null and empty texts go."""
+    """Drop documents that are too short, repetitive or mostly boilerplate.
+
+    Null and empty texts go, and so do extra columns. An empty table stays empty.
+    """
     labeller = train_labeller(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return assess_quality(docs, labeller).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows.
+
+    Null and blank texts are one group. Extra columns go, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask plain and encoded secrets, and recount ``n_chars``. Every row stays; a null text stays null."""
+    """Mask plain and encoded secrets, and recount ``n_chars``.
+
+    Every row stays, and a null text stays null. Extra columns go, and an empty table stays empty.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out whole, once, twice or, like all blank ones, never."""
+    """Bring the sources to their weights: a document comes out whole, once, twice or, like all blank ones, never.
+
+    A null source is a source of its own. Extra columns go, and an empty table stays empty.
+    """
     plan = mix_sources(docs, cycling_weights(jobs.SOURCE_WEIGHTS), jobs.MIX_VOLUME, jobs.MAX_EPOCHS)
     return repeat_documents(plan).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A document that comes twice is placed twice."""
+    """Place every piece of every row in a training sequence. A document that comes twice is placed twice.
+
+    A null text is one piece of just the separator. Only ``doc_id`` is carried along, and an empty table has no pieces.
+    """
     pieces = cut_pieces(docs, tokenizer_path(jobs.PACKING_TOKENIZER), jobs.SEQUENCE_TOKENS, jobs.SEPARATOR_ID)
     return pack_pieces(pieces, jobs.SEQUENCE_TOKENS)
 
@@ -57,9 +74,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the folder's ``documents`` through all stages and return the packed pieces.
+
+    Each stage's table is kept in ``output_dir``. A stopped run that is started again with that folder and the
+    same input files resumes after its last finished stage.
+    """
+    out, docs = Outputs(spark, "corpus_pipeline", output_dir), read_table(spark, sf_dir, "documents")
+    stamps = [table_stamp(spark, sf_dir, table) for table in ("documents", "labels")] if output_dir else None
+    for name, stage in STAGES:
+        docs = out.stage(name, partial(stage, spark, docs, sf_dir), stamps)
     return docs

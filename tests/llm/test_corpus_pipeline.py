@@ -47,8 +47,11 @@ def test_no_documents(spark, no_docs, small_data):
     assert through_the_stages(spark, no_docs, small_data) == [[]] * 5
 
 
-def test_a_run_packs_no_two_equal_texts(spark, small_data):
-    packed = corpus_pipeline.run(spark, small_data).toPandas()
+def test_a_run_packs_no_two_equal_texts_and_is_not_repeated(spark, small_data, tmp_path):
+    packed = corpus_pipeline.run(spark, small_data, str(tmp_path)).toPandas()
+    written = set(tmp_path.glob("*/*.parquet"))
+    assert corpus_pipeline.run(spark, small_data, str(tmp_path)).count() == len(packed)
+    assert set(tmp_path.glob("*/*.parquet")) == written
     texts = query(small_data, "FROM documents").set_index("doc_id").text[packed.doc_id.unique()]
     assert len(texts) > 100 and texts.is_unique
     assert packed.groupby("sequence_id").length.sum().max() <= jobs.SEQUENCE_TOKENS
