@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.concurrency import map_together
 from foldwise.llm.batches import SLICE_BYTES, map_batches, text_slices
-from foldwise.sources.filesystem import list_names, locate
+from foldwise.sources.filesystem import list_names, rename
 
 Parser = Callable[[BinaryIO], Iterator[tuple]]
 
@@ -50,11 +50,9 @@ def write_records(df: DataFrame, record: Column, path: str, suffix: str, level:
     members = map_batches(df.select(record.alias("record")), partial(_members, level=level), "data binary")
     members.select(F.col("data").cast("string")).write.text(path, compression="none", lineSep="\0")
 
-    def rename(name: str) -> None:
-        system, written = locate(df.sparkSession, f"{path}/{name}")
-        system.rename(written, locate(df.sparkSession, f"{path}/{name.removesuffix('.txt')}{suffix}")[1])
-
-    map_together(df.sparkSession, rename, [name for name in list_names(df.sparkSession, path) if name.endswith(".txt")])
+    spark = df.sparkSession
+    stems = [f"{path}/{name.removesuffix('.txt')}" for name in list_names(spark, path) if name.endswith(".txt")]
+    map_together(spark, lambda stem: rename(spark, f"{stem}.txt", stem + suffix), stems)
 
 
 def _members(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[dict]:

@@ -43,7 +43,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link if at most ``max_distance`` bits differ, and the component's id is the smallest
     ``doc_id`` that links lead to. Null, empty and blank texts have the fingerprint 0 and link like any other.
-    Rows with the same id are not linked by that alone; a component of null ids only has a null id.
+    Rows with the same id are not linked by that alone; a component of null ids only has a null id. An empty table
+    stays empty.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return _repeated(grouped).select(

@@ -99,7 +99,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole ``text``, for a SentencePiece BPE model.
 
     No begin or end token is counted, and a special token's string is ordinary text. Null and empty
-    texts have no tokens. Every row is counted on its own, repeated or not, and nothing is shuffled.
+    texts have no tokens, and an empty table stays empty. Every row is counted on its own, repeated or not, and
+    nothing is shuffled.
     """
     counter = load_counter(read_tokenizer(docs.sparkSession, model_path))
     return annotate(docs, counter, "n_bytes long, n_tokens long", slice_bytes=_SLICE_BYTES)

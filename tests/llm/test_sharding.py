@@ -1,5 +1,6 @@
 import zlib
 from bisect import bisect_left
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from foldwise.functions.randomness import shuffle_key
 from foldwise.llm import jobs, sharding
 from foldwise.llm.sharding import Node, assign_shards, route_arcs, write_shards
-from tests.llm.corpus import ODD_ROWS
-from tests.support import plan_of, plans_that_scale, read_rows
+from tests.llm.corpus import ODD_ROWS, documents
+from tests.support import plan_of, plans_that_scale, read_rows, values
 
 
 def assert_balanced(sharded: pd.DataFrame, shards: int) -> None:
@@ -32,6 +33,27 @@ def test_keys_leave_the_next_node_only_if_its_shard_is_full(spark):
     assert loads.max() == 750 and set(loads[moved.home_shard]) == {750}
 
 
+def test_shards_are_those_of_a_walk_key_by_key(spark):
+    keys = spark.range(1003).toDF("doc_id").withColumn("point", shuffle_key("doc_id", 0))
+    sharded, ring = assign_shards(keys, 6, virtual_nodes=3).collect(), sharding._ring(spark, 6, 3, 0)
+    room, loads, expected = sharding.capacities(1003, 6, 0), [0] * 6, {}
+    arcs = {row.point: bisect_left(ring, (row.point,)) for row in sharded}
+    in_turn = sorted(arcs, key=lambda point: (ring[arcs[point] % len(ring)].replica, point))
+    # Every key first tries its own node. Those that were turned away then go on clockwise.
+    for steps in (1, len(ring)):
+        for point, step in product(in_turn, range(steps)):
+            shard = ring[(arcs[point] + step) % len(ring)].shard
+            if point not in expected and loads[shard] < room[shard]:
+                expected[point] = (shard, loads[shard])
+                loads[shard] += 1
+    assert {row.point: (row.shard, row.slot) for row in sharded} == expected
+
+
+def test_a_null_text_is_an_empty_record(spark, tmp_path):
+    documents(spark, ODD_ROWS[:2]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(jobs.shard_manifest(spark, str(tmp_path)), "size", "text_crc32") == [(8, 0)] * 2
+
+
 def test_one_more_shard_moves_few_rows_and_partitioning_none(spark):
     keys = spark.range(20_000).toDF("doc_id")
     before, again, after = (
