@@ -9,9 +9,13 @@ import pytest
 
 from foldwise.plans import named_sql
 from foldwise.plans.devices import demographics
-from foldwise.plans.flats.models import flat_price_model
-from foldwise.plans.listings.models import listing_interest_model
-from foldwise.plans.loans.models import loan_approval_model
+from foldwise.plans.explanations import boosted_feature_importance
+from foldwise.plans.flats.models import boosting_round_selection, flat_price_model, flat_price_three_model_blend
+from foldwise.plans.listings.feature_table import listing_feature_table
+from foldwise.plans.listings.models import listing_interest_cross_validation, listing_interest_model
+from foldwise.plans.listings.scoring import FIRST_NEW_DAY, new_listing_scoring
+from foldwise.plans.listings.stacks import listing_interest_stacking, listing_mixed_stacking
+from foldwise.plans.loans.models import loan_approval_model, loan_boosting_search, loan_voting_ensemble
 from foldwise.plans.outlets.models import outlet_sales_models
 from foldwise.plans.shop.purchase_amount import purchase_amount_model
 from foldwise.plans.shop.repeat_purchase import repeat_purchase_model
@@ -19,14 +23,29 @@ from tests.support import query, roc_area, root_mean_square
 
 pytestmark = pytest.mark.full_size
 
+LISTINGS = "SELECT listing_id, created, interest_level AS label FROM listings WHERE label NOT NULL"
+LOG_PRICES = "SELECT deal_id, ln(1 + price_doc) AS label FROM flat_deals"
+LOANS = "SELECT loan_id, loan_status AS label FROM loan_applications"
+
+
+@pytest.fixture(scope="module")
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def features_dir(spark, data_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("listing_features"))
+    listing_feature_table(spark, data_dir, folder)
+    return folder
+
 
 @pytest.fixture
-def holdout(spark):
+def holdout(spark, data_dir):
     """Run a job and join its holdout rows to SQL that gives their ``label``."""
-    data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
-    def run(job, truth_sql: str) -> pd.DataFrame:
-        rows = job(spark, data_dir).where("split = 'holdout'").toPandas().merge(query(data_dir, truth_sql))
+    def run(job, truth_sql: str, **options) -> pd.DataFrame:
+        rows = job(spark, data_dir, **options).where("split = 'holdout'").toPandas().merge(query(data_dir, truth_sql))
         assert len(rows) >= 1000
         return rows
 
@@ -47,14 +66,42 @@ def test_purchase_amounts(holdout, record_property):
 
 
 def test_flat_prices(holdout, record_property):
-    rows = holdout(flat_price_model, "SELECT deal_id, ln(1 + price_doc) AS label FROM flat_deals")
+    rows = holdout(flat_price_model, LOG_PRICES)
     ratio = root_mean_square(np.log1p(rows.predicted_price) - rows.label) / rows.label.std()
     record_property("error_ratio", ratio)
+    record_property("rounds", rows.rounds[0])
     assert ratio <= 0.85 and 20 < rows.rounds[0] < 1000
 
 
+def test_blended_flat_prices(holdout, record_property):
+    rows = holdout(flat_price_three_model_blend, LOG_PRICES)
+    ratio = root_mean_square(np.log1p(rows.predicted_price) - rows.label) / rows.label.std()
+    record_property("error_ratio", ratio)
+    assert ratio <= 0.85
+
+
+def test_the_traced_rounds(spark, data_dir, record_property):
+    best = boosting_round_selection(spark, data_dir).where("is_best").first()
+    prices = query(data_dir, f"{LOG_PRICES} WHERE price_doc > 0 ORDER BY deal_date, deal_id").label
+    ratio = best.val_rmse / root_mean_square(prices[best.n_train :] - prices[: best.n_train].mean())
+    record_property("error_ratio", ratio)
+    assert ratio <= 0.85
+
+
+def test_the_loan_vote(holdout, record_property):
+    rows = holdout(loan_voting_ensemble, LOANS)
+    record_property("gain", gain := (rows.soft_status == rows.label).mean() - (rows.label == "Y").mean())
+    assert gain >= 0.06
+
+
+def test_the_loan_search(spark, data_dir, record_property):
+    grid, statuses = loan_boosting_search(spark, data_dir).toPandas(), query(data_dir, LOANS).label
+    record_property("gain", gain := grid.cv_mean[grid.is_best].item() - statuses.value_counts(normalize=True).max())
+    assert len(grid) == 42 and gain >= 0.06
+
+
 def test_loan_approval(holdout, record_property):
-    rows = holdout(loan_approval_model, "SELECT loan_id, loan_status AS label FROM loan_applications")
+    rows = holdout(loan_approval_model, LOANS)
     record_property("roc_area", area := roc_area(rows.label == "Y", rows.probability))
     assert area >= 0.75 and (rows.predicted_status == rows.label).mean() >= (rows.label == "Y").mean() + 0.06
 
@@ -66,11 +113,48 @@ def test_outlet_sales(holdout):
         assert root_mean_square(rows[name] - rows.label) <= 0.75 * root_mean_square(rows.baseline - rows.label)
 
 
-def test_listing_interest(holdout, record_property):
-    rows = holdout(listing_interest_model, "SELECT listing_id, interest_level AS label FROM listings")
-    given, shares = [row[row.label] for _, row in rows.iterrows()], rows.label.value_counts(normalize=True)
-    record_property("loss_ratio", ratio := np.log(given).mean() / np.log(rows.label.map(shares)).mean())
-    assert ratio <= 0.93
+def loss_ratio(rows: pd.DataFrame, known: pd.Series) -> float:
+    """The log loss of a column per class over that of the shares of the ``known`` labels."""
+    given = [row[row.label] for _, row in rows.iterrows()]
+    return np.log(given).mean() / np.log(rows.label.map(known.value_counts(normalize=True))).mean()
+
+
+@pytest.mark.parametrize(
+    "job, floor", [(listing_interest_model, 0.93), (listing_interest_stacking, 0.93), (listing_mixed_stacking, 0.95)]
+)
+def test_listing_interest(holdout, features_dir, record_property, job, floor):
+    rows = holdout(job, LISTINGS, features_dir=features_dir)
+    record_property("loss_ratio", ratio := loss_ratio(rows, rows.label))
+    assert ratio <= floor
+
+
+def test_listing_folds(spark, data_dir, features_dir, record_property):
+    folds = listing_interest_cross_validation(spark, data_dir, features_dir).toPandas()
+    record_property("loss_ratio", ratio := folds.mean_log_loss[0] / folds.prior_log_loss.mean())
+    assert ratio <= 0.93 and list(folds.val_curve.map(len)) == list(folds.best_round + 20)
+
+
+def test_new_listings(spark, data_dir, record_property):
+    labels = query(data_dir, LISTINGS)
+    rows = new_listing_scoring(spark, data_dir).toPandas().merge(labels)
+    record_property("loss_ratio", ratio := loss_ratio(rows, labels.label[labels.created < FIRST_NEW_DAY]))
+    assert len(rows) >= 1000 and ratio <= 0.95
+
+
+def test_recency_and_price_are_among_the_most_used_features(spark, data_dir, features_dir, record_property):
+    places = boosted_feature_importance(spark, data_dir, listing_features_dir=features_dir).toPandas()
+    patterns = ("days_since_last", "price|bc_price|price_per_.*")
+    record_property("places", best := [places.place[places.feature.str.fullmatch(name)].min() for name in patterns])
+    assert max(best) <= 8
+
+
+def test_device_coefficients(spark, data_dir, record_property):
+    phones = query(data_dir, named_sql("phones")).dropna(subset="demo_group")
+    held_out, training = (phones.demo_group[(phones.device_id % 5 == 0) == side] for side in (True, False))
+    prior = -np.log(held_out.map(training.value_counts(normalize=True))).mean()
+    losses = demographics.device_group_coefficients(spark, data_dir).select("family", "holdout_log_loss").distinct()
+    record_property("loss_ratios", ratios := {family: loss / prior for family, loss in losses.collect()})
+    assert len(ratios) == 2 and max(ratios.values()) <= 0.88
 
 
 @pytest.mark.parametrize("job", [demographics.device_group_logistic, demographics.device_group_network])
