@@ -101,4 +101,4 @@ def test_nothing_to_find(spark, table, no_docs):
 def test_the_job_matches_sql(spark, medium_data):
     with support.plans_that_scale(spark):
         actual = jobs.benchmark_search(spark, medium_data).toArrow()
-    support.assert_same_rows(actual, support.database(medium_data).sql(statement("bm25_ranking")).to_arrow_table())
+    support.assert_same_rows(actual, support.database(medium_data).sql(statement("benchmark_search")).to_arrow_table())
