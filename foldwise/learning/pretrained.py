@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# This is the library's only code that runs in Python workers. Sending it along spares executors an installation.
+# This module runs in Python workers. Sending it along spares executors an installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Maps red-green-blue images in [0, 1], shaped (n, 3, height, width), to their features and a probability each.

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import named_sql
+from foldwise.plans.bank.recommendations import next_product_recommendation
 from foldwise.plans.devices import demographics
 from foldwise.plans.explanations import boosted_feature_importance
 from foldwise.plans.flats.models import boosting_round_selection, flat_price_model, flat_price_three_model_blend
@@ -148,6 +149,18 @@ def test_recency_and_price_are_among_the_most_used_features(spark, data_dir, fea
     assert max(best) <= 8
 
 
+def test_next_products(spark, data_dir, record_property):
+    sql = f"""SELECT ncodpers, held, coalesce(lag(held) OVER (PARTITION BY ncodpers ORDER BY fecha_dato), []) owned
+        FROM ({named_sql('holdings')}) QUALIFY fecha_dato = '2016-05-28'"""
+    ranked = next_product_recommendation(spark, data_dir).where("fecha_dato = '2016-05-28'").toPandas()
+    rows = ranked.merge(query(data_dir, sql)).itertuples()
+    added = [(row.added_products.split()[0], new) for row in rows if (new := set(row.held) - set(row.owned))]
+    commonest = query(data_dir, named_sql("next_product_training_set")).query("split == 'train'").added_product.mode()
+    hits, plain_hits = np.mean([(first in new, commonest[0] in new) for first, new in added], axis=0)
+    record_property("hit_rates", (hits, plain_hits))
+    assert hits > plain_hits
+
+
 def test_device_coefficients(spark, data_dir, record_property):
     phones = query(data_dir, named_sql("phones")).dropna(subset="demo_group")
     held_out, training = (phones.demo_group[(phones.device_id % 5 == 0) == side] for side in (True, False))
