@@ -1,9 +1,10 @@
 """Scoring a corpus with a language model of any size, and keeping what each language finds least surprising.
 
-The model is a table in hash shards. Each document sends every shard one row with the keys that it needs
-there, and the shards answer with partial sums. Two summaries of bounded size keep that join small without
-changing its result: the most frequent n-grams, which would be its hot keys, are resolved where the text
-is read, and a Bloom filter holds back most of the keys that the model lacks.
+The model is a table in hash shards. Documents are read in bundles of bounded size, and a bundle sends every
+shard one row with the keys that it needs there. The shards answer with partial sums per document. Two
+summaries of bounded size keep that join small without changing its result: the most frequent n-grams, which
+would be its hot keys, are resolved where the text is read, and a Bloom filter holds back most of the keys
+that the model lacks.
 """
 
 import math
@@ -14,12 +15,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import uniform
-from foldwise.llm.batches import map_batches, offsets_of, owners_of, whole_text
+from foldwise.llm.batches import map_batches, offsets_of, run_sums, text_slices, whole_text
 from foldwise.llm.kneser_ney import LanguageModel
 from foldwise.llm.ngrams import NGrams, language_key, ngram_slices
 from foldwise.operators.joins import attach, drop_matching
@@ -34,7 +36,12 @@ _FEWEST_FILTER_WORDS, _MOST_FILTER_WORDS = 1 << 20, 1 << 24
 _FILTER_SHIFTS = (24, 30, 36, 42)
 # Weights are summed as multiples of this, so that no order of addition can change a score or break a tie.
 _UNIT = 2.0**-30
-_REQUESTS = "doc_id long, lang string, digest long, shard int, keys binary, sum long, tokens long, rows long"
+_BUNDLE_BYTES = 16 << 20
+# A request has ``keys`` and, in ``runs``, pairs of a document's place in the bundle and its number of those keys.
+# An answer has pairs of a place and a sum. One more row per bundle carries its ``documents`` along.
+_DOCUMENTS = "documents array<struct<doc_id long, lang string, tokens long, sum long>>"
+_REQUESTS = f"bundle binary, shard int, keys binary, runs binary, n_requests int, {_DOCUMENTS}"
+_ANSWERS = f"bundle binary, sums binary, n_requests int, {_DOCUMENTS}"
 
 
 @dataclass(frozen=True)
@@ -69,11 +76,10 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = _S
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("lang").cast("string").alias("lang"),
-        F.xxhash64("text").alias("digest"),
         whole_text().alias("text"),
         language_key().alias("language"),
     )
-    requests = map_batches(texts, ask, _REQUESTS).withColumn("copy", F.pmod(F.hash("doc_id", "digest"), F.lit(copies)))
+    requests = map_batches(texts, ask, _REQUESTS).withColumn("copy", F.pmod(F.hash("bundle"), F.lit(copies)))
     shard_rows = map_batches(weights.drop("count"), partial(_shard_parts, shards=shards), "shard int, ngrams binary")
     shard_rows = shard_rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     joined = (
@@ -81,15 +87,12 @@ def score_perplexity(docs: DataFrame, model: LanguageModel, hot_ngrams: int = _S
         .repartitionById(shards * copies, F.col("shard") * copies + F.col("copy"))
         .sortWithinPartitions(F.isnull("ngrams"))
     )
-    answers = map_batches(joined, _answers, "doc_id long, lang string, digest long, sum long, tokens long, rows long")
+    bundles = map_batches(joined, _answers, _ANSWERS).groupBy("bundle")
     with releasing_shuffles(spark):
-        totals = [F.sum(name).alias(name) for name in ("sum", "tokens", "rows")]
-        scored = store(answers.groupBy("doc_id", "lang", "digest").agg(*totals))
+        scored = store(bundles.applyInArrow(_totals, "doc_id long, lang string, tokens long, sum long"))
     # Every probability is below 1, so a sum of 0 means that not even the language was found.
     perplexity = F.exp(-F.nullifzero("sum") / F.col("tokens") * _UNIT)
-    n_words = F.expr("tokens div rows") - 1
-    repeated = scored.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return repeated.select("doc_id", "lang", n_words.alias("n_words"), perplexity.alias("perplexity"))
+    return scored.select("doc_id", "lang", (F.col("tokens") - 1).alias("n_words"), perplexity.alias("perplexity"))
 
 
 def threshold_by_language(scored: DataFrame, keep_quantile: float = 0.9, seen: DataFrame | None = None) -> DataFrame:
@@ -139,23 +142,29 @@ def _may_contain(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _requests(
     batches: Iterator[pa.RecordBatch], order: int, shards: int, hot: _Weights, bloom: np.ndarray
 ) -> Iterator[dict]:
-    """Per document and shard, the keys to look up. One of a document's rows also has what is known already."""
-    for texts, grams in ngram_slices(batches, order):
-        sums, cold_text, cold_keys = _resolve_locally(grams, len(texts), hot, bloom)
-        everyone = np.arange(len(texts))
-        homes = everyone * shards + texts["digest"].to_numpy() % shards
-        cells = cold_text * shards + cold_keys % shards
-        by_cell = np.argsort(cells, kind="stable")
-        rows = np.union1d(homes, cells)
-        text, shard = np.divmod(rows, shards)
-        is_home = rows == homes[text]
-        starts = np.append(np.searchsorted(cells[by_cell], rows), len(cells))
-        yield {name: texts[name].take(text) for name in ("doc_id", "lang", "digest")} | {
-            "shard": shard,
-            "keys": _packed(cold_keys[by_cell], starts),
-            "sum": sums[text] * is_home,
-            "tokens": (np.bincount(grams.text) - 1)[text] * is_home,
-            "rows": is_home.astype(np.int64),
+    """Per bundle and shard, the keys to look up; and the bundle's documents, with what is known of them already."""
+    bundles = (batch[part] for batch in batches for part in text_slices(batch["text"], _BUNDLE_BYTES))
+    for number, docs in enumerate(bundles):
+        parts, first = [], 0
+        for texts, grams in ngram_slices([docs], order):
+            sums, cold_text, cold_keys = _resolve_locally(grams, len(texts), hot, bloom)
+            parts.append((np.bincount(grams.text) - 1, sums, cold_text + first, cold_keys))
+            first += len(texts)
+        tokens, sums, places, keys = map(np.concatenate, zip(*parts))
+        cells = keys % shards * len(docs) + places
+        (asked, n_keys), (runs, lengths) = (np.unique(each, return_counts=True) for each in (keys % shards, cells))
+        n_runs = np.bincount(runs // len(docs))[asked]
+        bundle = xxhash.xxh3_128_digest(np.concatenate([[TaskContext.get().partitionId(), number], tokens, sums]))
+        documents = pa.StructArray.from_arrays(
+            [docs["doc_id"], docs["lang"], tokens, sums], ["doc_id", "lang", "tokens", "sum"]
+        )
+        yield {
+            "bundle": [bundle] * (len(asked) + 1),
+            "shard": np.append(asked, int.from_bytes(bundle) % shards),
+            "keys": _packed(keys[np.argsort(cells)], offsets_of(np.append(n_keys, 0))),
+            "runs": _packed(np.column_stack([runs % len(docs), lengths]).ravel(), offsets_of(np.append(2 * n_runs, 0))),
+            "n_requests": [len(asked)] * (len(asked) + 1),
+            "documents": pa.ListArray.from_arrays([0] * (len(asked) + 1) + [len(docs)], documents),
         }
 
 
@@ -193,10 +202,24 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if len(requests := batch[n_model_rows:]):
             shard = shard or _Weights.of(*np.concatenate(loaded).reshape(-1, 2).T.copy())
             loaded.clear()
-            found = shard.keys.get_indexer(_unpacked(requests["keys"]))
-            sums, n_keys = requests["sum"].to_numpy().copy(), pc.binary_length(requests["keys"]).to_numpy() // 8
-            np.add.at(sums, owners_of(offsets_of(n_keys)), shard.values[found])
-            yield {name: requests[name] for name in ("doc_id", "lang", "digest", "tokens", "rows")} | {"sum": sums}
+            sums = list(map(partial(_answer, shard), requests["keys"], requests["runs"]))
+            yield {name: requests[name] for name in ("bundle", "n_requests", "documents")} | {"sums": sums}
+
+
+def _answer(shard: _Weights, keys: pa.BinaryScalar, runs: pa.BinaryScalar) -> bytes:
+    weights = shard.values[shard.keys.get_indexer(np.frombuffer(keys.as_py(), "<i8"))]
+    places, lengths = np.frombuffer(runs.as_py(), "<i8").reshape(-1, 2).T
+    return np.column_stack([places, run_sums(weights, offsets_of(lengths))]).astype("<i8").tobytes()
+
+
+def _totals(answers: pa.Table) -> pa.Table:
+    """A bundle's documents with their whole sums."""
+    if answers.num_rows != answers["n_requests"][0].as_py() + 1:
+        raise RuntimeError("A repeated task read other documents than before. Store them before scoring.")
+    documents = pa.Table.from_struct_array(answers["documents"].combine_chunks().flatten())
+    sums = documents["sum"].to_numpy().copy()
+    np.add.at(sums, *_unpacked(answers["sums"]).reshape(-1, 2).T)
+    return documents.drop_columns("sum").append_column("sum", [sums])
 
 
 def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
