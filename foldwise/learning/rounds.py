@@ -83,10 +83,12 @@ def trace_until_stale(
     The curve ends ``patience`` rounds after its best one, or at ``boosting.rounds``; the model may be longer.
     Should the curve need more rounds than the first stall let one expect, the fit is redone at twice the length.
     """
+    length = 2 * patience
     # Under a low ceiling there are fewer rounds to save than it takes to measure them.
-    stall = rounds_until_stalled(boosting, training, validation) if boosting.rounds > 2 * patience else patience
-    # New lows go on after the first rise for as long as noise hides the gains: the earlier it is, the noisier.
-    length = stall + min(2 * stall, 3 * patience) + patience
+    if boosting.rounds > 5 * patience:
+        stall = rounds_until_stalled(boosting, training, validation)
+        # New lows go on after the first rise for as long as noise hides the gains: the earlier it is, the noisier.
+        length = stall + min(2 * stall, 3 * patience) + patience
     while True:
         length = min(length, boosting.rounds)
         model = replace(boosting, rounds=length).fit(training)
@@ -94,7 +96,8 @@ def trace_until_stale(
         end = best_round(curve, patience) + patience
         if end <= length or length == boosting.rounds:
             return model, curve[:end]
-        length *= 2
+        # A fit that would end just short of the ceiling is not worth the risk of another.
+        length = 2 * length if 2 * length + patience < boosting.rounds else boosting.rounds
 
 
 def tune_rounds(boosting: Boosting, rows: DataFrame) -> Boosting:
