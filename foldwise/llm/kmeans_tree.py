@@ -1,9 +1,10 @@
-"""A hierarchical k-means tree and its best-bin-first traversal (Muja and Lowe, 2009)."""
+"""A hierarchical k-means tree (Muja and Lowe, 2009) and its best-bin-first traversal (Beis and Lowe, 1997)."""
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -22,19 +23,25 @@ class KMeansTree:
     centres: np.ndarray
     children: list[range]
 
+    @classmethod
+    def of(cls, centres: np.ndarray, branches: Sequence[int]) -> "KMeansTree":
+        """The tree whose nodes, level by level, have these ``centres`` and so many children."""
+        children = [range(*ends) for ends in pairwise(accumulate(branches, initial=1))]
+        return cls(centres.reshape(len(children), -1), children)
+
     @classmethod
     def fit(cls, sample: np.ndarray, branching: int, leaf_size: float, seed: int) -> "KMeansTree":
         """Split ``sample`` by k-means until no leaf has over ``leaf_size`` vectors, or only equal ones."""
         random = np.random.default_rng(seed)
-        members, children = [np.arange(len(sample))], []
+        members, centres, branches = [np.arange(len(sample))], [sample.mean(axis=0)], []
         for rows in members:
-            wanted = min(branching, math.ceil(len(rows) / leaf_size))
-            cluster = _k_means(sample[rows], wanted, random)
-            parts = [rows[cluster == number] for number in np.unique(cluster)]
-            parts = parts if len(parts) > 1 else []
-            children.append(range(len(members), len(members) + len(parts)))
-            members += parts
-        return cls(np.array([sample[rows].mean(axis=0) for rows in members]), children)
+            means = _k_means(sample[rows], min(branching, math.ceil(len(rows) / leaf_size)), random)
+            cluster = _nearest_centre(sample[rows], means)
+            used = used if len(used := np.unique(cluster)) > 1 else []
+            members += [rows[cluster == number] for number in used]
+            centres += [means[number] for number in used]
+            branches.append(len(used))
+        return cls.of(np.array(centres), branches)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
@@ -42,27 +49,41 @@ class KMeansTree:
         while pending:
             node, rows = pending.pop()
             if children := self.children[node]:
-                nearest = squared_distances(vectors[rows], self.centres[children]).argmin(axis=1)
+                nearest = _nearest_centre(vectors[rows], self.centres[children])
                 pending += [(children[number], rows[nearest == number]) for number in np.unique(nearest)]
             else:
                 leaves[rows] = node
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, most promising first: descend to a leaf, queue the branches passed by, resume at the nearest."""
-        queue = [(0.0, 0)]
+    def best_bins(self, query: np.ndarray, detour: float = 0.0) -> Iterator[tuple[float, int]]:
+        """All leaves by rising detour: descend to a leaf, queue the branches passed by, resume at the nearest.
+
+        A branch adds to its parent's ``detour`` the squared distance from the query to its border with the
+        nearest sibling. Unlike the distance to a centre, this compares wide and narrow bins fairly, and it
+        never falls on the way down, so the traversals of separate subtrees merge into that of the whole tree.
+        """
+        queue = [(detour, 0)]
         while queue:
-            _, node = heapq.heappop(queue)
+            detour, node = heapq.heappop(queue)
             while children := self.children[node]:
-                distances = np.square(self.centres[children.start : children.stop] - query).sum(axis=1)
-                (_, node), *passed_by = sorted(zip(distances.tolist(), children))
-                for branch in passed_by:
-                    heapq.heappush(queue, branch)
-            yield node
+                centres = self.centres[children.start : children.stop]
+                distances = np.square(centres - query).sum(axis=1)
+                nearest = distances.argmin()
+                apart = np.square(centres - centres[nearest]).sum(axis=1)
+                node = children[nearest]
+                for child, further, span in zip(children, (distances - distances[nearest]).tolist(), apart.tolist()):
+                    if child != node:
+                        heapq.heappush(queue, (detour + (further / (4 * span) * further if span else 0.0), child))
+            yield detour, node
+
+
+def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Measured from one of the centres, so that a tight cluster far from the origin keeps its digits."""
+    return squared_distances(vectors - centres[0], centres - centres[0]).argmin(axis=1)
 
 
 def _k_means(vectors: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Each vector's cluster after Lloyd's steps from a k-means++ start. There may be fewer than ``k`` clusters."""
+    """The centres after Lloyd's steps from a k-means++ start. There may be fewer than ``k``."""
     centres = [vectors[random.integers(len(vectors))]]
     gaps = np.square(vectors - centres[0]).sum(axis=1)
     while len(centres) < k and gaps.any():
@@ -70,8 +91,8 @@ def _k_means(vectors: np.ndarray, k: int, random: np.random.Generator) -> np.nda
         gaps = np.minimum(gaps, np.square(vectors - centres[-1]).sum(axis=1))
     cluster = np.zeros(len(vectors), int)
     for _ in range(_LLOYD_STEPS if len(centres) > 1 else 0):
-        earlier, cluster = cluster, squared_distances(vectors, np.array(centres)).argmin(axis=1)
+        earlier, cluster = cluster, _nearest_centre(vectors, np.array(centres))
         if (cluster == earlier).all():
             break
         centres = [vectors[cluster == number].mean(axis=0) for number in np.unique(cluster)]
-    return cluster
+    return np.array(centres)

@@ -1,28 +1,27 @@
 """Approximate nearest neighbours by Euclidean distance, with recall calibrated against brute force.
 
-A k-means tree of bounded size is fitted on a sample, and every row is filed under its leaf. Queries visit
-leaves best bin first. How many they visit is widened until a sample of them finds enough of its true
-neighbours. Rows and queries then meet in blocks of bounded size: a crowded leaf is many blocks in many
-tasks, while small neighbouring leaves share a cell, to which a query is sent only once.
+Every row is filed under its leaf of a k-means tree that deepens with the table. Queries visit leaves best bin
+first. How many they visit is widened until a sample of them finds enough of its true neighbours. Rows and
+queries then meet in blocks of bounded size: a much visited leaf is many blocks in many tasks, while small
+neighbouring leaves share a cell, to which a query is sent only once.
 """
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import sql_array
-from foldwise.functions.randomness import shuffle_key, uniform
+from foldwise.functions.randomness import shuffle_key
 from foldwise.llm.batches import map_batches, offsets_of, owners_of
-from foldwise.llm.kmeans_tree import KMeansTree, squared_distances
+from foldwise.llm.kmeans_tree import squared_distances
+from foldwise.llm.tree_index import TreeIndex, TreeShape, Vectors, sample_vectors
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import top_rows
 from foldwise.storage import store
@@ -30,21 +29,11 @@ from foldwise.storage import store
 log = logging.getLogger(__name__)
 
 _BLOCK_ROWS = 1024
+# Calibration first looks this many leaves ahead, and so many times further whenever that is not enough.
+_FIRST_WIDTH, _WIDENING = 128, 8
 # A task merges its candidates when it holds this many, and hands them on if that does not halve them.
 _PENDING_CANDIDATES = 1 << 19
-_MATCHES = "query_id long, vec_id long, score double, leaf int"
-
-
-class Vectors(NamedTuple):
-    ids: np.ndarray
-    matrix: np.ndarray
-
-    @classmethod
-    def of(cls, ids: pa.Array, vectors: pa.Array) -> "Vectors":
-        return cls(ids.to_numpy(), vectors.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1))
-
-    def take(self, rows: np.ndarray) -> "Vectors":
-        return Vectors(self.ids[rows], self.matrix[rows])
+_MATCHES = "query_id long, vec_id long, score double, leaf string"
 
 
 class Calibration(NamedTuple):
@@ -52,40 +41,6 @@ class Calibration(NamedTuple):
     recall: float
 
 
-@dataclass(frozen=True)
-class TreeIndex:
-    """The stored ``rows`` (``vec_id, vector, leaf``), their tree, and how many of them are filed under each node."""
-
-    rows: DataFrame
-    tree: KMeansTree
-    leaf_sizes: list[int]
-
-    def calibrate(self, queries: DataFrame, k: int, recall: float, max_queries: int, seed: int) -> Calibration:
-        """Widen the leaf visits until a sample of ``queries`` finds ``recall`` of its ``k`` true neighbours."""
-        probes = _sample(queries, max_queries, f"{seed}/calibration")
-        scan = map_batches(self.rows, partial(_scan_all, probes=probes, k=k), _MATCHES)
-        truth = _nearest(scan, k).groupBy("query_id").agg(F.collect_list("leaf"))
-        wanted, needed = dict(truth.collect()), []
-        for query_id, query in zip(probes.ids.tolist(), probes.matrix):
-            turn = {leaf: number for number, leaf in enumerate(self.tree.best_bins(query), start=1)}
-            needed += [turn[leaf] for leaf in wanted.get(query_id, [])]
-        visits, needed = 1, np.array(needed or [1])
-        while (reached := float((needed <= visits).mean())) < recall:
-            visits = math.ceil(visits * 1.1)
-        return Calibration(visits, reached)
-
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The ``k`` nearest rows in each query's first ``visits`` leaves, or in more if those hold too few rows."""
-        tree, sizes = self.tree, self.leaf_sizes
-        cells = (offsets_of(sizes)[:-1] // _BLOCK_ROWS).tolist()
-        route = F.arrow_udf(lambda vectors: _route(vectors, tree, sizes, cells, k, visits), "map<int, array<int>>")
-        routes = store(queries.withColumn("route", route("vector")))
-        visitors = routes.select("vec_id", "vector", F.explode("route").alias("cell", "leaves"))
-        rows = self.rows.withColumn("cell", F.get(F.expr(sql_array(map(str, cells))), "leaf"))
-        meetings = attach(_blocks(rows, "rows"), _blocks(visitors, "queries"), "cell", "inner")
-        return _nearest(map_batches(meetings, partial(_scan_blocks, k=k), _MATCHES), k)
-
-
 def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -99,9 +54,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query its ``k`` nearest rows found: ``query_id, rank, vec_id, score``, ties to the smaller id.
 
-    Both tables have ``vec_id, embedding``. The score is the exact distance in double precision. The tree is
-    fitted on at most ``max_sample`` rows and indexes all. ``leaf_visits`` is the width at which at most
-    ``max_calibration_queries`` queries reached ``calibrated_recall`` against a scan of all rows.
+    Both tables have ``vec_id, embedding``. The score is the exact distance in double precision. The top of the
+    tree and each subtree are fitted on at most ``max_sample`` rows, and all rows are indexed. ``leaf_visits`` is
+    the width at which at most ``max_calibration_queries`` queries reached ``calibrated_recall`` against a scan
+    of all rows.
 
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite component, or
     has not the usual length. A query never finds its own id. Repeated rows are separate candidates; of queries
@@ -109,31 +65,56 @@ def nearest_neighbours(
     """
     if k < 1 or branching < 2 or not 0 < recall <= 1:
         raise ValueError("Search needs k of at least 1, a branching of at least 2 and a recall in (0, 1].")
-    rows = _usable(embeddings)
+    spark, rows = embeddings.sparkSession, _usable(embeddings)
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimensions, n_rows = lengths.first() or (0, 0)
     usual = F.size("vector") == dimensions
-    queries = store(_usable(queries).where(usual).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    queries = _usable(queries).where(usual).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    # A query is few bytes but much work, so their number of tasks is not left to their size.
+    queries = store(queries.repartition(spark.sparkContext.defaultParallelism, "vec_id"))
     if queries.isEmpty():
-        calibration, found = Calibration(0, 1.0), _nearest(queries.sparkSession.createDataFrame([], _MATCHES), k)
+        calibration, found = Calibration(0, 1.0), _nearest(spark.createDataFrame([], _MATCHES), k)
     else:
-        index = build_index(rows.where(usual), n_rows, branching, leaf_size, max_sample, seed)
-        calibration = index.calibrate(queries, k, recall, max_calibration_queries, seed)
+        index = TreeIndex.build(rows.where(usual), n_rows, TreeShape(branching, leaf_size, max_sample, seed))
+        calibration = calibrate(index, queries, k, recall, max_calibration_queries, seed)
         log.info("Visiting %d leaves gives a recall of %.3f", *calibration)
-        found = index.search(queries, k, calibration.visits)
+        found = search(index, queries, k, calibration.visits)
     return found.select("query_id", "rank", "vec_id", "score").withColumns(
         {"leaf_visits": F.lit(calibration.visits), "calibrated_recall": F.lit(calibration.recall)}
     )
 
 
-def build_index(rows: DataFrame, n_rows: int, branching: int, leaf_size: int, max_sample: int, seed: int) -> TreeIndex:
-    """Index ``n_rows`` usable rows of ``vec_id, vector``. Leaves outgrow ``leaf_size`` once the sample is too thin."""
-    sample = _sample(rows, max_sample, f"{seed}/tree", n_rows)
-    tree = KMeansTree.fit(sample.matrix, branching, max(8.0, leaf_size * len(sample.ids) / n_rows), seed)
-    leaf = F.arrow_udf(lambda ids, vectors: pa.array(tree.leaves_of(Vectors.of(ids, vectors).matrix)), "int")
-    filed = store(rows.withColumn("leaf", leaf("vec_id", "vector")))
-    sizes = dict(filed.groupBy("leaf").count().collect())
-    return TreeIndex(filed, tree, [sizes.get(node, 0) for node in range(len(tree.children))])
+def calibrate(index: TreeIndex, queries: DataFrame, k: int, recall: float, max_queries: int, seed: int) -> Calibration:
+    """The fewest leaf visits with which a sample of ``queries`` finds ``recall`` of its ``k`` true neighbours."""
+    probes = sample_vectors(queries, max_queries, f"{seed}/calibration")
+    scan = map_batches(index.rows, partial(_scan_all, probes=probes, k=k), _MATCHES)
+    wanted = store(_nearest(scan, k).select(F.col("query_id").alias("vec_id"), "leaf"))
+    probing, width = queries.where(F.col("vec_id").isin(probes.ids.tolist())), _FIRST_WIDTH
+    while True:
+        # A row per true neighbour of a probe, with the turn on which its leaf is visited.
+        found = wanted.join(index.best_leaves(probing, width), ["vec_id", "leaf"], "left").select("turn").collect()
+        turns = np.sort([turn or math.inf for (turn,) in found] or [1])
+        visits = turns[np.argmax(np.arange(1, len(turns) + 1) / len(turns) >= recall)]
+        if visits <= width:
+            return Calibration(int(visits), float((turns <= visits).mean()))
+        width *= _WIDENING
+
+
+def search(index: TreeIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
+    """The ``k`` nearest rows in each query's first ``visits`` leaves, or in more if those hold too few rows."""
+    parent = F.regexp_replace("leaf", r"\d+$", "")
+    filled = F.sum("size").over(Window.partitionBy(parent).orderBy(F.length("leaf"), "leaf")) - F.col("size")
+    cells = store(index.leaves.withColumn("cell", F.concat(parent, F.floor(filled / _BLOCK_ROWS).cast("string"))))
+
+    routes = attach(index.best_leaves(queries, max(visits, k + 1)), cells, "leaf", "inner")
+    seen = F.sum("size").over(Window.partitionBy("vec_id").orderBy("turn")) - F.col("size")
+    routes = routes.withColumn("seen", seen).where((F.col("turn") <= visits) | (F.col("seen") <= k))
+    routes = store(routes.groupBy("vec_id", "cell").agg(F.collect_list("leaf").alias("leaves")))
+    visitors = routes.join(queries, "vec_id").select("vec_id", "vector", "leaves", "cell")
+
+    rows = _contenders(attach(index.rows, cells, "leaf", "inner"), k).select("vec_id", "vector", "leaf", "cell")
+    meetings = attach(_blocks(rows, "rows"), _blocks(visitors, "queries"), "cell", "inner")
+    return _nearest(map_batches(meetings, partial(_scan_blocks, k=k), _MATCHES), k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -144,22 +125,21 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
 
 
-def _sample(rows: DataFrame, limit: int, seed: str, n_rows: int = 0) -> Vectors:
-    """At most ``limit`` rows, in seeded order. If their number is known, most are ruled out before the sort."""
-    key = ["vec_id", "vector"]
-    likely = rows.where(uniform(key, seed) * n_rows < 2 * limit + 100)
-    for candidates in (likely, rows):
-        table = candidates.orderBy(uniform(key, seed), "vec_id").limit(limit).toArrow()
-        if table.num_rows:
-            break
-    return Vectors.of(table["vec_id"].combine_chunks(), table["vector"].combine_chunks())
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The ``rows`` less those copies in oversized leaves that lose every tie, so that no result changes.
+
+    Copies of a vector are equally far from any query, and a query rules out one id, so only ``k + 1`` ids can win.
+    """
+    oversized, among_copies = F.col("size") > _BLOCK_ROWS, Window.partitionBy("vector").orderBy("vec_id")
+    ranked = rows.where(oversized).withColumn("tie", F.dense_rank().over(among_copies))
+    return rows.where(~oversized).unionByName(store(ranked.where(F.col("tie") <= k + 1).drop("tie")))
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    """Each cell's rows in arrays of about ``_BLOCK_ROWS``. The broadcast has at most a row per leaf."""
-    parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts"))
-    part = F.pmod(shuffle_key(["vec_id", "vector"], "block"), "parts")
-    grouped = rows.join(F.broadcast(parts), "cell").groupBy("cell", part.alias("part"))
+    """Each cell's rows in arrays of about ``_BLOCK_ROWS``."""
+    parts = rows.groupBy("cell").agg(F.greatest(F.round(F.count("*") / _BLOCK_ROWS), F.lit(1)).cast("long").alias("n"))
+    part = F.pmod(shuffle_key(["vec_id", "vector"], "block"), "n")
+    grouped = attach(rows, store(parts), "cell", "inner").groupBy("cell", part.alias("part"))
     return grouped.agg(F.collect_list(F.struct(*rows.drop("cell").columns)).alias(name)).drop("part")
 
 
@@ -167,26 +147,12 @@ def _nearest(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, ["score", "vec_id"], k, "query_id").withColumnRenamed("place", "rank")
 
 
-def _route(vectors: pa.Array, tree: KMeansTree, sizes: list[int], cells: list[int], k: int, visits: int) -> pa.Array:
-    """For each query, the leaves that it visits in each cell."""
-
-    def route(query: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        visited, seen = defaultdict(list), 0
-        for turn, leaf in enumerate(tree.best_bins(query), start=1):
-            visited[cells[leaf]].append(leaf)
-            seen += sizes[leaf]
-            if turn >= visits and seen > k:
-                break
-        return [(cell, np.array(leaves, np.int32)) for cell, leaves in visited.items()]
-
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return pa.array([route(query) for query in matrix], pa.map_(pa.int32(), pa.list_(pa.int32())))
-
-
 def _scan_all(batches: Iterator[pa.RecordBatch], probes: Vectors, k: int) -> Iterator[dict]:
-    blocks = (batch[start : start + 4096] for batch in batches for start in range(0, len(batch), 4096))
-    found = (_compare(probes, Vectors.of(b["vec_id"], b["vector"]), b["leaf"].to_numpy(), k) for b in blocks)
-    return _merged(found, k)
+    def scan(block: pa.RecordBatch) -> dict:
+        leaves = block["leaf"].to_numpy(zero_copy_only=False)
+        return _compare(probes, Vectors.of(block["vec_id"], block["vector"]), leaves, k)
+
+    return _merged((scan(batch[at : at + 4096]) for batch in batches for at in range(0, len(batch), 4096)), k)
 
 
 def _scan_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[dict]:
@@ -197,13 +163,14 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[dict]:
 def _visit(row_block: pa.StructArray, query_block: pa.StructArray, k: int) -> Iterator[dict]:
     """Compare the rows of each leaf in a block with the queries that visit it."""
     (*row_fields, row_leaves), (*query_fields, routes) = row_block.flatten(), query_block.flatten()
-    rows, queries, homes = Vectors.of(*row_fields), Vectors.of(*query_fields), row_leaves.to_numpy()
-    visitor, visited = owners_of(offsets_of(routes.value_lengths().to_numpy())), routes.flatten().to_numpy()
+    rows, queries, leaves = Vectors.of(*row_fields), Vectors.of(*query_fields), row_leaves.unique()
+    homes, visited = (pc.index_in(named, leaves).fill_null(-1).to_numpy() for named in (row_leaves, routes.flatten()))
+    visitor, names = owners_of(offsets_of(routes.value_lengths().to_numpy())), leaves.to_numpy(zero_copy_only=False)
     for leaf in np.intersect1d(homes, visited):
-        yield _compare(queries.take(visitor[visited == leaf]), rows.take(homes == leaf), leaf, k)
+        yield _compare(queries.take(visitor[visited == leaf]), rows.take(homes == leaf), names[[leaf]], k)
 
 
-def _compare(queries: Vectors, rows: Vectors, leaves: np.ndarray | int, k: int) -> dict:
+def _compare(queries: Vectors, rows: Vectors, leaves: np.ndarray, k: int) -> dict:
     """Exact distances to the rows that may be among a query's ``k`` nearest, allowing for the product's rounding."""
     rough, own = squared_distances(queries.matrix, rows.matrix), queries.ids[:, None] == rows.ids
     rough[own] = np.inf

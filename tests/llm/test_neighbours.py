@@ -1,11 +1,14 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from foldwise.llm import jobs
 from foldwise.llm.kmeans_tree import KMeansTree
-from foldwise.llm.neighbours import nearest_neighbours
+from foldwise.llm.neighbours import calibrate, nearest_neighbours, search
+from foldwise.llm.tree_index import CROWDING, TreeIndex, TreeShape
+from foldwise.storage import store
 from tests.llm.corpus import with_clashing_columns
 from tests.support import plans_that_scale, read_rows, values
 
@@ -29,8 +32,9 @@ def test_traversal_starts_at_the_home_leaf_and_reaches_every_leaf():
     sample = np.random.default_rng(0).normal(size=(500, 4))
     tree = KMeansTree.fit(sample, branching=3, leaf_size=10, seed=0)
     leaves = [node for node, children in enumerate(tree.children) if not children]
-    assert [next(tree.best_bins(vector)) for vector in sample] == list(tree.leaves_of(sample))
-    assert sorted(tree.best_bins(sample[0])) == leaves and len(leaves) >= 50
+    assert [next(tree.best_bins(vector)) for vector in sample] == [(0, leaf) for leaf in tree.leaves_of(sample)]
+    detours, visited = zip(*tree.best_bins(sample[0]))
+    assert sorted(visited) == leaves and len(leaves) >= 50 and list(detours) == sorted(detours)
     assert KMeansTree.fit(np.ones((99, 2)), 3, 10, 0).children == [range(1, 1)]
 
 
@@ -44,6 +48,57 @@ def test_clustered_data_needs_few_leaves_and_recall_carries_over(table):
     assert recall_of(found, vectors, 10) >= 0.93
 
 
+def clustered(n_rows: int) -> dict[int, np.ndarray]:
+    random = np.random.default_rng(3)
+    centres, spread = 8 * random.normal(size=(1, 20, 4)), random.normal(size=(n_rows // 20, 20, 4))
+    return dict(enumerate((centres + spread).reshape(-1, 4)))
+
+
+def test_stored_subtrees_are_traversed_like_one_tree(table):
+    vectors = clustered(4000)
+    rows = store(table("vec_id long, vector array<double>", *vectors.items()))
+    index = TreeIndex.build(rows, len(vectors), TreeShape(branching=4, leaf_size=8, max_sample=64))
+    stored = [row for tier in index.tiers for row in tier.collect()]
+    trees = {"": index.top} | {row.leaf: KMeansTree.of(np.array(row.centres), row.branches) for row in stored}
+
+    def every_leaf(query: np.ndarray, path: str = "", so_far: float = 0.0) -> list[tuple[float, str]]:
+        if path not in trees:
+            return [(so_far, path)]
+        below = [every_leaf(query, f"{path}/{node}", detour) for detour, node in trees[path].best_bins(query, so_far)]
+        return sorted(sum(below, []))
+
+    homes, sizes = index.rows.select("vec_id", "leaf").collect(), dict(index.leaves.collect())
+    assert len(index.tiers) >= 2 and max(sizes.values()) <= CROWDING * 8
+    assert sorted(vec_id for vec_id, _ in homes) == list(vectors) and Counter(leaf for _, leaf in homes) == sizes
+    found = index.best_leaves(rows.where("vec_id % 199 = 0"), 12)
+    expected = [(n, leaf) for n in range(0, 4000, 199) for _, leaf in every_leaf(vectors[n])[:12]]
+    assert values(found, "vec_id", "leaf", order=["vec_id", "turn"]) == expected
+    assert set(expected[::12]) <= set(map(tuple, homes))
+
+
+def test_rows_compared_per_query_grow_far_slower_than_the_table(table, record_property):
+    compared = []
+    for vectors in (clustered(2000), clustered(32_000)):
+        rows = store(table("vec_id long, vector array<double>", *vectors.items()))
+        index = TreeIndex.build(rows, len(vectors), TreeShape(branching=8, leaf_size=24, max_sample=512))
+        visits, _ = calibrate(index, rows.where("vec_id < 100"), k=10, recall=0.95, max_queries=100, seed=0)
+        held_out = rows.where("vec_id BETWEEN 100 AND 139")
+        assert recall_of(search(index, held_out, 10, visits).collect(), vectors, 10) >= 0.9
+        compared.append(index.best_leaves(held_out, visits).join(index.leaves, "leaf").groupBy().sum("size").first()[0])
+    record_property("rows_per_query", [total / 40 for total in compared])
+    assert compared[1] < 4 * compared[0]
+
+
+def test_a_third_of_the_rows_may_be_copies_or_repeats(table):
+    vectors = clustered(1500)
+    copies, repeats = [(n, vectors[0]) for n in range(1500, 3000)], [(7, vectors[7])] * 1500
+    embeddings = table(EMBEDDINGS, *vectors.items(), *copies, *repeats)
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id IN (7, 1500, 2999)"), k=3, recall=1, max_sample=64)
+    beside = sorted(range(1, 1500), key=lambda other: np.linalg.norm(vectors[other] - vectors[7]))[1:4]
+    nearest = [row.vec_id for row in found.orderBy("query_id", "rank").collect()]
+    assert nearest == [*beside, 0, 1501, 1502, 0, 1500, 1501]
+
+
 def test_many_copies_of_one_vector_tie_by_id(table):
     spread = np.random.default_rng(2).normal(size=(1800, 4)) + 1e4
     embeddings = table(EMBEDDINGS, *[(n, spread[n if n % 2 else 0]) for n in range(1800)])
