@@ -35,15 +35,18 @@ _VERSION_BLOCK = "filedesc:"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
+def read_arc(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """A row per record of the ARC files at ``path``, which may be a folder or a pattern, gzipped or not.
 
     Rows have their ``file``, ``offset`` in its inflated bytes and ARC ``version``, the header's fields as text
     (null where absent or ``-``), and the content as ``http_head`` and ``payload``. Files may be several
     archives end to end, of different versions. No byte is dropped: a record that its file cuts short keeps what
-    is there, and bytes that belong to no record come as rows without a ``url``. Corrupt compression fails the job.
+    is there, and bytes that belong to no record come as rows without a ``url``.
+
+    Corrupt compression fails the job, unless ``salvage`` is set. Then each damaged gzip member, which is one
+    record in files as crawlers write them, comes as such a row, in base64, and reading goes on behind it.
     """
-    return read_records(spark, path, _parse, _RECORDS)
+    return read_records(spark, path, _parse, _RECORDS, salvage)
 
 
 def to_warc_records(arc: DataFrame) -> DataFrame:
@@ -93,13 +96,15 @@ def convert_arc(
     target: str,
     min_revisit_bytes: int | None = None,
     precedence: Column | None = None,
+    salvage: bool = False,
 ) -> None:
     """Convert the ARC files at ``source`` to WARC files in the new folder ``target``.
 
     With ``min_revisit_bytes``, repeated payloads of that size or more are stored once, as ``warc.mark_revisits``
     decides by ``precedence``; the source is then read twice. Without any record, no archive has content.
+    With ``salvage``, damaged gzip members become ``metadata`` records instead of failing the job.
     """
-    records = to_warc_records(read_arc(spark, source))
+    records = to_warc_records(read_arc(spark, source, salvage))
     write_warc(records if min_revisit_bytes is None else mark_revisits(records, min_revisit_bytes, precedence), target)
 
 

@@ -4,7 +4,9 @@ Spark's own sources open and commit the files, so they may lie on any file syste
 no half-written archive behind.
 """
 
+import base64
 import io
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -24,16 +26,21 @@ Parser = Callable[[BinaryIO], Iterator[tuple]]
 _GZIP = zlib.MAX_WBITS | 16
 # Compressed bytes are fed in steps of this size, each of which inflates to 16 MiB at most.
 _STEP = 1 << 14
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08")
 
 
-def read_records(spark: SparkSession, path: str, parse: Parser, schema: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, parse: Parser, schema: str, salvage: bool = False) -> DataFrame:
     """The rows of ``schema`` that ``parse`` finds in each file at ``path``, after the name of their ``file``.
 
     A task holds one file as it is stored, which Spark limits to 2 GiB, and inflates it record by record.
+
+    Corrupt compression fails the job. To ``salvage`` the rest, each member is checked before it is used, which
+    inflates it twice. ``parse`` gets whatever lies between sound members as lines of base64, so no byte is lost.
     """
     files = spark.read.load(path, "binaryFile").select(F.col("_metadata.file_name").alias("file"), "content")
     names = ["file", *StructType.fromDDL(schema).names]
-    return map_batches(files, partial(_parse_files, parse=parse, names=names), f"file string, {schema}")
+    parse_files = partial(_parse_files, parse=parse, names=names, salvage=salvage)
+    return map_batches(files, parse_files, f"file string, {schema}")
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
@@ -64,11 +71,12 @@ def _members(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[dict]:
             yield {"data": [(data + zlib.compress(b"", level, _GZIP) if data[-1] else data)[:-1]]}
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch], parse: Parser, names: list[str]) -> Iterator[dict]:
+def _parse_files(batches: Iterator[pa.RecordBatch], parse: Parser, names: list[str], salvage: bool) -> Iterator[dict]:
     rows, size = [], 0
     for batch in batches:
         for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-            stream, position = io.BufferedReader(_Plain(content.as_buffer()), 1 << 16), 0
+            parts = _plain_parts(name, memoryview(content.as_buffer()).cast("B"), salvage)
+            stream, position = io.BufferedReader(_Plain(parts), 1 << 16), 0
             try:
                 for row in parse(stream):
                     rows.append((name, *row))
@@ -82,13 +90,19 @@ def _parse_files(batches: Iterator[pa.RecordBatch], parse: Parser, names: list[s
         yield dict(zip(names, zip(*rows)))
 
 
-class _Plain(io.RawIOBase):
+def _plain_parts(name: str, stored: memoryview, salvage: bool) -> Iterator[bytes]:
     """The bytes of a file, inflated on demand if it is made of gzip members."""
+    packed = stored[:2] == b"\x1f\x8b"
+    if salvage and (packed or name.endswith(".gz")):
+        return _salvaged(stored)
+    return _inflated(stored) if packed else iter([stored])
 
-    def __init__(self, content: pa.Buffer):
-        stored = memoryview(content).cast("B")
-        self.parts = _inflated(stored) if stored[:2] == b"\x1f\x8b" else iter([stored])
-        self.part, self.position = memoryview(b""), 0
+
+class _Plain(io.RawIOBase):
+    """A stream over consecutive ``parts``."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self.parts, self.part, self.position = parts, memoryview(b""), 0
 
     def readable(self) -> bool:
         return True
@@ -114,3 +128,31 @@ def _inflated(stored: memoryview) -> Iterator[bytes]:
             if member.eof:
                 member = zlib.decompressobj(_GZIP)
         yield b"".join(plain)
+
+
+def _salvaged(stored: memoryview) -> Iterator[bytes]:
+    done = position = 0
+    while found := _MEMBER_START.search(stored, position):
+        position = found.start() + 1
+        if length := _sound_length(stored[found.start() :]):
+            yield from _as_lines(stored[done : found.start()])
+            done = position = found.start() + length
+            yield from _inflated(stored[found.start() : done])
+    yield from _as_lines(stored[done:])
+
+
+def _sound_length(stored: memoryview) -> int:
+    """The length of the gzip member at the start; 0 unless it is whole and has the checksum that it states."""
+    member = zlib.decompressobj(_GZIP)
+    for start in range(0, len(stored), _STEP):
+        try:
+            member.decompress(step := stored[start : start + _STEP])
+        except zlib.error:
+            break
+        if member.eof:
+            return start + len(step) - len(member.unused_data)
+    return 0
+
+
+def _as_lines(damaged: memoryview) -> Iterator[bytes]:
+    return (base64.b64encode(damaged[start : start + 3 * _STEP]) + b"\n" for start in range(0, len(damaged), 3 * _STEP))

@@ -163,3 +163,17 @@ def test_odd_records_survive_a_round_trip(spark, table, tmp_path):
 def test_an_empty_crawl(spark, tmp_path):
     write_file(tmp_path / "old" / "empty.arc", b"")
     assert convert_crawl(spark, str(tmp_path / "old")).isEmpty()
+
+
+def test_salvage_keeps_every_sound_record_and_the_bytes_of_the_others(spark, tmp_path):
+    pages = {f"http://a.example/{number}": b"page %d " % number * 40 for number in range(6)}
+    packed = [gzip.compress(opening(2)), *(gzip.compress(record(2, url, HEAD + page)) for url, page in pages.items())]
+    packed[2] = packed[2][:20] + b"\x1f\x8b\x08" + packed[2][30:]
+    packed[4] = packed[4][:-8] + bytes(4) + packed[4][-4:]
+    packed[6] = packed[6][:-12]
+    write_file(tmp_path / "old" / "crawl.arc.gz", b"".join(packed))
+    convert_arc(spark, str(tmp_path / "old"), str(tmp_path / "new"), salvage=True)
+    read = read_warc(spark, str(tmp_path / "new")).collect()
+    assert {row.url: row.payload for row in read if row.record_type == "response"} == dict(list(pages.items())[::2])
+    assert [base64.b64decode(row.payload) for row in read if row.record_type == "metadata"] == packed[2::2]
+    assert all(row.intact for row in read)
