@@ -4,17 +4,19 @@ Executors sum centred outer products, so only a square matrix of the vectors' wi
 many rows there are. Its leading eigenpairs make a projection, which is broadcast. No vector is ever shuffled.
 """
 
+import io
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import map_batches, offsets_of
 from foldwise.llm.eigenpairs import leading_eigenpairs
+from foldwise.sources.filesystem import read_bytes, write_bytes
 
 # This bounds the covariance, and with it the projection, at 128 MiB.
 MAX_DIMENSIONS = 4096
@@ -32,6 +34,17 @@ class Moments:
     offset: np.ndarray
     covariance: np.ndarray
 
+    def merge(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together, so that a new delivery needs no pass over earlier ones."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.origin) != len(other.origin):
+            raise ValueError(f"Vectors of {len(self.origin)} and {len(other.origin)} dimensions cannot be merged.")
+        count, apart = self.count + other.count, (other.origin - self.origin) + (other.offset - self.offset)
+        own, added = self.count / count, other.count / count
+        covariance = own * self.covariance + added * other.covariance + own * added * np.outer(apart, apart)
+        return Moments(count, self.origin, self.offset + added * apart, covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -41,6 +54,24 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, n_components: int) -> "Whitening":
+        """Up to ``n_components`` leading components of the ``moments``, less those without variance."""
+        variances, components = leading_eigenpairs(moments.covariance, n_components)
+        varying = variances > 16 * len(moments.origin) * np.finfo(float).eps * variances.max(initial=0)
+        return cls(moments, variances[varying], components[varying])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        saved = np.load(io.BytesIO(read_bytes(spark, path, max_bytes=17 * MAX_DIMENSIONS**2)))
+        count, *moments, variances, components = saved.values()
+        return cls(Moments(int(count), *moments), variances, components)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the file ``path``, from which later vectors get the very same projection."""
+        np.savez(content := io.BytesIO(), *astuple(self.moments), self.variances, self.components)
+        write_bytes(spark, path, content.getvalue())
+
     @property
     def width(self) -> int:
         return len(self.moments.origin)
@@ -88,10 +119,7 @@ def fit_whitening(df: DataFrame, n_components: int, column: str = "embedding") -
     A direction in which the vectors do not vary cannot be scaled to unit variance, and is left out. So an
     empty table, or one of equal vectors, has no components. Equal variances get any orthogonal components.
     """
-    moments = centred_moments(df, column)
-    variances, components = leading_eigenpairs(moments.covariance, n_components)
-    varying = variances > 16 * len(moments.origin) * np.finfo(float).eps * variances.max(initial=0)
-    return Whitening(moments, variances[varying], components[varying])
+    return Whitening.of(centred_moments(df, column), n_components)
 
 
 def whiten(df: DataFrame, whitening: Whitening, column: str = "embedding", output: str = "whitened") -> DataFrame:

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from foldwise.llm import jobs
 from foldwise.llm.eigenpairs import leading_eigenpairs, sturm_counts, tridiagonalize
-from foldwise.llm.whitening import centred_moments, fit_whitening, identity_error, whiten
+from foldwise.llm.whitening import Whitening, centred_moments, fit_whitening, identity_error, whiten
 from tests.llm.corpus import with_clashing_columns
 from tests.support import plan_of, plans_that_scale, read_rows, values
 
@@ -101,3 +101,17 @@ def test_the_job_matches_a_dense_decomposition(spark, medium_data):
     assert result.deviation[::32].tolist() == np.square(gaps).sum(axis=1).tolist() and set(result.n) == {len(x)}
     assert np.allclose(result.explained[:32], variances[:-33:-1] / variances.sum(), rtol=1e-12)
     assert result.component[:32].tolist() == list(range(1, 33)) and result.identity_error.max() < 1e-12
+
+
+def test_a_saved_whitening_takes_in_later_deliveries(spark, table, tmp_path):
+    draw = np.random.default_rng(5)
+    early, late = 1e9 + draw.normal(size=(90, 5)) * [1, 2, 3, 4, 5], 1e9 + 3 + draw.normal(size=(40, 5))
+    fitted = fit_whitening(table(VECTORS, *enumerate(early)), 3)
+    fitted.save(spark, str(tmp_path / "whitening.npz"))
+    loaded = Whitening.load(spark, str(tmp_path / "whitening.npz"))
+    assert (loaded.components == fitted.components).all() and (loaded.variances == fitted.variances).all()
+
+    moments = centred_moments(table(VECTORS)).merge(loaded.moments)
+    moments, both = moments.merge(centred_moments(table(VECTORS, *enumerate(late)))), np.vstack([early, late])
+    assert moments.count == 130 and moments.covariance == pytest.approx(np.cov((both - 1e9).T, bias=True), abs=1e-12)
+    assert identity_error(whiten(table(VECTORS, *enumerate(both)), Whitening.of(moments, 3))) < 1e-12
