@@ -82,6 +82,18 @@ def build_postings(docs: DataFrame, path: str | None = None) -> DataFrame:
     return write_table(postings, path) if path else store(postings)
 
 
+def merge_postings(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """One index over several tables from :func:`build_postings`, so that new documents are indexed on their own.
+
+    Postings hold only counts, and weights are worked out by each search, so results equal those of indexing
+    all documents at once. Nothing is rewritten: segments are only renumbered as they are read.
+    """
+    return union_all(
+        postings.withColumn("segment", F.col("segment") * len(deliveries) + number)
+        for number, postings in enumerate(deliveries)
+    )
+
+
 def search(
     postings: DataFrame,
     queries: DataFrame,

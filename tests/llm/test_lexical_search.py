@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from foldwise.llm import jobs
 from foldwise.llm.batches import offsets_of
-from foldwise.llm.lexical_search import TERM, build_postings, search
+from foldwise.llm.lexical_search import TERM, build_postings, merge_postings, search
 from foldwise.llm.posting_blocks import Searcher, Segment, cluster_lists
 from tests import support
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose, statement, with_clashing_columns
@@ -102,3 +102,12 @@ def test_the_job_matches_sql(spark, medium_data):
     with support.plans_that_scale(spark):
         actual = jobs.benchmark_search(spark, medium_data).toArrow()
     support.assert_same_rows(actual, support.database(medium_data).sql(statement("benchmark_search")).to_arrow_table())
+
+
+def test_deliveries_indexed_apart_are_searched_as_one_corpus(table):
+    draw = np.random.default_rng(4)
+    rows = [(number, " ".join(f"w{word}" for word in draw.zipf(1.5, 5 + number))) for number in range(60)]
+    queries = [(0, "w1 w7"), (1, "w2 w3 w20")]
+    parts = [build_postings(table("doc_id long, text string", *part)) for part in (rows[:20], rows[20:45], rows[45:])]
+    found = search(merge_postings([merge_postings(parts[:2]), parts[2]]), table(QUERIES, *queries), k=5)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, queries, 5)
