@@ -30,7 +30,7 @@ def feature_importance(model: Model, rows: DataFrame) -> dict[str, float]:
     model, names = ensemble_of(model), feature_names(rows)
     if not hasattr(type(model), "featureImportances"):
         return dict(zip(names, model.coefficients.toArray().tolist(), strict=True))
-    # A multiclass ensemble has one more slot, for the class in question, which is no feature of the rows.
+    # A multiclass ensemble has one more slot, for the question asked, which is no feature of the rows.
     gains = model.featureImportances.toArray()[: len(names)]
     return dict(zip(names, (gains / (gains.sum() or 1)).tolist(), strict=True))
 

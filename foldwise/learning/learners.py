@@ -26,15 +26,9 @@ from pyspark.sql import functions as F
 
 from foldwise.concurrency import map_together
 from foldwise.functions.vectors import FEATURES, feature_count, feature_levels
+from foldwise.learning.class_trees import ClassTree
 from foldwise.learning.matrices import LABEL, WEIGHT, class_count, with_class, with_target
-from foldwise.learning.models import (
-    ConstantModel,
-    MulticlassBoostingModel,
-    MultiLabelModel,
-    OneVsRestModel,
-    class_questions,
-    predict,
-)
+from foldwise.learning.models import ConstantModel, MulticlassBoostingModel, MultiLabelModel, OneVsRestModel, predict
 from foldwise.operators.metrics import log_loss
 from foldwise.operators.reshape import union_all
 from foldwise.operators.sampling import hashed_fold
@@ -82,6 +76,10 @@ def _weighting(rows: DataFrame) -> dict[str, str]:
     return {"weightCol": WEIGHT} if WEIGHT in rows.columns else {}
 
 
+def _learning(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_VALIDATES)) if _VALIDATES in rows.columns else rows
+
+
 @dataclass(eq=False)
 class Learner(Estimator):
     def __post_init__(self) -> None:
@@ -233,8 +231,7 @@ class Tree(Learner):
         if most_levels:
             # MLlib refuses a category with more levels than there are rows. Repeating all rows alike, and
             # asking as much more of a leaf, gets past that and leaves the gain of every split as it is.
-            learning = rows.where(~F.col(_VALIDATES)) if _VALIDATES in rows.columns else rows
-            copies = math.ceil(most_levels / max(learning.limit(most_levels).count(), 1))
+            copies = math.ceil(most_levels / max(_learning(rows).limit(most_levels).count(), 1))
         if copies > 1:
             rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
         return kind(
@@ -284,7 +281,8 @@ class Boosting(Tree):
             return self._boost(GBTRegressor, rows)
         if n_classes == 2:
             return self._boost(GBTClassifier, rows)
-        return MulticlassBoostingModel([self._boost(GBTClassifier, class_questions(rows, n_classes))], n_classes)
+        classes = ClassTree.fit(_learning(rows))
+        return MulticlassBoostingModel([self._boost(GBTClassifier, classes.ask(rows))], classes.questions)
 
     def fit_until_stalled(self, training: DataFrame, validation: DataFrame) -> Model:
         """One fit that scores ``validation`` as it goes, and ends at the first tree that raises the loss there.

@@ -11,8 +11,8 @@ from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritabl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.vectors import FEATURES, with_category_appended
-from foldwise.learning.matrices import LABEL, with_class
+from foldwise.functions.vectors import FEATURES
+from foldwise.learning.class_trees import ClassTree
 from foldwise.sources.filesystem import read_bytes, write_bytes
 
 
@@ -101,33 +101,28 @@ def _with_shares(df: DataFrame, scores: Column) -> DataFrame:
     return summed.withColumn("probability", array_to_vector(shares)).drop("__scores", "__total")
 
 
-def class_questions(rows: DataFrame, n_classes: int) -> DataFrame:
-    """One row per row and class, with that class as a further feature and a label that says if it is the right one."""
-    asked = rows.withColumn("__asked", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)).cast("array<double>")))
-    return with_class(with_category_appended(asked, "__asked", n_classes), F.col(LABEL) == F.col("__asked"), 2)
-
-
 class MulticlassBoostingModel(CompositeModel):
-    """Boosted trees for any number of classes, which is the ``setting``.
+    """Boosted trees for any number of classes. The ``setting`` holds the questions of a :class:`ClassTree`.
 
-    One binary ensemble answers the :func:`class_questions`, and the answers are scaled to sum to 1. All
-    classes share each pass over the training rows, where one ensemble per class would repeat it. Scoring
-    asks the questions side by side in a row, so it shuffles nothing.
-
-    A tree finds the class in question worth splitting on because classes differ in size. For classes of about
-    equal size, fit ``OneVsRest`` of the booster instead.
+    One binary ensemble answers all the questions, so the classes share each pass over the training rows, where
+    one ensemble per class would repeat it. Scoring asks the questions side by side in a row and shuffles nothing.
     """
 
+    @property
+    def class_tree(self) -> ClassTree:
+        return ClassTree(self.setting)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         (trees,) = self.parts
         answered = self.answers(dataset, {trees.probabilityCol: "__answer"})
-        return _with_shares(answered, F.transform("answers", lambda answer: answer[1])).drop("answers")
+        shares = self.class_tree.probabilities([F.col("answers")[number][1] for number in range(len(self.setting))])
+        return answered.withColumn("probability", array_to_vector(shares)).drop("answers")
 
     def answers(self, dataset: DataFrame, output: dict) -> DataFrame:
         """Add ``answers``: per class, the vector that the ensemble writes to ``__answer`` with the ``output`` given."""
         (trees,) = self.parts
         trees = trees.copy({trees.rawPredictionCol: "", trees.predictionCol: "", trees.probabilityCol: ""} | output)
-        names = [f"__answer_{position}" for position in range(self.setting)]
+        names = [f"__answer_{position}" for position in range(len(self.setting))]
         question = VectorAssembler(inputCols=[FEATURES, "__asked"], outputCol="__question")
         trees.setFeaturesCol("__question")
         for position, name in enumerate(names):

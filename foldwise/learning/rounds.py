@@ -21,7 +21,7 @@ from foldwise.functions.columns import Names, sql_array
 from foldwise.functions.vectors import FEATURES
 from foldwise.learning.explaining import ensemble_of, feature_importance, tree_nodes
 from foldwise.learning.learners import Boosting, Learner, can_validate
-from foldwise.learning.models import MulticlassBoostingModel, class_questions
+from foldwise.learning.models import MulticlassBoostingModel
 from foldwise.learning.training import FOLD, HOLDOUT, TEST, Phase
 from foldwise.learning.validation import fold_sizes
 from foldwise.operators.sampling import hashed_fold
@@ -50,7 +50,7 @@ def error_curve(model: Model, rows: DataFrame) -> list[float]:
     if isinstance(model, GBTRegressionModel):
         return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
     if isinstance(model, MulticlassBoostingModel):
-        model, rows = ensemble_of(model), class_questions(rows, model.setting)
+        model, rows = ensemble_of(model), model.class_tree.ask(rows)
     # MLlib reports the deviance, which is twice the log loss.
     return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
 
@@ -151,7 +151,7 @@ def boost_phases(
 
 def staged_predictions(model: MulticlassBoostingModel, rows: DataFrame, row_id: str) -> DataFrame:
     """Each row, less its features, once per ``round``, with the ``prediction`` of the model cut to that length."""
-    trees = ensemble_of(model)
+    trees, questions = ensemble_of(model), range(len(model.setting))
     leaves = tree_nodes(rows.sparkSession, model).where("leftChild < 0").select("treeID", "id", "prediction")
     steps, weights = [[] for _ in range(trees.getNumTrees)], trees.treeWeights
     for tree, _, value in sorted(leaves.collect()):
@@ -160,13 +160,12 @@ def staged_predictions(model: MulticlassBoostingModel, rows: DataFrame, row_id:
 
     # Rows are placed before they are multiplied by the rounds, so the window needs no further shuffle.
     reached = model.answers(rows, {trees.leafCol: "__answer"}).drop(FEATURES).repartition(row_id)
-    by_round = F.arrays_zip(*[F.col("answers")[position].alias(str(position)) for position in range(model.setting)])
+    by_round = F.arrays_zip(*[F.col("answers")[position].alias(str(position)) for position in questions])
     staged = reached.select("*", F.posexplode(by_round).alias("tree", "leaf"))
     so_far = Window.partitionBy(row_id).orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
     margins = [
         F.sum(F.get(F.get(step_at, "tree"), F.col("leaf")[str(position)].cast("int"))).over(so_far)
-        for position in range(model.setting)
+        for position in questions
     ]
-    yes = [1 / (1 + F.exp(-2 * margin)) for margin in margins]
-    prediction = F.array(*[share / sum(yes) for share in yes]).alias("prediction")
+    prediction = model.class_tree.probabilities([1 / (1 + F.exp(-2 * each)) for each in margins]).alias("prediction")
     return staged.select(*rows.drop(FEATURES).columns, (F.col("tree") + 1).alias("round"), prediction)
