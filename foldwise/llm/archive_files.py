@@ -6,41 +6,52 @@ no half-written archive behind.
 
 import base64
 import io
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+from pathlib import PurePosixPath
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.concurrency import map_together
 from foldwise.llm.batches import SLICE_BYTES, map_batches, text_slices
+from foldwise.operators.reshape import union_all
 from foldwise.sources.filesystem import list_names, rename
 
 Parser = Callable[[BinaryIO], Iterator[tuple]]
 
+STREAMED_ENDINGS = (".arc", ".gz", ".warc")
+# The size that the WARC standard recommends for a file.
+FILE_BYTES = 10**9
+
+# Under this codec, Spark's text source neither inflates a file nor splits it among tasks.
+_UNCHANGED_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
 _GZIP = zlib.MAX_WBITS | 16
 # Compressed bytes are fed in steps of this size, each of which inflates to 16 MiB at most.
 _STEP = 1 << 14
-_MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+_MEMBER_START = b"\x1f\x8b\x08"
 
 
 def read_records(spark: SparkSession, path: str, parse: Parser, schema: str, salvage: bool = False) -> DataFrame:
     """The rows of ``schema`` that ``parse`` finds in each file at ``path``, after the name of their ``file``.
 
-    A task holds one file as it is stored, which Spark limits to 2 GiB, and inflates it record by record.
+    A file whose name has one of the ``STREAMED_ENDINGS`` may be of any size: its task holds a few megabytes of
+    it at a time, or one record if that is more. Under any other name it is read whole, up to Spark's 2 GiB.
 
     Corrupt compression fails the job. To ``salvage`` the rest, each member is checked before it is used, which
     inflates it twice. ``parse`` gets whatever lies between sound members as lines of base64, so no byte is lost.
     """
-    files = spark.read.load(path, "binaryFile").select(F.col("_metadata.file_name").alias("file"), "content")
     names = ["file", *StructType.fromDDL(schema).names]
     parse_files = partial(_parse_files, parse=parse, names=names, salvage=salvage)
-    return map_batches(files, parse_files, f"file string, {schema}")
+    return map_batches(_stored_pieces(spark, path), parse_files, f"file string, {schema}")
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:
@@ -52,10 +63,16 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
-def write_records(df: DataFrame, record: Column, path: str, suffix: str, level: int) -> None:
-    """Write each row's ``record`` as a gzip member to the new folder ``path``, in a file per task."""
+def write_records(
+    df: DataFrame, record: Column, path: str, suffix: str, level: int, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write each row's ``record`` as a gzip member to the new folder ``path``.
+
+    A task starts another file after about ``file_bytes`` of records, counting those over a megabyte as one.
+    """
     members = map_batches(df.select(record.alias("record")), partial(_members, level=level), "data binary")
-    members.select(F.col("data").cast("string")).write.text(path, compression="none", lineSep="\0")
+    writer = members.select(F.col("data").cast("string")).write
+    writer.option("maxRecordsPerFile", max(file_bytes // SLICE_BYTES, 1)).text(path, compression="none", lineSep="\0")
 
     spark = df.sparkSession
     stems = [f"{path}/{name.removesuffix('.txt')}" for name in list_names(spark, path) if name.endswith(".txt")]
@@ -71,31 +88,68 @@ def _members(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[dict]:
             yield {"data": [(data + zlib.compress(b"", level, _GZIP) if data[-1] else data)[:-1]]}
 
 
+def _stored_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The bytes of the files as they are stored, in consecutive rows. A file's last row may end in one byte more."""
+    whole, name = spark.read.load(path, "binaryFile"), F.col("_metadata.file_name")
+    endings = {PurePosixPath(file).suffix for file in whole.inputFiles()}
+    described = [F.xxhash64("_metadata.file_path").alias("file"), name, "_metadata.file_size"]
+    # The name of this setting differs between Hadoop's builds.
+    ending_setting = getattr(spark._jvm, _UNCHANGED_CODEC).OPT_EXTENSION
+
+    def streamed(ending: str) -> DataFrame:
+        unchanged = {"io.compression.codecs": _UNCHANGED_CODEC, ending_setting: ending}
+        lines = spark.read.options(**unchanged).text(path, lineSep="\n", pathGlobFilter=f"*{ending}")
+        return lines.select(*described, F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("piece"))
+
+    scans = [streamed(ending) for ending in STREAMED_ENDINGS if ending in endings]
+    if not scans or len(scans) < len(endings):
+        is_streamed = F.regexp_extract(name, r"\.[^.]*$", 0).isin(*STREAMED_ENDINGS)
+        scans.append(whole.where(~is_streamed).select(*described, F.col("content").alias("piece")))
+    return union_all(scans)
+
+
+def _stored_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """The name and the bytes of each file in the rows of :func:`_stored_pieces`, read on demand."""
+
+    def runs() -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            ends, pieces = pc.run_end_encode(batch["file"]).run_ends.to_pylist(), batch["piece"]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, *ends], pieces), pa.scalar(b"", pieces.type))
+            yield from zip(batch.drop_columns("piece").take([end - 1 for end in ends]).to_pylist(), joined.to_pylist())
+
+    def first_bytes(parts: Iterator[bytes], size: int) -> Iterator[bytes]:
+        for part in parts:
+            yield part[:size]
+            size -= len(part)
+
+    for file, parts in groupby(runs(), itemgetter(0)):
+        yield unquote(file["file_name"]), first_bytes(map(itemgetter(1), parts), file["file_size"])
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch], parse: Parser, names: list[str], salvage: bool) -> Iterator[dict]:
     rows, size = [], 0
-    for batch in batches:
-        for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-            parts = _plain_parts(name, memoryview(content.as_buffer()).cast("B"), salvage)
-            stream, position = io.BufferedReader(_Plain(parts), 1 << 16), 0
-            try:
-                for row in parse(stream):
-                    rows.append((name, *row))
-                    size, position = size + stream.tell() - position, stream.tell()
-                    if size >= 4 * SLICE_BYTES:
-                        yield dict(zip(names, zip(*rows)))
-                        rows, size = [], 0
-            except (ValueError, zlib.error) as damage:
-                raise ValueError(f"{name} is damaged after {position} bytes of records: {damage}") from damage
+    for name, stored in _stored_files(batches):
+        stream, position = io.BufferedReader(_Plain(_plain_parts(name, stored, salvage)), 1 << 16), 0
+        try:
+            for row in parse(stream):
+                rows.append((name, *row))
+                size, position = size + stream.tell() - position, stream.tell()
+                if size >= 4 * SLICE_BYTES:
+                    yield dict(zip(names, zip(*rows)))
+                    rows, size = [], 0
+        except (ValueError, zlib.error) as damage:
+            raise ValueError(f"{name} is damaged after {position} bytes of records: {damage}") from damage
     if rows:
         yield dict(zip(names, zip(*rows)))
 
 
-def _plain_parts(name: str, stored: memoryview, salvage: bool) -> Iterator[bytes]:
+def _plain_parts(name: str, stored: Iterator[bytes], salvage: bool) -> Iterator[bytes]:
     """The bytes of a file, inflated on demand if it is made of gzip members."""
-    packed = stored[:2] == b"\x1f\x8b"
+    first = next(stored)
+    packed, stored = first.startswith(_MEMBER_START[:2]), chain([first], stored)
     if salvage and (packed or name.endswith(".gz")):
-        return _salvaged(stored)
-    return _inflated(stored) if packed else iter([stored])
+        return _salvaged(_in_steps(stored))
+    return _inflated(stored) if packed else stored
 
 
 class _Plain(io.RawIOBase):
@@ -118,10 +172,14 @@ class _Plain(io.RawIOBase):
         return size
 
 
-def _inflated(stored: memoryview) -> Iterator[bytes]:
+def _in_steps(parts: Iterable[bytes], size: int = _STEP) -> Iterator[bytes]:
+    return (part[start : start + size] for part in parts for start in range(0, len(part), size))
+
+
+def _inflated(stored: Iterable[bytes]) -> Iterator[bytes]:
     member = zlib.decompressobj(_GZIP)
-    for start in range(0, len(stored), _STEP):
-        step, plain = stored[start : start + _STEP], []
+    for step in _in_steps(stored):
+        plain = []
         while step:
             plain.append(member.decompress(step))
             step = member.unused_data
@@ -130,29 +188,48 @@ def _inflated(stored: memoryview) -> Iterator[bytes]:
         yield b"".join(plain)
 
 
-def _salvaged(stored: memoryview) -> Iterator[bytes]:
-    done = position = 0
-    while found := _MEMBER_START.search(stored, position):
-        position = found.start() + 1
-        if length := _sound_length(stored[found.start() :]):
-            yield from _as_lines(stored[done : found.start()])
-            done = position = found.start() + length
-            yield from _inflated(stored[found.start() : done])
-    yield from _as_lines(stored[done:])
-
-
-def _sound_length(stored: memoryview) -> int:
-    """The length of the gzip member at the start; 0 unless it is whole and has the checksum that it states."""
+def _salvaged(steps: Iterator[bytes]) -> Iterator[bytes]:
+    """Sound members inflated, and the bytes between them in base64. Only bytes not yet judged are ``held``."""
+    held, position = bytearray(), 0
+    while True:
+        if position >= SLICE_BYTES:
+            yield from _as_lines(held[:position])
+            del held[:position]
+            position = 0
+        start = held.find(_MEMBER_START, position)
+        if start < 0:
+            if not (step := next(steps, b"")):
+                break
+            position = max(len(held) - len(_MEMBER_START) + 1, 0)
+            held += step
+        elif end := _sound_end(held, start, steps):
+            yield from _as_lines(held[:start])
+            yield from _inflated([held[start:end]])
+            del held[:end]
+            position = 0
+        else:
+            position = start + 1
+    yield from _as_lines(held)
+
+
+def _sound_end(held: bytearray, position: int, steps: Iterator[bytes]) -> int:
+    """Where the gzip member at ``position`` ends; 0 unless it is whole and has the checksum that it states.
+
+    ``held`` is extended by as many ``steps`` as it takes to tell.
+    """
     member = zlib.decompressobj(_GZIP)
-    for start in range(0, len(stored), _STEP):
+    while not member.eof:
+        if position == len(held):
+            held += next(steps, b"")
+        if not (step := held[position : position + _STEP]):
+            return 0
         try:
-            member.decompress(step := stored[start : start + _STEP])
+            member.decompress(step)
         except zlib.error:
-            break
-        if member.eof:
-            return start + len(step) - len(member.unused_data)
-    return 0
+            return 0
+        position += len(step)
+    return position - len(member.unused_data)
 
 
-def _as_lines(damaged: memoryview) -> Iterator[bytes]:
-    return (base64.b64encode(damaged[start : start + 3 * _STEP]) + b"\n" for start in range(0, len(damaged), 3 * _STEP))
+def _as_lines(damaged: bytes) -> Iterator[bytes]:
+    return (base64.b64encode(line) + b"\n" for line in _in_steps([damaged], 3 * _STEP))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import once
-from foldwise.llm.archive_files import read_records, read_up_to, write_records
+from foldwise.llm.archive_files import FILE_BYTES, read_records, read_up_to, write_records
 from foldwise.operators.joins import attach
 from foldwise.storage import store
 
@@ -91,11 +91,11 @@ def mark_revisits(records: DataFrame, min_bytes: int = 0, precedence: Column | N
     return joined.withColumns(columns).drop("__original")
 
 
-def write_warc(records: DataFrame, path: str, level: int = 3) -> None:
-    """Write the records to the new folder ``path``: a file per task, a gzip member of that ``level`` per record.
+def write_warc(records: DataFrame, path: str, level: int = 3, file_bytes: int = FILE_BYTES) -> None:
+    """Write the records to the new folder ``path``, each as a gzip member of that ``level``.
 
     A null ``http_head`` or ``payload`` is empty, and a null field is left out. Line breaks in a field would end
-    it, and are percent-encoded. Nothing is shuffled.
+    it, and are percent-encoded. Nothing is shuffled: each task fills files of about ``file_bytes`` of records.
     """
     parts = [F.coalesce(name, F.lit(b"")) for name in ("http_head", "payload")]
     fields = {
@@ -119,7 +119,7 @@ def write_warc(records: DataFrame, path: str, level: int = 3) -> None:
     further = F.transform(F.map_entries("fields"), lambda field: line(field.key, field.value))
     lines = [F.lit("WARC/1.1"), *[line(F.lit(name), value) for name, value in fields.items()], further]
     record = F.concat(F.concat_ws("\r\n", *lines).cast("binary"), F.lit(b"\r\n\r\n"), "__block", F.lit(b"\r\n\r\n"))
-    write_records(records.withColumn("__block", F.concat(*parts)), record, path, ".warc.gz", level)
+    write_records(records.withColumn("__block", F.concat(*parts)), record, path, ".warc.gz", level, file_bytes)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 import uuid
 import zlib
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from foldwise.llm import archive_files
 from foldwise.llm.arc import convert_arc, read_arc, to_warc_records
 from foldwise.llm.jobs import convert_crawl
 from foldwise.llm.warc import mark_revisits, read_warc, resolve_revisits, write_warc
@@ -177,3 +179,52 @@ def test_salvage_keeps_every_sound_record_and_the_bytes_of_the_others(spark, tmp
     assert {row.url: row.payload for row in read if row.record_type == "response"} == dict(list(pages.items())[::2])
     assert [base64.b64decode(row.payload) for row in read if row.record_type == "metadata"] == packed[2::2]
     assert all(row.intact for row in read)
+
+
+@pytest.mark.parametrize("split_bytes", ["500", "128m"])
+def test_files_too_large_to_read_whole_are_streamed_byte_for_byte(spark, tmp_path, split_bytes):
+    draw, expected = random.Random(2), []
+    for name, count in {"a.arc": 40, "b [1].arc.gz": 40, "c.arc.gz": 40, "d.arc": 40, "unnamed": 1}.items():
+        payloads = [bytes(draw.choices(b"\r\n\0\xff\x1f\x8b\x08", k=draw.randrange(300))) + b"." for _ in range(count)]
+        parts = [opening(2), *(record(2, "ftp://a.example/", payload) for payload in payloads)]
+        if name in ("c.arc.gz", "d.arc"):
+            # A file that ends within a line must not gain a line break.
+            parts[-1] = record(2, "ftp://a.example/", payloads[-1] + b"lost")[:-5]
+        write_file(tmp_path / name, b"".join(map(gzip.compress, parts) if name.endswith(".gz") else parts))
+        expected += [(name, payload) for payload in payloads]
+    small_limits = {
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, small_limits):
+        rows = read_arc(spark, str(tmp_path)).where("url LIKE 'ftp%'").select("file", "offset", "payload").collect()
+    assert [(name, payload) for name, _, payload in sorted(rows)] == expected
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 50, 10_000])
+def test_salvage_does_not_depend_on_where_the_stream_is_cut(step):
+    sound = [b"first\n", b"second\n" * 30, b"third\n"]
+    damaged = [b"\x1f\x1f\x8b", gzip.compress(b"cut short" * 9)[:-9], b"\x1f\x8b\x08"]
+    stored = b"".join(gzip.compress(plain) + junk for plain, junk in zip(sound, damaged))
+    salvaged = b"".join(archive_files._salvaged(archive_files._in_steps([stored], step)))
+    assert salvaged == b"".join(plain + base64.b64encode(junk) + b"\n" for plain, junk in zip(sound, damaged))
+
+
+def test_salvage_holds_little_of_a_long_damaged_stretch():
+    tracemalloc.start()
+    try:
+        lines = archive_files._salvaged(bytes(1 << 14) for _ in range(2048))
+        assert sum(len(base64.b64decode(line)) for line in lines) == 32 << 20
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_starts_another_file_when_one_is_full(spark, tmp_path):
+    parts = [record(1, f"ftp://a.example/{number}", bytes(400_000)) for number in range(7)]
+    records = to_warc_records(read_arc(spark, write_file(tmp_path / "old.arc", b"".join(parts))))
+    write_warc(records, str(tmp_path / "new"), file_bytes=1 << 20)
+    assert values(read_warc(spark, str(tmp_path / "new")).groupBy("file").count(), "count") == [2, 2, 2, 1]
+    assert len(members(tmp_path / "new")) == 7
