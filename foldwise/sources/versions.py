@@ -3,6 +3,7 @@
 The table's own files, its base, are never rewritten. A change writes new files under ``<path>.versions/data``
 and then commits a manifest, which lists the ids of all changes so far and the files that make up the table
 after them. A correction replaces only the files that hold one of its rows; all others stay listed as they are.
+The new files of a partitioned table are partitioned alike, so a filter skips as many files as it did before.
 
 Committing is the renaming of one folder to the next free number, so a stopped run leaves nothing that a reader
 would see, and of two writers that race, one wins and the other redoes its change on the winner's table. On
@@ -11,34 +12,51 @@ object stores, where renaming is not atomic, have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from foldwise.functions.columns import quoted
 from foldwise.operators.checks import DataCheckError
 from foldwise.operators.cleaning import patch_cells
 from foldwise.operators.joins import keep_matching
+from foldwise.operators.reshape import union_all
 from foldwise.sources.filesystem import exists, list_names, literal_path, locate, read_bytes, rename, write_bytes
 
+_DATA = ".versions/data"
+# The folders of a partitioned table's writes are named as partitions by this column, so one scan reads them all.
+_WRITE = "__write"
+
+
+def _partition_columns(file: str) -> tuple[str, ...]:
+    names = (unquote(folder.partition("=")[0]) for folder in file.split("/")[:-1] if "=" in folder)
+    return tuple(name for name in names if name != _WRITE)
+
 
 @dataclass(frozen=True)
 class Manifest:
     """A version of a table. Files are named by what follows the table's path.
 
-    ``base`` has the size and time of every base file that the version accounts for, replaced or not.
+    ``base`` has the size and time of every base file that the version accounts for, replaced or not. The first
+    change fixes the ``columns``, as Spark would guess a partition column's type anew from each choice of files.
     """
 
     changes: list[str] = field(default_factory=list)
     base: dict[str, str] = field(default_factory=dict)
     files: list[str] = field(default_factory=list)
+    columns: dict | None = None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The table at ``path``: a file, a folder of files, or nothing yet. Without ``schema``, its files give it.
+    """The table at ``path``: a file, a folder that may be partitioned, or nothing yet.
+
+    Without ``schema``, its files give it. ``partition_by`` lays out a table that has no files; any other keeps
+    the layout that it has.
 
     Files that other writers add to the folder belong to the table at once. If one that a change has seen is
     altered or removed, the changes no longer fit the base, and reading fails instead of mixing the two.
@@ -47,6 +65,7 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType | None = None
+    partition_by: Sequence[str] = ()
 
     @property
     def commits(self) -> str:
@@ -62,38 +81,45 @@ class VersionedTable:
         if after is not None and str(after) not in newest.changes:
             raise KeyError(f"{self.path} has had no change {after}.")
         if not newest.changes:
-            return self._reader().parquet(self.path)
+            return self._reader(newest).parquet(self.path)
         current = self._with_arrivals(newest)
-        return self._scan((current if after is None else self._manifest(newest.changes.index(str(after)) + 1)).files)
+        wanted = current if after is None else self._manifest(newest.changes.index(str(after)) + 1)
+        return self._scan(current, wanted.files)
 
     def append(self, change_id: str | int, rows: DataFrame) -> bool:
         """Add rows with the table's columns. Like every change, it returns whether its id was new to the table."""
 
-        def extended(files: list[str]) -> list[str]:
-            schema = self.schema or (self._scan(files[:1]) if files else rows).schema
+        def extended(version: Manifest) -> Manifest:
+            schema = (self._schema(version) or rows.schema).toNullable()
             if sorted(rows.columns) != sorted(schema.names):
                 raise DataCheckError(f"The rows and the table differ in {sorted({*rows.columns} ^ {*schema.names})}.")
-            return files + self._write(rows.to(schema.toNullable()))
+            files = version.files + self._write(version, rows.to(schema))
+            return replace(version, files=files, columns=schema.jsonValue())
 
         return self._commit(str(change_id), extended)
 
     def patch(self, change_id: str | int, key: str, patches: DataFrame) -> bool:
-        """Correct cells as ``patch_cells`` does. A patch of a row that the table lacks at this time is void."""
+        """Correct cells as ``patch_cells`` does. A patch of a row that the table lacks at this time is void.
+
+        Correcting a partition column moves the row to its new partition.
+        """
 
-        def corrected(files: list[str]) -> list[str]:
-            if not (touched := self._files_with(files, key, patches)):
-                return files
-            rows = patch_cells(self._scan(touched), key, patches).drop("n_patched")
-            return sorted({*files} - {*touched}) + self._write(rows)
+        def corrected(version: Manifest) -> Manifest:
+            if not (touched := self._files_with(version, key, patches)):
+                return version
+            rows = patch_cells(self._scan(version, touched), key, patches).drop("n_patched")
+            return replace(version, files=sorted({*version.files} - {*touched}) + self._write(version, rows))
 
         return self._commit(str(change_id), corrected)
 
-    def _commit(self, change_id: str, change: Callable[[list[str]], list[str]]) -> bool:
+    def _commit(self, change_id: str, change: Callable[[Manifest], Manifest]) -> bool:
         is_new = False
         # Where another writer took the number first, its manifest stays in place and the loop comes round again.
         while change_id not in (newest := self._manifest()).changes:
             current, staged = self._with_arrivals(newest), f"{self.path}.versions/staged/{uuid.uuid4().hex}"
-            manifest = Manifest([*current.changes, change_id], current.base, change(current.files))
+            if current.files and not current.columns:
+                current = replace(current, columns=self._scan(current, current.files).schema.jsonValue())
+            manifest = replace(change(current), changes=[*current.changes, change_id])
             write_bytes(self.spark, f"{staged}/manifest.json", json.dumps(asdict(manifest)).encode())
             rename(self.spark, staged, f"{self.commits}/{len(manifest.changes):08d}")
             is_new = True
@@ -108,34 +134,65 @@ class VersionedTable:
         base = self._list("")
         if altered := sorted(name for name, stamp in manifest.base.items() if base.get(name) != stamp):
             raise DataCheckError(f"{self.path}{altered[0]} was altered or removed after change {manifest.changes[-1]}.")
-        return Manifest(manifest.changes, base, manifest.files + sorted(base.keys() - manifest.base.keys()))
+        files = manifest.files + sorted(base.keys() - manifest.base.keys())
+        if len(layouts := {*map(_partition_columns, files)}) > 1:
+            raise DataCheckError(f"The files of {self.path} are partitioned in different ways: {sorted(layouts)}.")
+        return replace(manifest, base=base, files=files)
 
     def _list(self, place: str) -> dict[str, str]:
-        """The size and time of the file ``place``, or of those in that folder."""
+        """The size and time of the file ``place``, or of those in that folder and its partitions."""
         if not exists(self.spark, self.path + place):
             return {}
         system, location = locate(self.spark, self.path + place)
         files = self.spark.read.load(literal_path(self.path + place), "binaryFile")
-        if partitions := files.drop("path", "modificationTime", "length", "content").columns:
-            raise DataCheckError(f"{self.path} is partitioned by {partitions}; only a flat folder can take changes.")
-        name = F.concat(F.lit(f"{place}/"), "_metadata.file_name") if system.isDirectory(location) else F.lit(place)
+        depth = 1 + len(files.drop("path", "modificationTime", "length", "content").columns)
+        inside = F.concat(F.lit(f"{place}/"), F.substring_index("path", "/", -depth))
+        name = inside if system.isDirectory(location) else F.lit(place)
         return dict(files.select(name, F.concat_ws(" ", "length", F.unix_millis("modificationTime"))).collect())
 
-    def _files_with(self, files: list[str], key: str, wanted: DataFrame) -> list[str]:
-        """Those of the files that have one of the ``wanted`` keys. Only that column is read."""
-        if not files:
-            return []
-        holders = keep_matching(self._scan(files).select(key, "_metadata.file_name"), wanted, key)
-        names = {row.file_name for row in holders.select("file_name").distinct().collect()}
-        return [name for name in files if (self.path + name).rpartition("/")[2] in names]
+    def _files_with(self, version: Manifest, key: str, wanted: DataFrame) -> list[str]:
+        """The files that have one of the ``wanted`` keys.
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        place = f".versions/data/{uuid.uuid4().hex}"
-        rows.write.parquet(self.path + place)
+        Only that column is read and, for whole numbers, only where Parquet's statistics reach into their range.
+        """
+        if not version.files:
+            return []
+        depth = 1 + len(_partition_columns(version.files[0]))
+        ending = F.substring_index("_metadata.file_path", "/", -depth).alias("__file")
+        keys = union_all(scan.select(key, ending) for scan in self._scans(version, version.files))
+        if all(isinstance(rows.schema[key].dataType, IntegralType) for rows in (keys, wanted)):
+            keys = keys.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+        # Spark gives these paths percent-encoded.
+        found = {unquote(file) for (file,) in keep_matching(keys, wanted, key).select("__file").distinct().collect()}
+        return [name for name in version.files if "/".join((self.path + name).split("/")[-depth:]) in found]
+
+    def _write(self, version: Manifest, rows: DataFrame) -> list[str]:
+        place = f"{_DATA}/{uuid.uuid4().hex}"
+        if layout := _partition_columns(version.files[0]) if version.files else self.partition_by:
+            # Gathers each partition's rows into few files, and splits a large partition among tasks.
+            rows, place = rows.hint("rebalance", *layout), f"{_DATA}/{_WRITE}=w{uuid.uuid4().hex}"
+        rows.write.parquet(self.path + place, partitionBy=list(layout) or None)
         return sorted(self._list(place))
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema) if self.schema else self.spark.read
+    def _schema(self, version: Manifest) -> StructType | None:
+        return self.schema or (StructType.fromJson(version.columns) if version.columns else None)
+
+    def _reader(self, version: Manifest) -> DataFrameReader:
+        return self.spark.read.schema(schema) if (schema := self._schema(version)) else self.spark.read
+
+    def _scans(self, version: Manifest, files: list[str]) -> list[DataFrame]:
+        """One scan of the files or, if they are partitioned, one of those in the base and one of the others."""
+
+        def scan(names: list[str], **options: str) -> DataFrame:
+            reader = self._reader(version).options(**options)
+            return reader.parquet(*[literal_path(self.path + name) for name in names])
+
+        if not (files and _partition_columns(files[0])):
+            return [scan(files)]
+        parts = {root: [name for name in files if name.startswith(f"{root}/")] for root in ("", _DATA)}
+        return [scan(names, basePath=self.path + root) for root, names in parts.items() if names]
 
-    def _scan(self, files: list[str]) -> DataFrame:
-        return self._reader().parquet(*[literal_path(self.path + name) for name in files])
+    def _scan(self, version: Manifest, files: list[str]) -> DataFrame:
+        scans = self._scans(version, files)
+        names = (self._schema(version) or scans[0].schema).names
+        return union_all(scan.select(*map(quoted, names)) for scan in scans)

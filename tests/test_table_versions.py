@@ -10,7 +10,7 @@ from foldwise.plans.flats.changes import deal_history, load_deal_changes, merge_
 from foldwise.sources import versions
 from foldwise.sources.tables import read_table, table_stamp
 from foldwise.sources.versions import VersionedTable
-from tests.support import values, write_rows
+from tests.support import plan_of, recorded, values, write_rows
 
 ROWS = "id int, x double, y double"
 PATCHES = "id int, column_name string, constant double, source_column string"
@@ -122,3 +122,51 @@ def test_a_delivery_is_applied_in_the_order_of_its_ids(spark, table, deals, tmp_
     assert history == [("1", 9), ("10", 1), ("2", 1), ("10", 9)]
     with pytest.raises(DataCheckError, match="either appends or patches"):
         load_deal_changes(spark, path, appends, patches.selectExpr("1 AS change_id", "* EXCEPT (change_id)"))
+
+
+def test_a_file_with_an_awkward_name_is_patched(spark, table, deals):
+    write_rows(deals, "flat_deals", [{"deal_id": 3, "num_room": 9.0}], "late [50%20] a+b")
+    merged = merge_deal_patches(spark, str(deals), table(DEAL_PATCHES, (3, "num_room", 1.0, None)))
+    assert values(merged, "num_room") == [9, 9, 1]
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def test_files_outside_the_range_of_the_patched_keys_are_not_read(spark, table, stored):
+    stored.append("old", spark.range(50_000).selectExpr("INT(id) AS id", "0D AS x", "0D AS y"))
+    stored.append("recent", table(ROWS, (60_000, 1.0, 2.0)))
+    with recorded(spark, "SparkListenerTaskEnd") as tasks:
+        stored.patch("fix", "id", table(PATCHES, (60_000, "x", 5.0, None)))
+    assert 0 < rows_read(tasks) < 100 and values(stored.read().where("x > 0")) == [(60_000, 5, 2)]
+
+
+def test_a_partitioned_table_stays_partitioned_through_its_changes(spark, table, stored):
+    columns = "id int, x double, year int, area string"
+    base = [(1, 1.0, 2014, "007"), (2, 2.0, 2014, "a/b c=%"), (3, 3.0, 2015, None), (4, 4.0, 2013, "old")]
+    table(columns, *base).coalesce(1).write.parquet(stored.path, partitionBy=["year", "area"])
+    stored.patch("alone", "id", table(PATCHES, (1, "x", 9.0, None)))
+    stored.append("more", table(columns, (5, 5.0, 2016, "a/b c=%"), (6, 6.0, 2014, "old")))
+    stored.patch("moved", "id", table(PATCHES, *[(key, "year", 2017.0, None) for key in (2, 3, 5)]))
+
+    assert values(stored.read(after="alone")) == [(1, 9.0, 2014, "007"), *base[1:]]
+    now = stored.read()
+    assert values(now, "year") == [2014, 2017, 2017, 2013, 2017, 2014]
+    assert values(now, "area") == ["007", "a/b c=%", None, "old", "a/b c=%", "old"]
+    assert [".versions" in file for file in now.inputFiles()].count(False) == 1
+    assert plan_of(now).count("ReadSchema") == 2
+    with recorded(spark, "SparkListenerTaskEnd") as tasks:
+        assert len(now.where("year % 2 = 0").collect()) == 2
+    assert rows_read(tasks) == 2
+
+
+def test_a_new_table_is_laid_out_as_asked_and_refuses_files_of_another_layout(spark, table, tmp_path):
+    stored, rows = VersionedTable(spark, str(tmp_path / "new"), partition_by=["x"]), table(ROWS, (1, 1.5, 2.0))
+    stored.append("nothing", rows.limit(0))
+    assert stored.read().columns == rows.columns and stored.read().isEmpty()
+    stored.append("first", rows)
+    assert values(stored.read()) == [(1, 1.5, 2)] and "/x=1.5/" in stored.read().inputFiles()[0]
+    rows.write.parquet(stored.path)
+    with pytest.raises(DataCheckError, match="partitioned in different ways"):
+        stored.read()
