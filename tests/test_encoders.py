@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -18,6 +20,7 @@ from foldwise.operators.encoders.targets import (
     TargetStatsEncoder,
 )
 from foldwise.operators.encoders.vocabulary import BagOfWords, TagBinarizer, TokenIndexer
+from foldwise.storage import store
 from tests.support import plan_of, values
 
 
@@ -200,3 +203,18 @@ def test_mean_targets_come_from_the_other_folds(table):
     cells = [("a", 0, 1.0), ("a", 1, 4.0), ("b", 0, 7.0), ("a", None, None), (None, None, None)]
     rows = table("id int, key string, fold int, y double", *[(number, *row) for number, row in enumerate(cells)])
     assert encoded(MeanTargetEncoder("key", "y", "mean", 1, "fold", 2), rows, "mean") == [4, 2.5, 4, 3, 4]
+
+
+@pytest.mark.parametrize("n_tokens", [0, 1, 3000])
+def test_looked_up_word_ids_match_a_dictionary_without_python_or_a_copy_per_row(table, n_tokens):
+    tokens = [f"t{number}\u00e9"[: 2 + number % 5] for number in range(n_tokens)]
+    ranked = sorted(Counter(tokens).items(), key=lambda entry: (-entry[1], entry[0]))
+    ids = {token: number for number, (token, _) in enumerate(ranked, 1) if number < 1500}
+    texts = [tokens, ["unseen", None, "", *tokens[::7]], [], None]
+    indexer = TokenIndexer("id", {"x": "x_ids", "y": "y_ids"}, max_words=1500)
+    columns = "id int, x array<string>, y array<string>"
+    fitted = indexer.fit(table(columns, (0, tokens, None)))
+    encoded = fitted.transform(store(table(columns, *zip(range(4), texts, texts[::-1]))))
+    expected = [[ids[token] for token in text or [] if token in ids] for text in texts]
+    assert values(encoded) == list(zip(range(4), expected, expected[::-1]))
+    assert not any(word in plan_of(encoded) for word in ("Python", "Exchange", "__slots"))
