@@ -4,11 +4,13 @@ MLlib can validate within a fit, but gives up at the first round without gain an
 folds that is enough: each stops by itself, no tree is grown twice, and one fold's unlucky round is made up for
 by the others. A single validation set needs ``patience``. There the stopped fit only measures how long a second
 one has to be, whose error is then traced round by round. Both start with the same trees, so the outcome is that
-of one fit which ends after ``patience`` rounds without a new low.
+of one fit which ends after ``patience`` rounds without a new low. Folds can be traced in that way too, by their
+mean error, where the last fraction of a percent is worth several times the trees.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import statistics
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
@@ -22,10 +24,12 @@ from foldwise.functions.vectors import FEATURES
 from foldwise.learning.explaining import ensemble_of, feature_importance, tree_nodes
 from foldwise.learning.learners import Boosting, Learner, can_validate
 from foldwise.learning.models import MulticlassBoostingModel
+from foldwise.learning.saving import SavedModels, description, rows_stamp, short_digest
 from foldwise.learning.training import FOLD, HOLDOUT, TEST, Phase
 from foldwise.learning.validation import fold_sizes
 from foldwise.operators.sampling import hashed_fold
 from foldwise.sources.outputs import Outputs
+from foldwise.sources.tables import small_table
 from foldwise.storage import cached
 
 PATIENCE = 20
@@ -71,6 +75,21 @@ def rounds_until_stalled(boosting: Boosting, training: DataFrame, validation: Da
     return ensemble_of(boosting.fit_until_stalled(training, validation)).getNumTrees
 
 
+def _trace_lengths(ceiling: int, patience: int, first_stall: Callable[[], int]) -> Iterator[int]:
+    """The lengths at which to try a traced fit, the last of which is the ``ceiling``."""
+    length = 2 * patience
+    # Under a low ceiling there are fewer rounds to save than it takes to measure them.
+    if ceiling > 5 * patience:
+        stall = first_stall()
+        # New lows go on after the first rise for as long as noise hides the gains: the earlier it is, the noisier.
+        length = stall + min(2 * stall, 3 * patience) + patience
+    while length < ceiling:
+        yield length
+        # A fit that would end just short of the ceiling is not worth the risk of another.
+        length = 2 * length if 2 * length + patience < ceiling else ceiling
+    yield ceiling
+
+
 def trace_until_stale(
     boosting: Boosting,
     training: DataFrame,
@@ -83,21 +102,69 @@ def trace_until_stale(
     The curve ends ``patience`` rounds after its best one, or at ``boosting.rounds``; the model may be longer.
     Should the curve need more rounds than the first stall let one expect, the fit is redone at twice the length.
     """
-    length = 2 * patience
-    # Under a low ceiling there are fewer rounds to save than it takes to measure them.
-    if boosting.rounds > 5 * patience:
-        stall = rounds_until_stalled(boosting, training, validation)
-        # New lows go on after the first rise for as long as noise hides the gains: the earlier it is, the noisier.
-        length = stall + min(2 * stall, 3 * patience) + patience
-    while True:
-        length = min(length, boosting.rounds)
+    lengths = _trace_lengths(boosting.rounds, patience, lambda: rounds_until_stalled(boosting, training, validation))
+    for length in lengths:
         model = replace(boosting, rounds=length).fit(training)
         curve = curve_of(model, validation)
-        end = best_round(curve, patience) + patience
-        if end <= length or length == boosting.rounds:
-            return model, curve[:end]
-        # A fit that would end just short of the ceiling is not worth the risk of another.
-        length = 2 * length if 2 * length + patience < boosting.rounds else boosting.rounds
+        if (end := best_round(curve, patience) + patience) <= length:
+            break
+    return model, curve[:end]
+
+
+@dataclass(frozen=True)
+class FoldTrace:
+    """Round by round, each fold's error on its ``training`` and its ``validation`` rows, and the ``best`` round."""
+
+    training: Sequence[Sequence[float]]
+    validation: Sequence[Sequence[float]]
+    best: int
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """A row per round, with the mean of both errors over the folds and their population standard deviation."""
+        summaries = (statistics.fmean, statistics.pstdev)
+        rows = [
+            (number, *[summary(part) for part in errors for summary in summaries], number == self.best)
+            for number, errors in enumerate(zip(self.training, self.validation), 1)
+        ]
+        columns = "round_no int, train_mean double, train_std double, val_mean double, val_std double, is_best boolean"
+        return small_table(spark, rows, columns)
+
+
+def trace_folds(boosting: Boosting, rows: DataFrame, patience: int = PATIENCE, keep_in: str | None = None) -> FoldTrace:
+    """Boost all ``fold``s to one length, until ``patience`` rounds bring no new low of their mean validation error.
+
+    With ``keep_in``, every finished fit is saved there, and a stopped run grows only the trees that are missing.
+    """
+    spark, saved = rows.sparkSession, SavedModels(rows.sparkSession, keep_in)
+
+    def part(fold: int, validates: bool) -> DataFrame:
+        return rows.where((F.col(FOLD) == fold) == validates)
+
+    def per_fold(step: object, fit: Callable[[int], Model]) -> list[Model]:
+        def resumed(fold: int) -> Model:
+            return saved.fitted(short_digest(stamp, description(boosting), step, fold), lambda: fit(fold))
+
+        return map_together(spark, resumed if keep_in else fit, folds)
+
+    def last_stall() -> int:
+        stopped = per_fold("stall", lambda fold: boosting.fit_until_stalled(part(fold, False), part(fold, True)))
+        return max(ensemble_of(model).getNumTrees for model in stopped)
+
+    def grown(length: int) -> list[Model]:
+        return per_fold(length, lambda fold: replace(boosting, rounds=length).fit(part(fold, False)))
+
+    def by_round(models: list[Model], validates: bool) -> list[tuple[float, ...]]:
+        parts = zip(models, (part(fold, validates) for fold in folds))
+        return list(zip(*map_together(spark, lambda pair: error_curve(*pair), parts)))
+
+    with cached(rows):
+        folds, stamp = fold_sizes(rows), keep_in and rows_stamp(rows)
+        for length in _trace_lengths(boosting.rounds, patience, last_stall):
+            errors = by_round(models := grown(length), True)
+            best = best_round([*map(statistics.fmean, errors)], patience)
+            if best + patience <= length:
+                break
+        return FoldTrace(by_round(models, False)[: best + patience], errors[: best + patience], best)
 
 
 def tune_rounds(boosting: Boosting, rows: DataFrame) -> Boosting:

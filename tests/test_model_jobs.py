@@ -194,6 +194,12 @@ def test_flat_prices(holdout_of):
     assert_prices_beat_the_mean(rows)
 
 
+def test_flat_prices_with_patience_report_the_curve_of_the_folds(holdout_of, tmp_path):
+    rows = holdout_of(flats.flat_price_model, DEALS, boosting=brief(flats.PRICE_MODEL), patience=20)
+    curve = pd.DataFrame(reported(tmp_path, "round_errors")).set_index("round_no")
+    assert sorted(curve.index) == [1, 2, 3] and set(rows.rounds) == {curve.val_mean.idxmin()}
+
+
 def test_flat_price_blend(holdout_of):
     rows = holdout_of(flats.flat_price_three_model_blend, DEALS, boosting=brief(flats.PRICE_MODEL))
     assert np.allclose(rows.predicted_price, (rows.price_a**0.714 * rows.price_b**0.286) ** 0.78 * rows.price_c**0.22)

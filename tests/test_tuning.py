@@ -84,6 +84,21 @@ def test_a_traced_fit_at_most_doubles(stall, best, lengths):
     assert fitted == lengths and len(curve) == min(best + rounds.PATIENCE, 1000)
 
 
+def test_traced_folds_stop_by_their_mean_error_and_a_rerun_grows_no_tree(spark, rows, tmp_path):
+    boosting, patience = replace(STUMPS, rate=0.5), 3
+    trace = rounds.trace_folds(boosting, rows, patience, str(tmp_path))
+    parts = [rows.where(F.col("fold") == fold) for fold in (0, 1)]
+    models = [replace(boosting, rounds=trace.best + patience).fit(part) for part in parts[::-1]]
+    training, validation = (np.array([*map(rounds.error_curve, models, own)]) for own in (parts[::-1], parts))
+    table = trace.table(spark).toPandas()
+    assert list(table.round_no[table.is_best]) == [validation.mean(0).argmin() + 1] == [len(table) - patience]
+    summaries = [training.mean(0), training.std(0), validation.mean(0), validation.std(0)]
+    assert np.allclose(table[["train_mean", "train_std", "val_mean", "val_std"]].T, summaries)
+    with recorded(spark, "SparkListenerJobStart") as jobs:
+        again = rounds.trace_folds(boosting, rows, patience, str(tmp_path))
+    assert again.best == trace.best and np.allclose(again.validation, trace.validation) and not stumps_grown(jobs)
+
+
 def test_a_fit_that_cannot_be_validated_says_so(rows):
     with pytest.warns(learners.ValidationWarning, match="one round"):
         assert rounds.holdout_rounds(STUMPS, rows, rows.limit(0)).rounds == 1
