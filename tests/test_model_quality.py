@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import named_sql
-from foldwise.plans.bank.recommendations import next_product_recommendation
+from foldwise.plans.bank.recommendations import next_product_recommendation, unheld_product_recommendation
 from foldwise.plans.devices import demographics
 from foldwise.plans.explanations import boosted_feature_importance
 from foldwise.plans.flats.models import boosting_round_selection, flat_price_model, flat_price_three_model_blend
@@ -27,6 +27,8 @@ pytestmark = pytest.mark.full_size
 LISTINGS = "SELECT listing_id, created, interest_level AS label FROM listings WHERE label NOT NULL"
 LOG_PRICES = "SELECT deal_id, ln(1 + price_doc) AS label FROM flat_deals"
 LOANS = "SELECT loan_id, loan_status AS label FROM loan_applications"
+MAY_HOLDINGS = f"""SELECT ncodpers, held, coalesce(lag(held) OVER (PARTITION BY ncodpers ORDER BY fecha_dato), []) owned
+    FROM ({named_sql('holdings')}) QUALIFY fecha_dato = '2016-05-28'"""
 
 
 @pytest.fixture(scope="module")
@@ -107,11 +109,12 @@ def test_loan_approval(holdout, record_property):
     assert area >= 0.75 and (rows.predicted_status == rows.label).mean() >= (rows.label == "Y").mean() + 0.06
 
 
-def test_outlet_sales(holdout):
+def test_outlet_sales(holdout, record_property):
     truth = "SELECT item_identifier, outlet_identifier, item_outlet_sales AS label FROM outlet_products"
     rows = holdout(outlet_sales_models, truth)
-    for name in ("linear", "ridge", "tree", "forest"):
-        assert root_mean_square(rows[name] - rows.label) <= 0.75 * root_mean_square(rows.baseline - rows.label)
+    errors = [root_mean_square(rows[name] - rows.label) for name in ("linear", "ridge", "tree", "forest")]
+    record_property("error_ratios", ratios := np.divide(errors, root_mean_square(rows.baseline - rows.label)))
+    assert ratios.max() <= 0.75
 
 
 def loss_ratio(rows: pd.DataFrame, known: pd.Series) -> float:
@@ -150,10 +153,8 @@ def test_recency_and_price_are_among_the_most_used_features(spark, data_dir, fea
 
 
 def test_next_products(spark, data_dir, record_property):
-    sql = f"""SELECT ncodpers, held, coalesce(lag(held) OVER (PARTITION BY ncodpers ORDER BY fecha_dato), []) owned
-        FROM ({named_sql('holdings')}) QUALIFY fecha_dato = '2016-05-28'"""
     ranked = next_product_recommendation(spark, data_dir).where("fecha_dato = '2016-05-28'").toPandas()
-    rows = ranked.merge(query(data_dir, sql)).itertuples()
+    rows = ranked.merge(query(data_dir, MAY_HOLDINGS)).itertuples()
     added = [(row.added_products.split()[0], new) for row in rows if (new := set(row.held) - set(row.owned))]
     commonest = query(data_dir, named_sql("next_product_training_set")).query("split == 'train'").added_product.mode()
     hits, plain_hits = np.mean([(first in new, commonest[0] in new) for first, new in added], axis=0)
@@ -161,6 +162,20 @@ def test_next_products(spark, data_dir, record_property):
     assert hits > plain_hits
 
 
+def test_unheld_products(spark, data_dir, record_property):
+    earlier = f"SELECT unnest(held) AS held FROM ({named_sql('holdings')}) WHERE fecha_dato < '2016-05-01'"
+    commonest = query(data_dir, earlier).held.value_counts().index
+    ranked = unheld_product_recommendation(spark, data_dir).where("fecha_dato = '2016-05-28'").toPandas()
+    outcomes = [
+        (row.products[0] in new, next(product for product in commonest if product not in set(row.owned)) in new)
+        for row in ranked.merge(query(data_dir, MAY_HOLDINGS)).itertuples()
+        if (new := set(row.held) - set(row.owned))
+    ]
+    hits, plain_hits = np.mean(outcomes, axis=0)
+    record_property("hit_rates", (hits, plain_hits))
+    assert len(outcomes) >= 500 and hits > plain_hits
+
+
 def test_device_coefficients(spark, data_dir, record_property):
     phones = query(data_dir, named_sql("phones")).dropna(subset="demo_group")
     held_out, training = (phones.demo_group[(phones.device_id % 5 == 0) == side] for side in (True, False))
