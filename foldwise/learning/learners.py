@@ -7,7 +7,7 @@ a classification, and converts penalties that MLlib defines relative to the size
 import math
 import warnings
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline
@@ -60,8 +60,8 @@ def can_validate(training: DataFrame, validation: DataFrame, fallback: str) -> b
     return True
 
 
-def _report_limit(name: str, limit: int) -> None:
-    warnings.warn(f"{name} did not converge in {limit} iterations.", ConvergenceWarning, stacklevel=2)
+def _report_limit(name: str, limit: int, unit: str = "iterations") -> None:
+    warnings.warn(f"{name} did not converge in {limit} {unit}.", ConvergenceWarning, stacklevel=2)
 
 
 def _checked(model: Model) -> Model:
@@ -170,16 +170,37 @@ class LinearSvm(Learner):
         return _checked(solver.fit(rows))
 
 
+def fit_in_stages(
+    name: str, stage: Callable[[DataFrame, Model | None], Model], rows: DataFrame, limit: int, patience: int, seed: int
+) -> Model:
+    """Fit a classifier that would learn its rows by heart, by a ``stage`` that continues from a model or from none.
+
+    It goes on until ``patience`` stages in a row bring no new low of the log loss on a fifth of the rows, which
+    is set aside for this. The best stage is then redone on all rows.
+    """
+    aside = hashed_fold(FEATURES, 5, seed) == 0
+    training, validation = rows.where(~aside), rows.where(aside)
+    if not can_validate(training, validation, "the network gets one stage"):
+        return stage(rows, None)
+    before_best, model, lowest, stale = None, None, math.inf, 0
+    for _ in range(limit):
+        start, model, stale = model, stage(training, model), stale + 1
+        loss = predict(model, validation).agg(log_loss(LABEL, "prediction")).first()[0]
+        if loss < lowest:
+            before_best, lowest, stale = start, loss, 0
+        if stale >= patience:
+            break
+    else:
+        _report_limit(name, limit, "stages")
+    return stage(rows, before_best)
+
+
 @dataclass(eq=False)
 class Network(Learner):
-    """A feed-forward classifier with the given sizes of ``hidden`` layers.
-
-    Small inputs barely move MLlib's sigmoid units, so they are standardised first. Turn that off for sparse
-    indicators, which centring would make dense.
+    """A feed-forward classifier for dense rows, with the given sizes of ``hidden`` layers.
 
-    The network has no penalty, so a fit that ran to its tolerance would learn the rows by heart. Instead it
-    goes on stage by stage until ``patience`` stages in a row bring no new low of the log loss on a fifth of
-    the rows, which is set aside for this. The best stage is then redone on all rows.
+    Small inputs barely move MLlib's sigmoid units, so they are standardised first. The network has no penalty,
+    so :func:`fit_in_stages` ends its fit by ``patience``. For wide sparse rows, take ``SparseNetwork``.
     """
 
     hidden: Sequence[int]
@@ -189,21 +210,8 @@ class Network(Learner):
     patience: int = 2
 
     def train(self, rows: DataFrame) -> Model:
-        aside = hashed_fold(FEATURES, 5, self.seed) == 0
-        training, validation = rows.where(~aside), rows.where(aside)
-        if not can_validate(training, validation, f"the network gets {_STAGE_ITERATIONS} iterations"):
-            return self._stage(rows, None)
-        before_best, model, lowest, stale = None, None, math.inf, 0
-        for _ in range(0, self.iterations, _STAGE_ITERATIONS):
-            start, model, stale = model, self._stage(training, model), stale + 1
-            loss = predict(model, validation).agg(log_loss(LABEL, "prediction")).first()[0]
-            if loss < lowest:
-                before_best, lowest, stale = start, loss, 0
-            if stale >= self.patience:
-                break
-        else:
-            _report_limit(self.uid, self.iterations)
-        return self._stage(rows, before_best)
+        limit = math.ceil(self.iterations / _STAGE_ITERATIONS)
+        return fit_in_stages(self.uid, self._stage, rows, limit, self.patience, self.seed)
 
     def _stage(self, rows: DataFrame, start: Model | None) -> Model:
         scaling = [StandardScaler(inputCol=FEATURES, outputCol="__scaled", withMean=True)] if self.standardize else []

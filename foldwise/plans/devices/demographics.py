@@ -11,9 +11,10 @@ from foldwise.concurrency import map_together, run_together
 from foldwise.functions.columns import level_at, position_in
 from foldwise.functions.numbers import divisible
 from foldwise.learning.explaining import coefficient_table
-from foldwise.learning.learners import Logistic, Network, OneVsRest
+from foldwise.learning.learners import Logistic, OneVsRest
 from foldwise.learning.matrices import LABEL, store_with_sparse_features, with_class
 from foldwise.learning.models import predict
+from foldwise.learning.sparse_network import SparseNetwork
 from foldwise.learning.training import HOLDOUT, SPLIT, TEST, PhaseModels, training_rows, with_split
 from foldwise.learning.validation import cross_validate
 from foldwise.operators.bags import Bags, to_bags
@@ -32,7 +33,7 @@ MAX_GROUPS = 1_000
 TYPICAL_BAG_SIZE = 100
 
 GROUP_MODEL = Logistic(c=0.02)
-GROUP_NETWORK = Network(hidden=(150, 50), standardize=False)
+GROUP_NETWORK = SparseNetwork(hidden=(150, 50))
 COEFFICIENTS = (
     f"family string, {GROUP} string, feature string, feature_index int, coefficient double, intercept double,"
     " place int, holdout_log_loss double"
@@ -142,14 +143,15 @@ def device_penalty_search(
 
 @job
 def device_group_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = GROUP_NETWORK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: SparseNetwork = GROUP_NETWORK
 ) -> DataFrame:
     """Predict gender and age groups with a feed-forward network on phones, apps and app categories.
 
     Every feature has an input of its own, so the weights, which must fit in one process, grow with the catalogue.
+    The work grows only with the features that devices have.
     """
     out = Outputs(spark, "device_group_network", output_dir)
     phones, attributes = phones_and_attributes(spark, data_dir, model="device_model", label="category")
     table, groups = _model_table(phones, to_bags(phones.select(DEVICE), attributes, out.path("numbering")))
-    model = network.fit(training_rows(HOLDOUT.training(table), DEVICE))
+    model = network.fit(training_rows(HOLDOUT.training(table), DEVICE, cells_per_row=TYPICAL_BAG_SIZE))
     return _publish(predict(model, table.where(F.col(SPLIT) != "train")), groups, out)
