@@ -128,8 +128,9 @@ def test_without_a_bound_every_eligible_row_is_trained_on(spark, odd_docs):
     [
         ([letter * 1_000_000 for letter in "abcde"], {"training_share": None}, "abcde"),
         ([letter * 99 for letter in "a" * 200 + "bcd"], {"training_share": None, "max_training_bytes": 400}, "abcd"),
+        ([letter * 99 for letter in "abcdefghijkl"], {}, "abcdefghijkl"),
     ],
-    ids=["all text on request", "distinct texts within a bound"],
+    ids=["all text on request", "distinct texts within a bound", "all text by default"],
 )
 def test_what_the_job_trains_on(spark, monkeypatch, texts, options, expected):
     docs, trained = documents(spark, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]), []
