@@ -1,5 +1,6 @@
 """Tree fits do no needless work, and give the models that the plain way gives."""
 
+import threading
 from dataclasses import replace
 
 import pytest
@@ -7,7 +8,10 @@ from pyspark.sql import functions as F
 
 from foldwise.learning import learners, rounds
 from foldwise.learning.matrices import with_array_features, with_target
-from tests.support import recorded
+from foldwise.learning.models import predict
+from foldwise.learning.training import HOLDOUT, TEST
+from foldwise.sources.outputs import Outputs
+from tests.support import recorded, reported, values
 from tests.test_tuning import STUMPS, stumps_grown
 
 
@@ -17,6 +21,17 @@ def rows(spark):
     return with_array_features(with_target(table, F.expr("3 * a + hash(id, 3) / 1e9D")), F.array("a", F.lit(0)), 2)
 
 
+def require_side_by_side(monkeypatch, n_fits: int) -> None:
+    """Let boosted fits start only when that many of them are waiting."""
+    meeting, train = threading.Barrier(n_fits, timeout=120), learners.Boosting.train
+
+    def together(learner, table):
+        meeting.wait()
+        return train(learner, table)
+
+    monkeypatch.setattr(learners.Boosting, "train", together)
+
+
 def test_a_fit_that_never_stalls_is_not_repeated(spark, rows):
     with recorded(spark, "SparkListenerJobStart") as jobs:
         _, curve = rounds.trace_until_stale(replace(STUMPS, rounds=6), rows, rows, patience=1)
@@ -29,3 +44,17 @@ def test_a_large_table_is_traced_by_one_fit(spark, rows):
         _, curve = rounds.trace_until_stale(boosting, *parts, patience=1, n_training=12_000)
     assert stumps_grown(jobs) == 4
     assert curve == pytest.approx(rounds.trace_until_stale(boosting, *parts, patience=1)[1], rel=1e-12)
+
+
+def test_phases_are_fitted_beside_the_validation_and_cut_to_its_rounds(spark, rows, tmp_path, monkeypatch):
+    noise, boosting = with_target(rows, F.hash("id") % 100), replace(STUMPS, depth=3, rate=1.0, rounds=3)
+    tables = {HOLDOUT: noise.where("id % 10 > 0"), TEST: noise}
+    tuned = rounds.validate_rounds(boosting, tables[HOLDOUT], "id")
+    expected = {phase: tuned.fit(table) for phase, table in tables.items()}
+    assert tuned.rounds < boosting.rounds
+
+    require_side_by_side(monkeypatch, 3)
+    for phase, model in rounds.boost_phases(boosting, tables, "id", Outputs(spark, "job", str(tmp_path))).items():
+        found, wanted = (values(predict(each, rows), "prediction") for each in (model, expected[phase]))
+        assert found == pytest.approx(wanted, rel=1e-12) and model.numFeatures == 2
+    assert reported(tmp_path, "rounds") == [{"rounds": tuned.rounds}]
