@@ -10,6 +10,7 @@ from foldwise.learning import learners, rounds
 from foldwise.learning.matrices import with_array_features, with_target
 from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, TEST
+from foldwise.plans import explanations
 from foldwise.sources.outputs import Outputs
 from tests.support import recorded, reported, values
 from tests.test_tuning import STUMPS, stumps_grown
@@ -58,3 +59,10 @@ def test_phases_are_fitted_beside_the_validation_and_cut_to_its_rounds(spark, ro
         found, wanted = (values(predict(each, rows), "prediction") for each in (model, expected[phase]))
         assert found == pytest.approx(wanted, rel=1e-12) and model.numFeatures == 2
     assert reported(tmp_path, "rounds") == [{"rounds": tuned.rounds}]
+
+
+def test_an_explained_model_is_fitted_beside_its_validation(spark, rows, monkeypatch):
+    require_side_by_side(monkeypatch, 2)
+    tables = dict.fromkeys((HOLDOUT, TEST), rows.withColumn("split", F.lit("train")))
+    report = explanations._explain("model", replace(STUMPS, rounds=2), tables, "id", Outputs(spark, "job"))
+    assert values(report, "feature", "n_splits", order="place") == [("feature_0", 2), ("feature_1", 0)]
