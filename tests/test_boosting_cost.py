@@ -11,6 +11,7 @@ from foldwise.learning.matrices import with_array_features, with_target
 from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, TEST
 from foldwise.plans import explanations
+from foldwise.plans.loans.models import loan_voting_ensemble
 from foldwise.sources.outputs import Outputs
 from tests.support import recorded, reported, values
 from tests.test_tuning import STUMPS, stumps_grown
@@ -66,3 +67,13 @@ def test_an_explained_model_is_fitted_beside_its_validation(spark, rows, monkeyp
     tables = dict.fromkeys((HOLDOUT, TEST), rows.withColumn("split", F.lit("train")))
     report = explanations._explain("model", replace(STUMPS, rounds=2), tables, "id", Outputs(spark, "job"))
     assert values(report, "feature", "n_splits", order="place") == [("feature_0", 2), ("feature_1", 0)]
+
+
+def test_a_voter_is_fitted_beside_its_validation(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(rounds, "_MANY_ROWS", 1)
+    require_side_by_side(monkeypatch, 3)
+    voters = {"trees": replace(STUMPS, rate=0.01, rounds=1), "shares": learners.Baseline()}
+    votes = loan_voting_ensemble(spark, small_data, str(tmp_path), voters, dict.fromkeys(voters, 1)).toPandas()
+    assert list(votes.probability) == pytest.approx(list((votes.trees + votes.shares) / 2))
+    assert list(votes.groupby("split").shares.nunique()) == [1, 1]
+    assert reported(tmp_path, "rounds") == [{"trees": 1}]
