@@ -11,6 +11,7 @@ from foldwise.learning.matrices import with_array_features, with_target
 from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, TEST
 from foldwise.plans import explanations
+from foldwise.plans.flats.models import predict_prices_with_indicators
 from foldwise.plans.loans.models import loan_voting_ensemble
 from foldwise.sources.outputs import Outputs
 from tests.support import recorded, reported, values
@@ -77,3 +78,12 @@ def test_a_voter_is_fitted_beside_its_validation(spark, small_data, tmp_path, mo
     assert list(votes.probability) == pytest.approx(list((votes.trees + votes.shares) / 2))
     assert list(votes.groupby("split").shares.nunique()) == [1, 1]
     assert reported(tmp_path, "rounds") == [{"trees": 1}]
+
+
+def test_the_fit_that_chooses_the_rounds_also_scores_the_holdout(spark, table, small_data, monkeypatch):
+    monkeypatch.setattr(rounds, "_MANY_ROWS", 1)
+    indicators, boosting = table("day date, level double"), replace(STUMPS, rate=0.01, rounds=2)
+    with recorded(spark, "SparkListenerJobStart") as jobs:
+        scored = predict_prices_with_indicators(spark, small_data, indicators, boosting=boosting)
+    assert stumps_grown(jobs) == 2 * boosting.rounds
+    assert set(values(scored.where("predicted_price > 0"), "split")) == {"holdout", "test"}
