@@ -87,3 +87,8 @@ def test_the_fit_that_chooses_the_rounds_also_scores_the_holdout(spark, table, s
         scored = predict_prices_with_indicators(spark, small_data, indicators, boosting=boosting)
     assert stumps_grown(jobs) == 2 * boosting.rounds
     assert set(values(scored.where("predicted_price > 0"), "split")) == {"holdout", "test"}
+
+
+def test_a_final_classifier_is_fitted_beside_its_validation(rows, monkeypatch):
+    require_side_by_side(monkeypatch, 2)
+    assert rounds.ValidatedBoosting(replace(STUMPS, rounds=2), "id").fit(rows).getNumTrees == 2
