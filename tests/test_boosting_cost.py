@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.learning import learners, rounds
-from foldwise.learning.matrices import with_array_features, with_target
+from foldwise.learning.matrices import with_array_features, with_class, with_target
 from foldwise.learning.models import predict
 from foldwise.learning.training import HOLDOUT, TEST
 from foldwise.plans import explanations
 from foldwise.plans.flats.models import predict_prices_with_indicators
+from foldwise.plans.listings import models as listings
 from foldwise.plans.loans.models import loan_voting_ensemble
 from foldwise.sources.outputs import Outputs
 from tests.support import recorded, reported, values
@@ -92,3 +93,16 @@ def test_the_fit_that_chooses_the_rounds_also_scores_the_holdout(spark, table, s
 def test_a_final_classifier_is_fitted_beside_its_validation(rows, monkeypatch):
     require_side_by_side(monkeypatch, 2)
     assert rounds.ValidatedBoosting(replace(STUMPS, rounds=2), "id").fit(rows).getNumTrees == 2
+
+
+def test_only_validating_listings_are_scored_round_by_round(spark, rows, monkeypatch):
+    classes, staged = with_class(rows.where("id < 200"), F.expr("INT(label > -1) + INT(label > 1)"), 3), []
+
+    def counted(model, table, row_id):
+        staged.append(table.count())
+        return rounds.staged_predictions(model, table, row_id)
+
+    monkeypatch.setattr(listings, "model_input", lambda *_: classes.withColumnRenamed("id", "listing_id"))
+    monkeypatch.setattr(listings, "staged_predictions", counted)
+    folds = listings.listing_interest_cross_validation(spark, "", "features", replace(STUMPS, rounds=2))
+    assert staged == values(folds, "n_val") == [100, 100]
