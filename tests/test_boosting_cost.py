@@ -1,11 +1,13 @@
 """Tree fits do no needless work, and give the models that the plain way gives."""
 
 import threading
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise import concurrency
 from foldwise.learning import learners, rounds
 from foldwise.learning.matrices import with_array_features, with_class, with_target
 from foldwise.learning.models import predict
@@ -106,3 +108,20 @@ def test_only_validating_listings_are_scored_round_by_round(spark, rows, monkeyp
     monkeypatch.setattr(listings, "staged_predictions", counted)
     folds = listings.listing_interest_cross_validation(spark, "", "features", replace(STUMPS, rounds=2))
     assert staged == values(folds, "n_val") == [100, 100]
+
+
+@pytest.mark.parametrize("memory, at_once", [(1_000, 1), (9_000_000, 2)])
+def test_only_as_many_forests_grow_at_once_as_the_executors_can_cache(spark, rows, monkeypatch, memory, at_once):
+    meeting, running, seen = threading.Barrier(at_once, timeout=120), [], []
+
+    def fit(grower, table):
+        running.append(grower)
+        meeting.wait()
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.remove(grower)
+
+    monkeypatch.setattr(concurrency, "storage_memory", lambda spark: memory)
+    monkeypatch.setattr(learners.RandomForestRegressor, "fit", fit)
+    concurrency.map_together(spark, learners.Forest(trees=5, depth=2).fit, [rows] * 4)
+    assert len(seen) == 4 and max(seen) == at_once
