@@ -1,5 +1,7 @@
 """Parent features from child records. Orders are the parents and their line items the children."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from foldwise.operators.reshape import to_wide
 from foldwise.operators.timeseries import with_group_counts
 from foldwise.plans import job
 from foldwise.sources.outputs import Outputs
-from foldwise.sources.tables import read_table, spread
+from foldwise.sources.tables import read_table
 from foldwise.storage import store
 
 PARENT = "o_orderkey"
@@ -25,18 +27,24 @@ FIRST_TEST_YEAR = 2000
 FAMILY_LEVELS = {"event": "l_suppkey", "log": "l_partkey", "resource": "l_returnflag", "severity": "l_linestatus"}
 KEEP_TOP = {"event": 33, "log": 128}
 MAX_COLUMNS = 2_000
+# A task holds the sums of all its children, so it gets about this many at most.
+CHILDREN_PER_TASK = 400_000
 
 
 def _cells(children: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row per child and family with its column ``position``. ``log`` adds up quantities; the others count rows."""
-    cells = []
+    """One row per child and family with its column ``position``. ``log`` adds up quantities; the others count rows.
+
+    Children are placed by parent before they are multiplied, so their sums and the join to the parents stay in place.
+    """
+    cores, cells = children.sparkSession.sparkContext.defaultParallelism, []
+    tasks = max(math.ceil(children.count() / CHILDREN_PER_TASK), cores)
     for family, column in FAMILY_LEVELS.items():
         level = F.col("level").try_cast(children.schema[column].dataType)
         lookup = positions.where(F.col("family") == family).select(level.alias(column), F.col("position").alias(family))
         children = attach(children, lookup, column)
         cells += [family, F.zeroifnull(finite("l_quantity")) if family == "log" else F.lit(1.0)]
     stacked = F.stack(F.lit(len(FAMILY_LEVELS)), *cells).alias("position", "volume")
-    return without_nulls(children.select(PARENT, stacked), "position")
+    return without_nulls(children.repartition(tasks, PARENT).select(PARENT, stacked), "position")
 
 
 @job
@@ -60,7 +68,7 @@ def child_pivot_feature_table(spark: SparkSession, data_dir: str, output_dir: st
     names = ["_".join(feature) for feature in features]
     positions = buckets.withColumn("position", position_in(F.concat_ws("_", "family", "level_name"), names))
 
-    cells = _cells(spread(children.select(PARENT, "l_quantity", *FAMILY_LEVELS.values())), positions)
+    cells = _cells(children.select(PARENT, "l_quantity", *FAMILY_LEVELS.values()), positions)
     totals = cells.groupBy(PARENT, "position").agg(F.sum("volume").alias("feature_value")).join(parents, PARENT)
     locations = with_group_counts(parents, {"feature_value": LOCATION}).withColumn("position", F.lit(len(names) - 1))
     long = store(totals.unionByName(locations).drop(LOCATION))
