@@ -9,7 +9,7 @@ from foldwise.functions.dates import calendar_part, calendar_parts
 from foldwise.functions.numbers import divisible
 from foldwise.functions.text import cross_key, trailing_code
 from foldwise.learning.learners import Logistic
-from foldwise.learning.matrices import store_with_sparse_features, with_class
+from foldwise.learning.matrices import WEIGHT, store_with_sparse_features, with_class
 from foldwise.learning.training import SPLIT, TEST, PhaseModels, training_rows, with_split
 from foldwise.operators.encoders.base import fit_encoders
 from foldwise.operators.encoders.categories import LevelIndexer
@@ -22,6 +22,7 @@ from foldwise.storage import store
 
 KEYS = ["event_id", "app_id"]
 NUMBERS = ("event_year", "event_month", "event_day", "is_weekend", "model_code")
+CODES = ("brand_index", "phone_index", "app_code")
 ONE_OFF_LEVEL = "9999999"
 
 OUTCOME_MODEL = Logistic(c=0.1)
@@ -73,7 +74,9 @@ def activity_outcome_model(
     """Predict whether an app is in use with a linear model on indicators of the app, brand and phone.
 
     The holdout is made of whole devices, those whose id is divisible by 5, because the rows of one
-    device are too alike to check each other.
+    device are too alike to check each other. Activities that agree in all features and in the outcome are
+    learned as one weighted row, which leaves the objective as it is. A pass of the fit then grows with the
+    combinations of day, phone and app, and not with the log.
     """
     out = Outputs(spark, "activity_outcome_model", output_dir)
     records = read_table(spark, data_dir, "app_events")
@@ -96,10 +99,17 @@ def activity_outcome_model(
     activities = with_split(
         apps.transform(attach(activities, events, "event_id", "inner")), "active", divisible(DEVICE, 5)
     )
-    table = store_with_sparse_features(activities, [*KEYS, SPLIT, "active"], width, indices, values)
-    table = with_class(table, "active", 2)
-    rows = training_rows(table, KEYS, cells_per_row=len(NUMBERS) + len(indicators))
-    scored = PhaseModels.fit({"odds": logistic}, rows).score(table)
+    activities = store(activities.select(*KEYS, SPLIT, "active", *NUMBERS, *CODES))
+
+    def model_input(df: DataFrame, *keep: str) -> DataFrame:
+        return with_class(store_with_sparse_features(df, [*keep, SPLIT, "active"], width, indices, values), "active", 2)
+
+    alike = [SPLIT, "active", *NUMBERS, *CODES]
+    kinds = TEST.training(activities).groupBy(*alike).agg(F.count("*").cast("double").alias(WEIGHT))
+    kinds = model_input(kinds.withColumn("kind", F.xxhash64(*alike)), "kind", WEIGHT)
+    rows = training_rows(kinds, "kind", cells_per_row=len(NUMBERS) + len(indicators))
+    unseen = model_input(activities.where(F.col(SPLIT) != "train"), *KEYS)
+    scored = PhaseModels.fit({"odds": logistic}, rows).score(unseen)
     scored = out.table("predictions", scored.select(*KEYS, SPLIT, F.col("odds")[1].alias("outcome")))
     out.csv("submission", TEST.scored(scored).drop(SPLIT))
     return scored
