@@ -1,5 +1,7 @@
 """Logistic regression on many sparse rows reaches MLlib's minimum in few passes."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
@@ -9,6 +11,8 @@ from foldwise.learning import learners, sparse_logistic
 from foldwise.learning.explaining import linear_weights
 from foldwise.learning.matrices import WEIGHT, store_with_sparse_features, with_class
 from foldwise.learning.models import predict
+from foldwise.learning.validation import cross_validate, evaluate
+from foldwise.operators.metrics import log_loss
 from tests.support import recorded
 
 WIDTH = 212
@@ -63,3 +67,32 @@ def test_a_model_is_saved_as_one_of_mllib(rows, tmp_path):
     model.save(str(tmp_path / "model"))
     loaded, some = LogisticRegressionModel.load(str(tmp_path / "model")), table.where("id < 20")
     assert predict(loaded, some).collect() == predict(model, some).collect()
+
+
+@pytest.fixture
+def few_rows(rows, monkeypatch):
+    monkeypatch.setattr(learners, "_MANY_SPARSE_ROWS", 1)
+    return with_class(rows.where("id < 900"), "y", 3).withColumn("fold", (F.col("id") % 2).cast("int")).coalesce(1)
+
+
+@pytest.fixture
+def counted(monkeypatch):
+    """Calls a function, and gives its result with the number of passes over the rows that the solver made."""
+    passes, summed = [], sparse_logistic._summed
+    monkeypatch.setattr(sparse_logistic, "_summed", lambda *arguments: passes.append(1) or summed(*arguments))
+
+    def call(function, *arguments):
+        passes.clear()
+        return function(*arguments), len(passes)
+
+    return call
+
+
+def test_penalties_share_the_passes_over_a_fold_and_score_as_they_do_alone(few_rows, counted):
+    candidates, loss = {c: learners.Logistic(c) for c in (0.001, 0.01)}, log_loss("label", "prediction")
+    (results, shared), longest = counted(cross_validate, candidates, few_rows, loss), [0, 0]
+    for (c, learner), fold in product(candidates.items(), (0, 1)):
+        model, passes = counted(learner.fit, few_rows.where(f"fold <> {fold}"))
+        alone, longest[fold] = evaluate(model, few_rows.where(f"fold = {fold}"), loss), max(longest[fold], passes)
+        assert results[c].scores[fold] == pytest.approx(alone, rel=1e-9)
+    assert 0 < shared == sum(longest)
