@@ -96,3 +96,14 @@ def test_penalties_share_the_passes_over_a_fold_and_score_as_they_do_alone(few_r
         alone, longest[fold] = evaluate(model, few_rows.where(f"fold = {fold}"), loss), max(longest[fold], passes)
         assert results[c].scores[fold] == pytest.approx(alone, rel=1e-9)
     assert 0 < shared == sum(longest)
+
+
+def test_classes_against_the_rest_share_passes_and_get_their_own_weights(few_rows, counted, monkeypatch):
+    learner = learners.Logistic(c=0.002)
+    wanted, alone = zip(*[counted(learner.fit, with_class(few_rows, F.col("y") == y, 2)) for y in range(3)])
+    together, shared = counted(learners.OneVsRest(learner).fit, few_rows)
+    monkeypatch.setattr(sparse_logistic, "_WEIGHTS_PER_PASS", 2 * (WIDTH + 1))
+    in_turns, bounded = counted(learners.OneVsRest(learner).fit, few_rows)
+    assert max(alone) == shared < bounded < sum(alone)
+    for part, single in zip([*together.parts, *in_turns.parts], 2 * wanted, strict=True):
+        assert [*part.coefficients, part.intercept] == pytest.approx([*single.coefficients, single.intercept], abs=1e-9)
