@@ -5,10 +5,11 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from itertools import product
 from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from foldwise.concurrency import map_together
 from foldwise.learning.learners import Boosting
 from foldwise.learning.rounds import first_rounds
 from foldwise.learning.saving import description, rows_stamp
+from foldwise.learning.shared_boosting import MOST_FITS, boost_together, can_boost_together
 from foldwise.learning.training import FOLD
 from foldwise.learning.validation import FoldScores, evaluate, fold_sizes
 from foldwise.sources.filesystem import exists, publish_bytes
@@ -65,6 +67,7 @@ def grid_search(
     search resumes, and a widened grid costs only its new points.
 
     Boosted candidates that differ only in their rounds share one fit, whose first trees are the shorter ones.
+    On many rows of two classes, these fits also share their passes; see :func:`boost_together`.
     """
     spark, folder = rows.sparkSession, keep_in or fresh_folder(rows.sparkSession, "trials")
     combinations = [dict(zip(grid, values)) for values in product(*grid.values())]
@@ -79,21 +82,35 @@ def grid_search(
             fit = description(with_parameters(learners[number], {"rounds": 0})) if shares_fits else name
             fits[fit, fold].append(number)
 
+    def longest(fit: tuple[str, int]) -> Estimator:
+        return max((learners[number] for number in fits[fit]), key=lambda each: each.rounds if shares_fits else 0)
+
+    def finish(trial: tuple[int, int, Model]) -> None:
+        number, fold, model = trial
+        scores[names[number], fold] = score = evaluate(model, rows.where(F.col(FOLD) == fold), metric.score)
+        found = {"learner": names[number], "parameters": combinations[number], "fold": fold, "score": score}
+        line = json.dumps({"rows": stamp, "metric": metric.name} | found, default=repr)
+        publish_bytes(spark, f"{folder}/{uuid.uuid4().hex}.json", line.encode())
+
     def run(fit: tuple[str, int]) -> None:
-        fold, trials = fit[1], []
-        longest = max(fits[fit], key=lambda number: learners[number].rounds if shares_fits else 0)
-        fitted = learners[longest].fit(rows.where(F.col(FOLD) != fold))
+        fitted = longest(fit).fit(rows.where(F.col(FOLD) != fit[1]))
         for number in fits[fit]:
-            model = first_rounds(fitted, learners[number].rounds) if shares_fits else fitted
-            scores[names[number], fold] = score = evaluate(model, rows.where(F.col(FOLD) == fold), metric.score)
-            trial = {"learner": names[number], "parameters": combinations[number], "fold": fold, "score": score}
-            trials.append(json.dumps({"rows": stamp, "metric": metric.name} | trial, default=repr))
-        publish_bytes(spark, f"{folder}/{uuid.uuid4().hex}.json", "\n".join(trials).encode())
+            finish((number, fit[1], first_rounds(fitted, learners[number].rounds) if shares_fits else fitted))
+
+    def run_in_shared_passes(group: Sequence[tuple[str, int]]) -> None:
+        with closing(boost_together([(longest(fit), fit[1]) for fit in group], rows)) as growing:
+            for rounds, models in enumerate(growing, 1):
+                trials = [(number, fit[1], model) for fit, model in zip(group, models) for number in fits[fit]]
+                map_together(spark, finish, [trial for trial in trials if learners[trial[0]].rounds == rounds])
 
+    n_rows = sum(sizes.values())
+    together = [fit for fit in fits if all(can_boost_together(learners[number], rows, n_rows) for number in fits[fit])]
     if fits:
         with cached(rows):
+            for start in range(0, len(together), MOST_FITS):
+                run_in_shared_passes(together[start : start + MOST_FITS])
             # Grids tend to end with their costliest candidates, which should not be the last to start.
-            map_together(spark, run, reversed(fits))
+            map_together(spark, run, [fit for fit in reversed(fits) if fit not in together])
     results = [FoldScores(list(sizes), list(sizes.values()), [scores[name, fold] for fold in sizes]) for name in names]
     means = [round(result.mean, _DECIMALS) for result in results]
     best = means.index(max(means) if metric.higher_is_better else min(means))
