@@ -11,17 +11,15 @@ row's sum of squared gradients, by which AdaGrad shortens the steps of frequent
 
 import io
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +38,8 @@ MAX_WEIGHT_BYTES = 1 << 30
 _ROWS_PER_STEP = 32
 # Input weights start near zero, so that a feature which training never meets says next to nothing.
 _INPUT_SPREAD = 0.01
+# A layer's row, learned from so many examples. Spark moves its floats as one value, and not one by one.
+_LAYER_ROWS = "layer long, input long, n_rows double, weights binary"
 
 Layers = Sequence[np.ndarray]
 
@@ -80,18 +80,15 @@ class SparseNetwork(Learner):
         shared = rows.sparkSession.sparkContext.broadcast(start.layers)
         learn = partial(_learn, dropout=self.dropout, rate=self.rate, seed=(self.seed, start.passes))
         examples = rows.select(*stored_entries(FEATURES), F.col(LABEL).cast("int")).toDF("indices", "values", "label")
-        copies = examples.mapInArrow(
-            lambda batches: learn(batches, shared.value), "layer long, input long, n_rows double, weights array<float>"
-        )
-        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("weights")), F.col("n_rows")), "float32")
+        copies = examples.mapInArrow(lambda batches: learn(batches, shared.value), _LAYER_ROWS)
+        mix = partial(_mix, shapes=[layer.shape for layer in start.layers])
         try:
-            mixed = copies.groupBy("layer", "input").agg(mean.alias("weights")).toArrow()
+            mixed = copies.repartition("layer", "input").mapInArrow(mix, _LAYER_ROWS).toArrow()
         finally:
             shared.destroy()
         layers = [layer.copy() for layer in start.layers]
-        for number, layer in enumerate(layers):
-            own = mixed.filter(pc.field("layer") == number)
-            layer[own["input"].to_numpy()] = pc.list_flatten(own["weights"]).to_numpy().reshape(-1, layer.shape[1])
+        for number, at, _, weights in _unpacked(mixed.to_batches()):
+            layers[number][at] = weights
         return SparseNetworkModel(layers, start.passes + 1)
 
 
@@ -152,14 +149,47 @@ def _learn(
             used = [met, *[slice(None)] * (len(layers) - 1)]
             draws = [dice.random((len(chosen), len(layer) - 1)) for layer in layers[1:]]
             kept = [(draw >= dropout) / np.float32(1 - dropout) for draw in draws]
-            gradients = _gradients([layer[at] for layer, at in zip(layers, used)], inputs, labels[chosen], kept)
-            for layer, marks, at, gradient in zip(layers, changed, used, gradients):
-                layer[at, -1] += np.square(gradient).mean(axis=1)
-                layer[at, :-1] -= gradient * (rate / np.sqrt(layer[at, -1:]))
+            parts = [layer[at] for layer, at in zip(layers, used)]
+            for part, gradient in zip(parts, _gradients(parts, inputs, labels[chosen], kept)):
+                part[:, -1] += np.square(gradient).mean(axis=1)
+                gradient *= rate / np.sqrt(part[:, -1:])
+                part[:, :-1] -= gradient
+            # Only the first part is a copy.
+            layers[0][met] = parts[0]
+            for marks, at in zip(changed, used):
                 marks[at] = True
     for number, (layer, at) in enumerate(zip(layers, map(np.flatnonzero, changed))):
-        described = {"layer": np.full(len(at), number), "input": at, "n_rows": np.full(len(at), n_rows)}
-        yield pa.record_batch(described | {"weights": _as_lists(layer[at])})
+        yield _packed(number, at, np.full(len(at), n_rows), layer[at])
+
+
+def _mix(batches: Iterator[pa.RecordBatch], shapes: Sequence[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """The mean of all copies of a layer's row, each counted by the examples that it was learned from."""
+    means, totals = [np.zeros(shape) for shape in shapes], [np.zeros(height) for height, _ in shapes]
+    for number, inputs, counts, copies in _unpacked(batches):
+        mean, total = means[number], totals[number]
+        # No input comes twice in a rising run, so a run updates the running means at once.
+        ends = np.flatnonzero(np.diff(inputs) <= 0) + 1
+        for at, n_rows, weights in zip(*(np.split(each, ends) for each in (inputs, counts, copies))):
+            total[at] += n_rows
+            mean[at] += (weights - mean[at]) * n_rows[:, None] / total[at, None]
+    for number, at in enumerate(map(np.flatnonzero, totals)):
+        yield _packed(number, at, totals[number][at], means[number][at])
+
+
+def _packed(number: int, inputs: np.ndarray, n_rows: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    content = [None, pa.py_buffer(weights.astype("<f4").tobytes())]
+    rows = pa.Array.from_buffers(pa.binary(4 * weights.shape[1]), len(inputs), content).cast(pa.binary())
+    return pa.record_batch({"layer": np.full(len(inputs), number), "input": inputs, "n_rows": n_rows, "weights": rows})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per batch and layer, what :func:`_packed` was given."""
+    for batch in batches:
+        numbers = batch["layer"].to_numpy()
+        for number in np.unique(numbers):
+            own = batch.filter(pa.array(numbers == number))
+            weights = np.frombuffer(b"".join(own["weights"].to_numpy(zero_copy_only=False)), "<f4")
+            yield number, own["input"].to_numpy(), own["n_rows"].to_numpy(), weights.reshape(len(own), -1)
 
 
 def _steps(indices: pa.Array, values: pa.Array, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -189,7 +219,9 @@ def _gradients(layers: Layers, inputs: np.ndarray, labels: np.ndarray, kept: Seq
     error[np.arange(len(labels)), labels] -= 1
     error, gradients = error.astype(inputs.dtype), []
     for number in reversed(range(len(layers))):
-        gradients.append(np.vstack([given[number].T @ error, error.sum(axis=0)]))
+        gradients.append(gradient := np.empty((len(layers[number]), error.shape[1]), error.dtype))
+        np.matmul(given[number].T, error, out=gradient[:-1])
+        gradient[-1] = error.sum(axis=0)
         if number:
             error = (error @ layers[number][:-1, :-1].T) * (given[number] > 0) * kept[number - 1]
     return gradients[::-1]
